@@ -1,4 +1,4 @@
-"""The command line: `shoptally <job> <data_dir> [options]`, with options from each job's signature."""
+"""The command line: `shoptally <job> <data_dir> [options]`. Options follow the job's signature."""
 
 import argparse
 import dataclasses
@@ -40,7 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _add_arguments(command, job)
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result")

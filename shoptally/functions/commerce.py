@@ -35,10 +35,15 @@ def write_action(existed: Column, exists: Column) -> Column:
     return F.when(~existed, "INSERT").when(~exists, "DELETE").otherwise("UPDATE")
 
 
-def first_verdict(*rules: tuple[Column, str | int], otherwise: str | None = None) -> Column:
-    """The verdict, as text, of the first `(condition, verdict)` whose condition is true."""
-    (condition, verdict), *further = rules
-    chain = F.when(condition, str(verdict))
-    for condition, verdict in further:
-        chain = chain.when(condition, str(verdict))
-    return chain.otherwise(otherwise)
+def first_verdict(
+    *rules: tuple[Column | str, str | int], otherwise: str | int | None = None
+) -> Column:
+    """The verdict, as text, of the first `(condition, verdict)` whose condition is true.
+
+    A condition is a column or SQL.
+    """
+    chain = F
+    for condition, verdict in rules:
+        holds = F.expr(condition) if isinstance(condition, str) else condition
+        chain = chain.when(holds, str(verdict))
+    return chain if otherwise is None else chain.otherwise(str(otherwise))

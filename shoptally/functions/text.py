@@ -5,6 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The dashes of a UUID by their position, two of them followed by its version and its variant.
+_UUID_MARKS = {9: "-", 14: "-8", 19: "-a", 24: "-"}
+
 
 def normalised(text: Column | str) -> Column:
     """Remove outer spaces and lower A to Z. Other letters stay, as their case depends on locale."""
@@ -18,5 +21,8 @@ def key_text(*columns: str) -> Column:
 
 def stable_uuid(purpose: str, *parts: Column) -> Column:
     """A version 8 UUID hashed from `parts`, so that a retried task produces the same id again."""
-    digest = F.sha2(F.concat_ws("|", F.lit(purpose), *(part.cast("string") for part in parts)), 256)
-    return F.regexp_replace(digest, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*$", "$1-$2-8$3-a$4-$5")
+    digest = F.sha1(F.concat_ws("|", F.lit(purpose), *(part.cast("string") for part in parts)))
+    text = F.substring(digest, 1, 36)
+    for position, marks in _UUID_MARKS.items():
+        text = F.overlay(text, F.lit(marks), position)
+    return text

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoptally.functions.json_text import is_json_document
+from shoptally.model.tables import TABLES
 from shoptally.model.vocabulary import (
     MOVEMENT_TYPES,
     ORDER_STATUSES,
@@ -45,10 +46,9 @@ class JsonCheck(ColumnRule):
 
 @dataclass(frozen=True)
 class TextLimit(ColumnRule):
-    """The most code points that a text column may hold, and whether it must have a value."""
+    """The most code points that a text column may hold."""
 
     max_length: int
-    required: bool
 
     def is_exceeded(self) -> Column:
         return F.expr(f"(length({self.column}) > {self.max_length}) IS TRUE")
@@ -72,10 +72,27 @@ class UniqueKey:
         return f"{self.table}.{self.label}"
 
 
+def required_columns(table: str) -> list[str]:
+    return [column for column in TABLES[table].columns if column not in OPTIONAL_COLUMNS[table]]
+
+
 def _one_of(values: tuple[str, ...]) -> str:
     return "IN ({})".format(", ".join(f"'{value}'" for value in values))
 
 
+# The model's stored tables, each with the columns that may be null.
+OPTIONAL_COLUMNS = {
+    "tenant": (),
+    "shop_customer": ("document_number",),
+    "product": (),
+    "sales_order": ("notes",),
+    "order_item": (),
+    "payment": ("external_reference",),
+    "stock_movement": ("order_id", "reason"),
+    "outbox_event": ("processed_at", "last_error"),
+    "idempotency_ledger": ("resource_id",),
+}
+
 CHECKS = (
     Check("tenant", "plan_code", _one_of(PLAN_CODES)),
     Check("product", "unit_price", "> 0"),
@@ -97,19 +114,19 @@ CHECKS = (
 JSON_CHECKS = (JsonCheck("outbox_event", "payload"),)
 
 TEXT_LIMITS = (
-    TextLimit("tenant", "legal_name", 160, required=True),
-    TextLimit("shop_customer", "full_name", 150, required=True),
-    TextLimit("shop_customer", "email", 254, required=True),
-    TextLimit("shop_customer", "document_number", 20, required=False),
-    TextLimit("product", "sku", 40, required=True),
-    TextLimit("product", "name", 160, required=True),
-    TextLimit("sales_order", "notes", 500, required=False),
-    TextLimit("payment", "external_reference", 100, required=False),
-    TextLimit("stock_movement", "reason", 200, required=False),
-    TextLimit("outbox_event", "aggregate_type", 60, required=True),
-    TextLimit("outbox_event", "aggregate_id", 100, required=True),
-    TextLimit("outbox_event", "event_type", 120, required=True),
-    TextLimit("outbox_event", "last_error", 1000, required=False),
+    TextLimit("tenant", "legal_name", 160),
+    TextLimit("shop_customer", "full_name", 150),
+    TextLimit("shop_customer", "email", 254),
+    TextLimit("shop_customer", "document_number", 20),
+    TextLimit("product", "sku", 40),
+    TextLimit("product", "name", 160),
+    TextLimit("sales_order", "notes", 500),
+    TextLimit("payment", "external_reference", 100),
+    TextLimit("stock_movement", "reason", 200),
+    TextLimit("outbox_event", "aggregate_type", 60),
+    TextLimit("outbox_event", "aggregate_id", 100),
+    TextLimit("outbox_event", "event_type", 120),
+    TextLimit("outbox_event", "last_error", 1000),
 )
 
 FOREIGN_KEYS = (

@@ -14,6 +14,7 @@ The work shrinks in three steps:
    `max_task_rows` claims are decided in order, so every pass makes that much progress at least.
 """
 
+import math
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -34,7 +35,7 @@ _CLAIM = [*_RESOURCE, *_ARRIVAL, "amount", "capacity"]
 def refused_requests(claims: DataFrame) -> DataFrame:
     """Return the `request_id` of every request that is refused.
 
-    `claims` has one row per request and resource, without nulls:
+    `claims` is read several times. It has one row per request and resource, without nulls:
 
     - `request_id` (bigint) and `arrived_at`; requests are served by `(arrived_at, request_id)`.
     - `scope`, the same for all claims of a request. Scopes share no resources.
@@ -42,22 +43,29 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     - `capacity`: how much of the resource has been supplied by the time of this request.
     """
     limit = max_task_rows(claims.sparkSession)
-    refused = []
-    pending = materialize(_contended(claims.select(_CLAIM)))
-    backlog = None
+    pending = _contended(claims.select(_CLAIM))
+    if not _large_scopes(claims, limit)[1]:
+        return _refuse_in_order(pending)
+    refused, backlog = [], math.inf
     while True:
-        large = pending.groupBy("scope").count().where(F.col("count") > limit)
-        before, backlog = backlog, large.agg(F.sum("count")).first()[0]
-        if backlog is None:
-            return materialize(union_all([*refused, _refuse_in_order(pending)]))
+        pending, before = materialize(pending), backlog
+        large, backlog = _large_scopes(pending, limit)
+        if not backlog:
+            return union_all([*refused, _refuse_in_order(pending)])
         refused.append(_refuse_in_order(lookup(pending, large, ["scope"], "left_anti")))
-        pending = materialize(lookup(pending, large, ["scope"], "left_semi"))
+        pending = lookup(pending, materialize(large), ["scope"], "left_semi")
         queues = Ordering.of(pending, _RESOURCE, _ARRIVAL)
-        stalled = before is not None and before - backlog < limit
+        stalled = before - backlog < limit
         verdicts = _decide_earliest(pending, limit) if stalled else _decide_certain(pending, queues)
         verdicts = materialize(verdicts)
         refused.append(verdicts.where(~F.col("granted")).select("request_id"))
-        pending = materialize(_contended(_without_decided(pending, verdicts, queues)))
+        pending = _contended(materialize(_without_decided(pending, verdicts, queues)))
+
+
+def _large_scopes(claims: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """The scopes with more than `limit` claims, and how many claims they have together."""
+    large = claims.groupBy("scope").count().where(F.col("count") > limit)
+    return large, large.agg(F.sum("count")).first()[0] or 0
 
 
 def _contended(claims: DataFrame) -> DataFrame:

@@ -10,21 +10,27 @@ from shoptally.operators.ordering import Ordering
 
 
 def as_of_join(
-    rows: DataFrame, time: str, history: DataFrame, since: str, keys: Sequence[str], value: str
+    rows: DataFrame,
+    row_order: tuple[str, str],
+    history: DataFrame,
+    history_order: tuple[str, str],
+    keys: Sequence[str],
+    value: str,
 ) -> DataFrame:
-    """Add the `value` of the key's latest `history` row with `since` at or before `time`.
+    """Add the `value` of the key's last `history` row at or before each row's time.
 
-    `history` has one row at most per key and instant. Both sides are merged into one timeline that
-    carries the value forward, so a key with many rows and many versions costs their sum and not,
-    as in a range join, their product.
+    Each order names a time column, and an id column that tells simultaneous rows apart. Both sides
+    are merged into one timeline that carries the value forward, so a key with many rows and many
+    versions costs their sum and not, as in a range join, their product.
     """
+
+    def placed(frame: DataFrame, order: tuple[str, str], asks: bool, *columns: str) -> DataFrame:
+        time, tie = order
+        return frame.selectExpr(*columns, f"{time} AS _at", f"{asks} AS _asks", f"{tie} AS _tie")
+
     timeline = union_all(
-        [
-            rows.withColumns({"_at": F.col(time), "_asks": F.lit(True)}),
-            history.select(*keys, value, F.col(since).alias("_at"), F.lit(False).alias("_asks")),
-        ]
+        [placed(rows, row_order, True, "*"), placed(history, history_order, False, *keys, value)]
     )
-    # Rows that ask at the same instant may come in any order; the hash lets them be cut apart.
-    order = ["_at", "_asks", F.xxhash64(*rows.columns)]
-    answered = Ordering.of(timeline, keys, order).latest(timeline, "_answer", F.col(value))
+    ordering = Ordering.of(timeline, keys, ["_at", "_asks", "_tie"])
+    answered = ordering.latest(timeline, "_answer", F.col(value))
     return answered.where("_asks").select(*rows.columns, F.col("_answer").alias(value))

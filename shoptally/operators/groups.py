@@ -22,12 +22,22 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*key).agg(last).select(*key, "_last.*")
 
 
+def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of a large `table` whose key occurs in `rows`.
+
+    While `rows` are few, Spark broadcasts their keys, so that `table` is scanned but not shuffled.
+    """
+    return table.join(rows.select(*key).distinct(), list(key), "left_semi")
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to values that were computed per key.
+    """Join `rows`, whose keys may be skewed, to one row per key, so that hot keys can be split.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle,
-    and a side that was just grouped or joined by the same key would skip its shuffle. Passing the
-    key through `greatest` leaves it as it is but makes Spark shuffle that small side again.
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle
+    and no later step counts on the join's partitioning. Passing the key through `greatest` leaves
+    its value alone but hides, before and after the join, that rows are partitioned by it.
     """
     first = key[0]
-    return rows.join(per_key.withColumn(first, F.greatest(first, first)), list(key), how)
+    unpartitioned = F.expr(f"greatest({first}, {first})")
+    joined = rows.join(per_key.withColumn(first, unpartitioned), list(key), how)
+    return joined.withColumn(first, unpartitioned)

@@ -11,13 +11,16 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shoptally.settings import max_task_rows
+from shoptally.sources.scratch import materialize
+
 MAX_SLICES = 16_384
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 8
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 20_000
 
 _SLICE = "_slice"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -29,8 +32,8 @@ class Ordering:
     """Groups by `keys`, each sorted ascending by `order`, which must leave no ties within a group.
 
     Build one with `Ordering.of`. It can then be applied to any frame that has the same columns and
-    a similar distribution. Every method reads its frame twice, so pass a stored table or something
-    cheaply derived from one.
+    a similar distribution. Every method reads the hot groups of its frame twice, so pass a stored
+    table, something cheaply derived from one, or the result of `rereadable`.
     """
 
     keys: Sequence[str]
@@ -43,9 +46,9 @@ class Ordering:
         """Choose cut points from a sample of `rows` whose size doesn't grow with them."""
         whole = cls(keys, order)
         total = rows.count()
-        if total <= SAMPLES_PER_SLICE:
+        wanted = _slice_count(rows.sparkSession, total, bool(keys)) * SAMPLES_PER_SLICE
+        if min(total, wanted) <= SAMPLES_PER_SLICE:
             return whole
-        wanted = _slice_count(rows, total) * SAMPLES_PER_SLICE
         sample = (
             rows.select(whole._group().alias("group"), whole._position().alias("position"))
             .sample(min(1.0, wanted / total), seed=0)
@@ -61,6 +64,10 @@ class Ordering:
         ]
         return cls(keys, order, sorted({group for group, _ in chosen}), [cut for _, cut in chosen])
 
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        """Store rows that are costly to compute, if this ordering is going to read them twice."""
+        return materialize(rows) if self.cuts else rows
+
     def running_sums(
         self,
         rows: DataFrame,
@@ -166,9 +173,12 @@ class Ordering:
         return Window.partitionBy(*self.keys).orderBy(direction(_SLICE))
 
 
-def _slice_count(rows: DataFrame, total: int) -> int:
-    """Enough slices to keep every core busy, and more only while they stay worth a task."""
-    spark = rows.sparkSession
+def _slice_count(spark: SparkSession, total: int, has_groups: bool) -> int:
+    """A few slices per shuffle partition, while each is worth a task.
+
+    Without groups to spread the work, there is also at least one slice per core.
+    """
     useful = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(spark.sparkContext.defaultParallelism, min(useful, total // MIN_SLICE_ROWS))
-    return min(slices, MAX_SLICES)
+    worthwhile = total // min(MIN_SLICE_ROWS, max_task_rows(spark))
+    fewest = 1 if has_groups else spark.sparkContext.defaultParallelism
+    return min(max(fewest, min(useful, worthwhile)), MAX_SLICES)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.admission import refused_requests
+from shoptally.operators.groups import matching
 
 ARRIVAL = ["requested_at", "command_id"]
 
@@ -13,17 +14,20 @@ def arrival() -> Column:
     return F.struct(*ARRIVAL)
 
 
-def stored_orders(orders: DataFrame) -> DataFrame:
-    """Each order's id, with the rest of its row as the struct `stored`."""
-    return orders.select("order_id", F.struct(orders.drop("order_id").columns).alias("stored"))
+def named_orders(orders: DataFrame, calls: DataFrame) -> DataFrame:
+    """The id of each order that a call names, with the rest of its row as the struct `stored`."""
+    stored = F.struct(orders.drop("order_id").columns).alias("stored")
+    return matching(orders, calls, ["order_id"]).select("order_id", stored)
 
 
-def with_admission(calls: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add `accepted`: the call `is_eligible`, and all its claims fit when its turn comes."""
+def admitted_calls(eligible: DataFrame, claims: DataFrame) -> DataFrame:
+    """The `command_id` of each eligible call whose claims all fit when its turn comes."""
     requests = claims.withColumnsRenamed({"command_id": "request_id", "requested_at": "arrived_at"})
-    refused = refused_requests(requests).selectExpr("request_id AS command_id", "true AS refused")
-    return (
-        calls.join(refused, "command_id", "left")
-        .withColumn("accepted", F.col("is_eligible") & F.isnull("refused"))
-        .drop("refused")
-    )
+    refused = refused_requests(requests).toDF("command_id")
+    return eligible.select("command_id").join(refused, "command_id", "left_anti")
+
+
+def with_accepted(calls: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Add whether each call is among the `accepted` ones, and any further columns of those."""
+    flagged = accepted.selectExpr("*", "true AS accepted")
+    return calls.join(flagged, "command_id", "left").fillna({"accepted": False})

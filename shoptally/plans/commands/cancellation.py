@@ -7,7 +7,7 @@ from shoptally.errors import Code
 from shoptally.functions.commerce import first_verdict
 from shoptally.model.vocabulary import CANCEL_ORDER, CANCELLED, PAID, UNCANCELLABLE_STATUSES
 from shoptally.operators.groups import lookup
-from shoptally.plans.commands.calls import ARRIVAL, arrival, stored_orders
+from shoptally.plans.commands.calls import ARRIVAL, arrival, named_orders, with_accepted
 from shoptally.plans.commands.payments import SETTLED
 from shoptally.sources.scratch import materialize
 
@@ -22,14 +22,13 @@ def decide_cancellations(
     `payments` are decided payment calls from the same period. Settling an order makes it PAID, so
     even a shipped order can be cancelled from then on.
     """
-    own_orders = stored_orders(orders).select("*", "stored.tenant_id")
+    own_orders = named_orders(orders, calls).select("*", "stored.tenant_id")
     status = F.col("stored.status")
     if payments is not None:
         settling = payments.where(F.col("outcome") == SETTLED)
         settled = settling.select("order_id", arrival().alias("settled"))
         own_orders = own_orders.join(settled, "order_id", "left")
         status = F.when(F.col("settled") < arrival(), PAID).otherwise(status)
-    calls = calls.select(*ARRIVAL, *_OWN_ORDER, "reason")
     found = materialize(
         lookup(calls, own_orders, _OWN_ORDER).withColumn("status", status).drop("settled")
     )
@@ -37,17 +36,16 @@ def decide_cancellations(
         found.where(~F.col("status").isin(*UNCANCELLABLE_STATUSES))
         .groupBy("order_id")
         .agg(F.min_by("command_id", arrival()).alias("command_id"))
-        .selectExpr("command_id", "true AS accepted")
+        .select("command_id")
     )
     outcome = first_verdict(
-        (F.col("accepted"), CANCELLED),
-        (F.isnull("stored"), Code.ORDER_NOT_FOUND),
-        otherwise=str(Code.ORDER_NOT_CANCELLABLE),
+        ("accepted", CANCELLED),
+        ("stored IS NULL", Code.ORDER_NOT_FOUND),
+        otherwise=Code.ORDER_NOT_CANCELLABLE,
     )
     from_status = F.when(F.col("accepted"), F.col("status"))
     return materialize(
-        found.join(winners, "command_id", "left")
-        .fillna({"accepted": False})
+        with_accepted(found, winners)
         .withColumns({"outcome": outcome, "from_status": from_status})
         .drop("status")
     )

@@ -8,9 +8,9 @@ from shoptally.functions.commerce import first_verdict, line_total
 from shoptally.functions.dates import later_by
 from shoptally.functions.money import money
 from shoptally.model.vocabulary import CREATE_ORDER, KEY_LIFETIME
-from shoptally.operators.groups import lookup, union_all
+from shoptally.operators.groups import lookup, matching, union_all
 from shoptally.operators.ordering import Ordering
-from shoptally.plans.commands.calls import ARRIVAL, arrival, with_admission
+from shoptally.plans.commands.calls import ARRIVAL, admitted_calls, arrival, with_accepted
 from shoptally.plans.integration.idempotency import REQUEST_KEY, creation_calls
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
@@ -60,58 +60,35 @@ def check_request_lines(commands: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def admit_creations(
+def decide_creations(
     calls: DataFrame, shop: Shop, basic: bool = False, restocks: DataFrame | None = None
 ) -> DataFrame:
-    """Add `accepted`, the priced `lines` and the result of each check to distinct calls.
+    """Add `outcome`, `accepted`, priced `lines`, `order_id` and `order_total` to distinct calls.
 
     The `basic` procedure knows neither tenants nor request keys. `restocks` are units that come
     back in the meantime: `product_id`, `quantity`, and the arrival of the call that returns them.
     """
-    screened = materialize(_screen(calls, shop, basic, restocks))
-    eligible = screened.where("is_eligible").withColumn(
-        "scope", F.lit(0) if basic else F.col("tenant_id")
-    )
-    stock = ("string(product_id) AS resource", "quantity AS amount", "stock AS capacity")
-    claims = eligible.select("*", F.inline("lines")).selectExpr("scope", *ARRIVAL, *stock)
-    if not basic:
-        # A key is a resource with one unit: only the first call that succeeds uses it up.
-        key = ("'key ' || idempotency_key AS resource", "1 AS amount", "1 AS capacity")
-        claims = claims.unionByName(eligible.selectExpr("scope", *ARRIVAL, *key))
-    return with_admission(screened, claims)
-
-
-def decide_creations(admitted: DataFrame, last_order_id: int, basic: bool = False) -> DataFrame:
-    """Give admitted calls their `outcome`, `order_id` and `order_total`; ids follow arrival."""
-    counted = Ordering.of(admitted, [], ARRIVAL).running_sums(
-        admitted, {"created": F.col("accepted").cast("int")}
-    )
-    gross = F.aggregate(
-        "lines", money(F.lit(0)), lambda total, line: money(total + line.quantity * line.unit_price)
-    )
-    numbered = materialize(
-        counted.withColumns(
-            {
-                "order_id": F.when(F.col("accepted"), F.col("created") + last_order_id),
-                "order_total": F.when(F.col("accepted"), money(gross - F.col("discount_amount"))),
-            }
-        )
-    )
+    screened = materialize(_screen(calls.drop("order_id"), shop, basic, restocks))
+    orders = shop.ids.assign(_admitted(screened, basic), "sales_order", ["command_id"])
+    total = F.when(F.col("accepted"), F.col("gross_amount") - F.zeroifnull("discount_amount"))
+    decided = materialize(with_accepted(screened, orders).withColumn("order_total", money(total)))
     if basic:
-        return numbered.withColumn("outcome", _basic_outcome())
-    return materialize(_with_keyed_outcome(numbered))
+        return decided.withColumn("outcome", _basic_outcome())
+    return _with_keyed_outcome(decided)
 
 
-def stock_after_orders(products: DataFrame, admitted: DataFrame) -> DataFrame:
-    """Every product's stock before and after the accepted calls have taken theirs."""
+def stock_after_orders(calls: DataFrame, shop: Shop) -> DataFrame:
+    """Every product's stock before and after the accepted ones of distinct calls take theirs."""
+    screened = materialize(_screen(calls, shop, basic=False, restocks=None))
     reserved = (
-        admitted.where("accepted")
+        screened.join(_admitted(screened, basic=False), "command_id")
         .select(F.inline("lines"))
         .groupBy("product_id")
         .agg(F.count("*").alias("orders"), F.sum("quantity").alias("units_reserved"))
     )
     return (
-        products.selectExpr("product_id", "bigint(stock_quantity) AS stock_before")
+        shop["product"]
+        .selectExpr("product_id", "bigint(stock_quantity) AS stock_before")
         .join(reserved, "product_id", "left")
         .fillna(0)
         .withColumn("stock_after", F.col("stock_before") - F.col("units_reserved"))
@@ -119,37 +96,46 @@ def stock_after_orders(products: DataFrame, admitted: DataFrame) -> DataFrame:
 
 
 def _screen(calls: DataFrame, shop: Shop, basic: bool, restocks: DataFrame | None) -> DataFrame:
-    """Run the checks that don't depend on how other calls are decided."""
-    buyers = shop["shop_customer"].where("is_active").selectExpr("customer_id", "tenant_id AS home")
-    calls = calls.join(buyers, "customer_id", "left").join(
-        _priced_lines(calls, shop["product"], basic, restocks), "command_id", "left"
-    )
+    """Run the checks that don't depend on how other calls are decided.
+
+    `home` is the tenant of the call's active customer, under which its order would be filed.
+    """
+    buyers = matching(shop["shop_customer"].where("is_active"), calls, ["customer_id"])
+    found = calls.join(_priced_lines(calls, shop["product"], basic, restocks), "command_id", "left")
+    found = lookup(found, buyers.selectExpr("customer_id", "tenant_id AS home"), ["customer_id"])
     if basic:
-        # The order is filed under its customer's tenant, whichever the call names.
-        calls = calls.withColumn("tenant_id", F.col("home"))
-        is_malformed, key_is_free = _HAS_BAD_LINE, "true"
+        is_malformed, has_customer, key_is_free = _HAS_BAD_LINE, "home IS NOT NULL", "true"
     else:
-        calls = lookup(calls, _ledger_holders(shop["idempotency_ledger"]), REQUEST_KEY)
-        is_malformed, key_is_free = f"{_HAS_BAD_LINE} OR {_LACKS_KEY}", "holder IS NULL"
-    return calls.selectExpr(
-        *ARRIVAL,
-        *REQUEST_KEY,
-        "request_hash",
-        "customer_id",
-        "zeroifnull(discount_amount) AS discount_amount",
-        "lines",
-        *([] if basic else ["holder"]),
+        ledger = matching(shop["idempotency_ledger"].distinct(), calls, REQUEST_KEY)
+        found = lookup(found, _ledger_holders(ledger), REQUEST_KEY)
+        is_malformed = f"{_HAS_BAD_LINE} OR {_LACKS_KEY}"
+        has_customer, key_is_free = "(home = tenant_id) IS TRUE", "holder IS NULL"
+    return found.selectExpr(
+        "*",
         f"{is_malformed} AS is_malformed",
-        "(tenant_id = home) IS TRUE AS has_customer",
+        f"{has_customer} AS has_customer",
         "(array_size(order_lines) > 0) IS TRUE AS has_lines",
         "(array_size(lines) = array_size(order_lines)) IS TRUE AS has_products",
     ).selectExpr(
         "*",
-        "NOT is_malformed AND has_customer AND has_products AND discount_amount >= 0"
+        "NOT is_malformed AND has_customer AND has_products AND zeroifnull(discount_amount) >= 0"
         f" AND {key_is_free} AS is_eligible",
     )
 
 
+def _admitted(screened: DataFrame, basic: bool) -> DataFrame:
+    """The calls that pass their own checks, and find their stock and key still free."""
+    eligible = screened.where("is_eligible")
+    request = ("0 AS scope" if basic else "tenant_id AS scope", *ARRIVAL)
+    stock = ("string(product_id) AS resource", "quantity AS amount", "stock AS capacity")
+    claims = eligible.select("*", F.inline("lines")).selectExpr(*request, *stock)
+    if not basic:
+        # A key is a resource with one unit: only the first call that succeeds uses it up.
+        key = ("'key ' || idempotency_key AS resource", "1 AS amount", "1 AS capacity")
+        claims = claims.unionByName(eligible.selectExpr(*request, *key))
+    return admitted_calls(eligible, claims)
+
+
 def _priced_lines(
     calls: DataFrame, products: DataFrame, basic: bool, restocks: DataFrame | None
 ) -> DataFrame:
@@ -167,11 +153,12 @@ def _priced_lines(
         )
     stock = F.col("stock_quantity").cast("bigint") + F.col("restocked")
     line = F.struct("line_number", "product_id", "quantity", "unit_price", stock.alias("stock"))
+    gross = F.sum(F.col("quantity") * F.col("unit_price"))
     # A call's lines arrived in a single row, so collecting them again can't outgrow one.
     return (
         lines.join(products, ["product_id"] if basic else ["product_id", "tenant_id"])
         .groupBy("command_id")
-        .agg(F.collect_list(line).alias("lines"))
+        .agg(F.collect_list(line).alias("lines"), gross.alias("gross_amount"))
     )
 
 
@@ -183,49 +170,49 @@ def _ledger_holders(ledger: DataFrame) -> DataFrame:
     """Who holds each stored key. The `order_id` is null if there is no order to replay."""
     order_id = F.when(F.col("operation") == CREATE_ORDER, F.col("resource_id").try_cast("bigint"))
     holder = _holder(order_id, F.col("expires_at"))
-    return ledger.distinct().select(*REQUEST_KEY, holder.alias("holder"))
+    return ledger.select(*REQUEST_KEY, holder.alias("holder"))
 
 
 def _basic_outcome() -> Column:
     return first_verdict(
-        (F.col("accepted"), CREATED),
-        (F.col("is_malformed"), "MALFORMED"),
-        (~F.col("has_customer"), Code.CUSTOMER_NOT_ACTIVE),
-        (~F.col("has_lines"), Code.NO_LINES),
-        (F.col("discount_amount") < 0, Code.NEGATIVE_DISCOUNT),
-        otherwise=str(Code.PRODUCT_UNAVAILABLE),
+        ("accepted", CREATED),
+        ("is_malformed", "MALFORMED"),
+        ("NOT has_customer", Code.CUSTOMER_NOT_ACTIVE),
+        ("NOT has_lines", Code.NO_LINES),
+        ("discount_amount < 0", Code.NEGATIVE_DISCOUNT),
+        otherwise=Code.PRODUCT_UNAVAILABLE,
     )
 
 
-def _with_keyed_outcome(numbered: DataFrame) -> DataFrame:
+def _with_keyed_outcome(decided: DataFrame) -> DataFrame:
     """Name the first check that each refused call failed, in the state it found on arrival."""
-    new_holders = numbered.where("accepted").select(
+    accepted, refused = decided.where("accepted"), decided.where("NOT accepted")
+    new_holders = matching(accepted, refused, REQUEST_KEY).select(
         *REQUEST_KEY,
         arrival().alias("held_since"),
         _holder(F.col("order_id"), later_by("requested_at", KEY_LIFETIME)).alias("new_holder"),
     )
     holder = F.coalesce("holder", F.when(F.col("held_since") < arrival(), F.col("new_holder")))
-    is_retry = F.isnotnull("holder.order_id") & (F.col("holder.expires_at") > F.col("requested_at"))
+    is_retry = "holder.order_id IS NOT NULL AND holder.expires_at > requested_at"
     outcome = first_verdict(
-        (F.col("accepted"), CREATED),
-        (F.col("is_malformed"), "MALFORMED"),
-        (is_retry & (F.col("holder.request_hash") == F.col("request_hash")), REPLAYED),
+        ("is_malformed", "MALFORMED"),
+        (f"{is_retry} AND holder.request_hash = request_hash", REPLAYED),
         (is_retry, Code.KEY_REUSED),
-        (~F.col("has_customer"), Code.CUSTOMER_NOT_ACTIVE_IN_TENANT),
-        (~F.col("has_lines"), Code.NO_LINES_IN_TENANT_ORDER),
-        (~F.col("has_products") | F.col("is_short"), Code.PRODUCT_UNAVAILABLE_IN_TENANT),
-        (F.col("discount_amount") < 0, Code.NEGATIVE_DISCOUNT),
+        ("NOT has_customer", Code.CUSTOMER_NOT_ACTIVE_IN_TENANT),
+        ("NOT has_lines", Code.NO_LINES_IN_TENANT_ORDER),
+        ("NOT has_products OR is_short", Code.PRODUCT_UNAVAILABLE_IN_TENANT),
+        ("discount_amount < 0", Code.NEGATIVE_DISCOUNT),
         otherwise="KEY_TAKEN",
     )
-    replayed_order = F.when(F.col("outcome") == REPLAYED, F.col("holder.order_id"))
-    return (
-        numbered.join(_short_calls(numbered), "command_id", "left")
-        .join(new_holders, REQUEST_KEY, "left")
+    explained = materialize(
+        lookup(refused, new_holders, REQUEST_KEY)
+        .join(_short_calls(decided), "command_id", "left")
         .withColumn("holder", holder)
         .withColumn("outcome", outcome)
-        .withColumn("order_id", F.coalesce("order_id", replayed_order))
-        .select(*numbered.columns, "outcome")
+        .withColumn("order_id", F.when(F.col("outcome") == REPLAYED, F.col("holder.order_id")))
+        .select(*decided.columns, "outcome")
     )
+    return accepted.withColumn("outcome", F.lit(CREATED)).unionByName(explained)
 
 
 def _short_calls(admitted: DataFrame) -> DataFrame:

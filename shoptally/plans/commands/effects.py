@@ -1,6 +1,6 @@
 """What accepted calls do to the shop's tables."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,43 +15,45 @@ from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.commands.cancellation import with_units_returned
 from shoptally.plans.commands.payments import SETTLED
 from shoptally.plans.integration.events import build_events
-from shoptally.session import side_by_side
 from shoptally.sources.changes import Append, Change, Upsert
-from shoptally.sources.identity import with_new_ids
 from shoptally.sources.shop import Shop, conform
 
 
 @dataclass(frozen=True)
 class Decisions:
-    """The decided calls of one batch; None for the kinds of call that it doesn't handle."""
+    """The decided calls of one batch; None for the kinds of call that it doesn't handle.
 
-    creations: DataFrame | None = None
-    payments: DataFrame | None = None
-    cancellations: DataFrame | None = None
-    returned_lines: DataFrame | None = None
+    `turned_away` are calls with the `outcome` that kept them from being considered at all.
+    """
+
+    creations: DataFrame | None
+    payments: DataFrame | None
+    cancellations: DataFrame | None
+    returned_lines: DataFrame | None
+    turned_away: Sequence[DataFrame]
 
-    def outcomes(self) -> list[DataFrame]:
-        """The decided calls of each kind, with all that the log records about them."""
-        outcomes = [frame for frame in (self.creations, self.payments) if frame is not None]
+    def outcomes(self) -> DataFrame:
+        """All calls, whole and with everything that the log records about them."""
+        outcomes = [calls.withColumn("accepted", F.lit(False)) for calls in self.turned_away]
+        outcomes += [calls for calls in (self.creations, self.payments) if calls is not None]
         if self.cancellations is not None:
             outcomes.append(with_units_returned(self.cancellations, self.returned_lines))
-        return outcomes
+        return union_all(outcomes)
 
 
 class Effects:
-    """Turns `Decisions` into table changes. `last` holds the highest id in use of each table.
+    """Turns `Decisions` into table changes.
 
     The `basic` procedure keeps no status history, events or request keys. Payments never do.
     """
 
-    def __init__(self, shop: Shop, decisions: Decisions, last: Mapping[str, int], basic: bool):
+    def __init__(self, shop: Shop, decisions: Decisions, basic: bool):
         self._shop = shop
         self._decisions = decisions
-        self._last = last
         self._basic = basic
         self.order_writes = _order_writes(decisions)
 
-    def changes(self) -> dict[str, Change]:
+    def publish(self) -> None:
         creates = self._decisions.creations is not None
         moves_stock = creates or self._decisions.cancellations is not None
         effects = {
@@ -64,11 +66,10 @@ class Effects:
             "outbox_event": (moves_stock and not self._basic, self._events),
             "idempotency_ledger": (creates and not self._basic, self._request_keys),
         }
-        due = {table: build for table, (applies, build) in effects.items() if applies}
-        return side_by_side(due)
+        self._shop.publish({table: build for table, (applies, build) in effects.items() if applies})
 
-    def _numbered(self, rows: DataFrame, table: str, *tie_breakers: str) -> DataFrame:
-        return conform(with_new_ids(rows, table, [*ARRIVAL, *tie_breakers], self._last), table)
+    def _numbered(self, rows: DataFrame, table: str, *within_call: str) -> DataFrame:
+        return conform(self._shop.ids.assign(rows, table, ["command_id", *within_call]), table)
 
     def _orders(self) -> Change:
         if self._decisions.payments is None and self._decisions.cancellations is None:
@@ -161,11 +162,11 @@ def _order_writes(decisions: Decisions) -> DataFrame:
     stored = F.col("stored")
     if decisions.creations is not None:
         new = F.struct(
-            "tenant_id",
+            F.col("home").alias("tenant_id"),
             "customer_id",
             F.col("requested_at").alias("order_date"),
             F.lit(terms.PENDING).alias("status"),
-            "discount_amount",
+            F.zeroifnull("discount_amount").alias("discount_amount"),
             F.lit(None).cast("string").alias("notes"),
         )
         add(

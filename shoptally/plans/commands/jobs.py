@@ -5,11 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptally.model.vocabulary import CANCEL_ORDER, CREATE_ORDER, REGISTER_PAYMENT
 from shoptally.plans.commands.cancellation import cancellation_restock, orders_to_cancel
-from shoptally.plans.commands.creation import (
-    admit_creations,
-    check_request_lines,
-    stock_after_orders,
-)
+from shoptally.plans.commands.creation import check_request_lines, stock_after_orders
 from shoptally.plans.commands.processing import COMMAND_LOG, Rules, apply_commands
 from shoptally.plans.loading.posting import with_stock_after
 from shoptally.sources.changes import Replace
@@ -80,8 +76,7 @@ def run_stock_after_orders(
     """Publish each product's stock once all create-order calls have been admitted in turn."""
     source = Shop(spark, data_dir)
     calls = source["order_command"].where(F.col("operation") == CREATE_ORDER).distinct()
-    stock = stock_after_orders(source["product"], admit_creations(calls, source))
-    return _publish_stock(source, target, stock)
+    return _publish_stock(source, target, stock_after_orders(calls, source))
 
 
 def run_cancellation_restock(

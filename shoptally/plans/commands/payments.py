@@ -7,9 +7,15 @@ from shoptally.errors import Code
 from shoptally.functions.commerce import first_verdict, is_cancelled
 from shoptally.functions.money import money
 from shoptally.model.vocabulary import PAYMENT_METHODS
-from shoptally.operators.groups import lookup
+from shoptally.operators.groups import lookup, matching
 from shoptally.operators.ordering import Ordering
-from shoptally.plans.commands.calls import ARRIVAL, arrival, stored_orders, with_admission
+from shoptally.plans.commands.calls import (
+    ARRIVAL,
+    admitted_calls,
+    arrival,
+    named_orders,
+    with_accepted,
+)
 from shoptally.plans.reports.finance import payment_sums
 from shoptally.plans.reports.sales import line_sums
 from shoptally.sources.scratch import materialize
@@ -17,34 +23,32 @@ from shoptally.sources.shop import Shop
 
 SETTLED = "SETTLED"
 
-_ARGUMENTS = ("tenant_id", "order_id", "amount", "method", "external_reference")
-
 
 def decide_payments(calls: DataFrame, shop: Shop, own_orders_only: bool = False) -> DataFrame:
     """Add `outcome`, `accepted`, the order's `due` and its `paid_after` to distinct calls.
 
     With `own_orders_only`, a call doesn't find the orders of other tenants.
     """
-    calls = calls.select(*ARRIVAL, *_ARGUMENTS)
     accounts, key = _payable_orders(calls, shop), ["order_id"]
     if own_orders_only:
         accounts, key = accounts.select("*", "stored.tenant_id"), ["order_id", "tenant_id"]
-    is_valid = F.isnotnull("due") & (F.col("amount") > 0) & F.col("method").isin(*PAYMENT_METHODS)
-    screened = materialize(
-        lookup(calls, accounts, key).withColumn("is_eligible", is_valid.eqNullSafe(True))
+    screened = materialize(lookup(calls, accounts, key))
+    eligible = screened.where("due IS NOT NULL AND amount > 0").where(
+        F.col("method").isin(*PAYMENT_METHODS)
     )
-    claims = screened.where("is_eligible").selectExpr(
+    claims = eligible.selectExpr(
         *ARRIVAL, "order_id AS scope", "0 AS resource", "amount", "due - paid AS capacity"
     )
-    booked = Ordering.of(screened, ["order_id"], ARRIVAL).running_sums(
-        with_admission(screened, claims),
+    per_order = Ordering.of(screened, ["order_id"], ARRIVAL)
+    booked = per_order.running_sums(
+        per_order.rereadable(with_accepted(screened, admitted_calls(eligible, claims))),
         {"booked": F.when(F.col("accepted"), F.col("amount")).otherwise(0)},
     )
     outcome = first_verdict(
-        (F.isnull("due"), Code.ORDER_NOT_PAYABLE),
-        (F.expr("accepted AND paid_after = due"), SETTLED),
-        (F.col("accepted"), "PARTIAL"),
-        (F.expr("amount <= 0 OR paid_after + amount > due"), Code.BAD_PAYMENT_AMOUNT),
+        ("due IS NULL", Code.ORDER_NOT_PAYABLE),
+        ("accepted AND paid_after = due", SETTLED),
+        ("accepted", "PARTIAL"),
+        ("amount <= 0 OR paid_after + amount > due", Code.BAD_PAYMENT_AMOUNT),
         otherwise="INVALID",
     )
     paid_after = money(F.col("paid") + F.col("booked"))
@@ -66,15 +70,10 @@ def refuse_after_cancellation(payments: DataFrame, cancellations: DataFrame) ->
 
 def _payable_orders(calls: DataFrame, shop: Shop) -> DataFrame:
     """What is `due` and already `paid` on the named orders that have lines and aren't cancelled."""
-
-    def named(per_order: DataFrame) -> DataFrame:
-        # While the calls are few, Spark applies this filter before it adds anything up.
-        return per_order.join(calls.select("order_id").distinct(), "order_id", "left_semi")
-
     return (
-        stored_orders(shop["sales_order"].where(~is_cancelled()))
-        .join(named(line_sums(shop["order_item"])), "order_id")
-        .join(named(payment_sums(shop["payment"])), "order_id", "left")
+        named_orders(shop["sales_order"].where(~is_cancelled()), calls)
+        .join(matching(line_sums(shop["order_item"]), calls, ["order_id"]), "order_id")
+        .join(matching(payment_sums(shop["payment"]), calls, ["order_id"]), "order_id", "left")
         .select(
             "order_id",
             "stored",

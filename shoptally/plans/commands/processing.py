@@ -4,21 +4,21 @@ Each decision goes into `command_log` in the same edition as its effects, and lo
 skipped. So a call takes effect exactly once, whether a job is rerun or the feed repeats it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.model.tables import TABLES
 from shoptally.model.vocabulary import CANCEL_ORDER, CREATE_ORDER, OPERATIONS, REGISTER_PAYMENT
-from shoptally.operators.groups import union_all
 from shoptally.plans.commands.cancellation import decide_cancellations, returned_lines
-from shoptally.plans.commands.creation import REPLAYED, admit_creations, decide_creations
+from shoptally.plans.commands.creation import REPLAYED, decide_creations
 from shoptally.plans.commands.effects import Decisions, Effects
 from shoptally.plans.commands.payments import decide_payments, refuse_after_cancellation
+from shoptally.plans.tenancy.guard import ALLOWED, guard_writes
 from shoptally.session import side_by_side
 from shoptally.sources.changes import Append, Change
-from shoptally.sources.identity import last_ids
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop, conform
 
@@ -38,40 +38,46 @@ class Rules:
     """Which calls a job decides, and how.
 
     `operation` leaves all other calls to other jobs; without it, unknown operations are refused.
-    `basic` creates orders without tenants, request keys, history or events. `own_orders_only` keeps
-    payments from reaching the orders of other tenants.
+    `basic` creates orders without tenants, request keys, history or events. `guarded` holds every
+    call to its session's tenant, payments included.
     """
 
     operation: str | None = None
     basic: bool = False
-    own_orders_only: bool = False
+    guarded: bool = False
 
     @property
     def operations(self) -> Sequence[str]:
         return [self.operation] if self.operation else OPERATIONS
 
 
-def apply_commands(shop: Shop, commands: DataFrame, rules: Rules) -> None:
-    """Decide the calls that aren't logged yet, and publish their effects together."""
-    calls, last = open_batch(shop, commands, rules)
-    decisions = decide(shop, calls, rules, last)
-    effects = Effects(shop, decisions, last, rules.basic)
-    shop.publish(effects.changes() | log_changes(calls, decisions.outcomes()))
+def apply_commands(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
+    """Decide the calls that aren't logged yet, and publish their effects together.
+
+    Returns every write to an order, with its row `before` and `after`.
+    """
+    decisions = _decide(shop, _open_calls(shop, commands, rules), rules)
+    effects = Effects(shop, decisions, rules.basic)
+    with shop.one_edition():
+        side_by_side(
+            {"effects": effects.publish, "log": lambda: shop.publish(_log(decisions.outcomes()))}
+        )
+    return effects.order_writes
 
 
-def open_batch(shop: Shop, commands: DataFrame, rules: Rules) -> tuple[DataFrame, dict[str, int]]:
-    """The distinct calls that are still to be decided, and the last ids of the tables they feed."""
+def _open_calls(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
+    """The distinct calls that are still to be decided. The ids in use are looked up meanwhile."""
     if rules.operation:
         commands = commands.where(F.col("operation") == rules.operation)
-    calls = shop.unseen(COMMAND_LOG, commands.distinct(), ["command_id"])
-    tables = sorted({table for kind in rules.operations for table in _NUMBERED_TABLES[kind]})
-    found = side_by_side(
-        {"calls": lambda: materialize(calls), "last": lambda: last_ids(shop, tables)}
-    )
-    return found["calls"], found["last"]
+    calls = shop.unseen(commands.distinct(), ["command_id"], COMMAND_LOG)
+    if rules.guarded:
+        calls = guard_writes(calls, shop["tenant"])
+    tables = {table for kind in rules.operations for table in _NUMBERED_TABLES[kind]}
+    steps = {"calls": lambda: materialize(calls), "ids": lambda: shop.ids.last(*tables)}
+    return side_by_side(steps)["calls"]
 
 
-def decide(shop: Shop, calls: DataFrame, rules: Rules, last: Mapping[str, int]) -> Decisions:
+def _decide(shop: Shop, calls: DataFrame, rules: Rules) -> Decisions:
     """Decide mixed calls as if one at a time, by taking the kinds in the order they depend on.
 
     An order can be paid or cancelled only from the batch after its creation on, when its caller has
@@ -79,35 +85,35 @@ def decide(shop: Shop, calls: DataFrame, rules: Rules, last: Mapping[str, int])
     are right up to their order's cancellation, which in turn depends only on payments before it.
     Creations come last and see each cancellation's stock from its arrival on.
     """
+    turned_away = []
+    if rules.guarded:
+        is_allowed = F.col("verdict") == ALLOWED
+        turned_away.append(calls.where(~is_allowed).withColumnRenamed("verdict", "outcome"))
+        calls = calls.where(is_allowed).drop("verdict")
+    if not rules.operation:
+        unknown = calls.where(~F.col("operation").isin(*OPERATIONS))
+        turned_away.append(unknown.withColumn("outcome", F.lit("UNKNOWN_OPERATION")))
 
     def of_kind(operation: str) -> DataFrame:
         return calls.where(F.col("operation") == operation)
 
     creations = payments = cancellations = returned = None
     if REGISTER_PAYMENT in rules.operations:
-        payments = decide_payments(of_kind(REGISTER_PAYMENT), shop, rules.own_orders_only)
+        payments = decide_payments(of_kind(REGISTER_PAYMENT), shop, own_orders_only=rules.guarded)
     if CANCEL_ORDER in rules.operations:
         cancellations = decide_cancellations(of_kind(CANCEL_ORDER), shop["sales_order"], payments)
         if payments is not None:
             payments = refuse_after_cancellation(payments, cancellations)
         returned = materialize(returned_lines(cancellations, shop["order_item"]))
     if CREATE_ORDER in rules.operations:
-        admitted = admit_creations(of_kind(CREATE_ORDER), shop, rules.basic, returned)
-        creations = decide_creations(admitted, last["sales_order"], rules.basic)
-    return Decisions(creations, payments, cancellations, returned)
-
-
-def log_changes(calls: DataFrame, decided: Sequence[DataFrame]) -> dict[str, Change]:
-    """Log all `calls`, and set the refused ones aside whole. Undecided ones are refused."""
-    outcomes = union_all(conform(frame, COMMAND_LOG) for frame in decided).drop(
-        "requested_at", "operation", "tenant_id", "customer_id"
-    )
-    unknown = {"outcome": "UNKNOWN_OPERATION", "accepted": False}
-    entries = calls.drop("order_id").join(outcomes, "command_id", "left").fillna(unknown)
-    refused = (
-        calls.join(outcomes.select("command_id", *unknown), "command_id", "left")
-        .fillna(unknown)
-        .where(~F.col("accepted") & (F.col("outcome") != REPLAYED))
-        .drop("accepted")
-    )
-    return {COMMAND_LOG: Append(conform(entries, COMMAND_LOG)), REFUSED_COMMANDS: Append(refused)}
+        creations = decide_creations(of_kind(CREATE_ORDER), shop, rules.basic, returned)
+    return Decisions(creations, payments, cancellations, returned, turned_away)
+
+
+def _log(decided: DataFrame) -> dict[str, Change]:
+    """Log all calls, and set the refused ones aside whole."""
+    refused = decided.where(~F.col("accepted") & (F.col("outcome") != REPLAYED))
+    return {
+        COMMAND_LOG: Append(conform(decided, COMMAND_LOG)),
+        REFUSED_COMMANDS: Append(refused.select(*TABLES["order_command"].columns, "outcome")),
+    }

@@ -11,8 +11,6 @@ from shoptally.model.vocabulary import AUDITED_ORDER_ENTITY
 from shoptally.operators.ordering import Ordering
 from shoptally.plans.history.orders import WRITE_ORDER, order_writes
 from shoptally.sources.changes import Append
-from shoptally.sources.identity import last_ids, with_new_ids
-from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop, conform
 
 AUDIT = "audit_event"
@@ -53,9 +51,11 @@ def status_transitions(writes: DataFrame) -> DataFrame:
     )
 
 
-def log_entries(shop: Shop, table: str, entries: DataFrame, order: Sequence[str]) -> Append:
-    """Append `entries` to the audit trail or the status history, under ids that follow `order`."""
-    return Append(conform(with_new_ids(entries, table, order, last_ids(shop, [table])), table))
+def audit_entries(
+    shop: Shop, writes: DataFrame, key: Sequence[str] = ("change_id",), order: Sequence[str] = ()
+) -> Append:
+    """The change that adds `writes` to the audit trail. `key` and `order` go to `Ids.assign`."""
+    return Append(conform(audit_records(shop.ids.assign(writes, AUDIT, key, order)), AUDIT))
 
 
 def run_audit_order_changes(
@@ -65,8 +65,7 @@ def run_audit_order_changes(
     source = Shop(spark, data_dir)
     shop = source.branch(target)
     writes = order_writes(source["sales_order"], source["order_change"])
-    records = audit_records(materialize(shop.unseen(AUDIT, writes, ["change_id"])))
-    shop.publish({AUDIT: log_entries(shop, AUDIT, records, WRITE_ORDER)})
+    shop.publish({AUDIT: audit_entries(shop, shop.unseen(writes, ["change_id"], AUDIT))})
     trail = shop[AUDIT].where(F.isnotnull("change_id"))
     return trail.select("change_id", *trail.drop("audit_id", "change_id", "correlation_id").columns)
 
@@ -78,8 +77,9 @@ def run_order_status_history(
     source = Shop(spark, data_dir)
     shop = source.branch(target)
     writes = order_writes(source["sales_order"], source["order_change"])
-    transitions = materialize(status_transitions(writes))
-    new = shop.unseen(STATUS_HISTORY, transitions, ["change_id"])
-    shop.publish({STATUS_HISTORY: log_entries(shop, STATUS_HISTORY, new, WRITE_ORDER)})
-    per_order = Ordering.of(transitions, ["order_id"], WRITE_ORDER)
-    return per_order.previous(transitions, "previous_changed_at", F.col("changed_at"))
+    transitions = shop.unseen(status_transitions(writes), ["change_id"], STATUS_HISTORY)
+    entries = shop.ids.assign(transitions, STATUS_HISTORY, ["change_id"])
+    shop.publish({STATUS_HISTORY: Append(conform(entries, STATUS_HISTORY))})
+    history = shop[STATUS_HISTORY].where(F.isnotnull("change_id")).select(transitions.columns)
+    per_order = Ordering.of(history, ["order_id"], WRITE_ORDER)
+    return per_order.previous(history, "previous_changed_at", F.col("changed_at"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import write_action
 from shoptally.model.tables import ORDER_FIELDS
-from shoptally.operators.groups import last_per_key, union_all
+from shoptally.operators.groups import last_per_key, matching, union_all
 from shoptally.operators.ordering import Ordering
 from shoptally.sources.changes import Replace
 from shoptally.sources.scratch import materialize
@@ -38,7 +38,7 @@ def merge_changes(orders: DataFrame, last: DataFrame) -> DataFrame:
 
 def merge_counts(orders: DataFrame, last: DataFrame) -> DataFrame:
     """How many orders `merge_changes` inserts, updates and deletes."""
-    stored = orders.select("order_id", F.lit(True).alias("stored"))
+    stored = orders.join(last, "order_id", "left_semi").selectExpr("order_id", "true AS stored")
     existed, deleted = F.isnotnull("stored"), F.col("is_deleted")
     return last.join(stored, "order_id", "left").agg(
         F.count_if(~existed & ~deleted).alias("inserted"),
@@ -58,15 +58,14 @@ def order_writes(orders: DataFrame, changes: DataFrame) -> DataFrame:
         F.coalesce("actor", "login_name").alias("changed_by"),
         F.when(~F.col("is_deleted"), order_image()).alias("after"),
     )
-    # Wrapped in a struct to tell "the previous write was a delete" from "there is none".
+    # The stored row has no time, so it sorts first. The struct around `after` tells a preceding
+    # delete from no preceding row.
+    stored = orders.select("order_id", order_image().alias("after"))
     chained = Ordering.of(changes, ["order_id"], WRITE_ORDER).previous(
-        writes, "previous", F.struct("after")
+        union_all([writes, matching(stored, changes, ["order_id"])]), "previous", F.struct("after")
     )
-    before = F.when(F.isnull("previous"), F.col("stored")).otherwise(F.col("previous.after"))
-    return (
-        chained.join(orders.select("order_id", order_image().alias("stored")), "order_id", "left")
-        .select(*writes.columns, before.alias("before"))
-        .where(F.isnotnull("before") | F.isnotnull("after"))
+    return chained.select(*writes.columns, F.col("previous.after").alias("before")).where(
+        "change_id IS NOT NULL AND (before IS NOT NULL OR after IS NOT NULL)"
     )
 
 

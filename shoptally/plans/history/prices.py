@@ -15,6 +15,8 @@ from shoptally.sources.changes import Replace
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
 
+CURRENT_PRICES = "price_current"
+PRICE_ARCHIVE = "price_archive"
 PRICE_QUARANTINE = "price_change_quarantine"
 
 
@@ -42,9 +44,8 @@ def price_versions(points: DataFrame) -> DataFrame:
     points = materialize(points)
     timeline = Ordering.of(points, ["product_id"], ["valid_from"])
     openings = timeline.previous(points, "before", F.col("price")).where("NOT (price <=> before)")
-    return timeline.following(materialize(openings), "valid_to", F.col("valid_from")).select(
-        "product_id", "valid_from", "valid_to", "price"
-    )
+    versions = timeline.following(timeline.rereadable(openings), "valid_to", F.col("valid_from"))
+    return versions.select("product_id", "valid_from", "valid_to", "price")
 
 
 def prices_at(versions: DataFrame, moment: datetime) -> DataFrame:
@@ -61,9 +62,16 @@ def price_as_of_order(orders: DataFrame, items: DataFrame, changes: DataFrame) -
             "order_item_id", "product_id", "quantity", "unit_price AS charged_price", "order_date"
         )
     )
-    points = price_points(changes.where(F.col("price") > 0))
+    priced = as_of_join(
+        lines,
+        ("order_date", "order_item_id"),
+        changes.where(F.col("price") > 0).distinct(),
+        ("changed_at", "change_id"),
+        keys=["product_id"],
+        value="price",
+    )
     gap = F.col("quantity") * (F.col("charged_price") - F.col("price"))
-    return as_of_join(lines, "order_date", points, "valid_from", ["product_id"], "price").select(
+    return priced.select(
         "order_item_id",
         "product_id",
         "charged_price",
@@ -79,15 +87,16 @@ def _usable_versions(screened: DataFrame) -> DataFrame:
 def publish_price_history(shop: Shop, changes: DataFrame) -> DataFrame:
     """Store the open versions in `price_current` and the closed ones in `price_archive`."""
     screened = screen_price_changes(changes, shop["product"])
-    versions = materialize(_usable_versions(screened))
+    dropped = screened.where(F.isnotnull("verdict")).distinct()
+    versions = _usable_versions(screened)
     is_current = F.isnull("valid_to")
-    shop.publish(
-        {
-            "price_current": Replace(versions.where(is_current)),
-            "price_archive": Replace(versions.where(~is_current)),
-            PRICE_QUARANTINE: Replace(screened.where(F.isnotnull("verdict")).distinct()),
-        }
-    )
+    with shop.one_edition():
+        shop.publish({PRICE_QUARANTINE: Replace(dropped)})
+        versions = shop.publish_routed(
+            versions,
+            F.when(is_current, CURRENT_PRICES).otherwise(PRICE_ARCHIVE),
+            dict.fromkeys([CURRENT_PRICES, PRICE_ARCHIVE], versions.columns),
+        )
     return versions.withColumn("is_current", is_current)
 
 

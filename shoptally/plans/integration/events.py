@@ -11,8 +11,7 @@ from shoptally.functions.json_text import is_json_object, parse_json, string_or_
 from shoptally.functions.text import stable_uuid
 from shoptally.model.vocabulary import ORDER_AGGREGATE, ORDER_CANCELLED, ORDER_CREATED
 from shoptally.settings import DEFAULT_AS_OF
-from shoptally.sources.changes import Append, Replace
-from shoptally.sources.scratch import materialize
+from shoptally.sources.changes import Append
 from shoptally.sources.shop import Shop, conform
 
 # Texts are read as variants, because a string field would accept a value of any type.
@@ -105,21 +104,17 @@ def run_order_events_json(
     """Append the creation and cancellation events that stored orders never got to the outbox."""
     shop = Shop(spark, data_dir).branch(target)
     missing = missing_order_events(shop["sales_order"], shop["outbox_event"], as_of)
-    events = materialize(
-        missing.select(
-            "aggregate_id",
-            "event_type",
-            "tenant_id",
-            "aggregate_type",
-            "retry_count",
-            "event_id",
-            "correlation_id",
-            "payload",
-            "occurred_at",
-        )
+    shop.publish({"outbox_event": Append(conform(missing, "outbox_event"))})
+    return shop.last_written("outbox_event").select(
+        "aggregate_id",
+        "event_type",
+        "tenant_id",
+        "aggregate_type",
+        "retry_count",
+        "event_id",
+        F.get_json_object("payload", "$.correlationId").alias("correlation_id"),
+        "payload",
     )
-    shop.publish({"outbox_event": Append(conform(events, "outbox_event"))})
-    return events.drop("occurred_at")
 
 
 def run_unpack_outbox_events(
@@ -127,9 +122,10 @@ def run_unpack_outbox_events(
 ) -> DataFrame:
     """Read the outbox's JSON payloads into typed columns, and quarantine the unreadable ones."""
     shop = Shop(spark, data_dir).branch(target)
-    events = materialize(unpack_events(shop["outbox_event"]))
-    unreadable = events.where(~F.col("is_object")).selectExpr(
-        "event_id", "event_type", "unreadable AS payload"
-    )
-    shop.publish({"payload_quarantine": Replace(unreadable)})
-    return events.drop("unreadable")
+    events = unpack_events(shop["outbox_event"])
+    tables = {
+        "unpacked_event": events.drop("unreadable").columns,
+        "payload_quarantine": ["event_id", "event_type", "unreadable"],
+    }
+    destination = F.when(F.col("is_object"), "unpacked_event").otherwise("payload_quarantine")
+    return shop.publish_routed(events, destination, tables).drop("unreadable")

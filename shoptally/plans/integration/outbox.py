@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptally.model.vocabulary import MAX_CLAIMS
 from shoptally.operators.ordering import Ordering
-from shoptally.sources.changes import Append, Upsert
-from shoptally.sources.scratch import materialize
+from shoptally.sources.changes import Append, Replace, Upsert
 from shoptally.sources.shop import Shop, conform
 
+BATCHES = "outbox_batch"
 DEAD_LETTERS = "outbox_dead_letter"
 EVENT_KEY = ["event_id"]
 DEFAULT_BATCH_SIZE = 100
@@ -58,7 +58,10 @@ def acknowledge(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
         F.min(F.when(~failed, F.col("reported_at"))).alias("delivered_at"),
         F.max(F.when(failed, F.struct("reported_at", "error")))["error"].alias("error"),
     )
-    updates = {"processed_at": F.col("delivered_at"), "last_error": F.coalesce("error", "last_error")}
+    updates = {
+        "processed_at": F.col("delivered_at"),
+        "last_error": F.coalesce("error", "last_error"),
+    }
     undelivered = outbox.where(F.col("processed_at").isNull()).distinct()
     return undelivered.join(reports, EVENT_KEY).withColumns(updates).select(outbox.columns)
 
@@ -81,10 +84,9 @@ def outbox_backlog(outbox: DataFrame) -> DataFrame:
 
 
 def update_events(shop: Shop, events: DataFrame) -> DataFrame:
-    """Publish changed events. They are computed once, so the caller gets just what was stored."""
-    events = materialize(events)
+    """Publish changed events, and return them as they were stored."""
     shop.publish({"outbox_event": Upsert(conform(events, "outbox_event"), EVENT_KEY)})
-    return events
+    return shop.last_written("outbox_event")
 
 
 def run_claim_outbox_batch(
@@ -114,8 +116,12 @@ def run_batch_pending_events(
 ) -> DataFrame:
     """Claim the whole backlog in disjoint batches, so that many consumers can work at once."""
     shop = Shop(spark, data_dir).branch(target)
-    claimed = update_events(shop, batch_pending_events(shop["outbox_event"], batch_size))
-    return claimed.select("event_id", "tenant_id", "batch_number", "batch_position", "retry_count")
+    with shop.one_edition():
+        shop.publish({BATCHES: Replace(batch_pending_events(shop["outbox_event"], batch_size))})
+        update_events(shop, shop[BATCHES])
+    return shop[BATCHES].select(
+        "event_id", "tenant_id", "batch_number", "batch_position", "retry_count"
+    )
 
 
 def run_acknowledge_events(
@@ -133,7 +139,7 @@ def run_outbox_dead_letters(
 ) -> DataFrame:
     """Collect the undelivered events that have used up their claims in a dead-letter table."""
     shop = Shop(spark, data_dir).branch(target)
-    new = shop.unseen(DEAD_LETTERS, dead_letters(shop["outbox_event"]), EVENT_KEY)
+    new = shop.unseen(dead_letters(shop["outbox_event"]), EVENT_KEY, DEAD_LETTERS)
     shop.publish({DEAD_LETTERS: Append(new)})
     return shop[DEAD_LETTERS].select(
         "event_id",

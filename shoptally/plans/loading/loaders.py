@@ -1,6 +1,6 @@
 """Loading an export into the model. Rows that break a constraint go to `<table>_quarantine`."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,72 +8,104 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import line_total
 from shoptally.functions.money import money_sum
+from shoptally.model.constraints import FOREIGN_KEYS
+from shoptally.model.tables import TABLES
 from shoptally.operators.groups import union_all
-from shoptally.plans.loading.screening import Screening, screen
+from shoptally.plans.loading.screening import screen
 from shoptally.session import side_by_side
-from shoptally.sources.changes import Append, Change, Replace, Upsert
+from shoptally.sources.changes import Replace
 from shoptally.sources.shop import Shop
 
 # Returns the input rows of a table, given its name.
 Reader = Callable[[str], DataFrame]
 
-# What each ledger's control total adds up.
+MASTER_TABLES = ("tenant", "shop_customer", "product")
+ORDER_TABLES = ("sales_order", "order_item")
+FEED_TABLES = ("outbox_event", "idempotency_ledger")
+
+# The ledgers, each with the column that its control total adds up.
 CONTROL_COLUMNS = {"payment": "amount", "stock_movement": "quantity"}
 
 
-def load_master_data(read: Reader, model: Shop) -> list[Screening]:
+def quarantine_of(table: str) -> str:
+    return f"{table}_quarantine"
+
+
+def load_table(model: Shop, table: str, rows: DataFrame, append: bool = False) -> DataFrame:
+    """Screen rows against the model's own parent tables, publish them, and return their verdicts.
+
+    With `append`, rows whose id an earlier load has stored or quarantined aren't written again.
+    """
+    parents = [link.parent for link in FOREIGN_KEYS if link.table == table]
+    judged = screen(table, rows, {parent: model.checked(parent) for parent in parents})
+    tables = {table: rows.columns, quarantine_of(table): judged.columns}
+    destination = F.when(F.isnull("verdict"), table).otherwise(quarantine_of(table))
+    if append and (stored := [name for name in tables if name in model]):
+        key = TABLES[table].id_column
+        places = union_all(model[name].selectExpr(key, f"'{name}' AS place") for name in stored)
+        places = places.groupBy(key).agg(F.collect_set("place").alias("stored_in"))
+        judged = judged.join(places.join(rows, key, "left_semi"), key, "left")
+        # A quarantined row is loaded after all once it passes, as when its order has arrived.
+        is_stored = F.arrays_overlap("stored_in", F.array(F.lit(table), destination))
+        destination = F.when(is_stored, None).otherwise(destination)
+    return model.publish_routed(judged, destination, tables, append)
+
+
+def load_master_data(read: Reader, model: Shop) -> None:
     """Replace the model's tenants, customers and products. A rejected tenant takes its rows."""
-    tenants = screen("tenant", read("tenant"), {})
-    members = _screen_all(read, ["shop_customer", "product"], {"tenant": tenants.loaded()})
-    screenings = [tenants, *members]
-    model.publish(_replacements(screenings, "master_data_load_report"))
-    return screenings
+    with model.one_edition():
+        load_table(model, "tenant", read("tenant"))
+        _load_all(read, model, ["shop_customer", "product"])
+        _report_counts(model, MASTER_TABLES, "master_data_load_report")
 
 
-def load_orders(read: Reader, model: Shop) -> list[Screening]:
+def load_orders(read: Reader, model: Shop) -> None:
     """Replace the model's orders and lines together. A rejected order takes its lines with it."""
-    parents = {table: model.checked(table) for table in ("tenant", "shop_customer", "product")}
-    orders = screen("sales_order", read("sales_order"), parents)
-    parents["sales_order"] = orders.loaded()
-    lines = screen("order_item", read("order_item"), parents)
-    changes = _replacements([orders, lines], "order_load_report")
-    changes["order_item"] = Replace(lines.loaded().withColumn("line_total", line_total()))
-    model.publish(changes)
-    return [orders, lines]
-
-
-def load_ledgers(read: Reader, model: Shop) -> list[Screening]:
-    """Append the payments and stock movements whose ids the model's ledgers don't have yet."""
-    parents = {table: model.checked(table) for table in ("sales_order", "product")}
-    screenings = _screen_all(read, [*CONTROL_COLUMNS], parents)
-    changes = {}
-    for screening in screenings:
-        table, key = screening.table, screening.key
-        changes[table] = Append(model.unseen(table, screening.loaded(), key))
-        changes[screening.quarantine_table] = Upsert(screening.quarantined(), key)
-    model.publish(changes)
-    return screenings
-
-
-def load_feeds(read: Reader, model: Shop) -> list[Screening]:
+    with model.one_edition():
+        load_table(model, "sales_order", read("sales_order"))
+        load_table(model, "order_item", read("order_item").withColumn("line_total", line_total()))
+        _report_counts(model, ORDER_TABLES, "order_load_report")
+
+
+def load_ledgers(read: Reader, model: Shop) -> dict[str, DataFrame]:
+    """Append new payments and stock movements together; return all input with its verdicts."""
+    with model.one_edition():
+        return _load_all(read, model, [*CONTROL_COLUMNS], append=True)
+
+
+def load_feeds(read: Reader, model: Shop) -> None:
     """Replace the model's outbox and key ledger with one copy of each acceptable row."""
-    tables, parents = ["outbox_event", "idempotency_ledger"], {"tenant": model["tenant"]}
-    screenings = _screen_all(lambda table: read(table).distinct(), tables, parents)
-    model.publish(_replacements(screenings, "feed_load_report"))
-    return screenings
+    with model.one_edition():
+        _load_all(lambda table: read(table).distinct(), model, FEED_TABLES)
 
 
-def _screen_all(read: Reader, tables: list[str], parents: dict[str, DataFrame]) -> list[Screening]:
-    tasks = {table: partial(screen, table, read(table), parents) for table in tables}
-    return [*side_by_side(tasks).values()]
+def _load_all(
+    read: Reader, model: Shop, tables: Sequence[str], append: bool = False
+) -> dict[str, DataFrame]:
+    return side_by_side(
+        {table: partial(load_table, model, table, read(table), append) for table in tables}
+    )
+
+
+def _report_counts(model: Shop, tables: Sequence[str], report: str) -> None:
+    def counts(table: str) -> DataFrame:
+        rows = union_all([model[table].select(), model[quarantine_of(table)].select("verdict")])
+        return rows.selectExpr(
+            f"'{table}' AS table_name",
+            "count(*) - count(verdict) AS loaded",
+            "count(verdict) AS rejected",
+        )
+
+    model.publish({report: Replace(union_all(map(counts, tables)))})
 
 
-def _replacements(screenings: list[Screening], report: str) -> dict[str, Change]:
-    changes = {report: Replace(union_all(screening.counts() for screening in screenings))}
-    for screening in screenings:
-        changes[screening.table] = Replace(screening.loaded())
-        changes[screening.quarantine_table] = Replace(screening.quarantined())
-    return changes
+def _rejections(model: Shop, tables: Sequence[str]) -> DataFrame:
+    return union_all(
+        model[quarantine_of(table)].selectExpr(
+            f"'{table}' AS table_name", f"{TABLES[table].id_column} AS row_id", "verdict AS reason"
+        )
+        for table in tables
+    )
 
 
 def run_load_master_data(
@@ -81,30 +113,35 @@ def run_load_master_data(
 ) -> DataFrame:
     """Load tenants, customers and products under the model's constraints; list rejected rows."""
     source = Shop(spark, data_dir)
-    screenings = load_master_data(source.checked, source.branch(target, inherit=()))
-    return union_all(screening.rejections() for screening in screenings)
+    model = source.branch(target, inherit=())
+    load_master_data(source.checked, model)
+    return _rejections(model, MASTER_TABLES)
 
 
 def run_load_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load orders and their lines under the model's constraints; list the rejected rows."""
     source = Shop(spark, data_dir)
-    model = source.branch(target, inherit=("tenant", "shop_customer", "product"))
-    screenings = load_orders(source.checked, model)
-    return union_all(screening.rejections() for screening in screenings)
+    model = source.branch(target, inherit=MASTER_TABLES)
+    load_orders(source.checked, model)
+    return _rejections(model, ORDER_TABLES)
 
 
 def run_load_ledgers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append payments and stock movements to their ledgers, and account for every input row."""
     source = Shop(spark, data_dir)
     model = source.branch(target, inherit=("sales_order", "product"))
-    return union_all(
-        screening.verdicts()
-        .groupBy(F.lit(screening.table).alias("table_name"), "verdict")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(screening.id_column).alias("min_id"),
-            F.max(screening.id_column).alias("max_id"),
-            money_sum(CONTROL_COLUMNS[screening.table]).alias("control_total"),
+    entries = union_all(
+        judged.selectExpr(
+            f"'{table}' AS table_name",
+            "coalesce(verdict, 'LOADED') AS verdict",
+            f"{TABLES[table].id_column} AS id",
+            f"{CONTROL_COLUMNS[table]} AS value",
         )
-        for screening in load_ledgers(source.checked, model)
+        for table, judged in load_ledgers(source.checked, model).items()
+    )
+    return entries.groupBy("table_name", "verdict").agg(
+        F.count("*").alias("row_count"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        money_sum("value").alias("control_total"),
     )

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import first_verdict, is_finalised
 from shoptally.functions.dates import later_by
+from shoptally.model.tables import TABLES
 from shoptally.model.vocabulary import SALE_REASON, STOCK_OUT
-from shoptally.plans.reports.sales import finalised_lines, read_sales
+from shoptally.operators.ranking import number_rows
+from shoptally.plans.reports.sales import finalised_lines, order_totals
 from shoptally.session import side_by_side
 from shoptally.sources.changes import Append, Replace
-from shoptally.sources.identity import last_ids, with_new_ids
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop, conform
 
@@ -22,13 +23,12 @@ PAYMENT_DELAY = timedelta(minutes=30)
 
 # The tables that make up an import. Ledgers lying next to them are not part of it.
 _IMPORT = ("sales_order", "order_item", "product")
-_PAYMENT_ORDER = ["paid_at", "order_id"]
-_MOVEMENT_ORDER = ["occurred_at", "order_item_id"]
+_MOVEMENTS = "stock_movement"
 
 
-def derive_payments(sales: DataFrame) -> DataFrame:
-    """One payment that settles each sale with a positive net: CARD for even ids, else PIX."""
-    return sales.where(F.col("net_amount") > 0).select(
+def settling_payments(sales: DataFrame) -> DataFrame:
+    """The payment that would settle each sale: CARD for even ids, else PIX."""
+    return sales.select(
         "order_id",
         later_by("order_date", PAYMENT_DELAY).alias("paid_at"),
         F.col("net_amount").alias("amount"),
@@ -73,47 +73,60 @@ def with_stock_after(products: DataFrame, stock: DataFrame) -> DataFrame:
 
 def post_finalised_orders(shop: Shop) -> DataFrame:
     """Publish payments, movements and stock of all unposted sales together; return the stock."""
-    products = shop["product"]
-    last = last_ids(shop, ["payment", "stock_movement"])
-    unpaid = shop.unseen("payment", shop["sales_order"].where(is_finalised()), ["order_id"])
-    payments = derive_payments(shop.unseen("payment", read_sales(shop), ["order_id"]))
-    movements = derive_stock_movements(
-        _unposted_lines(shop).join(products, "product_id", "left_semi")
-    )
-    payments, movements = side_by_side(
-        {"payments": lambda: materialize(payments), "movements": lambda: materialize(movements)}
-    ).values()
-    stock = materialize(stock_after_sales(products, movements))
-    shop.publish(
-        {
-            "payment": Append(_numbered(payments, "payment", _PAYMENT_ORDER, last)),
-            "stock_movement": Append(_numbered(movements, "stock_movement", _MOVEMENT_ORDER, last)),
-            "product": Replace(with_stock_after(products, stock)),
-            "overdrawn_product": Replace(stock.where("overdrawn")),
-            "order_without_payment": Replace(unpaid.join(payments, "order_id", "left_anti")),
-        }
-    )
-    return stock
+
+    def post_payments() -> None:
+        payments = settling_payments(_unpaid_sales(shop)).where("amount > 0")
+        shop.publish({"payment": _ledger_entries(shop, "payment", payments, "order_id")})
+        shop.publish({"order_without_payment": Replace(_unposted_orders(shop, "payment"))})
+
+    def post_stock() -> DataFrame:
+        products = shop["product"]
+        sold = derive_stock_movements(_unposted_lines(shop).join(products, "product_id", "semi"))
+        shop.publish({_MOVEMENTS: _ledger_entries(shop, _MOVEMENTS, sold, "order_item_id")})
+        stock = materialize(stock_after_sales(products, shop.last_written(_MOVEMENTS)))
+        shop.publish(
+            {
+                "product": Replace(with_stock_after(products, stock)),
+                "overdrawn_product": Replace(stock.where("overdrawn")),
+            }
+        )
+        return stock
+
+    with shop.one_edition():
+        return side_by_side({"payments": post_payments, "stock": post_stock})["stock"]
+
+
+def _unposted_orders(shop: Shop, ledger: str) -> DataFrame:
+    finalised = shop["sales_order"].where(is_finalised())
+    if ledger not in shop:
+        return finalised
+    return finalised.join(shop[ledger].select("order_id").distinct(), "order_id", "left_anti")
+
+
+def _unpaid_sales(shop: Shop) -> DataFrame:
+    return order_totals(_unposted_orders(shop, "payment"), shop["order_item"])
 
 
 def _unposted_lines(shop: Shop) -> DataFrame:
-    orders = shop.unseen("stock_movement", shop["sales_order"], ["order_id"])
-    return finalised_lines(orders, shop["order_item"])
+    return finalised_lines(_unposted_orders(shop, _MOVEMENTS), shop["order_item"])
 
 
-def _numbered(rows: DataFrame, table: str, order: list[str], last: dict[str, int]) -> DataFrame:
-    return conform(with_new_ids(rows, table, order, last), table)
+def _ledger_entries(shop: Shop, ledger: str, rows: DataFrame, key: str) -> Append:
+    return Append(conform(shop.ids.assign(rows, ledger, [key]), ledger))
 
 
 def run_derive_payments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write one settling payment for each finalised order of an import that came without any."""
     shop = Shop(spark, data_dir).branch(target, inherit=_IMPORT)
-    sales = materialize(shop.unseen("payment", read_sales(shop), ["order_id"]))
-    payments = derive_payments(sales)
-    numbered = _numbered(payments, "payment", _PAYMENT_ORDER, last_ids(shop, ["payment"]))
-    worthless = sales.where(F.col("net_amount") <= 0).withColumn("verdict", F.lit("BAD_VALUE"))
-    shop.publish({"payment": Append(numbered), "sale_quarantine": Replace(worthless)})
-    return payments
+    payments = settling_payments(shop.unseen(_unpaid_sales(shop), ["order_id"], "sale_quarantine"))
+    is_payable = F.col("amount") > 0
+    written = shop.publish_routed(
+        shop.ids.assign(payments, "payment", ["order_id"]),
+        F.when(is_payable, "payment").otherwise("sale_quarantine"),
+        {"payment": TABLES["payment"].columns, "sale_quarantine": ["order_id", "amount"]},
+        append=True,
+    )
+    return written.where(is_payable).select(payments.columns)
 
 
 def run_derive_stock_movements(
@@ -122,25 +135,24 @@ def run_derive_stock_movements(
     """Write the outgoing movements of an import's finalised orders, numbered without gaps."""
     source = Shop(spark, data_dir)
     shop = source.branch(target, inherit=_IMPORT)
-    known = shop["product"].select("product_id", F.lit(True).alias("is_known"))
-    verdict = first_verdict(
-        (F.col("quantity") <= 0, "BAD_VALUE"), (F.col("is_known").isNull(), "NO_PARENT")
-    )
+    known = shop["product"].selectExpr("product_id", "true AS is_known")
+    verdict = first_verdict(("quantity <= 0", "BAD_VALUE"), ("is_known IS NULL", "NO_PARENT"))
     lines = materialize(
         _unposted_lines(shop)
         .join(known, "product_id", "left")
         .select(*shop["order_item"].columns, "order_date", verdict.alias("verdict"))
     )
-    ledger = "stock_movement"
-    last = {ledger: max(last_ids(state, [ledger])[ledger] for state in (source, shop))}
-    movements = derive_stock_movements(lines.where(F.col("verdict").isNull()))
-    shop.publish(
-        {
-            ledger: Append(with_new_ids(movements, ledger, _MOVEMENT_ORDER, last)),
-            "finalised_line_quarantine": Replace(lines.where(F.col("verdict").isNotNull())),
-        }
-    )
-    written = shop[ledger].where(F.col("movement_id") > last[ledger])
+    movements = derive_stock_movements(lines.where("verdict IS NULL"))
+
+    def numbered() -> Append:
+        ledgers = [state for state in (source, shop) if _MOVEMENTS in state]
+        last = max((state.ids.last(_MOVEMENTS)[_MOVEMENTS] for state in ledgers), default=0)
+        return Append(number_rows(movements, "movement_id", ["occurred_at", "order_item_id"], last))
+
+    rejected = lines.where("verdict IS NOT NULL")
+    rejected = shop.unseen(rejected, ["order_item_id"], "finalised_line_quarantine")
+    shop.publish({_MOVEMENTS: numbered, "finalised_line_quarantine": Append(rejected)})
+    written = shop.last_written(_MOVEMENTS)
     return written.select("order_item_id", "movement_id", *movements.columns[1:])
 
 

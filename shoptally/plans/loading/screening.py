@@ -1,7 +1,6 @@
-"""Judging a table's rows by the model's constraints, and splitting it accordingly."""
+"""Judging a table's rows by the model's constraints."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,103 +8,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import first_verdict
-from shoptally.model.constraints import CHECKS, FOREIGN_KEYS, JSON_CHECKS, TEXT_LIMITS, UNIQUE_KEYS
+from shoptally.model.constraints import (
+    CHECKS,
+    FOREIGN_KEYS,
+    JSON_CHECKS,
+    TEXT_LIMITS,
+    UNIQUE_KEYS,
+    required_columns,
+)
 from shoptally.model.tables import TABLES
 from shoptally.operators.groups import lookup
 from shoptally.sources.scratch import materialize
 
-LOADED = "LOADED"
 
+def screen(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the first `verdict` that applies to each row, or null if it may be loaded.
 
-@dataclass(frozen=True)
-class Screening:
-    """A table's input `rows`, and the key and `verdict` of those that are `rejected`."""
-
-    table: str
-    rows: DataFrame
-    rejected: DataFrame
-
-    @property
-    def key(self) -> list[str]:
-        return list(TABLES[self.table].key)
-
-    @property
-    def id_column(self) -> str:
-        return TABLES[self.table].id_column
-
-    @property
-    def quarantine_table(self) -> str:
-        return f"{self.table}_quarantine"
-
-    def loaded(self) -> DataFrame:
-        return self.rows.join(self.rejected, self.key, "left_anti")
-
-    def quarantined(self) -> DataFrame:
-        """The rejected rows, whole and with their verdict."""
-        return self.rows.join(self.rejected, self.key)
-
-    def verdicts(self) -> DataFrame:
-        """Every input row with its verdict, which is LOADED unless it is rejected."""
-        return self.rows.join(self.rejected, self.key, "left").fillna({"verdict": LOADED})
-
-    def rejections(self) -> DataFrame:
-        return self.rejected.select(
-            F.lit(self.table).alias("table_name"),
-            F.col(self.id_column).alias("row_id"),
-            F.col("verdict").alias("reason"),
-        )
-
-    def counts(self) -> DataFrame:
-        rejected = self.rejected.agg(F.count("*")).scalar()
-        return self.rows.agg(F.count("*").alias("rows")).select(
-            F.lit(self.table).alias("table_name"),
-            (F.col("rows") - rejected).alias("loaded"),
-            rejected.alias("rejected"),
-        )
-
-
-def screen(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> Screening:
-    """Reject each row for the first of these that applies.
-
-    MISSING: a required text is null. TOO_LONG: a text exceeds its limit. BAD_VALUE: a check is
+    MISSING: a required column is null. TOO_LONG: a text exceeds its limit. BAD_VALUE: a check is
     broken. NO_PARENT: a foreign key isn't in its table among `parents`. DUPLICATE: a row with a
     lower id passes all of the above and has the same unique key.
     """
-    key = list(TABLES[table].key)
     checks = [check for check in (*CHECKS, *JSON_CHECKS) if check.table == table]
     limits = [limit for limit in TEXT_LIMITS if limit.table == table]
-    judged, orphaned = rows, []
-    for link in (link for link in FOREIGN_KEYS if link.table == table):
-        found = f"_has_{link.parent}"
-        parent = parents[link.parent].select(link.column, F.lit(True).alias(found))
-        judged = lookup(judged, parent, [link.column])
-        orphaned.append(F.col(link.column).isNotNull() & F.col(found).isNull())
+    links = [link for link in FOREIGN_KEYS if link.table == table]
+    linked = rows
+    for link in links:
+        parent = parents[link.parent].selectExpr(link.column, f"true AS has_{link.parent}")
+        linked = lookup(linked, parent, [link.column])
+    orphaned = (f"{link.column} IS NOT NULL AND has_{link.parent} IS NULL" for link in links)
     verdict = first_verdict(
-        (_any([F.col(limit.column).isNull() for limit in limits if limit.required]), "MISSING"),
-        (_any([limit.is_exceeded() for limit in limits]), "TOO_LONG"),
-        (_any([check.is_broken() for check in checks]), "BAD_VALUE"),
-        (_any(orphaned), "NO_PARENT"),
+        (_any(map(F.isnull, required_columns(table))), "MISSING"),
+        (_any(limit.is_exceeded() for limit in limits), "TOO_LONG"),
+        (_any(check.is_broken() for check in checks), "BAD_VALUE"),
+        (_any(map(F.expr, orphaned)), "NO_PARENT"),
     )
-    rejected = materialize(judged.select(*key, verdict.alias("verdict")).dropna())
-    for unique in (unique for unique in UNIQUE_KEYS if unique.table == table):
-        passing = rows.join(rejected, key, "left_anti")
-        duplicates = _duplicates(passing, unique.columns, TABLES[table].id_column)
-        rejected = rejected.unionByName(materialize(duplicates))
-    return Screening(table, rows, rejected)
+    judged = linked.select(*rows.columns, verdict.alias("verdict"))
+    for unique in UNIQUE_KEYS:
+        if unique.table == table:
+            judged = _reject_duplicates(judged, unique.columns, TABLES[table].id_column)
+    return judged
 
 
-def _any(conditions: list[Column]) -> Column:
+def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def _duplicates(rows: DataFrame, key: tuple[str, ...], id_column: str) -> DataFrame:
-    shared = (
-        rows.groupBy(*key)
-        .agg(F.min(id_column).alias("_first"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
-    )
-    return (
-        lookup(rows, shared, key, "inner")
-        .where(F.col(id_column) != F.col("_first"))
-        .select(id_column, F.lit("DUPLICATE").alias("verdict"))
+def _reject_duplicates(judged: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    # Stored so that Spark knows how few keys are shared, and needn't shuffle whole rows for them.
+    shared = materialize(
+        judged.where("verdict IS NULL")
+        .groupBy(*key)
+        .agg(F.min(id_column).alias("first_id"), F.max(id_column).alias("last_id"))
+        .where("first_id < last_id")
     )
+    verdict = F.expr(f"coalesce(verdict, IF({id_column} > first_id, 'DUPLICATE', NULL))")
+    return lookup(judged, shared, key).withColumn("verdict", verdict).select(judged.columns)

@@ -35,18 +35,26 @@ def build_model(source: Shop, model: Shop, as_of: datetime) -> None:
     were loaded before it, so the model has no orphans.
     """
     read = partial(read_with_defaults, source, as_of=as_of)
-    with model.one_edition():
-        load_master_data(read, model)
+
+    def load_and_post_orders() -> None:
         load_orders(read, model)
         load_ledgers(read, model)
-        load_feeds(read, model)
         post_finalised_orders(model)
 
+    with model.one_edition():
+        load_master_data(read, model)
+        side_by_side(
+            {
+                "orders": load_and_post_orders,
+                "feeds": lambda: load_feeds(read, model),
+                "prices": lambda: publish_price_history(model, source["price_change"]),
+            }
+        )
+
 
-def report_and_test(source: Shop, model: Shop, as_of: datetime) -> None:
-    """Publish the price history, the snapshot and the mart, and record all test suites."""
+def report_and_test(model: Shop, as_of: datetime) -> None:
+    """Publish the snapshot and the mart, and record all test suites."""
     steps = {
-        "prices": lambda: publish_price_history(model, source["price_change"]),
         "snapshot": lambda: ensure_snapshot(model, as_of),
         "mart": lambda: publish_mart(model, as_of),
         "data quality": lambda: DATA_QUALITY.record(model, data_quality_failures(model)),
@@ -75,7 +83,7 @@ def run_install_shop_model(
     model = source.branch(target, inherit=())
     if "sales_order" not in model:
         build_model(source, model, as_of)
-    report_and_test(source, model, as_of)
+    report_and_test(model, as_of)
     tests = union_all(model[suite.summary_table] for suite in _SUITES)
     if strict:
         raise_lowest_failure(tests)

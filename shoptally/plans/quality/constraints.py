@@ -16,6 +16,7 @@ from shoptally.model.constraints import (
     Check,
     TextLimit,
     UniqueKey,
+    required_columns,
 )
 from shoptally.model.tables import TABLES
 from shoptally.operators.groups import union_all
@@ -109,11 +110,9 @@ def check_summary(shop: Shop, violations: DataFrame) -> DataFrame:
         .select(F.explode(F.lit([check.name for check in checks])).alias("rule"), "checked")
         for table, checks in _grouped(CHECKS, lambda check: check.table).items()
     )
-    return (
-        checked.join(violations.groupBy("rule").agg(F.count("*").alias("violations")), "rule", "left")
-        .fillna(0)
-        .withColumn("passed", F.col("violations") == 0)
-    )
+    broken = violations.groupBy("rule").agg(F.count("*").alias("violations"))
+    summary = checked.join(broken, "rule", "left").fillna(0)
+    return summary.withColumn("passed", F.col("violations") == 0)
 
 
 def text_profile(shop: Shop) -> DataFrame:
@@ -122,7 +121,7 @@ def text_profile(shop: Shop) -> DataFrame:
     def profile(limit: TextLimit):
         nulls = F.count_if(F.isnull(limit.column))
         too_long = F.count_if(limit.is_exceeded())
-        faults = too_long + nulls if limit.required else too_long
+        faults = too_long + nulls if limit.column in required_columns(limit.table) else too_long
         return F.struct(
             F.lit(limit.name).alias("column_name"),
             F.lit(limit.max_length).alias("max_allowed"),

@@ -13,7 +13,6 @@ from shoptally.operators.groups import lookup, union_all
 from shoptally.plans.quality.constraints import repeated_keys
 from shoptally.plans.reports.finance import read_accounts
 from shoptally.sources.changes import Replace
-from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
 
 
@@ -30,16 +29,13 @@ class Suite:
 
     def record(self, shop: Shop, failures: DataFrame, strict: bool = False) -> DataFrame:
         """Publish failures, each with a `code`, and a summary. `strict` raises the lowest code."""
-        failures = materialize(failures)
-        shop.publish(
-            {
-                f"{self.name}_failure": Replace(failures),
-                self.summary_table: Replace(summarise(failures, self.codes)),
-            }
-        )
+        table = f"{self.name}_failure"
+        with shop.one_edition():
+            shop.publish({table: Replace(failures)})
+            shop.publish({self.summary_table: Replace(summarise(shop[table], self.codes))})
         if strict:
             raise_lowest_failure(shop[self.summary_table])
-        return failures
+        return shop[table]
 
 
 def code_column(code: Code) -> Column:

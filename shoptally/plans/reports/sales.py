@@ -62,7 +62,7 @@ def finalised_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     headers = orders.where(is_finalised()).select(
         "order_id", "tenant_id", "customer_id", "order_date"
     )
-    return items.join(headers, "order_id").withColumn("line_total", line_total())
+    return lookup(items, headers, ["order_id"], "inner").withColumn("line_total", line_total())
 
 
 def allocate_discount(orders: DataFrame, items: DataFrame) -> DataFrame:

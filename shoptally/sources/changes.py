@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptally.operators.groups import last_per_key
+from shoptally.operators.groups import last_per_key, union_all
 
-# Once a table has this many patches, the next upsert folds them into one.
+# Once a table has this many patches, the next upsert first folds them into one.
 MAX_PATCHES = 16
 
 
@@ -26,6 +26,10 @@ class StoredTable:
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
 
+    @property
+    def folders(self) -> list[str]:
+        return [*self.parts, *self.patches]
+
     def read(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.schema(self.schema).parquet(*self.parts)
         if not self.patches:
@@ -39,6 +43,15 @@ class StoredTable:
         schema = StructType([*self.schema]).add("_deleted", "boolean").add("_patch", "integer")
         return spark.read.schema(schema).parquet(*self.patches)
 
+    def read_last_change(self, spark: SparkSession) -> DataFrame:
+        if not self.patches:
+            return spark.read.schema(self.schema).parquet(self.parts[-1])
+        patch = replace(self, patches=self.patches[-1:]).read_patches(spark)
+        return patch.where("NOT _deleted").select(self.schema.names)
+
+    def with_part(self, schema: StructType, folder: str) -> "StoredTable":
+        return replace(self.widened(schema), parts=[*self.parts, folder])
+
     def widened(self, schema: StructType) -> "StoredTable":
         fields = {field.name: field for field in [*self.schema, *schema]}
         return replace(self, schema=StructType([*fields.values()]))
@@ -78,7 +91,7 @@ class Append:
             # As a plain part, a row would stay hidden behind an earlier delete of its key.
             return Upsert(self.rows, table.key).write(table, folder)
         self.rows.write.parquet(folder)
-        return replace(table.widened(self.rows.schema), parts=[*table.parts, folder])
+        return table.with_part(self.rows.schema, folder)
 
 
 @dataclass(frozen=True)
@@ -95,20 +108,17 @@ class Upsert:
     def write(self, table: StoredTable | None, folder: str) -> StoredTable:
         if table is None:
             return Replace(self.rows).write(table, folder)
-        table = table.widened(self.rows.schema)
-        patch = self.rows.withColumn("_deleted", F.lit(False))
-        if self.deleted is not None:
-            tombstones = self.deleted.select(*self.key, F.lit(True).alias("_deleted"))
-            patch = patch.unionByName(tombstones, allowMissingColumns=True)
         earlier = table.patches
-        patch = patch.withColumn("_patch", F.lit(len(earlier)))
         if len(earlier) >= MAX_PATCHES:
-            stored = table.read_patches(patch.sparkSession)
-            patch = patch.unionByName(stored, allowMissingColumns=True)
-            patch = last_per_key(patch, self.key, ["_patch"]).withColumn("_patch", F.lit(0))
-            earlier = ()
-        patch.write.parquet(folder)
-        return replace(table, patches=[*earlier, folder], key=list(self.key))
+            earlier = [f"{folder}-folded"]
+            folded = last_per_key(table.read_patches(self.rows.sparkSession), self.key, ["_patch"])
+            folded.withColumn("_patch", F.lit(0)).write.parquet(earlier[0])
+        patch = self.rows.selectExpr("*", "false AS _deleted")
+        if self.deleted is not None:
+            patch = union_all([patch, self.deleted.selectExpr(*self.key, "true AS _deleted")])
+        patch.withColumn("_patch", F.lit(len(earlier))).write.parquet(folder)
+        widened = table.widened(self.rows.schema)
+        return replace(widened, patches=[*earlier, folder], key=list(self.key))
 
 
 Change = Replace | Append | Upsert

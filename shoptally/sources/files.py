@@ -1,5 +1,7 @@
 """The few small-file operations that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -52,7 +54,8 @@ class Files:
         finally:
             stream.close()
         context = self._hadoop("FileContext").getFileContext(system.getUri(), self._configuration)
-        no_overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
+        gateway = self._spark.sparkContext._gateway
+        no_overwrite = gateway.new_array(self._hadoop("Options$Rename"), 0)
         try:
             context.rename(draft, self._path(path), no_overwrite)
         except Py4JJavaError as error:
@@ -60,10 +63,24 @@ class Files:
                 raise FileExistsError(path) from error
             raise
 
-    def create_temporary_folder(self, parent: str) -> str:
-        """Create a new folder that is removed again when the Spark application ends."""
-        path = f"{parent}/scratch-{uuid4().hex}"
+    def create_folder(self, path: str) -> str:
         system, located = self._locate(path)
         system.mkdirs(located)
+        return path
+
+    def folder_until_exit(self, parent: str) -> str:
+        """Create a new folder that is removed again when the Spark application ends."""
+        path = self.create_folder(f"{parent}/scratch-{uuid4().hex}")
+        system, located = self._locate(path)
         system.deleteOnExit(located)
         return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a new folder that is removed again when the block ends."""
+        path = self.create_folder(f"{parent}/scratch-{uuid4().hex}")
+        system, located = self._locate(path)
+        try:
+            yield path
+        finally:
+            system.delete(located, True)

@@ -1,14 +1,17 @@
-"""Surrogate ids for new rows: after the last one in use, and the same if a task is retried."""
+"""Surrogate ids for new rows: above all ids in use, and the same if a task is retried."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally.model.tables import TABLES
 from shoptally.operators.groups import union_all
-from shoptally.operators.ranking import number_rows
-from shoptally.sources.shop import Shop
+from shoptally.sources.changes import StoredTable
+
+# Rows are hashed into this many lanes. Lane n hands out the ids n, n + LANES, n + 2 * LANES, ...
+LANES = 10_000
 
 # Other tables can mention an order before its header arrives. A new order that took such an id
 # would adopt a stranger's lines and payments.
@@ -23,20 +26,55 @@ _MENTIONS = {
 }
 
 
-def last_ids(shop: Shop, tables: Sequence[str]) -> dict[str, int]:
-    """The highest id in use for each table, 0 if there is none."""
-    used = [
-        shop[holder].selectExpr(f"'{table}' AS owner", f"{expression} AS id")
-        for table in tables
-        for holder, expression in {table: TABLES[table].id_column, **_MENTIONS.get(table, {})}.items()
-        if holder in shop
-    ]
-    highest = dict(union_all(used).groupBy("owner").max("id").collect()) if used else {}
-    return {table: highest.get(table) or 0 for table in tables}
+class Ids:
+    """Hands out ids for a shop's tables.
+
+    It remembers the folders it has read, so a stream reads only what its last batch has added.
+    """
+
+    def __init__(self, spark: SparkSession, locate: Callable[[str], StoredTable | None]):
+        self._spark = spark
+        self._locate = locate
+        self._reading = Lock()
+        self._highest: dict[str, int] = {}
+        self._read_folders = {table: set() for table in TABLES}
+
+    def last(self, *tables: str) -> dict[str, int]:
+        """The highest id in use for each table, 0 if there is none."""
+        with self._reading:
+            unread = [(table, *found) for table in tables for found in self._unread(table)]
+            if unread:
+                highest = union_all(ids for _, _, ids in unread).groupBy("owner").max("id")
+                for table, value in highest.dropna().collect():
+                    self._highest[table] = max(value, self._highest.get(table, value))
+            for table, folders, _ in unread:
+                self._read_folders[table].update(folders)
+            return {table: self._highest.get(table, 0) for table in tables}
+
+    def assign(
+        self, rows: DataFrame, table: str, key: Sequence[str], order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add the id column of `table` to rows that `key` and `order` tell apart.
 
+        The few rows that may share a `key` get ids that rise with `order`. Ids have gaps, which
+        spares sorting and counting all rows; `number_rows` is the way to ids without any.
+        """
+        first = self.last(table)[table] + 1
+        turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key, *order))
+        new_id = F.expr(f"{first} + _lane + (bigint(_turn) - 1) * {LANES}")
+        return (
+            rows.withColumn("_lane", F.pmod(F.xxhash64(*key), LANES))
+            .withColumn("_turn", turn)
+            .withColumn(TABLES[table].id_column, new_id)
+            .drop("_lane", "_turn")
+        )
 
-def with_new_ids(
-    rows: DataFrame, table: str, order: Sequence[Column | str], last: Mapping[str, int]
-) -> DataFrame:
-    """Add the id column of `table`, counting on from its entry in `last_ids`."""
-    return number_rows(rows, TABLES[table].id_column, order, after=last[table])
+    def _unread(self, table: str) -> list[tuple[list[str], DataFrame]]:
+        """The folders that may hold ids of `table` and haven't been read, each with those ids."""
+        unread = []
+        for holder, ids in {table: TABLES[table].id_column, **_MENTIONS.get(table, {})}.items():
+            stored = self._locate(holder)
+            if stored and (folders := sorted(set(stored.folders) - self._read_folders[table])):
+                rows = self._spark.read.schema(stored.schema).parquet(*folders)
+                unread.append((folders, rows.selectExpr(f"'{table}' AS owner", f"{ids} AS id")))
+        return unread

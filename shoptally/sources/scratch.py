@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -9,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptally.sources.files import Files
 
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
+
 
 def work_folder(spark: SparkSession) -> str:
     """This library's corner of the shared folder named by `spark.checkpoint.dir`."""
@@ -27,11 +32,6 @@ def new_output_folder(spark: SparkSession) -> str:
     return f"{work_folder(spark)}/output-{uuid4().hex}"
 
 
-@cache
-def _scratch_folder(application_id: str, parent: str) -> str:
-    return Files(SparkSession.active()).create_temporary_folder(parent)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a table that lasts until the application ends.
 
@@ -39,7 +39,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     by column and tells Spark its true size, which decides whether a join may broadcast it.
     """
     spark = rows.sparkSession
-    folder = _scratch_folder(spark.sparkContext.applicationId, work_folder(spark))
-    path = f"{folder}/{uuid4().hex}"
+    path = f"{_short_lived.get() or _application_scratch(work_folder(spark))}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block materializes only until it ends, as a stream's batches must."""
+    with Files(spark).temporary_folder(work_folder(spark)) as folder:
+        token = _short_lived.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
+
+
+@cache
+def _application_scratch(parent: str) -> str:
+    return Files(SparkSession.active()).folder_until_exit(parent)

@@ -2,19 +2,22 @@
 
 import json
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoptally.errors import ConcurrentPublishError, SchemaError
 from shoptally.model.tables import TABLES
+from shoptally.operators.groups import lookup, matching, union_all
 from shoptally.session import side_by_side
 from shoptally.sources.changes import Change, StoredTable
 from shoptally.sources.files import Files
+from shoptally.sources.identity import Ids
 from shoptally.sources.scratch import new_output_folder
 
 log = logging.getLogger(__name__)
@@ -48,6 +51,7 @@ class Shop:
         self._publishing = Lock()
         self._edition_is_open = False
         self.edition = 0
+        self.ids = Ids(spark, self._stored)
         self._own: dict[str, StoredTable] = {}
         self._inherited = {
             name: StoredTable(table.schema, [f"{self.folder}/{name}.parquet"])
@@ -111,18 +115,58 @@ class Shop:
         parent, _, leaf = table.parts[0].rpartition("/")
         return reader.parquet(f"{parent}/{{{leaf}}}")
 
-    def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key isn't in the table yet: all that a rerun may still add."""
-        return rows.join(self[name], list(key), "left_anti") if name in self else rows
+    def last_written(self, name: str) -> DataFrame:
+        """The rows that the latest change of a table has inserted or overwritten."""
+        return self._own[name].read_last_change(self.spark)
 
-    def publish(self, changes: Mapping[str, Change]) -> None:
-        """Apply changes to several tables as one edition, and move this shop to it."""
-        attempt = f"{self.edition + 1:010d}-{uuid4().hex}"
-        writes = {
-            name: partial(change.write, self._stored(name), f"{self.folder}/{name}/{attempt}")
-            for name, change in changes.items()
-        }
-        written = side_by_side(writes)
+    def unseen(self, rows: DataFrame, key: Sequence[str], *tables: str) -> DataFrame:
+        """The rows whose key is in none of the tables yet: all that a rerun may still add."""
+        stored = [self[name].select(*key) for name in tables if name in self]
+        if not stored:
+            return rows
+        seen = matching(union_all(stored).distinct(), rows, key)
+        return lookup(rows, seen, key, "left_anti").select(rows.columns)
+
+    def publish(self, changes: Mapping[str, Change | Callable[[], Change]]) -> None:
+        """Apply changes to several tables as one edition, and move this shop to it.
+
+        The tables are written side by side. A change that takes work to prepare can be given as a
+        function, which then runs alongside the other writes.
+        """
+
+        def write(name: str) -> StoredTable:
+            change = changes[name]() if callable(changes[name]) else changes[name]
+            return change.write(self._stored(name), self._new_folder(name))
+
+        self._adopt(side_by_side({name: partial(write, name) for name in changes}))
+
+    def publish_routed(
+        self,
+        rows: DataFrame,
+        destination: Column,
+        tables: Mapping[str, Sequence[str]],
+        append: bool = False,
+    ) -> DataFrame:
+        """Publish each row to the table that `destination` names, in one pass over `rows`.
+
+        `tables` lists the columns that each table keeps. The tables are replaced, or with `append`
+        added to. Returns all rows as they were written, also those without a destination.
+        """
+        folder = self._new_folder(next(iter(tables)))
+        rows.withColumn("routed_to", destination).write.parquet(folder, partitionBy="routed_to")
+        written = {}
+        for name, columns in tables.items():
+            schema = StructType([rows.schema[column] for column in columns])
+            earlier = self._stored(name) if append else None
+            part = self._files.create_folder(f"{folder}/routed_to={name}")
+            written[name] = (earlier or StoredTable(schema)).with_part(schema, part)
+        self._adopt(written)
+        return self.spark.read.schema(rows.schema).parquet(folder).drop("routed_to")
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.folder}/{name}/{self.edition + 1:010d}-{uuid4().hex}"
+
+    def _adopt(self, written: Mapping[str, StoredTable]) -> None:
         with self._publishing, self.one_edition():
             self._own = self._own | written
 

@@ -8,39 +8,29 @@ from pyspark.sql import functions as F
 
 from shoptally.model.vocabulary import CREATE_ORDER, REGISTER_PAYMENT
 from shoptally.plans.commands.calls import ARRIVAL
-from shoptally.plans.commands.effects import Effects
-from shoptally.plans.commands.processing import (
-    COMMAND_LOG,
-    Rules,
-    apply_commands,
-    decide,
-    log_changes,
-    open_batch,
-)
-from shoptally.plans.history.audit import AUDIT, audit_records, log_entries
+from shoptally.plans.commands.processing import COMMAND_LOG, Rules, apply_commands
+from shoptally.plans.history.audit import AUDIT, audit_entries
 from shoptally.plans.publishing.snapshot import SNAPSHOT, changed_days, ensure_snapshot, upsert_days
-from shoptally.plans.tenancy.guard import ALLOWED, guard_writes
+from shoptally.sources.changes import Change
 from shoptally.sources.shop import Shop
 from shoptally.streaming.runner import BACKLOG, Pace, StreamJob
 
 
 def apply_lifecycle(shop: Shop, commands: DataFrame) -> None:
     """Guard and decide mixed calls, and publish them with their audit records and snapshot rows."""
-    rules = Rules(own_orders_only=True)
-    guarded, last = open_batch(shop, guard_writes(commands, shop["tenant"]), rules)
-    is_allowed = F.col("verdict") == ALLOWED
-    decisions = decide(shop, guarded.where(is_allowed), rules, last)
-    blocked = guarded.where(~is_allowed).selectExpr("*", "verdict AS outcome", "false AS accepted")
-    effects = Effects(shop, decisions, last, rules.basic)
-    writes = effects.order_writes
-    changes = effects.changes()
-    changes |= log_changes(guarded.drop("verdict"), [*decisions.outcomes(), blocked])
-    changes[AUDIT] = log_entries(shop, AUDIT, audit_records(writes), ARRIVAL)
-    versions = writes.select(F.inline(F.array("before", "after")))
-    with shop.one_edition():
-        shop.publish(changes)
+
+    def audit() -> Change:
+        # An order is written twice at most, and its audit ids tell which write came first.
+        return audit_entries(shop, writes, ["order_id"], ARRIVAL)
+
+    def refresh() -> Change:
+        versions = writes.select(F.inline(F.array("before", "after")))
         changed = changed_days(shop[SNAPSHOT], versions, shop["sales_order"], shop["order_item"])
-        shop.publish({SNAPSHOT: upsert_days(changed, datetime.now(UTC))})
+        return upsert_days(changed, datetime.now(UTC))
+
+    with shop.one_edition():
+        writes = apply_commands(shop, commands, Rules(guarded=True))
+        shop.publish({AUDIT: audit, SNAPSHOT: refresh})
 
 
 def _stream_calls(job: StreamJob, operation: str) -> DataFrame:

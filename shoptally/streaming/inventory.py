@@ -59,7 +59,7 @@ def upsert_levels(shop: Shop, totals: DataFrame) -> None:
 
 def quarantine_movements(shop: Shop, movements: DataFrame) -> None:
     uncounted = screen_movements(movements, shop["product"]).where(F.isnotnull("verdict"))
-    new = shop.unseen(UNCOUNTED_MOVEMENTS, uncounted, ["movement_id"])
+    new = shop.unseen(uncounted, ["movement_id"], UNCOUNTED_MOVEMENTS)
     shop.publish({UNCOUNTED_MOVEMENTS: Append(new)})
 
 
@@ -68,9 +68,7 @@ def repair_price_history(shop: Shop, changes: DataFrame) -> None:
 
     All accepted changes are kept, as a late one can turn a redundant change into a real one.
     """
-    fresh = changes.distinct()
-    for table in (ACCEPTED_PRICE_CHANGES, PRICE_QUARANTINE):
-        fresh = shop.unseen(table, fresh, ["change_id"])
+    fresh = shop.unseen(changes.distinct(), ["change_id"], ACCEPTED_PRICE_CHANGES, PRICE_QUARANTINE)
     screened = materialize(screen_price_changes(fresh, shop["product"]))
     accepted = screened.where(F.isnull("verdict")).drop("verdict")
     if PRICE_HISTORY in shop:

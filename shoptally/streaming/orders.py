@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.json_text import parse_json
 from shoptally.model.tables import ORDER_FIELDS
-from shoptally.plans.history.audit import AUDIT, audit_records, log_entries
-from shoptally.plans.history.orders import WRITE_ORDER, last_changes, order_writes
+from shoptally.plans.history.audit import AUDIT, audit_entries
+from shoptally.plans.history.orders import last_changes, order_writes
 from shoptally.sources.changes import Append, Upsert
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
@@ -30,11 +30,11 @@ def audit_writes(shop: Shop, changes: DataFrame) -> None:
     Applied ids are kept apart from the trail, because deleting an absent order leaves no record,
     yet a later copy of that delete must not remove the order once it exists.
     """
-    fresh = materialize(shop.unseen(APPLIED_CHANGES, changes.distinct(), ["change_id"]))
-    records = audit_records(materialize(order_writes(shop["sales_order"], fresh)))
+    fresh = materialize(shop.unseen(changes.distinct(), ["change_id"], APPLIED_CHANGES))
+    orders = shop["sales_order"]
     shop.publish(
         {
-            AUDIT: log_entries(shop, AUDIT, records, WRITE_ORDER),
+            AUDIT: lambda: audit_entries(shop, order_writes(orders, fresh)),
             APPLIED_CHANGES: Append(fresh.select("change_id")),
             "sales_order": _overwrite_orders(last_changes(fresh)),
         }

@@ -9,8 +9,8 @@ from shoptally.functions.dates import instant, later_by, utc_date
 from shoptally.functions.json_text import is_json_document
 from shoptally.model.vocabulary import MAX_CLAIMS, ORDER_CANCELLED, ORDER_CREATED
 from shoptally.operators.groups import union_all
-from shoptally.plans.integration.outbox import DEAD_LETTERS, EVENT_KEY, is_pending
-from shoptally.sources.changes import Append, Upsert
+from shoptally.plans.integration.outbox import DEAD_LETTERS, EVENT_KEY, is_pending, update_events
+from shoptally.sources.changes import Append
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
 from shoptally.streaming.runner import BACKLOG, Pace, StreamJob
@@ -47,17 +47,12 @@ def attempt_delivery(events: DataFrame, now: datetime) -> DataFrame:
 
 def drain_events(shop: Shop, events: DataFrame) -> None:
     """Deliver or give up a batch's waiting events, and acknowledge them in the same edition."""
-    waiting = events.where(F.isnull("processed_at")).distinct()
-    for table in (DELIVERED_EVENTS, DEAD_LETTERS):
-        waiting = shop.unseen(table, waiting, EVENT_KEY)
-    settled = materialize(attempt_delivery(waiting, datetime.now(UTC)))
-    shop.publish(
-        {
-            DELIVERED_EVENTS: Append(settled.where(F.isnotnull("processed_at"))),
-            DEAD_LETTERS: Append(settled.where(F.isnull("processed_at"))),
-            "outbox_event": Upsert(settled, EVENT_KEY),
-        }
-    )
+    tables = dict.fromkeys([DELIVERED_EVENTS, DEAD_LETTERS], events.columns)
+    waiting = shop.unseen(events.where(F.isnull("processed_at")).distinct(), EVENT_KEY, *tables)
+    settled = attempt_delivery(waiting, datetime.now(UTC))
+    destination = F.when(F.isnull("processed_at"), DEAD_LETTERS).otherwise(DELIVERED_EVENTS)
+    with shop.one_edition():
+        update_events(shop, shop.publish_routed(settled, destination, tables, append=True))
 
 
 def quick_cancellations(creations: DataFrame, cancellations: DataFrame) -> DataFrame:
@@ -94,7 +89,7 @@ def match_cancellations(shop: Shop, events: DataFrame) -> None:
     """
     events = events.where(F.col("event_type").isin(ORDER_CREATED, ORDER_CANCELLED))
     events = events.select("event_id", "event_type", *_AGGREGATE, "occurred_at").distinct()
-    fresh = materialize(shop.unseen(LIFECYCLE_EVENTS, events, EVENT_KEY))
+    fresh = materialize(shop.unseen(events, EVENT_KEY, LIFECYCLE_EVENTS))
     sides = [(fresh, fresh)]
     if LIFECYCLE_EVENTS in shop:
         sides += [(fresh, shop[LIFECYCLE_EVENTS]), (shop[LIFECYCLE_EVENTS], fresh)]

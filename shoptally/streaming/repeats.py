@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.errors import Code
+from shoptally.functions.commerce import first_verdict
 from shoptally.functions.dates import later_by
 from shoptally.model.vocabulary import CREATE_ORDER, KEY_LIFETIME
 from shoptally.operators.groups import lookup, union_all
 from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.integration.idempotency import REQUEST_KEY
 from shoptally.settings import max_task_rows
-from shoptally.sources.changes import Append
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
 from shoptally.streaming.runner import BACKLOG, Pace, StreamJob
@@ -19,6 +19,9 @@ PASSED = "passed_request"
 REPLAYS = "replayed_request"
 CONFLICTS = "conflicting_request"
 
+# The most calls of one key that are gathered into an array, about 10 MB.
+MAX_FOLDED_CALLS = 100_000
+
 
 def _call() -> Column:
     return F.struct(*ARRIVAL, "request_hash")
@@ -31,7 +34,7 @@ def _expiry(call: Column) -> Column:
 def passing_calls(calls: DataFrame) -> DataFrame:
     """Per key, the first `call`, then the first one after that has expired, and so on.
 
-    Keys with at most `max_task_rows` calls are folded as a sorted array. A larger key gives up one
+    Keys with at most MAX_FOLDED_CALLS calls are folded as a sorted array. A larger key gives up one
     lifetime per pass, found with a plain minimum, until what is left of it is small enough.
     """
 
@@ -44,7 +47,7 @@ def passing_calls(calls: DataFrame) -> DataFrame:
         passed = F.aggregate("all", F.slice("all", 1, 1), keep_if_free)
         return lined_up.select(*REQUEST_KEY, F.explode(passed).alias("call"))
 
-    limit = max_task_rows(calls.sparkSession)
+    limit = min(MAX_FOLDED_CALLS, max_task_rows(calls.sparkSession))
     passed = []
     while True:
         large = (
@@ -65,9 +68,7 @@ def suppress_repeats(shop: Shop, commands: DataFrame) -> None:
     """Sort a batch's keyed calls into passed ones, replays and conflicts."""
     fresh = commands.where(F.col("operation") == CREATE_ORDER)
     fresh = fresh.dropna(subset=[*REQUEST_KEY, "request_hash"]).distinct()
-    for table in (PASSED, REPLAYS, CONFLICTS):
-        fresh = shop.unseen(table, fresh, ["command_id"])
-    fresh = materialize(fresh)
+    fresh = materialize(shop.unseen(fresh, ["command_id"], PASSED, REPLAYS, CONFLICTS))
     calls = fresh.select(*REQUEST_KEY, _call().alias("call"))
     holders = []
     if PASSED in shop:
@@ -87,22 +88,17 @@ def suppress_repeats(shop: Shop, commands: DataFrame) -> None:
     holder = F.coalesce(
         F.array_max(F.filter("holders", lambda held: held <= _call())), F.array_min("holders")
     )
-    judged = materialize(
-        lookup(fresh, per_key, REQUEST_KEY).select(
-            *fresh.columns,
-            holder["command_id"].alias("holder_id"),
-            (holder["request_hash"] == F.col("request_hash")).alias("is_same"),
-        )
+    is_conflict = holder["request_hash"] != F.col("request_hash")
+    judged = lookup(fresh, per_key, REQUEST_KEY).select(
+        *fresh.columns,
+        holder["command_id"].alias("holder_id"),
+        F.when(is_conflict, Code.KEY_REUSED.value).alias("error"),
     )
-    is_passed = F.col("holder_id") == F.col("command_id")
-    conflicts = judged.where(~F.col("is_same")).withColumn("error", F.lit(Code.KEY_REUSED.value))
-    shop.publish(
-        {
-            PASSED: Append(judged.where(is_passed).select(fresh.columns)),
-            REPLAYS: Append(judged.where(~is_passed & F.col("is_same")).drop("is_same")),
-            CONFLICTS: Append(conflicts.drop("is_same")),
-        }
+    destination = first_verdict(
+        ("holder_id = command_id", PASSED), ("error IS NULL", REPLAYS), otherwise=CONFLICTS
     )
+    tables = {PASSED: fresh.columns, REPLAYS: judged.columns[:-1], CONFLICTS: judged.columns}
+    shop.publish_routed(judged, destination, tables, append=True)
 
 
 def run_stream_idempotent_requests(

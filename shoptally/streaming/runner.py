@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shoptally.sources.scratch import short_lived_scratch
 from shoptally.sources.shop import Shop
 
-Handler = Callable[[Shop, DataFrame], None]
+Handler = Callable[[Shop, DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class StreamJob:
         query = (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.shop.folder}/_streams/{name}")
-            .foreachBatch(lambda batch, _: handle(self.shop, batch))
+            .foreachBatch(lambda batch, _: self._apply(handle, batch))
             .trigger(**trigger)
             .start()
         )
@@ -70,9 +71,13 @@ class StreamJob:
         for query, schema, handle in self._started:
             if not _has_had_input(query):
                 # An empty batch creates the stream's tables, so that readers always find them.
-                handle(self.shop, self.shop.spark.createDataFrame([], schema))
+                self._apply(handle, self.shop.spark.createDataFrame([], schema))
         return self.shop
 
+    def _apply(self, handle: Handler, batch: DataFrame) -> None:
+        with short_lived_scratch(self.shop.spark):
+            handle(self.shop, batch)
+
 
 def _has_had_input(query: StreamingQuery) -> bool:
     progress = query.lastProgress

@@ -27,7 +27,7 @@ def count_sales(shop: Shop, orders: DataFrame) -> None:
     Distinct buyers can't be added up, so each counted sale is kept as one narrow row, and the days
     that the batch touches are summed anew from those.
     """
-    fresh = materialize(shop.unseen(COUNTED_SALES, orders.where(is_finalised()), ["order_id"]))
+    fresh = materialize(shop.unseen(orders.where(is_finalised()), ["order_id"], COUNTED_SALES))
     sales = of_days = materialize(order_totals_of_few(fresh, shop["order_item"]))
     if COUNTED_SALES in shop:
         of_days = sales.unionByName(orders_of_days(shop[COUNTED_SALES], snapshot_keys(sales)))

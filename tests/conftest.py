@@ -1,10 +1,12 @@
 import os
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
 
 from shoptally import build_session
 from shoptally.settings import MAX_TASK_ROWS
+from shoptally.sources.files import Files
 from tests.support.exports import write_export
 from tests.support.messy import messy_tables
 
@@ -73,3 +75,16 @@ def tiny_tasks(setting):
     """Makes a few dozen rows too many for one task, so that the paths for huge groups run."""
     with setting(MAX_TASK_ROWS, 40):
         yield
+
+
+@pytest.fixture
+def stopped_before_publishing():
+    """Within a `with` block, a job must fail after writing its files and before showing them."""
+
+    @contextmanager
+    def stopped():
+        with patch.object(Files, "create_text", side_effect=OSError("stopped by the test")):
+            with pytest.raises(Exception, match="stopped by the test"):
+                yield
+
+    return stopped

@@ -13,6 +13,7 @@ from tests.support.exports import cancel_call, create_call, later, payment_call
 STATUSES = ["PAID"] * 4 + ["SHIPPED"] * 3 + ["PENDING"] * 3 + ["CANCELLED", "paid", 'SHIPPED" ']
 METHODS = ["PIX", "CARD", "BOLETO", "TRANSFER"] * 3 + ["pix", ""]
 TEXTS = [None, None, "", " gift ", 'say "hi"\n\\', "größe 😀", "😀" * 100, "x" * 501]
+MAILBOXES = ["a", "A", " a", "Á"]
 PAYLOADS = [
     "",
     "12",
@@ -146,7 +147,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
                 "customer_id": customer,
                 "tenant_id": home[customer],
                 "full_name": rarely(f"Customer {customer % 7}", "", "é" * 151),
-                "email": rarely(f"{pick(['a', 'A', ' a', 'Á'])}{pick(range(15))}@x.test", None, " "),
+                "email": rarely(f"{pick(MAILBOXES)}{pick(range(15))}@x.test", None, " "),
                 "document_number": rarely(pick([None, str(pick(range(12)))]), "", "9" * 21),
                 "is_active": rarely(True, False),
             }
