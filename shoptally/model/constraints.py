@@ -92,6 +92,7 @@ OPTIONAL_COLUMNS = {
     "outbox_event": ("processed_at", "last_error"),
     "idempotency_ledger": ("resource_id",),
 }
+STORED_TABLES = tuple(OPTIONAL_COLUMNS)
 
 CHECKS = (
     Check("tenant", "plan_code", _one_of(PLAN_CODES)),

@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from shoptally.settings import max_task_rows
 from shoptally.sources.scratch import materialize
 
-MAX_SLICES = 16_384
-SLICES_PER_PARTITION = 4
+# Slices are hashed to tasks, so it takes several per task to even out the load.
+SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 8
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 4_000
+MAX_SLICES = 16_384
+
+# In a frame of up to this many rows, not even the largest group is worth cutting.
+SMALL_FRAME_ROWS = 30_000
 
 _SLICE = "_slice"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -174,11 +178,9 @@ class Ordering:
 
 
 def _slice_count(spark: SparkSession, total: int, has_groups: bool) -> int:
-    """A few slices per shuffle partition, while each is worth a task.
-
-    Without groups to spread the work, there is also at least one slice per core.
-    """
+    """Enough slices to keep every core busy, and more only while they stay worth having."""
+    if has_groups and total <= min(SMALL_FRAME_ROWS, max_task_rows(spark)):
+        return 1
     useful = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    worthwhile = total // min(MIN_SLICE_ROWS, max_task_rows(spark))
-    fewest = 1 if has_groups else spark.sparkContext.defaultParallelism
-    return min(max(fewest, min(useful, worthwhile)), MAX_SLICES)
+    slices = max(spark.sparkContext.defaultParallelism, min(useful, total // MIN_SLICE_ROWS))
+    return min(slices, MAX_SLICES)

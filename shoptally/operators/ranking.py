@@ -34,14 +34,14 @@ def rank_values(
     Ranks are computed over the distinct values, so a value that many rows share costs one row.
     """
     level = [*within, value]
-    levels = rows.groupBy(*level).agg(F.count("*").alias("ties"), F.sum(value).alias("amount"))
+    levels = rows.groupBy(*level).agg(F.count("*").alias("_ties"), F.sum(value).alias("_sum"))
     ordering = Ordering.of(rows, within, [-F.col(value) if descending else F.col(value)])
     ranked = ordering.running_sums(
         levels,
-        {"dense_rank": F.lit(1), "reached": F.col("ties")},
-        {"size": F.col("ties"), "total": F.col("amount")},
+        {"dense_rank": F.lit(1), "_reached": F.col("_ties")},
+        {"_size": F.col("_ties"), "total": F.col("_sum")},
     )
-    percent_rank = F.zeroifnull(F.try_divide(F.col("reached") - F.col("ties"), F.col("size") - 1))
+    percent_rank = F.expr("zeroifnull(try_divide(_reached - _ties, _size - 1))")
     ranks = ranked.select(*level, "dense_rank", "total", percent_rank.alias("percent_rank"))
     return lookup(rows, ranks, level, "inner")
 

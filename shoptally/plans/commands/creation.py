@@ -144,7 +144,7 @@ def _priced_lines(
     if restocks is None:
         lines = lines.withColumn("restocked", F.lit(0))
     else:
-        returns = restocks.select("product_id", *ARRIVAL, F.col("quantity").alias("returned"))
+        returns = restocks.groupBy("product_id", *ARRIVAL).agg(F.sum("quantity").alias("returned"))
         timeline = union_all([lines, returns])
         lines = (
             Ordering.of(timeline, ["product_id"], ARRIVAL)

@@ -9,6 +9,7 @@ from shoptally.functions.commerce import first_verdict
 from shoptally.functions.dates import instant
 from shoptally.functions.money import money
 from shoptally.operators.as_of import as_of_join
+from shoptally.operators.groups import lookup
 from shoptally.operators.ordering import Ordering
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.changes import Replace
@@ -22,14 +23,11 @@ PRICE_QUARANTINE = "price_change_quarantine"
 
 def screen_price_changes(changes: DataFrame, products: DataFrame) -> DataFrame:
     """Add the `verdict` that makes a change unusable, null if it is fine."""
-    known = products.select("product_id", F.lit(True).alias("is_known"))
+    known = products.selectExpr("product_id", "true AS is_known")
     verdict = first_verdict(
-        (F.isnull("price"), "MISSING"),
-        (F.col("price") <= 0, "BAD_VALUE"),
-        (F.isnull("is_known"), "NO_PARENT"),
+        ("price IS NULL", "MISSING"), ("price <= 0", "BAD_VALUE"), ("is_known IS NULL", "NO_PARENT")
     )
-    judged = changes.join(known, "product_id", "left")
-    return judged.select(*changes.columns, verdict.alias("verdict"))
+    return lookup(changes, known, ["product_id"]).select(*changes.columns, verdict.alias("verdict"))
 
 
 def price_points(changes: DataFrame) -> DataFrame:

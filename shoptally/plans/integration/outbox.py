@@ -12,6 +12,7 @@ BATCHES = "outbox_batch"
 DEAD_LETTERS = "outbox_dead_letter"
 EVENT_KEY = ["event_id"]
 DEFAULT_BATCH_SIZE = 100
+RECEIPT_SCHEMA = "event_id string, reported_at timestamp, error string"
 
 _OLDEST_FIRST = ["occurred_at", "event_id"]
 
@@ -129,8 +130,7 @@ def run_acknowledge_events(
 ) -> DataFrame:
     """Record consumers' delivery receipts, read from a Parquet path, in the outbox."""
     shop = Shop(spark, data_dir).branch(target)
-    schema = "event_id string, reported_at timestamp, error string"
-    reported = spark.read.schema(schema).parquet(receipts)
+    reported = spark.read.schema(RECEIPT_SCHEMA).parquet(receipts)
     return update_events(shop, acknowledge(shop["outbox_event"], reported))
 
 

@@ -1,5 +1,6 @@
 """Predicting whether customers buy again, and for how much."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.commerce import is_finalised
 from shoptally.functions.money import money_sum, ratio
 from shoptally.operators.ordering import Ordering
-from shoptally.plans.learning.linear import Forecaster, aged, log_features
+from shoptally.plans.learning.linear import Forecaster, aged, log_features, repeatable
 from shoptally.plans.reports.sales import read_sales
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.scratch import materialize
@@ -19,19 +20,29 @@ VALUE_HORIZON = timedelta(days=180)
 
 # Purchases are counted with a weight that fades over each of these numbers of days.
 _FADING_DAYS = (30, 90, 270)
-_HABITS = log_features(["recency", "tenure", "purchases", *(f"faded_{d}" for d in _FADING_DAYS)])
+_HABITS = log_features(["recency", "tenure", *(f"faded_{days}" for days in _FADING_DAYS)])
+
+# A customer's expected ticket is their own average, with this many typical purchases mixed in.
+_TYPICAL_PURCHASES = 10
 
 REPURCHASE = Forecaster(
     "repurchase_model",
     "binomial",
-    _HABITS | {"missed_purchases": "ln(1 + recency * purchases / (tenure + 30))"},
+    _HABITS
+    | log_features(["purchases"])
+    | {"missed_purchases": "ln(1 + recency * purchases / (tenure + 30))"},
     label="bought",
 )
+
+# The number of purchases is fitted on a linear scale, so that the forecast for a customer far
+# larger than any other stays in proportion. Such a customer is trusted less, or would rule the fit.
 CUSTOMER_VALUE = Forecaster(
     "customer_value_model",
-    "tweedie",
-    _HABITS | {"log_ticket": "log_ticket"},
-    label="greatest(actual_revenue, 0)",
+    "gaussian",
+    _HABITS | {"past_purchases": "past_purchases"},
+    label="actual_purchases",
+    trust="1 / (1 + faded_270)",
+    averages={"typical_ticket": "double(sum(spent)) / sum(purchases)"},
 )
 
 
@@ -58,14 +69,24 @@ def repurchase_history(orders: DataFrame, cutoff: datetime) -> DataFrame:
 
 def value_history(sales: DataFrame, cutoff: datetime) -> DataFrame:
     age, net = F.col("age"), F.col("net_amount")
+    is_recent = (age > 0) & (age <= VALUE_HORIZON.days)
     return _buying_habits(
         aged(sales, "order_date", cutoff, VALUE_HORIZON, 1),
-        F.avg(F.when(age > 0, F.log1p(F.greatest(net, F.lit(0))))).alias("log_ticket"),
-        money_sum(F.when((age > 0) & (age <= VALUE_HORIZON.days), net)).alias("past_revenue"),
+        money_sum(F.when((age > 0) & (net > 0), net)).alias("spent"),
+        F.count_if(is_recent).alias("past_purchases"),
+        F.count_if(age <= 0).alias("actual_purchases"),
+        money_sum(F.when(is_recent, net)).alias("past_revenue"),
         money_sum(F.when(age <= 0, net)).alias("actual_revenue"),
     )
 
 
+def predicted_revenue(weights: Mapping[str, float]) -> Column:
+    """Expected purchases times the expected ticket, for a row of `value_history`."""
+    purchases = F.greatest(CUSTOMER_VALUE.predict(weights), F.lit(0.0))
+    spent = F.col("spent") + _TYPICAL_PURCHASES * weights["typical_ticket"]
+    return repeatable(purchases * spent / (F.col("purchases") + _TYPICAL_PURCHASES))
+
+
 def area_under_roc(scored: DataFrame, label: str) -> DataFrame:
     """Per `predictor`, the exact chance that a positive outranks a negative; ties count half."""
     levels = scored.groupBy("predictor", "score").agg(
@@ -117,7 +138,8 @@ def run_learn_repurchase(
     shop = Shop(spark, data_dir).branch(target)
     history = materialize(repurchase_history(shop["sales_order"], cutoff))
     weights = REPURCHASE.weights(shop, history, refit)
-    predicted = history.where("shift = 0").withColumn("probability", REPURCHASE.predict(weights))
+    probability = repeatable(REPURCHASE.predict(weights))
+    predicted = history.where("shift = 0").withColumn("probability", probability)
     REPURCHASE.publish(shop, weights, repurchase_quality(predicted))
     return predicted.select("customer_id", "bought", "probability")
 
@@ -140,7 +162,7 @@ def run_learn_customer_value(
         "customer_id",
         "past_revenue",
         "actual_revenue",
-        CUSTOMER_VALUE.predict(weights).alias("predicted_revenue"),
+        predicted_revenue(weights).alias("predicted_revenue"),
     )
     CUSTOMER_VALUE.publish(shop, weights, value_quality(predicted))
     return predicted

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.dates import is_within
 from shoptally.model.vocabulary import STOCK_OUT
-from shoptally.plans.learning.linear import Forecaster, aged, log_features, shifts
+from shoptally.plans.learning.linear import Forecaster, aged, log_features, repeatable, shifts
 from shoptally.plans.reports.inventory import DEMAND_DAYS
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.scratch import materialize
@@ -71,11 +71,12 @@ def run_learn_product_demand(
     shop = Shop(spark, data_dir).branch(target)
     history = materialize(demand_history(shop["product"], shop["stock_movement"], cutoff))
     weights = DEMAND.weights(shop, history, refit)
+    units = F.expm1(F.greatest(DEMAND.predict(weights), F.lit(0.0)))
     forecast = history.where("shift = 0").select(
         "product_id",
         F.col(f"units_{DEMAND_DAYS}").alias("past_units"),
         "actual_units",
-        F.expm1(F.greatest(DEMAND.predict(weights), F.lit(0.0))).alias("forecast_units"),
+        repeatable(units).alias("forecast_units"),
     )
     DEMAND.publish(shop, weights, demand_quality(forecast))
     return forecast

@@ -5,7 +5,7 @@ already known. The fit draws no samples and therefore doesn't depend on how rows
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -21,50 +21,46 @@ INTERCEPT = "(intercept)"
 CONSTANT = "(constant)"
 
 _RIDGE = 1e-3
-# Predictions are cut to this many decimals, far above the noise of the order of summation.
-_DECIMALS = 6
-# Keeps exp() finite for rows far outside anything seen in training.
-_MAX_EXPONENT = 40.0
+_DECIMALS = 4
 
 
 @dataclass(frozen=True)
 class Forecaster:
     """What to learn: SQL `features` by name, a SQL `label`, and the table that keeps the weights.
 
-    `family` is gaussian for any value, binomial for a probability, or tweedie for an amount that
-    is often zero.
+    `family` is gaussian for any value or binomial for a probability. `trust` is how much each
+    example counts in the fit. `averages` are SQL aggregates to be learned along with the weights.
     """
 
     table: str
     family: str
     features: Mapping[str, str]
     label: str
+    trust: str = "1"
+    averages: Mapping[str, str] = field(default_factory=dict)
 
     def fit(self, examples: DataFrame) -> dict[str, float]:
         """Weights by feature. Examples that are too few or all alike give just their mean."""
-        rows = examples.select(
-            F.expr(self.label).cast("double").alias("label"),
-            array_to_vector(F.array(*map(F.expr, self.features.values()))).alias("features"),
-        ).cache()
-        try:
-            count, mean, spread = rows.agg(F.count("*"), F.avg("label"), F.std("label")).first()
-            if count <= 2 * len(self.features) or not spread:
-                return {CONSTANT: mean or 0.0}
-            model = self._estimator().fit(rows)
-        finally:
-            rows.unpersist()
-        return {INTERCEPT: model.intercept, **dict(zip(self.features, model.coefficients.tolist()))}
+        rows = examples.selectExpr("*", f"double({self.label}) AS label", f"{self.trust} AS trust")
+        count, mean, spread, *averages = rows.selectExpr(
+            "count(*)", "avg(label)", "std(label)", *self.averages.values()
+        ).first()
+        learned = {name: value or 0.0 for name, value in zip(self.averages, averages)}
+        if count <= 2 * len(self.features) or not spread:
+            return learned | {CONSTANT: mean or 0.0}
+        features = array_to_vector(F.expr(f"array({', '.join(self.features.values())})"))
+        model = GeneralizedLinearRegression(
+            family=self.family, weightCol="trust", regParam=_RIDGE, tol=1e-4
+        ).fit(rows.select("label", "trust", features.alias("features")))
+        weights = dict(zip(self.features, model.coefficients.tolist()))
+        return learned | {INTERCEPT: model.intercept} | weights
 
     def predict(self, weights: Mapping[str, float]) -> Column:
         if CONSTANT in weights:
-            return F.round(F.lit(weights[CONSTANT]), _DECIMALS)
+            return F.lit(weights[CONSTANT])
         terms = (F.expr(feature) * weights[name] for name, feature in self.features.items())
         score = sum(terms, F.lit(weights[INTERCEPT]))
-        if self.family == "binomial":
-            score = 1 / (1 + F.exp(-score))
-        elif self.family == "tweedie":
-            score = F.exp(F.least(score, F.lit(_MAX_EXPONENT)))
-        return F.round(score, _DECIMALS)
+        return 1 / (1 + F.exp(-score)) if self.family == "binomial" else score
 
     def weights(self, shop: Shop, history: DataFrame, refit: bool) -> dict[str, float]:
         """Fit on the earlier cutoffs of a `history`, or else read the weights stored last."""
@@ -75,11 +71,10 @@ class Forecaster:
         stored = weights_table(shop.spark, weights)
         shop.publish({self.table: Replace(stored), f"{self.table}_quality": Replace(quality)})
 
-    def _estimator(self) -> GeneralizedLinearRegression:
-        estimator = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE, tol=1e-4)
-        if self.family == "tweedie":
-            estimator.setVariancePower(1.5).setLinkPower(0.0)
-        return estimator
+
+def repeatable(prediction: Column) -> Column:
+    """Round away the last digits, which vary with the order in which the fit added rows up."""
+    return F.round(prediction, _DECIMALS)
 
 
 def weights_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:

@@ -21,9 +21,9 @@ from shoptally.sources.shop import Shop, conform
 
 PAYMENT_DELAY = timedelta(minutes=30)
 
-# The tables that make up an import. Ledgers lying next to them are not part of it.
-_IMPORT = ("sales_order", "order_item", "product")
 _MOVEMENTS = "stock_movement"
+# The tables that make up an import. Ledgers lying next to them are not part of it.
+_IMPORT = TABLES.keys() - {"payment", _MOVEMENTS}
 
 
 def settling_payments(sales: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from shoptally.functions.text import key_text, normalised
 from shoptally.model.constraints import (
     CHECKS,
     FOREIGN_KEYS,
+    STORED_TABLES,
     TEXT_LIMITS,
     UNIQUE_KEYS,
     Check,
@@ -137,6 +138,44 @@ def text_profile(shop: Shop) -> DataFrame:
     ).select(F.inline("profiles"))
 
 
+def missing_values(shop: Shop) -> DataFrame:
+    """The nulls in every required column, in one scan per table."""
+
+    def counts(table: str) -> DataFrame:
+        columns = ", ".join(
+            f"struct('{table}.{column}' AS column_name, count(*) AS checked,"
+            f" count(*) - count({column}) AS nulls)"
+            for column in required_columns(table)
+        )
+        return shop[table].selectExpr(f"array({columns}) AS columns")
+
+    counted = union_all(map(counts, STORED_TABLES)).select(F.inline("columns"))
+    return counted.withColumn("passed", F.col("nulls") == 0)
+
+
+def primary_keys(shop: Shop) -> DataFrame:
+    """Each stored table's number of rows next to its number of distinct keys."""
+    counted = union_all(
+        shop[table].selectExpr(
+            f"'{table}' AS table_name",
+            "count(*) AS checked",
+            f"count(DISTINCT {', '.join(TABLES[table].key)}) AS distinct_keys",
+        )
+        for table in STORED_TABLES
+    )
+    return counted.withColumn("passed", F.col("checked") == F.col("distinct_keys"))
+
+
+def run_dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the nulls in every column that the model requires."""
+    return missing_values(Shop(spark, data_dir))
+
+
+def run_dq_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every row of the stored tables has a key of its own."""
+    return primary_keys(Shop(spark, data_dir))
+
+
 def run_dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of unique keys and feed ids that occur more than once."""
     return duplicate_keys(Shop(spark, data_dir))

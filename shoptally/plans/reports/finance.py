@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.commerce import first_verdict, is_cancelled
+from shoptally.functions.commerce import first_verdict, is_cancelled, is_finalised
 from shoptally.functions.dates import days_between, instant, month_start
 from shoptally.functions.money import money, money_sum
 from shoptally.model.vocabulary import PAYMENT_METHODS
@@ -43,6 +43,25 @@ def order_balance(accounts: DataFrame) -> DataFrame:
     )
 
 
+def payment_exceptions(accounts: DataFrame) -> DataFrame:
+    """The orders whose money needs a look, each with the first `finding` that applies.
+
+    Cancelling refunds nothing by itself, and no rule keeps a discount below the order's value.
+    """
+    finding = first_verdict(
+        ("due < 0", "NEGATIVE_DUE"),
+        ("paid > due", "OVERPAID"),
+        (is_finalised() & (F.col("payments") == 0), "UNPAID"),
+        (is_finalised() & (F.col("outstanding") > 0), "UNDERPAID"),
+    )
+    refund = F.when(F.col("paid") > 0, "REFUND_OWED")
+    return (
+        accounts.withColumn("finding", F.when(is_cancelled(), refund).otherwise(finding))
+        .dropna(subset="finding")
+        .select("order_id", "tenant_id", "status", "due", "paid", "finding")
+    )
+
+
 def receivables_aging(accounts: DataFrame, as_of: datetime) -> DataFrame:
     """Open amounts per tenant and age of the order. Overpaid orders offset nothing."""
     age = days_between("order_date", instant(as_of))
@@ -99,6 +118,11 @@ def run_order_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_balance(read_accounts(Shop(spark, data_dir)))
 
 
+def run_payment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List orders that are overpaid, finalised without full payment, or owed a refund."""
+    return payment_exceptions(read_accounts(Shop(spark, data_dir)))
+
+
 def run_receivables_aging(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -4,14 +4,16 @@ This keeps honest queries from leaking. It is no barrier against users who can r
 themselves; that takes permissions on the storage.
 """
 
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.errors import Code, ShopError
 from shoptally.model.tables import TABLES
-from shoptally.operators.groups import union_all
+from shoptally.operators.groups import lookup, union_all
+from shoptally.plans.reports.customers import CUSTOMER_RFM_VIEW, customer_rfm
 from shoptally.plans.reports.sales import (
     MONTHLY_SALES_VIEW,
     monthly_sales,
@@ -19,9 +21,10 @@ from shoptally.plans.reports.sales import (
     read_sales,
 )
 from shoptally.session import side_by_side
-from shoptally.sources.changes import Replace
-from shoptally.sources.scratch import new_output_folder
-from shoptally.sources.shop import Shop
+from shoptally.settings import DEFAULT_AS_OF
+from shoptally.sources.changes import Append, Replace
+from shoptally.sources.scratch import materialize, new_output_folder
+from shoptally.sources.shop import Shop, conform
 
 # Tables with a tenant of their own, and tables that are visible through a parent.
 TENANT_TABLES = ("shop_customer", "product", "sales_order")
@@ -54,9 +57,18 @@ class TenantScope:
         """The visible rows of a table in PARENTS or of any table with a `tenant_id`."""
         rows = self._shop[name]
         if parent := PARENTS.get(name):
-            visible = rows.join(self[parent], TABLES[parent].id_column, "left_semi")
-            return visible.select(rows.columns)
-        return rows.where(F.col("tenant_id") == self._tenant_id)
+            return lookup(rows, self[parent], TABLES[parent].key, "left_semi").select(rows.columns)
+        return rows.where(self._is_own())
+
+    def insert(self, name: str, rows: DataFrame) -> None:
+        """Append rows to a table with a `tenant_id`, or none if any is another tenant's."""
+        rows = materialize(conform(rows, name))
+        if not rows.where(~self._is_own().eqNullSafe(True)).isEmpty():
+            raise PermissionError(f"only rows of tenant {self._tenant_id} may be added to {name}")
+        self._shop.publish({name: Append(rows)})
+
+    def _is_own(self) -> Column:
+        return F.col("tenant_id") == self._tenant_id
 
 
 class TenantSession(TenantScope):
@@ -78,11 +90,18 @@ class TenantSession(TenantScope):
     def sql(self, query: str) -> DataFrame:
         return self.spark.sql(query)
 
+    def offer_customer_rfm(self, as_of: datetime = DEFAULT_AS_OF) -> None:
+        """Score the tenant's buyers as they stand now, and offer them as `vw_customer_rfm`."""
+        scores = customer_rfm(self._sales(), self["shop_customer"], as_of)
+        scores.createOrReplaceTempView(CUSTOMER_RFM_VIEW)
+
+    def _sales(self) -> DataFrame:
+        return order_totals(self["sales_order"], self._shop["order_item"])
+
     def _register_names(self) -> None:
         for name in (*TENANT_TABLES, *PARENTS):
             self[name].createOrReplaceTempView(name)
-        sales = order_totals(self["sales_order"], self._shop["order_item"])
-        monthly_sales(sales).createOrReplaceTempView(MONTHLY_SALES_VIEW)
+        monthly_sales(self._sales()).createOrReplaceTempView(MONTHLY_SALES_VIEW)
         tenant = "NULL" if self.tenant_id is None else self.tenant_id
         self.spark.sql(
             "CREATE OR REPLACE TEMPORARY FUNCTION tenant_access(id BIGINT)"

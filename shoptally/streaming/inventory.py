@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import first_verdict, signed_quantity
 from shoptally.model.vocabulary import MOVEMENT_TYPES
+from shoptally.operators.groups import lookup
 from shoptally.plans.history.prices import (
     PRICE_QUARANTINE,
     price_points,
@@ -89,8 +90,8 @@ def _repaired(history: DataFrame, earlier: DataFrame, accepted: DataFrame) -> Up
     affected = history.join(starts, "product_id").where("valid_to IS NULL OR valid_to >= start")
     # The period that runs into `start` stands in for all changes before it.
     opening = affected.where("valid_from < start").select(*_VERSION_KEY, "price")
-    replayed = earlier.join(starts, "product_id").where("changed_at >= start").drop("start")
-    points = price_points(replayed.unionByName(accepted)).unionByName(opening)
+    replayed = lookup(earlier, starts, ["product_id"], "inner").where("changed_at >= start")
+    points = price_points(replayed.drop("start").unionByName(accepted)).unionByName(opening)
     versions = materialize(price_versions(points))
     return Upsert(versions, _VERSION_KEY, affected.join(versions, _VERSION_KEY, "left_anti"))
 

@@ -7,7 +7,7 @@ from shoptally.errors import Code
 from shoptally.functions.commerce import first_verdict
 from shoptally.functions.dates import later_by
 from shoptally.model.vocabulary import CREATE_ORDER, KEY_LIFETIME
-from shoptally.operators.groups import lookup, union_all
+from shoptally.operators.groups import lookup, matching, union_all
 from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.integration.idempotency import REQUEST_KEY
 from shoptally.settings import max_task_rows
@@ -58,7 +58,7 @@ def passing_calls(calls: DataFrame) -> DataFrame:
         if large.isEmpty():
             return union_all([*passed, fold(calls)])
         large = materialize(large)
-        passed.append(fold(calls.join(large, REQUEST_KEY, "left_anti")))
+        passed.append(fold(lookup(calls, large, REQUEST_KEY, "left_anti")))
         passed.append(large.select(*REQUEST_KEY, F.col("first").alias("call")))
         is_later = F.col("call.requested_at") >= _expiry(F.col("first"))
         calls = materialize(calls.join(large, REQUEST_KEY).where(is_later).select(calls.columns))
@@ -73,8 +73,7 @@ def suppress_repeats(shop: Shop, commands: DataFrame) -> None:
     holders = []
     if PASSED in shop:
         latest = shop[PASSED].groupBy(REQUEST_KEY).agg(F.max(_call()).alias("held"))
-        keys = calls.select(REQUEST_KEY).distinct()
-        latest = materialize(latest.join(keys, REQUEST_KEY, "left_semi"))
+        latest = materialize(matching(latest, calls, REQUEST_KEY))
         holders.append(latest.withColumnRenamed("held", "call"))
         is_free = F.isnull("held") | (F.col("call.requested_at") >= _expiry(F.col("held")))
         calls = materialize(calls.join(latest, REQUEST_KEY, "left").where(is_free).drop("held"))

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shoptally.catalog import Job, plain_sql
+
 
 def records(result: DataFrame) -> list[dict]:
     """All rows, with timestamps that know their zone."""
@@ -31,6 +33,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_result(job: Job, folder: str) -> list[dict]:
+    """The rows of a job's plain SQL statement."""
+    return connect(folder).sql(plain_sql(job)).to_arrow_table().to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The columns, their types and the rows are the same. Only doubles may differ by rounding."""
     stated = connect(folder).sql(sql).to_arrow_table()

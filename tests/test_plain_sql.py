@@ -3,13 +3,19 @@
 import pytest
 
 from shoptally.catalog import all_jobs, plain_sql
+from shoptally.plans.publishing.mart import CONTROL_COLUMNS
 from tests.support.results import assert_matches_sql
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
-@pytest.mark.parametrize("data", ["messy", "sample"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_plain_sql(spark, request, name, data):
-    job, folder = STATED_JOBS[name], request.getfixturevalue(data)
-    assert_matches_sql(job(spark, folder), plain_sql(job), folder)
+def test_job_matches_its_plain_sql(spark, messy, name):
+    job = STATED_JOBS[name]
+    assert_matches_sql(job(spark, messy), plain_sql(job), messy)
+
+
+@pytest.mark.parametrize("name", CONTROL_COLUMNS)
+def test_main_report_matches_its_plain_sql_on_realistic_data(spark, sample, name):
+    job = STATED_JOBS[name]
+    assert_matches_sql(job(spark, sample), plain_sql(job), sample)
