@@ -8,10 +8,10 @@ The work shrinks in three steps:
 
 1. Resources that can serve every claim on them refuse nothing and are dropped.
 2. A scope with at most `max_task_rows` claims left is decided in order inside one task.
-3. Larger scopes are narrowed in parallel until they fit. A request is granted if it fits even
-   when everything undecided before it is granted too, and refused if it doesn't fit even when
-   nothing is. Should that stall on a long chain of dependent requests, the scope's earliest
-   `max_task_rows` claims are decided in order, so every pass makes that much progress at least.
+3. Larger scopes are narrowed in parallel until they fit. A request is refused if it doesn't fit
+   even when nothing undecided before it is granted, and granted if it fits even when everything
+   is. Should that stall on a long chain of dependent requests, the scope's earliest
+   `max_task_rows` claims are decided in order, so every other pass makes that much progress.
 """
 
 import math
@@ -43,29 +43,34 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     - `capacity`: how much of the resource has been supplied by the time of this request.
     """
     limit = max_task_rows(claims.sparkSession)
-    pending = _contended(claims.select(_CLAIM))
-    if not _large_scopes(claims, limit)[1]:
-        return _refuse_in_order(pending)
+    pending = claims.select(_CLAIM)
+    if not _total(_large_scopes(pending, limit)):
+        return _refuse_in_order(_contended(pending))
     refused, backlog = [], math.inf
     while True:
-        pending, before = materialize(pending), backlog
-        large, backlog = _large_scopes(pending, limit)
-        if not backlog:
-            return union_all([*refused, _refuse_in_order(pending)])
+        hopeless = pending.where("amount > capacity").select("request_id").distinct()
+        refused.append(hopeless)
+        pending = materialize(_contended(pending.join(hopeless, "request_id", "left_anti")))
+        large = materialize(_large_scopes(pending, limit))
+        before, backlog = backlog, _total(large)
         refused.append(_refuse_in_order(lookup(pending, large, ["scope"], "left_anti")))
-        pending = lookup(pending, materialize(large), ["scope"], "left_semi")
+        if not backlog:
+            return union_all(refused)
+        pending = lookup(pending, large, ["scope"], "left_semi")
         queues = Ordering.of(pending, _RESOURCE, _ARRIVAL)
         stalled = before - backlog < limit
-        verdicts = _decide_earliest(pending, limit) if stalled else _decide_certain(pending, queues)
+        verdicts = _decide_earliest(pending, limit) if stalled else _grant_certain(pending, queues)
         verdicts = materialize(verdicts)
-        refused.append(verdicts.where(~F.col("granted")).select("request_id"))
-        pending = _contended(materialize(_without_decided(pending, verdicts, queues)))
+        refused.append(verdicts.where("NOT granted").select("request_id"))
+        pending = materialize(_without_decided(pending, verdicts, queues))
+
 
+def _large_scopes(claims: DataFrame, limit: int) -> DataFrame:
+    return claims.groupBy("scope").count().where(F.col("count") > limit)
 
-def _large_scopes(claims: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """The scopes with more than `limit` claims, and how many claims they have together."""
-    large = claims.groupBy("scope").count().where(F.col("count") > limit)
-    return large, large.agg(F.sum("count")).first()[0] or 0
+
+def _total(scopes: DataFrame) -> int:
+    return scopes.agg(F.sum("count")).first()[0] or 0
 
 
 def _contended(claims: DataFrame) -> DataFrame:
@@ -73,17 +78,13 @@ def _contended(claims: DataFrame) -> DataFrame:
     return lookup(claims, demand.where("scarce"), _RESOURCE, "left_semi")
 
 
-def _decide_certain(claims: DataFrame, queues: Ordering) -> DataFrame:
-    """Verdicts for the requests whose fate doesn't depend on other undecided ones."""
+def _grant_certain(claims: DataFrame, queues: Ordering) -> DataFrame:
+    """Verdicts for the requests that fit whatever becomes of other undecided ones."""
     return (
         queues.running_sums(claims, {"wanted": F.col("amount")})
         .groupBy("request_id")
-        .agg(
-            F.bool_and(F.col("wanted") <= F.col("capacity")).alias("granted"),
-            F.bool_or(F.col("amount") > F.col("capacity")).alias("hopeless"),
-        )
-        .where(F.col("granted") | F.col("hopeless"))
-        .drop("hopeless")
+        .agg(F.bool_and(F.col("wanted") <= F.col("capacity")).alias("granted"))
+        .where("granted")
     )
 
 

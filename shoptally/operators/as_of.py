@@ -28,9 +28,8 @@ def as_of_join(
         time, tie = order
         return frame.selectExpr(*columns, f"{time} AS _at", f"{asks} AS _asks", f"{tie} AS _tie")
 
-    timeline = union_all(
-        [placed(rows, row_order, True, "*"), placed(history, history_order, False, *keys, value)]
-    )
-    ordering = Ordering.of(timeline, keys, ["_at", "_asks", "_tie"])
-    answered = ordering.latest(timeline, "_answer", F.col(value))
+    asking = placed(rows, row_order, True, "*")
+    versions = placed(history, history_order, False, *keys, value)
+    ordering = Ordering.of(union_all([asking, versions]), keys, ["_at", "_asks", "_tie"])
+    answered = ordering.latest(union_all([asking, versions.distinct()]), "_answer", F.col(value))
     return answered.where("_asks").select(*rows.columns, F.col("_answer").alias(value))

@@ -33,7 +33,7 @@ def request_lines(calls: DataFrame, *columns: str) -> DataFrame:
 
 
 def check_request_lines(commands: DataFrame, products: DataFrame) -> DataFrame:
-    """Price and judge each requested line on its own, against the stored stock."""
+    """Price and check each requested line on its own, against the stored stock."""
     repeated_ids = F.expr("array_distinct(filter(ids, (id, i) -> id = get(ids, i - 1)))")
     calls = (
         creation_calls(commands, "tenant_id", "order_lines")
@@ -63,7 +63,7 @@ def check_request_lines(commands: DataFrame, products: DataFrame) -> DataFrame:
 def decide_creations(
     calls: DataFrame, shop: Shop, basic: bool = False, restocks: DataFrame | None = None
 ) -> DataFrame:
-    """Add `outcome`, `accepted`, priced `lines`, `order_id` and `order_total` to distinct calls.
+    """Add `accepted`, the priced `lines`, `order_id` and `order_total` to distinct calls.
 
     The `basic` procedure knows neither tenants nor request keys. `restocks` are units that come
     back in the meantime: `product_id`, `quantity`, and the arrival of the call that returns them.
@@ -71,7 +71,11 @@ def decide_creations(
     screened = materialize(_screen(calls.drop("order_id"), shop, basic, restocks))
     orders = shop.ids.assign(_admitted(screened, basic), "sales_order", ["command_id"])
     total = F.when(F.col("accepted"), F.col("gross_amount") - F.zeroifnull("discount_amount"))
-    decided = materialize(with_accepted(screened, orders).withColumn("order_total", money(total)))
+    return materialize(with_accepted(screened, orders).withColumn("order_total", money(total)))
+
+
+def explain_creations(decided: DataFrame, basic: bool = False) -> DataFrame:
+    """Add each decided call's `outcome`, and give a replayed one the `order_id` it repeats."""
     if basic:
         return decided.withColumn("outcome", _basic_outcome())
     return _with_keyed_outcome(decided)

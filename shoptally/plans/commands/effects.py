@@ -13,6 +13,7 @@ from shoptally.model import vocabulary as terms
 from shoptally.operators.groups import last_per_key, union_all
 from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.commands.cancellation import with_units_returned
+from shoptally.plans.commands.creation import explain_creations
 from shoptally.plans.commands.payments import SETTLED
 from shoptally.plans.integration.events import build_events
 from shoptally.sources.changes import Append, Change, Upsert
@@ -23,7 +24,8 @@ from shoptally.sources.shop import Shop, conform
 class Decisions:
     """The decided calls of one batch; None for the kinds of call that it doesn't handle.
 
-    `turned_away` are calls with the `outcome` that kept them from being considered at all.
+    `turned_away` are calls with the `outcome` that kept them from being considered at all. The
+    `basic` procedure keeps no status history, events or request keys. Payments never do.
     """
 
     creations: DataFrame | None
@@ -31,26 +33,27 @@ class Decisions:
     cancellations: DataFrame | None
     returned_lines: DataFrame | None
     turned_away: Sequence[DataFrame]
+    basic: bool
 
     def outcomes(self) -> DataFrame:
         """All calls, whole and with everything that the log records about them."""
         outcomes = [calls.withColumn("accepted", F.lit(False)) for calls in self.turned_away]
-        outcomes += [calls for calls in (self.creations, self.payments) if calls is not None]
+        if self.creations is not None:
+            outcomes.append(explain_creations(self.creations, self.basic))
+        if self.payments is not None:
+            outcomes.append(self.payments)
         if self.cancellations is not None:
             outcomes.append(with_units_returned(self.cancellations, self.returned_lines))
         return union_all(outcomes)
 
 
 class Effects:
-    """Turns `Decisions` into table changes.
+    """Turns `Decisions` into table changes."""
 
-    The `basic` procedure keeps no status history, events or request keys. Payments never do.
-    """
-
-    def __init__(self, shop: Shop, decisions: Decisions, basic: bool):
+    def __init__(self, shop: Shop, decisions: Decisions):
         self._shop = shop
         self._decisions = decisions
-        self._basic = basic
+        self._basic = decisions.basic
         self.order_writes = _order_writes(decisions)
 
     def publish(self) -> None:

@@ -56,8 +56,14 @@ def apply_commands(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
 
     Returns every write to an order, with its row `before` and `after`.
     """
-    decisions = _decide(shop, _open_calls(shop, commands, rules), rules)
-    effects = Effects(shop, decisions, rules.basic)
+    numbered = {table for kind in rules.operations for table in _NUMBERED_TABLES[kind]}
+    decisions = side_by_side(
+        {
+            "decisions": lambda: _decide(shop, _open_calls(shop, commands, rules), rules),
+            "ids in use": lambda: shop.ids.last(*numbered),
+        }
+    )["decisions"]
+    effects = Effects(shop, decisions)
     with shop.one_edition():
         side_by_side(
             {"effects": effects.publish, "log": lambda: shop.publish(_log(decisions.outcomes()))}
@@ -66,15 +72,11 @@ def apply_commands(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _open_calls(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
-    """The distinct calls that are still to be decided. The ids in use are looked up meanwhile."""
+    """The distinct calls that are still to be decided."""
     if rules.operation:
         commands = commands.where(F.col("operation") == rules.operation)
     calls = shop.unseen(commands.distinct(), ["command_id"], COMMAND_LOG)
-    if rules.guarded:
-        calls = guard_writes(calls, shop["tenant"])
-    tables = {table for kind in rules.operations for table in _NUMBERED_TABLES[kind]}
-    steps = {"calls": lambda: materialize(calls), "ids": lambda: shop.ids.last(*tables)}
-    return side_by_side(steps)["calls"]
+    return materialize(guard_writes(calls, shop["tenant"]) if rules.guarded else calls)
 
 
 def _decide(shop: Shop, calls: DataFrame, rules: Rules) -> Decisions:
@@ -107,7 +109,7 @@ def _decide(shop: Shop, calls: DataFrame, rules: Rules) -> Decisions:
         returned = materialize(returned_lines(cancellations, shop["order_item"]))
     if CREATE_ORDER in rules.operations:
         creations = decide_creations(of_kind(CREATE_ORDER), shop, rules.basic, returned)
-    return Decisions(creations, payments, cancellations, returned, turned_away)
+    return Decisions(creations, payments, cancellations, returned, turned_away, rules.basic)
 
 
 def _log(decided: DataFrame) -> dict[str, Change]:

@@ -63,7 +63,7 @@ def price_as_of_order(orders: DataFrame, items: DataFrame, changes: DataFrame) -
     priced = as_of_join(
         lines,
         ("order_date", "order_item_id"),
-        changes.where(F.col("price") > 0).distinct(),
+        changes.where(F.col("price") > 0),
         ("changed_at", "change_id"),
         keys=["product_id"],
         value="price",

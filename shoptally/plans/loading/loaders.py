@@ -10,7 +10,7 @@ from shoptally.functions.commerce import line_total
 from shoptally.functions.money import money_sum
 from shoptally.model.constraints import FOREIGN_KEYS
 from shoptally.model.tables import TABLES
-from shoptally.operators.groups import union_all
+from shoptally.operators.groups import lookup, matching, union_all
 from shoptally.plans.loading.screening import screen
 from shoptally.session import side_by_side
 from shoptally.sources.changes import Replace
@@ -34,20 +34,23 @@ def quarantine_of(table: str) -> str:
 def load_table(model: Shop, table: str, rows: DataFrame, append: bool = False) -> DataFrame:
     """Screen rows against the model's own parent tables, publish them, and return their verdicts.
 
-    With `append`, rows whose id an earlier load has stored or quarantined aren't written again.
+    With `append`, neither the table nor its quarantine gets an id twice. A quarantined row is
+    still loaded once it passes, as when its order has arrived.
     """
     parents = [link.parent for link in FOREIGN_KEYS if link.table == table]
     judged = screen(table, rows, {parent: model.checked(parent) for parent in parents})
-    tables = {table: rows.columns, quarantine_of(table): judged.columns}
-    destination = F.when(F.isnull("verdict"), table).otherwise(quarantine_of(table))
-    if append and (stored := [name for name in tables if name in model]):
-        key = TABLES[table].id_column
-        places = union_all(model[name].selectExpr(key, f"'{name}' AS place") for name in stored)
-        places = places.groupBy(key).agg(F.collect_set("place").alias("stored_in"))
-        judged = judged.join(places.join(rows, key, "left_semi"), key, "left")
-        # A quarantined row is loaded after all once it passes, as when its order has arrived.
-        is_stored = F.arrays_overlap("stored_in", F.array(F.lit(table), destination))
-        destination = F.when(is_stored, None).otherwise(destination)
+    quarantine, key = quarantine_of(table), TABLES[table].key
+    tables = {table: rows.columns, quarantine: judged.columns}
+    is_stored = dict.fromkeys(tables, F.lit(False))
+    for name in tables:
+        if append and name in model:
+            stored = matching(model[name], rows, key).selectExpr(*key, f"true AS in_{name}")
+            judged, is_stored[name] = lookup(judged, stored, key), F.isnotnull(f"in_{name}")
+    destination = (
+        F.when(is_stored[table], None)
+        .when(F.isnull("verdict"), table)
+        .when(~is_stored[quarantine], quarantine)
+    )
     return model.publish_routed(judged, destination, tables, append)
 
 

@@ -36,7 +36,7 @@ def clustered(rows: DataFrame, table: str) -> DataFrame:
 def run_cluster_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the large tables sorted for fast filters, merge small files, and list row counts."""
     shop = Shop(spark, data_dir).branch(target)
-    tables = sorted({*shop.written_tables, *(table for table in SORT_ORDERS if table in shop)})
+    tables = sorted({*shop.scattered_tables, *(table for table in SORT_ORDERS if table in shop)})
     shop.publish({table: Replace(clustered(shop[table], table)) for table in tables})
     return union_all(
         shop[table].selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")

@@ -81,6 +81,11 @@ class Shop:
     def written_tables(self) -> list[str]:
         return sorted(self._own)
 
+    @property
+    def scattered_tables(self) -> list[str]:
+        """The tables that appends or upserts have spread over several folders."""
+        return sorted(name for name, table in self._own.items() if len(table.folders) > 1)
+
     def _stored(self, name: str) -> StoredTable | None:
         if name in self._own:
             return self._own[name]

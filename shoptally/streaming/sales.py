@@ -12,7 +12,7 @@ from shoptally.plans.publishing.snapshot import (
     snapshot_keys,
     snapshot_rows,
 )
-from shoptally.plans.reports.sales import daily_sales, order_totals_of_few
+from shoptally.plans.reports.sales import daily_sales, order_totals, order_totals_of_few
 from shoptally.sources.changes import Append, Upsert
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
@@ -27,12 +27,19 @@ def count_sales(shop: Shop, orders: DataFrame) -> None:
     Distinct buyers can't be added up, so each counted sale is kept as one narrow row, and the days
     that the batch touches are summed anew from those.
     """
-    fresh = materialize(shop.unseen(orders.where(is_finalised()), ["order_id"], COUNTED_SALES))
-    sales = of_days = materialize(order_totals_of_few(fresh, shop["order_item"]))
-    if COUNTED_SALES in shop:
-        of_days = sales.unionByName(orders_of_days(shop[COUNTED_SALES], snapshot_keys(sales)))
-    rows = snapshot_rows(daily_sales(of_days), datetime.now(UTC))
-    shop.publish({COUNTED_SALES: Append(sales), SNAPSHOT: Upsert(rows, SNAPSHOT_KEY)})
+    is_first_batch, items = COUNTED_SALES not in shop, shop["order_item"]
+    if is_first_batch:
+        sales = order_totals(orders, items)
+    else:
+        fresh = materialize(shop.unseen(orders, ["order_id"], COUNTED_SALES))
+        sales = order_totals_of_few(fresh, items)
+    with shop.one_edition():
+        shop.publish({COUNTED_SALES: Append(sales)})
+        touched = shop[COUNTED_SALES]
+        if not is_first_batch:
+            touched = orders_of_days(touched, snapshot_keys(shop.last_written(COUNTED_SALES)))
+        rows = snapshot_rows(daily_sales(touched), datetime.now(UTC))
+        shop.publish({SNAPSHOT: Upsert(rows, SNAPSHOT_KEY)})
 
 
 def run_stream_daily_sales(
@@ -40,5 +47,5 @@ def run_stream_daily_sales(
 ) -> DataFrame:
     """Keep the daily sales snapshot current while orders stream in, back-dated ones included."""
     job = StreamJob(spark, data_dir, target, pace)
-    shop = job.start("daily_sales", job.feed("sales_order"), count_sales).finish()
-    return shop[SNAPSHOT].drop("loaded_at")
+    finalised = job.feed("sales_order").where(is_finalised()).drop("notes")
+    return job.start("daily_sales", finalised, count_sales).finish()[SNAPSHOT].drop("loaded_at")

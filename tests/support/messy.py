@@ -1,6 +1,6 @@
 """A small random shop in which everything that may go wrong does, and often.
 
-Values come from short lists, so ties, repeats, nulls and broken references abound, and the first
+Values come from short lists, so ties, repeats, nulls and dangling ids abound, and the first
 id of each kind is on about a third of the rows. Names, addresses and the broken JSON are made up.
 """
 

@@ -28,9 +28,10 @@ class Clerk:
         self.orders = {order["order_id"]: order for order in read_rows(folder, "sales_order")}
         ledger = read_rows(folder, "idempotency_ledger")
         self.keys = {(row["tenant_id"], row["idempotency_key"]): row for row in ledger}
-        self.lines = defaultdict(list)
+        self.lines, self.gross = defaultdict(list), Counter()
         for line in read_rows(folder, "order_item"):
             self.lines[line["order_id"]].append(line)
+            self.gross[line["order_id"]] += line["quantity"] * line["unit_price"]
         self.paid = Counter()
         for payment in read_rows(folder, "payment"):
             self.paid[payment["order_id"]] += payment["amount"]
@@ -93,8 +94,7 @@ class Clerk:
         order, lines = self.orders.get(number), self.lines[number]
         if not order or not lines or order["status"] == "CANCELLED":
             return "50010"
-        gross = sum(line["quantity"] * line["unit_price"] for line in lines)
-        still_open = gross - order["discount_amount"] - self.paid[number]
+        still_open = self.gross[number] - order["discount_amount"] - self.paid[number]
         if amount is not None and not 0 < amount <= still_open:
             return "50011"
         if amount is None or call["method"] not in ("PIX", "CARD", "BOLETO", "TRANSFER"):

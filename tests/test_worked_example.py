@@ -135,7 +135,7 @@ def test_report_is_offered_as_a_view(spark, posted, name):
     assert rows_of(spark.sql(f"SELECT * FROM vw_{name}")) == rows_of(report)
 
 
-def test_reports_follow_their_reference_time(spark, posted):
+def test_demand_is_counted_from_exactly_30_days_before_as_of(spark, posted):
     cover = all_jobs()["stock_cover"](spark, posted, as_of=datetime(2026, 8, 20, 17, 40))
     assert rows_of(cover.where("product_id = 5"), "days_of_cover") == [(180,)]
 
