@@ -10,9 +10,11 @@ spread: every choice of cut points gives the same, exact result.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shoptally.settings import max_task_rows
 from shoptally.sources.scratch import materialize
@@ -22,9 +24,7 @@ SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 8
 MIN_SLICE_ROWS = 4_000
 MAX_SLICES = 16_384
-
-# In a frame of up to this many rows, not even the largest group is worth cutting.
-SMALL_FRAME_ROWS = 30_000
+SMALL_GROUP_ROWS = 25_000
 
 _SLICE = "_slice"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -48,25 +48,27 @@ class Ordering:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Ordering":
         """Choose cut points from a sample of `rows` whose size doesn't grow with them."""
-        whole = cls(keys, order)
+        spark, whole = rows.sparkSession, cls(keys, order)
         total = rows.count()
-        wanted = _slice_count(rows.sparkSession, total, bool(keys)) * SAMPLES_PER_SLICE
-        if min(total, wanted) <= SAMPLES_PER_SLICE:
+        bearable = _bearable_group_rows(spark, total) if keys else SAMPLES_PER_SLICE
+        if total <= bearable:
             return whole
+        wanted = min(total, _slice_count(spark, total) * SAMPLES_PER_SLICE)
         sample = (
-            rows.select(whole._group().alias("group"), whole._position().alias("position"))
-            .sample(min(1.0, wanted / total), seed=0)
+            rows.select(F.expr(whole._group()).alias("group"), whole._position().alias("position"))
+            .sample(wanted / total, seed=0)
             .orderBy("position")
             .limit(2 * wanted)
             .select("group", F.to_json("position", _CUT_FORMAT))
             .collect()
         )
-        chosen = [
-            point
-            for _, points in groupby(sample, key=lambda point: point[0])
-            for point in list(points)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-        ]
-        return cls(keys, order, sorted({group for group, _ in chosen}), [cut for _, cut in chosen])
+        hot_groups, cuts = [], []
+        for group, points in groupby(sample, key=itemgetter(0)):
+            positions = [position for _, position in points]
+            if len(positions) > max(SAMPLES_PER_SLICE, bearable * wanted / total):
+                hot_groups.append(group)
+                cuts += positions[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+        return cls(keys, order, hot_groups, cuts)
 
     def rereadable(self, rows: DataFrame) -> DataFrame:
         """Store rows that are costly to compute, if this ordering is going to read them twice."""
@@ -143,26 +145,26 @@ class Ordering:
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts up to each row of a hot group, by a binary search in generated code."""
+        """Count the cuts up to each row of a hot group, by a binary search in generated code.
+
+        Each step finds one more bit of that count, and holds only the cuts that it may probe.
+        """
         columns = rows.columns
-        rows = rows.withColumn("_position", F.when(self._is_hot(), self._position()))
-        cuts = F.from_json(
-            F.lit(f"[{','.join(self.cuts)}]"),
-            f"array<{rows.schema['_position'].dataType.simpleString()}>",
-            _CUT_FORMAT,
-        )
-        rows = rows.withColumns({"_cuts": F.sort_array(cuts), _SLICE: F.lit(0)})
-        for power in reversed(range(len(self.cuts).bit_length())):
-            step = 1 << power
-            advance = f"IF(get(_cuts, {_SLICE} + {step - 1}) <= _position, {step}, 0)"
-            rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + {advance}"))
+        position = F.when(self._is_hot(), self._position())
+        rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
+        schema = ArrayType(rows.schema["_position"].dataType)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            probed = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{probed}]"), schema, _CUT_FORMAT), _SLICE)
+            passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn(_SLICE, F.shiftleft(_SLICE, 1) + passed)
         return rows.select(*columns, _SLICE)
 
-    def _group(self) -> Column:
-        return F.xxhash64(*self.keys) if self.keys else F.lit(0)
+    def _group(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})" if self.keys else "0"
 
     def _is_hot(self) -> Column:
-        return self._group().isin(list(self.hot_groups))
+        return F.expr(f"{self._group()} IN ({', '.join(map(str, self.hot_groups))})")
 
     def _position(self) -> Column:
         fields = (F.col(f) if isinstance(f, str) else f for f in (*self.keys, *self.order))
@@ -177,10 +179,17 @@ class Ordering:
         return Window.partitionBy(*self.keys).orderBy(direction(_SLICE))
 
 
-def _slice_count(spark: SparkSession, total: int, has_groups: bool) -> int:
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bearable_group_rows(spark: SparkSession, total: int) -> int:
+    """A group needn't be cut if it is small, or adds at most half to an average task."""
+    small = min(SMALL_GROUP_ROWS, max_task_rows(spark))
+    return max(small, total // (2 * _shuffle_partitions(spark)))
+
+
+def _slice_count(spark: SparkSession, total: int) -> int:
     """Enough slices to keep every core busy, and more only while they stay worth having."""
-    if has_groups and total <= min(SMALL_FRAME_ROWS, max_task_rows(spark)):
-        return 1
-    useful = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(spark.sparkContext.defaultParallelism, min(useful, total // MIN_SLICE_ROWS))
-    return min(slices, MAX_SLICES)
+    useful = min(SLICES_PER_PARTITION * _shuffle_partitions(spark), total // MIN_SLICE_ROWS)
+    return min(max(useful, spark.sparkContext.defaultParallelism), MAX_SLICES)

@@ -42,16 +42,17 @@ def check_request_lines(commands: DataFrame, products: DataFrame) -> DataFrame:
     )
     catalogue = products.withColumnRenamed("tenant_id", "owner_id")
     verdict = first_verdict(
-        (F.expr("product_id IS NULL OR (quantity > 0) IS NOT TRUE"), "MALFORMED"),
-        (F.array_contains("repeated", F.col("product_id")), "REPEATED"),
-        (F.isnull("owner_id"), "UNKNOWN"),
-        (~F.col("owner_id").eqNullSafe(F.col("tenant_id")), "OTHER_TENANT"),
-        (F.col("quantity") > F.col("stock_quantity"), "SHORT"),
+        ("product_id IS NULL OR (quantity > 0) IS NOT TRUE", "MALFORMED"),
+        ("is_repeated", "REPEATED"),
+        ("owner_id IS NULL", "UNKNOWN"),
+        ("owner_id IS DISTINCT FROM tenant_id", "OTHER_TENANT"),
+        ("quantity > stock_quantity", "SHORT"),
         otherwise="OK",
     )
     is_priced = F.col("verdict").isin("OK", "SHORT")
     return (
         request_lines(calls, "tenant_id", "repeated")
+        .withColumn("is_repeated", F.array_contains("repeated", F.col("product_id")))
         .join(catalogue, "product_id", "left")
         .withColumn("verdict", verdict)
         .withColumn("unit_price", F.when(is_priced, F.col("unit_price")))

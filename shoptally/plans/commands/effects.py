@@ -15,7 +15,9 @@ from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.commands.cancellation import with_units_returned
 from shoptally.plans.commands.creation import explain_creations
 from shoptally.plans.commands.payments import SETTLED
+from shoptally.plans.history.audit import AUDIT, audit_entries
 from shoptally.plans.integration.events import build_events
+from shoptally.settings import actor
 from shoptally.sources.changes import Append, Change, Upsert
 from shoptally.sources.shop import Shop, conform
 
@@ -54,9 +56,9 @@ class Effects:
         self._shop = shop
         self._decisions = decisions
         self._basic = decisions.basic
-        self.order_writes = _order_writes(decisions)
+        self.order_writes = _order_writes(decisions, actor(shop.spark))
 
-    def publish(self) -> None:
+    def publish(self, audited: bool) -> None:
         creates = self._decisions.creations is not None
         moves_stock = creates or self._decisions.cancellations is not None
         effects = {
@@ -68,6 +70,7 @@ class Effects:
             "order_status_history": (moves_stock and not self._basic, self._status_history),
             "outbox_event": (moves_stock and not self._basic, self._events),
             "idempotency_ledger": (creates and not self._basic, self._request_keys),
+            AUDIT: (audited, self._audit_trail),
         }
         self._shop.publish({table: build for table, (applies, build) in effects.items() if applies})
 
@@ -142,6 +145,10 @@ class Effects:
         )
         return Append(conform(build_events(happenings), "outbox_event"))
 
+    def _audit_trail(self) -> Change:
+        # An order is written twice at most, and its audit ids tell which write came first.
+        return audit_entries(self._shop, self.order_writes, ["order_id"], ARRIVAL)
+
     def _request_keys(self) -> Change:
         keys = self._decisions.creations.where("accepted").withColumns(
             {
@@ -154,7 +161,7 @@ class Effects:
         return Append(conform(keys, "idempotency_ledger"))
 
 
-def _order_writes(decisions: Decisions) -> DataFrame:
+def _order_writes(decisions: Decisions, changed_by: str) -> DataFrame:
     """Every write to an order, with its row `before` and `after`, and the event it announces."""
     frames = []
 
@@ -196,7 +203,7 @@ def _order_writes(decisions: Decisions) -> DataFrame:
     return union_all(frames).withColumns(
         {
             "changed_at": F.col("requested_at"),
-            "changed_by": F.current_user(),
+            "changed_by": F.lit(changed_by),
             "correlation_id": stable_uuid("call", F.col("command_id")),
         }
     )

@@ -57,10 +57,17 @@ def run_cancel_orders(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def run_replay_order_commands(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    guarded: bool = False,
+    audited: bool = False,
 ) -> DataFrame:
-    """Decide the whole mixed log of calls in order, each kind affecting the others."""
-    log = _decide_feed(spark, data_dir, target, Rules())
+    """Decide the whole mixed log of calls in order, each kind affecting the others.
+
+    `guarded` holds every call to its session's tenant, and `audited` keeps the audit trail too.
+    """
+    log = _decide_feed(spark, data_dir, target, Rules(guarded=guarded, audited=audited))
     return log.select("command_id", "operation", "accepted")
 
 

@@ -39,12 +39,14 @@ class Rules:
 
     `operation` leaves all other calls to other jobs; without it, unknown operations are refused.
     `basic` creates orders without tenants, request keys, history or events. `guarded` holds every
-    call to its session's tenant, payments included.
+    call to its session's tenant, payments included. `audited` records each write to an order in the
+    audit trail.
     """
 
     operation: str | None = None
     basic: bool = False
     guarded: bool = False
+    audited: bool = False
 
     @property
     def operations(self) -> Sequence[str]:
@@ -66,7 +68,10 @@ def apply_commands(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
     effects = Effects(shop, decisions)
     with shop.one_edition():
         side_by_side(
-            {"effects": effects.publish, "log": lambda: shop.publish(_log(decisions.outcomes()))}
+            {
+                "effects": lambda: effects.publish(rules.audited),
+                "log": lambda: shop.publish(_log(decisions.outcomes())),
+            }
         )
     return effects.order_writes
 

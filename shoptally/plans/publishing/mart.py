@@ -10,7 +10,7 @@ from shoptally.operators.groups import union_all
 from shoptally.plans.reports.customers import cohort_retention, customer_clv, customer_rfm
 from shoptally.plans.reports.inventory import stock_cover
 from shoptally.plans.reports.products import abc_classes, product_month_ranking
-from shoptally.plans.reports.sales import daily_sales, finalised_lines, monthly_sales, read_sales
+from shoptally.plans.reports.sales import daily_sales, finalised_lines, monthly_sales, order_totals
 from shoptally.session import side_by_side
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.changes import Replace
@@ -34,23 +34,44 @@ CONTROL_COLUMNS = {
 
 def publish_mart(shop: Shop, as_of: datetime) -> DataFrame:
     """Publish all reports and their manifest, which is read back from them, as one edition."""
-    orders, customers, products = shop["sales_order"], shop["shop_customer"], shop["product"]
-    sales = materialize(read_sales(shop))
-    lines = finalised_lines(orders, shop["order_item"])
-    reports = side_by_side(
-        {
-            "monthly_sales": lambda: monthly_sales(sales),
-            "daily_sales": lambda: daily_sales(sales),
-            "customer_rfm": lambda: customer_rfm(sales, customers, as_of),
-            "customer_clv": lambda: customer_clv(sales, customers),
-            "product_month_ranking": lambda: product_month_ranking(lines, products),
-            "abc_classes": lambda: abc_classes(lines, products),
-            "cohort_retention": lambda: cohort_retention(orders),
-            "stock_cover": lambda: stock_cover(products, shop["stock_movement"], as_of),
-        }
+    # Each table's files are listed once, so that all reports see the same ones.
+    orders, items, customers, products, movements = (
+        shop[table]
+        for table in ("sales_order", "order_item", "shop_customer", "product", "stock_movement")
     )
+
+    def publish_sales_reports() -> None:
+        sales = materialize(order_totals(orders, items).drop("order_id", "item_count"))
+        shop.publish(
+            {
+                "monthly_sales": lambda: Replace(monthly_sales(sales)),
+                "daily_sales": lambda: Replace(daily_sales(sales)),
+                "customer_rfm": lambda: Replace(customer_rfm(sales, customers, as_of)),
+                "customer_clv": lambda: Replace(customer_clv(sales, customers)),
+            }
+        )
+
+    def publish_product_reports() -> None:
+        ranking = product_month_ranking(finalised_lines(orders, items), products)
+        shop.publish({"product_month_ranking": Replace(ranking)})
+        # A product's months add up to its total, and are far fewer than its lines.
+        months = shop["product_month_ranking"].selectExpr(
+            "product_id", "revenue AS line_total", "units AS quantity"
+        )
+        shop.publish({"abc_classes": Replace(abc_classes(months, products))})
+
+    others = {
+        "cohort_retention": lambda: Replace(cohort_retention(orders)),
+        "stock_cover": lambda: Replace(stock_cover(products, movements, as_of)),
+    }
     with shop.one_edition():
-        shop.publish({name: Replace(report) for name, report in reports.items()})
+        side_by_side(
+            {
+                "sales": publish_sales_reports,
+                "products": publish_product_reports,
+                "others": lambda: shop.publish(others),
+            }
+        )
         shop.publish({MANIFEST: Replace(_manifest(shop))})
     return shop[MANIFEST]
 

@@ -108,7 +108,8 @@ def customer_clv(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """How many buyers of each first-purchase month buy again, by months since then.
 
-    Any finalised order counts as a purchase here, even one without lines.
+    Any finalised order counts as a purchase here, even one without lines. A customer's set of
+    months grows with the calendar, not with their orders.
     """
     months = (
         orders.where(is_finalised())

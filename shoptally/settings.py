@@ -8,9 +8,15 @@ from pyspark.sql import SparkSession
 # use when the caller passes no `as_of`.
 DEFAULT_AS_OF = datetime(2026, 8, 31, tzinfo=UTC)
 
+ACTOR = "spark.shoptally.actor"
 MAX_TASK_ROWS = "spark.shoptally.maxTaskRows"
 
 
+def actor(spark: SparkSession) -> str:
+    """Whom the history and the audit trail name for a job's writes: by default its login."""
+    return spark.conf.get(ACTOR, None) or spark.sparkContext.sparkUser()
+
+
 def max_task_rows(spark: SparkSession) -> int:
     """The largest group of dependent rows that one task may work through on its own."""
     return int(spark.conf.get(MAX_TASK_ROWS, "1000000"))

@@ -7,30 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.model.vocabulary import CREATE_ORDER, REGISTER_PAYMENT
-from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.commands.processing import COMMAND_LOG, Rules, apply_commands
-from shoptally.plans.history.audit import AUDIT, audit_entries
 from shoptally.plans.publishing.snapshot import SNAPSHOT, changed_days, ensure_snapshot, upsert_days
-from shoptally.sources.changes import Change
 from shoptally.sources.shop import Shop
 from shoptally.streaming.runner import BACKLOG, Pace, StreamJob
 
 
 def apply_lifecycle(shop: Shop, commands: DataFrame) -> None:
     """Guard and decide mixed calls, and publish them with their audit records and snapshot rows."""
-
-    def audit() -> Change:
-        # An order is written twice at most, and its audit ids tell which write came first.
-        return audit_entries(shop, writes, ["order_id"], ARRIVAL)
-
-    def refresh() -> Change:
+    now = datetime.now(UTC)
+    with shop.one_edition():
+        writes = apply_commands(shop, commands, Rules(guarded=True, audited=True))
+        if SNAPSHOT not in shop:
+            ensure_snapshot(shop, now)
+            return
         versions = writes.select(F.inline(F.array("before", "after")))
         changed = changed_days(shop[SNAPSHOT], versions, shop["sales_order"], shop["order_item"])
-        return upsert_days(changed, datetime.now(UTC))
-
-    with shop.one_edition():
-        writes = apply_commands(shop, commands, Rules(guarded=True))
-        shop.publish({AUDIT: audit, SNAPSHOT: refresh})
+        shop.publish({SNAPSHOT: upsert_days(changed, now)})
 
 
 def _stream_calls(job: StreamJob, operation: str) -> DataFrame:
@@ -71,7 +64,6 @@ def run_stream_order_lifecycle(
 ) -> DataFrame:
     """Run all calls as one guarded stream that also feeds the audit trail and the snapshot."""
     job = StreamJob(spark, data_dir, target, pace)
-    ensure_snapshot(job.shop, datetime.now(UTC))
     shop = job.start("order_lifecycle", job.feed("order_command"), apply_lifecycle).finish()
     return shop[COMMAND_LOG].select(
         "command_id", "requested_at", "operation", "tenant_id", "order_id", "outcome", "accepted"

@@ -7,6 +7,7 @@ import pytest
 
 from shoptally import Shop
 from shoptally.plans.commands import jobs
+from shoptally.settings import ACTOR
 from tests.support.exports import cancel_call, create_call, later, payment_call, read_rows
 from tests.support.one_by_one import ACCEPTED, Clerk, calls_in_order
 from tests.support.results import records, rows_of, values_of
@@ -116,7 +117,7 @@ def test_mixed_calls(spark, request, target, data):
         assert len(set(ids)) == len(ids)
 
 
-def test_kinds_of_calls_affect_each_other(spark, export):
+def test_kinds_of_calls_affect_each_other(spark, export, target, setting):
     calls = [
         (cancel_call(1), False),
         (create_call("a", (1, 3)), False),
@@ -134,8 +135,16 @@ def test_kinds_of_calls_affect_each_other(spark, export):
         order_item=[{"quantity": 3}, {"order_id": 2}],
         order_command=[call for call, _ in calls],
     )
-    decided = rows_of(jobs.run_replay_order_commands(spark, folder), "command_id", "accepted")
-    assert [accepted for _, accepted in decided] == [accepted for _, accepted in calls]
+    with setting(ACTOR, "night shift"):
+        decided = rows_of(jobs.run_replay_order_commands(spark, folder, target, audited=True))
+
+    assert [accepted for *_, accepted in decided] == [accepted for _, accepted in calls]
+    trail = Shop(spark, target)["audit_event"].where("entity_id = '1'")
+    writes = rows_of(trail, "audit_id", "changed_by", "before_json", "after_json")
+    assert [
+        (who, json.loads(before)["status"], json.loads(after)["status"])
+        for _, who, before, after in writes
+    ] == [("night shift", "SHIPPED", "PAID"), ("night shift", "PAID", "CANCELLED")]
 
 
 def test_an_order_is_written_everywhere_at_once_and_only_once(
