@@ -10,7 +10,7 @@ from types import NoneType
 from typing import get_args
 
 from shoptally.catalog import all_jobs
-from shoptally.errors import ShopError
+from shoptally.errors import InputError, ShopError
 from shoptally.session import build_session
 from shoptally.streaming.runner import Pace
 
@@ -51,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a job and return the exit status. A numbered error is printed and gives status 1."""
+    """Run a job and return the exit status. A refusal or a failed test gives status 1."""
     arguments = vars(build_parser().parse_args(argv))
     name, output, order_by, descending, show = map(
         arguments.pop, ("job", "output", "order_by", "descending", "show")
@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["pace"] = Pace(**pace)
     try:
         result = all_jobs()[name](build_session(), **arguments)
-    except ShopError as error:
+    except (ShopError, InputError) as error:
         print(error, file=sys.stderr)
         return 1
     if order_by:

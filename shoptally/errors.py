@@ -47,8 +47,8 @@ class ShopError(Exception):
         self.code = code
 
 
-class SchemaError(ValueError):
-    """An input lacks columns that its table declares."""
+class InputError(ValueError):
+    """An input lacks a table that the job needs, or columns that the table declares."""
 
 
 class ConcurrentPublishError(RuntimeError):

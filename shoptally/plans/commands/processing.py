@@ -80,7 +80,7 @@ def _open_calls(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
     """The distinct calls that are still to be decided."""
     if rules.operation:
         commands = commands.where(F.col("operation") == rules.operation)
-    calls = shop.unseen(commands.distinct(), ["command_id"], COMMAND_LOG)
+    calls = shop.unseen(commands.distinct(), ["command_id"], COMMAND_LOG, dated_by="requested_at")
     return materialize(guard_writes(calls, shop["tenant"]) if rules.guarded else calls)
 
 

@@ -1,6 +1,6 @@
 """The few small-file operations that jobs need, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -27,9 +27,11 @@ class Files:
         system, located = self._locate(path)
         return system.makeQualified(located).toString()
 
-    def exists(self, path: str) -> bool:
-        system, located = self._locate(path)
-        return system.exists(located)
+    def existing(self, folder: str, names: Sequence[str]) -> set[str]:
+        """Those of `names` that are in a folder."""
+        system, located = self._locate(f"{folder}/{{{','.join(names)}}}")
+        matches = system.globStatus(located) or []
+        return {matches[index].getPath().getName() for index in range(len(matches))}
 
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob."""
@@ -59,7 +61,7 @@ class Files:
         try:
             context.rename(draft, self._path(path), no_overwrite)
         except Py4JJavaError as error:
-            if self.exists(path):
+            if system.exists(self._path(path)):
                 raise FileExistsError(path) from error
             raise
 

@@ -9,9 +9,10 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptally.errors import ConcurrentPublishError, SchemaError
+from shoptally.errors import ConcurrentPublishError, InputError
 from shoptally.model.tables import TABLES
 from shoptally.operators.groups import lookup, matching, union_all
 from shoptally.session import side_by_side
@@ -53,15 +54,18 @@ class Shop:
         self.edition = 0
         self.ids = Ids(spark, self._stored)
         self._own: dict[str, StoredTable] = {}
-        self._inherited = {
-            name: StoredTable(table.schema, [f"{self.folder}/{name}.parquet"])
-            for name, table in TABLES.items()
-        }
         if latest := self._files.last_match(f"{self.folder}/_editions/*.json"):
             listing = json.loads(self._files.read_text(latest))
             self.edition = listing["edition"]
             self._own = _tables_from_json(listing["own"])
             self._inherited = _tables_from_json(listing["inherited"])
+        else:
+            exported = self._files.existing(self.folder, [f"{name}.parquet" for name in TABLES])
+            self._inherited = {
+                name: StoredTable(table.schema, [f"{self.folder}/{name}.parquet"])
+                for name, table in TABLES.items()
+                if f"{name}.parquet" in exported
+            }
 
     def branch(self, target: str | None, inherit: Collection[str] | None = None) -> "Shop":
         """Open `target` for writing, or a new folder if it is None.
@@ -87,32 +91,34 @@ class Shop:
         return sorted(name for name, table in self._own.items() if len(table.folders) > 1)
 
     def _stored(self, name: str) -> StoredTable | None:
-        if name in self._own:
-            return self._own[name]
-        table = self._inherited.get(name)
-        return table if table and self._files.exists(table.parts[0]) else None
+        return self._own.get(name) or self._inherited.get(name)
+
+    def _required(self, name: str) -> StoredTable:
+        if name not in self:
+            raise InputError(f"there is no table {name} in {self.folder} or its input")
+        return self._stored(name)
 
     def __contains__(self, name: str) -> bool:
         return self._stored(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table against its declared or recorded schema."""
-        return (self._inherited | self._own)[name].read(self.spark)
+        return self._required(name).read(self.spark)
 
     def checked(self, name: str, optional: Collection[str] = ()) -> DataFrame:
         """Read a table, failing on a declared column that Spark would silently fill with nulls."""
-        table = (self._inherited | self._own)[name]
+        table = self._required(name)
         stored = table if name in self._own else self.spark.read.parquet(table.parts[0])
         found = {*stored.schema.names, *optional}
         if missing := [column for column in TABLES[name].columns if column not in found]:
-            raise SchemaError(f"{name} lacks the columns {', '.join(missing)}")
+            raise InputError(f"{name} lacks the columns {', '.join(missing)}")
         return table.read(self.spark)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a feed of an export as a stream of its files, oldest first."""
-        table = (self._inherited | self._own)[name]
+        table = self._required(name)
         if table.patches or len(table.parts) != 1:
-            raise ValueError(f"{name} has been changed by jobs and is no longer a plain feed")
+            raise InputError(f"{name} has been changed by jobs and is no longer a plain feed")
         reader = self.spark.readStream.schema(table.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -124,13 +130,22 @@ class Shop:
         """The rows that the latest change of a table has inserted or overwritten."""
         return self._own[name].read_last_change(self.spark)
 
-    def unseen(self, rows: DataFrame, key: Sequence[str], *tables: str) -> DataFrame:
-        """The rows whose key is in none of the tables yet: all that a rerun may still add."""
-        stored = [self[name].select(*key) for name in tables if name in self]
+    def unseen(
+        self, rows: DataFrame, key: Sequence[str], *tables: str, dated_by: str | None = None
+    ) -> DataFrame:
+        """The rows whose key is in none of the tables yet: all that a rerun may still add.
+
+        `dated_by` names a time that a row shares with its copies. Files that are older than all of
+        `rows` are then skipped, so a stream's batches don't slow down as its tables grow.
+        """
+        stored = [self[name] for name in tables if name in self]
         if not stored:
             return rows
-        seen = matching(union_all(stored).distinct(), rows, key)
-        return lookup(rows, seen, key, "left_anti").select(rows.columns)
+        if dated_by:
+            earliest = rows.agg(F.min(dated_by)).scalar()
+            stored = [table.where(F.col(dated_by) >= earliest) for table in stored]
+        keys = union_all(table.select(*key) for table in stored).distinct()
+        return lookup(rows, matching(keys, rows, key), key, "left_anti").select(rows.columns)
 
     def publish(self, changes: Mapping[str, Change | Callable[[], Change]]) -> None:
         """Apply changes to several tables as one edition, and move this shop to it.

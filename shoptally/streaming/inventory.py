@@ -69,7 +69,8 @@ def repair_price_history(shop: Shop, changes: DataFrame) -> None:
 
     All accepted changes are kept, as a late one can turn a redundant change into a real one.
     """
-    fresh = shop.unseen(changes.distinct(), ["change_id"], ACCEPTED_PRICE_CHANGES, PRICE_QUARANTINE)
+    seen_in = (ACCEPTED_PRICE_CHANGES, PRICE_QUARANTINE)
+    fresh = shop.unseen(changes.distinct(), ["change_id"], *seen_in, dated_by="changed_at")
     screened = materialize(screen_price_changes(fresh, shop["product"]))
     accepted = screened.where(F.isnull("verdict")).drop("verdict")
     if PRICE_HISTORY in shop:

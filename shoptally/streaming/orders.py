@@ -30,12 +30,14 @@ def audit_writes(shop: Shop, changes: DataFrame) -> None:
     Applied ids are kept apart from the trail, because deleting an absent order leaves no record,
     yet a later copy of that delete must not remove the order once it exists.
     """
-    fresh = materialize(shop.unseen(changes.distinct(), ["change_id"], APPLIED_CHANGES))
+    fresh = materialize(
+        shop.unseen(changes.distinct(), ["change_id"], APPLIED_CHANGES, dated_by="changed_at")
+    )
     orders = shop["sales_order"]
     shop.publish(
         {
             AUDIT: lambda: audit_entries(shop, order_writes(orders, fresh)),
-            APPLIED_CHANGES: Append(fresh.select("change_id")),
+            APPLIED_CHANGES: Append(fresh.select("change_id", "changed_at")),
             "sales_order": _overwrite_orders(last_changes(fresh)),
         }
     )

@@ -48,7 +48,8 @@ def attempt_delivery(events: DataFrame, now: datetime) -> DataFrame:
 def drain_events(shop: Shop, events: DataFrame) -> None:
     """Deliver or give up a batch's waiting events, and acknowledge them in the same edition."""
     tables = dict.fromkeys([DELIVERED_EVENTS, DEAD_LETTERS], events.columns)
-    waiting = shop.unseen(events.where(F.isnull("processed_at")).distinct(), EVENT_KEY, *tables)
+    waiting = events.where(F.isnull("processed_at")).distinct()
+    waiting = shop.unseen(waiting, EVENT_KEY, *tables, dated_by="occurred_at")
     settled = attempt_delivery(waiting, datetime.now(UTC))
     destination = F.when(F.isnull("processed_at"), DEAD_LETTERS).otherwise(DELIVERED_EVENTS)
     with shop.one_edition():
@@ -89,7 +90,7 @@ def match_cancellations(shop: Shop, events: DataFrame) -> None:
     """
     events = events.where(F.col("event_type").isin(ORDER_CREATED, ORDER_CANCELLED))
     events = events.select("event_id", "event_type", *_AGGREGATE, "occurred_at").distinct()
-    fresh = materialize(shop.unseen(events, EVENT_KEY, LIFECYCLE_EVENTS))
+    fresh = materialize(shop.unseen(events, EVENT_KEY, LIFECYCLE_EVENTS, dated_by="occurred_at"))
     sides = [(fresh, fresh)]
     if LIFECYCLE_EVENTS in shop:
         sides += [(fresh, shop[LIFECYCLE_EVENTS]), (shop[LIFECYCLE_EVENTS], fresh)]

@@ -68,7 +68,9 @@ def suppress_repeats(shop: Shop, commands: DataFrame) -> None:
     """Sort a batch's keyed calls into passed ones, replays and conflicts."""
     fresh = commands.where(F.col("operation") == CREATE_ORDER)
     fresh = fresh.dropna(subset=[*REQUEST_KEY, "request_hash"]).distinct()
-    fresh = materialize(shop.unseen(fresh, ["command_id"], PASSED, REPLAYS, CONFLICTS))
+    fresh = materialize(
+        shop.unseen(fresh, ["command_id"], PASSED, REPLAYS, CONFLICTS, dated_by="requested_at")
+    )
     calls = fresh.select(*REQUEST_KEY, _call().alias("call"))
     holders = []
     if PASSED in shop:

@@ -31,7 +31,7 @@ def count_sales(shop: Shop, orders: DataFrame) -> None:
     if is_first_batch:
         sales = order_totals(orders, items)
     else:
-        fresh = materialize(shop.unseen(orders, ["order_id"], COUNTED_SALES))
+        fresh = materialize(shop.unseen(orders, ["order_id"], COUNTED_SALES, dated_by="order_date"))
         sales = order_totals_of_few(fresh, items)
     with shop.one_edition():
         shop.publish({COUNTED_SALES: Append(sales)})

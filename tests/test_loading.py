@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoptally import Shop
-from shoptally.errors import SchemaError
+from shoptally.errors import InputError
 from shoptally.plans.loading import loaders, migration, posting
 from tests.support.exports import add_file, read_rows, write_export
 from tests.support.results import rows_of, values_of
@@ -53,7 +53,7 @@ def test_orders_are_loaded_with_line_totals_and_counted(spark, export, target):
 def test_a_missing_column_fails_the_whole_load(spark, export, target):
     folder = export(sales_order=[{}], order_item=[{}])
     drop_column(folder, "order_item", "quantity")
-    with pytest.raises(SchemaError, match="order_item lacks the columns quantity"):
+    with pytest.raises(InputError, match="order_item lacks the columns quantity"):
         loaders.run_load_orders(spark, folder, target)
     assert Shop(spark, target).written_tables == []
 

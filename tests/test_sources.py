@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptally import Shop
-from shoptally.errors import ConcurrentPublishError
+from shoptally.errors import ConcurrentPublishError, InputError
 from shoptally.session import side_by_side
 from shoptally.sources import changes
 from shoptally.sources.changes import Append, Replace, Upsert
 from shoptally.sources.scratch import materialize, short_lived_scratch, work_folder
+from tests.support.exports import add_file
 from tests.support.results import rows_of, values_of
 
 
@@ -78,6 +79,16 @@ def test_a_branch_leaves_its_export_alone(spark, export, target):
     assert (Shop(spark, folder)["product"].count(), branch["product"].count()) == (2, 1)
 
 
+def test_a_target_keeps_the_tables_that_a_later_input_lacks(spark, export, target, tmp_path):
+    Shop(spark, export(product=[{}])).branch(target).publish({})
+    add_file(tmp_path / "next", "payment", [{}, {}])
+    next_input = Shop(spark, tmp_path / "next")
+    branch = next_input.branch(target)
+    assert (branch["product"].count(), branch["payment"].count()) == (1, 2)
+    with pytest.raises(InputError, match="no table product"):
+        next_input["product"]
+
+
 def test_new_ids_are_unique_repeatable_and_never_reused(spark, export, target):
     shop = Shop(spark, export(payment=[{"payment_id": 2**40}])).branch(target)
     rows = spark.range(30_000).toDF("order_id")
