@@ -4,7 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoptally.functions.money import money
-from shoptally.model.vocabulary import CANCELLED, FINALISED_STATUSES, STOCK_IN, STOCK_OUT
+from shoptally.model.vocabulary import (
+    CANCELLED,
+    DELETE,
+    FINALISED_STATUSES,
+    INSERT,
+    STOCK_IN,
+    STOCK_OUT,
+    UPDATE,
+)
 
 
 def is_finalised() -> Column:
@@ -32,7 +40,7 @@ def signed_quantity() -> Column:
 
 def write_action(existed: Column, exists: Column) -> Column:
     """Name a write by whether its row was there before it and is there after it."""
-    return F.when(~existed, "INSERT").when(~exists, "DELETE").otherwise("UPDATE")
+    return F.when(~existed, INSERT).when(~exists, DELETE).otherwise(UPDATE)
 
 
 def first_verdict(

@@ -1,6 +1,8 @@
 """The model's rules, declared once: loaders enforce them and quality checks report on them."""
 
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +15,27 @@ from shoptally.model.vocabulary import (
     PAYMENT_METHODS,
     PENDING,
     PLAN_CODES,
+    WRITE_ACTIONS,
 )
 
+# Tables that a shop needn't have. The rules about them apply only if it does.
+OPTIONAL_TABLES = ("category", "order_status_history", "audit_event", "daily_sales_snapshot")
+
 
 @dataclass(frozen=True)
-class ColumnRule:
+class Rule:
     table: str
+
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return (self.table,)
+
+
+AnyRule = TypeVar("AnyRule", bound=Rule)
+
+
+@dataclass(frozen=True)
+class ColumnRule(Rule):
     column: str
 
     @property
@@ -60,10 +77,13 @@ class ForeignKey(ColumnRule):
 
     parent: str
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return (self.table, self.parent)
+
 
 @dataclass(frozen=True)
-class UniqueKey:
-    table: str
+class UniqueKey(Rule):
     label: str
     columns: tuple[str, ...]
 
@@ -72,6 +92,15 @@ class UniqueKey:
         return f"{self.table}.{self.label}"
 
 
+def is_checked(table: str, present: Container[str]) -> bool:
+    return table not in OPTIONAL_TABLES or table in present
+
+
+def applicable(rules: Iterable[AnyRule], present: Container[str]) -> list[AnyRule]:
+    """The rules that apply to a shop with the tables `present`."""
+    return [rule for rule in rules if all(is_checked(table, present) for table in rule.tables)]
+
+
 def required_columns(table: str) -> list[str]:
     return [column for column in TABLES[table].columns if column not in OPTIONAL_COLUMNS[table]]
 
@@ -84,6 +113,7 @@ def _one_of(values: tuple[str, ...]) -> str:
 OPTIONAL_COLUMNS = {
     "tenant": (),
     "shop_customer": ("document_number",),
+    "category": (),
     "product": (),
     "sales_order": ("notes",),
     "order_item": (),
@@ -91,6 +121,9 @@ OPTIONAL_COLUMNS = {
     "stock_movement": ("order_id", "reason"),
     "outbox_event": ("processed_at", "last_error"),
     "idempotency_ledger": ("resource_id",),
+    "order_status_history": ("from_status", "change_id", "correlation_id", "reason"),
+    "audit_event": ("tenant_id", "change_id", "correlation_id", "before_json", "after_json"),
+    "daily_sales_snapshot": (),
 }
 STORED_TABLES = tuple(OPTIONAL_COLUMNS)
 
@@ -110,6 +143,8 @@ CHECKS = (
     Check("price_change", "price", "> 0"),
     Check("outbox_event", "retry_count", ">= 0"),
     Check("idempotency_ledger", "expires_at", "> created_at"),
+    Check("order_status_history", "to_status", _one_of(ORDER_STATUSES)),
+    Check("audit_event", "action_type", _one_of(WRITE_ACTIONS)),
 )
 
 JSON_CHECKS = (JsonCheck("outbox_event", "payload"),)
@@ -119,6 +154,7 @@ TEXT_LIMITS = (
     TextLimit("shop_customer", "full_name", 150),
     TextLimit("shop_customer", "email", 254),
     TextLimit("shop_customer", "document_number", 20),
+    TextLimit("category", "name", 100),
     TextLimit("product", "sku", 40),
     TextLimit("product", "name", 160),
     TextLimit("sales_order", "notes", 500),
@@ -128,11 +164,15 @@ TEXT_LIMITS = (
     TextLimit("outbox_event", "aggregate_id", 100),
     TextLimit("outbox_event", "event_type", 120),
     TextLimit("outbox_event", "last_error", 1000),
+    TextLimit("order_status_history", "changed_by", 128),
+    TextLimit("order_status_history", "reason", 300),
+    TextLimit("audit_event", "changed_by", 128),
 )
 
 FOREIGN_KEYS = (
     ForeignKey("shop_customer", "tenant_id", "tenant"),
     ForeignKey("product", "tenant_id", "tenant"),
+    ForeignKey("product", "category_id", "category"),
     ForeignKey("sales_order", "tenant_id", "tenant"),
     ForeignKey("sales_order", "customer_id", "shop_customer"),
     ForeignKey("order_item", "order_id", "sales_order"),
@@ -143,12 +183,14 @@ FOREIGN_KEYS = (
     ForeignKey("price_change", "product_id", "product"),
     ForeignKey("outbox_event", "tenant_id", "tenant"),
     ForeignKey("idempotency_ledger", "tenant_id", "tenant"),
+    ForeignKey("order_status_history", "order_id", "sales_order"),
 )
 
 # Keys that must be unique besides a table's own key; a table has one at most.
 UNIQUE_KEYS = (
     UniqueKey("tenant", "tenant_key", ("tenant_key",)),
     UniqueKey("shop_customer", "email", ("email",)),
+    UniqueKey("category", "name", ("name",)),
     UniqueKey("product", "sku", ("sku",)),
     UniqueKey("order_item", "order_product", ("order_id", "product_id")),
 )

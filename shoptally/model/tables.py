@@ -81,6 +81,7 @@ TABLES = {
         created_at=INSTANT,
         is_active=FLAG,
     ),
+    "category": _table(category_id=BIGINT, name=TEXT),
     "product": _table(
         product_id=BIGINT,
         tenant_id=BIGINT,

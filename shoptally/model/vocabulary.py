@@ -22,6 +22,11 @@ REGISTER_PAYMENT = "REGISTER_PAYMENT"
 CANCEL_ORDER = "CANCEL_ORDER"
 OPERATIONS = (CREATE_ORDER, REGISTER_PAYMENT, CANCEL_ORDER)
 
+INSERT = "INSERT"
+UPDATE = "UPDATE"
+DELETE = "DELETE"
+WRITE_ACTIONS = (INSERT, UPDATE, DELETE)
+
 ORDER_AGGREGATE = "Order"
 ORDER_CREATED = "OrderCreated"
 ORDER_CANCELLED = "OrderCancelled"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import line_total
 from shoptally.functions.money import money_sum
-from shoptally.model.constraints import FOREIGN_KEYS
+from shoptally.model.constraints import FOREIGN_KEYS, applicable
 from shoptally.model.tables import TABLES
 from shoptally.operators.groups import lookup, matching, union_all
 from shoptally.plans.loading.screening import screen
@@ -37,7 +37,7 @@ def load_table(model: Shop, table: str, rows: DataFrame, append: bool = False) -
     With `append`, neither the table nor its quarantine gets an id twice. A quarantined row is
     still loaded once it passes, as when its order has arrived.
     """
-    parents = [link.parent for link in FOREIGN_KEYS if link.table == table]
+    parents = [link.parent for link in applicable(FOREIGN_KEYS, model) if link.table == table]
     judged = screen(table, rows, {parent: model.checked(parent) for parent in parents})
     quarantine, key = quarantine_of(table), TABLES[table].key
     tables = {table: rows.columns, quarantine: judged.columns}
@@ -54,12 +54,18 @@ def load_table(model: Shop, table: str, rows: DataFrame, append: bool = False) -
     return model.publish_routed(judged, destination, tables, append)
 
 
-def load_master_data(read: Reader, model: Shop) -> None:
-    """Replace the model's tenants, customers and products. A rejected tenant takes its rows."""
+def load_master_data(read: Reader, model: Shop, with_categories: bool) -> list[str]:
+    """Replace the model's master tables together, and return their names.
+
+    A rejected tenant or category takes the rows that belong to it along.
+    """
+    owners = ["tenant", "category"] if with_categories else ["tenant"]
+    members = ["shop_customer", "product"]
     with model.one_edition():
-        load_table(model, "tenant", read("tenant"))
-        _load_all(read, model, ["shop_customer", "product"])
-        _report_counts(model, MASTER_TABLES, "master_data_load_report")
+        _load_all(read, model, owners)
+        _load_all(read, model, members)
+        _report_counts(model, owners + members, "master_data_load_report")
+    return owners + members
 
 
 def load_orders(read: Reader, model: Shop) -> None:
@@ -117,8 +123,7 @@ def run_load_master_data(
     """Load tenants, customers and products under the model's constraints; list rejected rows."""
     source = Shop(spark, data_dir)
     model = source.branch(target, inherit=())
-    load_master_data(source.checked, model)
-    return _rejections(model, MASTER_TABLES)
+    return _rejections(model, load_master_data(source.checked, model, "category" in source))
 
 
 def run_load_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop, conform
 
 PAYMENT_DELAY = timedelta(minutes=30)
+SALE_QUARANTINE = "sale_quarantine"
+LINE_QUARANTINE = "finalised_line_quarantine"
 
 _MOVEMENTS = "stock_movement"
 # The tables that make up an import. Ledgers lying next to them are not part of it.
@@ -27,9 +29,9 @@ _IMPORT = TABLES.keys() - {"payment", _MOVEMENTS}
 
 
 def settling_payments(sales: DataFrame) -> DataFrame:
-    """The payment that would settle each sale: CARD for even ids, else PIX."""
+    """Add the payment that would settle each sale: CARD for even ids, else PIX."""
     return sales.select(
-        "order_id",
+        "*",
         later_by("order_date", PAYMENT_DELAY).alias("paid_at"),
         F.col("net_amount").alias("amount"),
         F.when(F.col("order_id") % 2 == 0, "CARD").otherwise("PIX").alias("method"),
@@ -38,9 +40,10 @@ def settling_payments(sales: DataFrame) -> DataFrame:
 
 
 def derive_stock_movements(lines: DataFrame) -> DataFrame:
-    """One OUT movement for each of `finalised_lines`, at the time of its order."""
+    """One OUT movement for each of `finalised_lines` with a `movement_id`, at its order's time."""
     return lines.select(
         "order_item_id",
+        "movement_id",
         "product_id",
         "order_id",
         F.lit(STOCK_OUT).alias("movement_type"),
@@ -75,14 +78,16 @@ def post_finalised_orders(shop: Shop) -> DataFrame:
     """Publish payments, movements and stock of all unposted sales together; return the stock."""
 
     def post_payments() -> None:
-        payments = settling_payments(_unpaid_sales(shop)).where("amount > 0")
-        shop.publish({"payment": _ledger_entries(shop, "payment", payments, "order_id")})
+        sales = _unpaid_sales(shop).where("net_amount > 0")
+        payments = settling_payments(shop.ids.assign(sales, "payment", ["order_id"]))
+        shop.publish({"payment": Append(conform(payments, "payment"))})
         shop.publish({"order_without_payment": Replace(_unposted_orders(shop, "payment"))})
 
     def post_stock() -> DataFrame:
         products = shop["product"]
-        sold = derive_stock_movements(_unposted_lines(shop).join(products, "product_id", "semi"))
-        shop.publish({_MOVEMENTS: _ledger_entries(shop, _MOVEMENTS, sold, "order_item_id")})
+        lines = _unposted_lines(shop).join(products, "product_id", "left_semi")
+        movements = derive_stock_movements(shop.ids.assign(lines, _MOVEMENTS, ["order_item_id"]))
+        shop.publish({_MOVEMENTS: Append(conform(movements, _MOVEMENTS))})
         stock = materialize(stock_after_sales(products, shop.last_written(_MOVEMENTS)))
         shop.publish(
             {
@@ -111,22 +116,20 @@ def _unposted_lines(shop: Shop) -> DataFrame:
     return finalised_lines(_unposted_orders(shop, _MOVEMENTS), shop["order_item"])
 
 
-def _ledger_entries(shop: Shop, ledger: str, rows: DataFrame, key: str) -> Append:
-    return Append(conform(shop.ids.assign(rows, ledger, [key]), ledger))
-
-
 def run_derive_payments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write one settling payment for each finalised order of an import that came without any."""
     shop = Shop(spark, data_dir).branch(target, inherit=_IMPORT)
-    payments = settling_payments(shop.unseen(_unpaid_sales(shop), ["order_id"], "sale_quarantine"))
+    sales = shop.unseen(_unpaid_sales(shop), ["order_id"], SALE_QUARANTINE)
+    payments = settling_payments(shop.ids.assign(sales, "payment", ["order_id"]))
     is_payable = F.col("amount") > 0
+    columns = TABLES["payment"].columns
     written = shop.publish_routed(
-        shop.ids.assign(payments, "payment", ["order_id"]),
-        F.when(is_payable, "payment").otherwise("sale_quarantine"),
-        {"payment": TABLES["payment"].columns, "sale_quarantine": ["order_id", "amount"]},
+        payments.select(*columns, F.when(~is_payable, "BAD_VALUE").alias("verdict")),
+        F.when(is_payable, "payment").otherwise(SALE_QUARANTINE),
+        {"payment": columns, SALE_QUARANTINE: ["order_id", "amount", "verdict"]},
         append=True,
     )
-    return written.where(is_payable).select(payments.columns)
+    return written.where(is_payable).drop("payment_id", "verdict")
 
 
 def run_derive_stock_movements(
@@ -142,18 +145,17 @@ def run_derive_stock_movements(
         .join(known, "product_id", "left")
         .select(*shop["order_item"].columns, "order_date", verdict.alias("verdict"))
     )
-    movements = derive_stock_movements(lines.where("verdict IS NULL"))
 
-    def numbered() -> Append:
+    def movements() -> Append:
         ledgers = [state for state in (source, shop) if _MOVEMENTS in state]
         last = max((state.ids.last(_MOVEMENTS)[_MOVEMENTS] for state in ledgers), default=0)
-        return Append(number_rows(movements, "movement_id", ["occurred_at", "order_item_id"], last))
+        usable = lines.where("verdict IS NULL")
+        numbered = number_rows(usable, "movement_id", ["order_date", "order_item_id"], last)
+        return Append(derive_stock_movements(numbered))
 
-    rejected = lines.where("verdict IS NOT NULL")
-    rejected = shop.unseen(rejected, ["order_item_id"], "finalised_line_quarantine")
-    shop.publish({_MOVEMENTS: numbered, "finalised_line_quarantine": Append(rejected)})
-    written = shop.last_written(_MOVEMENTS)
-    return written.select("order_item_id", "movement_id", *movements.columns[1:])
+    rejected = shop.unseen(lines.where("verdict IS NOT NULL"), ["order_item_id"], LINE_QUARANTINE)
+    shop.publish({_MOVEMENTS: movements, LINE_QUARANTINE: Append(rejected)})
+    return shop.last_written(_MOVEMENTS)
 
 
 def run_post_finalised_orders(

@@ -14,6 +14,7 @@ from shoptally.model.constraints import (
     JSON_CHECKS,
     TEXT_LIMITS,
     UNIQUE_KEYS,
+    applicable,
     required_columns,
 )
 from shoptally.model.tables import TABLES
@@ -30,7 +31,7 @@ def screen(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> Dat
     """
     checks = [check for check in (*CHECKS, *JSON_CHECKS) if check.table == table]
     limits = [limit for limit in TEXT_LIMITS if limit.table == table]
-    links = [link for link in FOREIGN_KEYS if link.table == table]
+    links = [link for link in applicable(FOREIGN_KEYS, parents) if link.table == table]
     linked = rows
     for link in links:
         parent = parents[link.parent].selectExpr(link.column, f"true AS has_{link.parent}")

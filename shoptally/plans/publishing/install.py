@@ -42,7 +42,7 @@ def build_model(source: Shop, model: Shop, as_of: datetime) -> None:
         post_finalised_orders(model)
 
     with model.one_edition():
-        load_master_data(read, model)
+        load_master_data(read, model, "category" in source)
         side_by_side(
             {
                 "orders": load_and_post_orders,

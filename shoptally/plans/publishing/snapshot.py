@@ -9,6 +9,7 @@ from shoptally.errors import Code, ShopError
 from shoptally.functions.commerce import is_finalised, write_action
 from shoptally.functions.dates import instant, is_within, utc_date
 from shoptally.model.tables import TABLES
+from shoptally.model.vocabulary import DELETE
 from shoptally.operators.groups import lookup, union_all
 from shoptally.plans.history.orders import last_changes, merge_changes
 from shoptally.plans.reports.sales import daily_sales, order_totals_of_few, read_sales
@@ -95,7 +96,7 @@ def changed_days(
 
 def upsert_days(changed: DataFrame, loaded_at: datetime) -> Upsert:
     """The change that applies `changed_days` to the snapshot."""
-    is_gone = F.col("action") == "DELETE"
+    is_gone = F.col("action") == DELETE
     rows = snapshot_rows(changed.where(~is_gone), loaded_at)
     return Upsert(rows, SNAPSHOT_KEY, deleted=changed.where(is_gone))
 

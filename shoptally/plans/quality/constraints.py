@@ -1,8 +1,7 @@
 """How well the tables keep the model's declared constraints. Copies of a row count each time."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
-from typing import TypeVar
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,12 @@ from shoptally.model.constraints import (
     STORED_TABLES,
     TEXT_LIMITS,
     UNIQUE_KEYS,
+    AnyRule,
     Check,
     TextLimit,
     UniqueKey,
+    applicable,
+    is_checked,
     required_columns,
 )
 from shoptally.model.tables import TABLES
@@ -24,8 +26,6 @@ from shoptally.operators.groups import union_all
 from shoptally.sources.changes import Replace
 from shoptally.sources.shop import Shop
 
-Rule = TypeVar("Rule")
-
 # Feeds are delivered at least once, so their ids are worth watching too.
 _DELIVERY_KEYS = (
     UniqueKey("idempotency_ledger", "request_key", ("tenant_id", "idempotency_key")),
@@ -37,13 +37,18 @@ _DELIVERY_KEYS = (
 _NORMALISED_EMAIL = UniqueKey("shop_customer", "email_normalised", ("email",))
 
 
-def _grouped(rules: Iterable[Rule], by: Callable[[Rule], str]) -> dict[str, list[Rule]]:
+def _grouped(shop: Shop, rules: Iterable[AnyRule], by: str) -> dict[str, list[AnyRule]]:
+    """The rules that apply to a shop, by the value of one of their fields."""
     groups = defaultdict(list)
-    for rule in rules:
-        groups[by(rule)].append(rule)
+    for rule in applicable(rules, shop):
+        groups[getattr(rule, by)].append(rule)
     return groups
 
 
+def _stored_tables(shop: Shop) -> list[str]:
+    return [table for table in STORED_TABLES if is_checked(table, shop)]
+
+
 def repeated_keys(rows: DataFrame, key: Iterable[str]) -> DataFrame:
     """The values of a key that occur on several rows, with their `row_count`; nulls aside."""
     return (
@@ -56,7 +61,7 @@ def repeated_keys(rows: DataFrame, key: Iterable[str]) -> DataFrame:
 
 
 def duplicate_keys(shop: Shop) -> DataFrame:
-    checked = [(key, shop[key.table]) for key in (*UNIQUE_KEYS, *_DELIVERY_KEYS)]
+    checked = [(key, shop[key.table]) for key in applicable(UNIQUE_KEYS + _DELIVERY_KEYS, shop)]
     emails = shop["shop_customer"].select(normalised("email").alias("email"))
     return union_all(
         repeated_keys(rows, key.columns).select(
@@ -69,7 +74,7 @@ def duplicate_keys(shop: Shop) -> DataFrame:
 def orphans(shop: Shop) -> DataFrame:
     """Missing parents. Ids are counted before the join, which then sees each of them once."""
     missing = []
-    for parent, links in _grouped(FOREIGN_KEYS, lambda link: link.parent).items():
+    for parent, links in _grouped(shop, FOREIGN_KEYS, "parent").items():
         mentions = union_all(
             shop[link.table].selectExpr(
                 f"'{link.table}' AS table_name",
@@ -99,7 +104,7 @@ def check_violations(shop: Shop) -> DataFrame:
         .select(
             F.inline(F.array(*map(finding, checks))), key_text(*TABLES[table].key).alias("row_key")
         )
-        for table, checks in _grouped(CHECKS, lambda check: check.table).items()
+        for table, checks in _grouped(shop, CHECKS, "table").items()
     ).dropna(subset="rule")
 
 
@@ -109,7 +114,7 @@ def check_summary(shop: Shop, violations: DataFrame) -> DataFrame:
         shop[table]
         .agg(F.count("*").alias("checked"))
         .select(F.explode(F.lit([check.name for check in checks])).alias("rule"), "checked")
-        for table, checks in _grouped(CHECKS, lambda check: check.table).items()
+        for table, checks in _grouped(shop, CHECKS, "table").items()
     )
     broken = violations.groupBy("rule").agg(F.count("*").alias("violations"))
     summary = checked.join(broken, "rule", "left").fillna(0)
@@ -134,7 +139,7 @@ def text_profile(shop: Shop) -> DataFrame:
 
     return union_all(
         shop[table].agg(F.array(*map(profile, limits)).alias("profiles"))
-        for table, limits in _grouped(TEXT_LIMITS, lambda limit: limit.table).items()
+        for table, limits in _grouped(shop, TEXT_LIMITS, "table").items()
     ).select(F.inline("profiles"))
 
 
@@ -149,7 +154,7 @@ def missing_values(shop: Shop) -> DataFrame:
         )
         return shop[table].selectExpr(f"array({columns}) AS columns")
 
-    counted = union_all(map(counts, STORED_TABLES)).select(F.inline("columns"))
+    counted = union_all(map(counts, _stored_tables(shop))).select(F.inline("columns"))
     return counted.withColumn("passed", F.col("nulls") == 0)
 
 
@@ -161,7 +166,7 @@ def primary_keys(shop: Shop) -> DataFrame:
             "count(*) AS checked",
             f"count(DISTINCT {', '.join(TABLES[table].key)}) AS distinct_keys",
         )
-        for table in STORED_TABLES
+        for table in _stored_tables(shop)
     )
     return counted.withColumn("passed", F.col("checked") == F.col("distinct_keys"))
 

@@ -172,7 +172,7 @@ class Shop:
         `tables` lists the columns that each table keeps. The tables are replaced, or with `append`
         added to. Returns all rows as they were written, also those without a destination.
         """
-        folder = self._new_folder(next(iter(tables)))
+        folder = self._new_folder("-and-".join(tables))
         rows.withColumn("routed_to", destination).write.parquet(folder, partitionBy="routed_to")
         written = {}
         for name, columns in tables.items():

@@ -36,6 +36,7 @@ USUAL_VALUES = {
         "created_at": EXPORT_TIME,
         "is_active": True,
     },
+    "category": {},
     "product": {
         "tenant_id": 1,
         "category_id": 1,
@@ -75,6 +76,7 @@ USUAL_VALUES = {
     "order_change": _ORDER
     | {"order_id": 1, "changed_at": EXPORT_TIME, "is_deleted": False, "login_name": "app"},
 }
+REQUIRED_TABLES = USUAL_VALUES.keys() - {"category"}
 
 
 def later(**delay: float) -> datetime:
@@ -120,8 +122,8 @@ def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
 
 
 def write_export(folder: Path, **tables: list[dict]) -> str:
-    """Write a whole export, in which the tables that aren't given are empty."""
-    for table in USUAL_VALUES:
+    """Write a whole export, in which the required tables that aren't given are empty."""
+    for table in {*REQUIRED_TABLES, *tables}:
         add_file(folder, table, tables.get(table, []))
     return str(folder)
 
@@ -131,5 +133,5 @@ def read_rows(folder: str, table: str) -> list[dict]:
 
 
 def copy_export(source: str, folder: Path, **replaced: list[dict]) -> str:
-    tables = {table: read_rows(source, table) for table in USUAL_VALUES}
+    tables = {table: read_rows(source, table) for table in REQUIRED_TABLES}
     return write_export(folder, **tables | replaced)

@@ -50,6 +50,18 @@ def test_orders_are_loaded_with_line_totals_and_counted(spark, export, target):
     assert rows_of(model["order_load_report"]) == [("order_item", 1, 2), ("sales_order", 1, 1)]
 
 
+def test_categories_are_loaded_and_enforced_if_the_export_has_any(spark, export):
+    folder = export(
+        tenant=[{}],
+        category=[{"name": "Books"}, {"name": "Books"}],
+        product=[{"sku": "A"}, {"sku": "B", "category_id": 2}],
+    )
+    assert rows_of(loaders.run_load_master_data(spark, folder)) == [
+        ("category", 2, "DUPLICATE"),
+        ("product", 2, "NO_PARENT"),
+    ]
+
+
 def test_a_missing_column_fails_the_whole_load(spark, export, target):
     folder = export(sales_order=[{}], order_item=[{}])
     drop_column(folder, "order_item", "quantity")

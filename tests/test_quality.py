@@ -4,6 +4,7 @@ import pytest
 
 from shoptally import Shop, ShopError
 from shoptally.plans.commands.effects import Effects
+from shoptally.plans.history.audit import run_order_status_history
 from shoptally.plans.quality import constraints, round_trip, suites
 from shoptally.sources.changes import Replace
 from tests.support.results import rows_of
@@ -33,6 +34,17 @@ def test_each_broken_check_is_stored_with_its_row_and_value(spark, export, targe
     ]
 
 
+def test_rules_about_optional_tables_apply_once_those_exist(spark, export, target):
+    folder = export(category=[], product=[{}], tenant=[{}], order_change=[{"status": "lost"}])
+    run_order_status_history(spark, folder, target)
+    assert rows_of(constraints.run_dq_orphans(spark, target), "table_name", "column_name") == [
+        ("order_status_history", "order_id"),
+        ("product", "category_id"),
+    ]
+    broken = constraints.run_dq_check_constraints(spark, target).where("NOT passed")
+    assert rows_of(broken) == [("order_status_history.to_status", 1, 1, False)]
+
+
 def test_the_round_trip_notices_jobs_that_forget_the_stock(spark, export, monkeypatch):
     folder = export(tenant=[{}], shop_customer=[{}], product=[{}])
     monkeypatch.setattr(Effects, "_stock", lambda _: Replace(Shop(spark, folder)["product"]))
