@@ -16,6 +16,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Partitions found to be this small are joined by hashing, without sorting either side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -20,6 +20,7 @@ def spark():
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a job that leans on the session's zone fails.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
