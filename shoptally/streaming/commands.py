@@ -27,9 +27,12 @@ def apply_lifecycle(shop: Shop, commands: DataFrame) -> None:
 
 
 def _stream_calls(job: StreamJob, operation: str) -> DataFrame:
+    """Apply the calls of one kind as they come, and return their log."""
+    is_of_kind = F.col("operation") == operation
+    calls = job.feed("order_command").where(is_of_kind)
     handle = partial(apply_commands, rules=Rules(operation))
-    shop = job.start(operation.lower(), job.feed("order_command"), handle).finish()
-    return shop[COMMAND_LOG].where(F.col("operation") == operation)
+    job.start_in_order(operation.lower(), calls, "requested_at", handle)
+    return job.finish()[COMMAND_LOG].where(is_of_kind)
 
 
 def run_stream_create_orders(
@@ -64,7 +67,8 @@ def run_stream_order_lifecycle(
 ) -> DataFrame:
     """Run all calls as one guarded stream that also feeds the audit trail and the snapshot."""
     job = StreamJob(spark, data_dir, target, pace)
-    shop = job.start("order_lifecycle", job.feed("order_command"), apply_lifecycle).finish()
-    return shop[COMMAND_LOG].select(
+    calls = job.feed("order_command")
+    job.start_in_order("order_lifecycle", calls, "requested_at", apply_lifecycle)
+    return job.finish()[COMMAND_LOG].select(
         "command_id", "requested_at", "operation", "tenant_id", "order_id", "outcome", "accepted"
     )

@@ -61,7 +61,8 @@ def run_stream_order_audit(
 ) -> DataFrame:
     """Write the audit trail continuously, finding each write's before image across batches."""
     job = StreamJob(spark, data_dir, target, pace)
-    trail = job.start("order_audit", job.feed("order_change"), audit_writes).finish()[AUDIT]
+    job.start_in_order("order_audit", job.feed("order_change"), "changed_at", audit_writes)
+    trail = job.finish()[AUDIT]
     before, after = (
         parse_json(image, "status string, discount_amount decimal(19,4)")
         for image in ("before_json", "after_json")

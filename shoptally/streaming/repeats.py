@@ -64,14 +64,11 @@ def passing_calls(calls: DataFrame) -> DataFrame:
         calls = materialize(calls.join(large, REQUEST_KEY).where(is_later).select(calls.columns))
 
 
-def suppress_repeats(shop: Shop, commands: DataFrame) -> None:
-    """Sort a batch's keyed calls into passed ones, replays and conflicts."""
-    fresh = commands.where(F.col("operation") == CREATE_ORDER)
-    fresh = fresh.dropna(subset=[*REQUEST_KEY, "request_hash"]).distinct()
-    fresh = materialize(
-        shop.unseen(fresh, ["command_id"], PASSED, REPLAYS, CONFLICTS, dated_by="requested_at")
-    )
-    calls = fresh.select(*REQUEST_KEY, _call().alias("call"))
+def _holders(shop: Shop, calls: DataFrame) -> DataFrame:
+    """Per key of a batch, the calls that hold it: the last one before, and those that now pass.
+
+    A key has one holder per lifetime, so these lists grow only with the days that a batch spans.
+    """
     holders = []
     if PASSED in shop:
         latest = shop[PASSED].groupBy(REQUEST_KEY).agg(F.max(_call()).alias("held"))
@@ -79,12 +76,20 @@ def suppress_repeats(shop: Shop, commands: DataFrame) -> None:
         holders.append(latest.withColumnRenamed("held", "call"))
         is_free = F.isnull("held") | (F.col("call.requested_at") >= _expiry(F.col("held")))
         calls = materialize(calls.join(latest, REQUEST_KEY, "left").where(is_free).drop("held"))
-    # A key has one holder per lifetime, so these lists grow only with the days that a batch spans.
-    per_key = (
+    return (
         union_all([*holders, passing_calls(calls)])
         .groupBy(REQUEST_KEY)
         .agg(F.collect_list("call").alias("holders"))
     )
+
+
+def suppress_repeats(shop: Shop, calls: DataFrame) -> None:
+    """Sort a batch's keyed calls into passed ones, replays and conflicts."""
+    seen_in = (PASSED, REPLAYS, CONFLICTS)
+    fresh = materialize(
+        shop.unseen(calls.distinct(), ["command_id"], *seen_in, dated_by="requested_at")
+    )
+    per_key = _holders(shop, fresh.select(*REQUEST_KEY, _call().alias("call")))
     # A straggler that is older than every holder is held back by the first of them.
     holder = F.coalesce(
         F.array_max(F.filter("holders", lambda held: held <= _call())), F.array_min("holders")
@@ -107,7 +112,10 @@ def run_stream_idempotent_requests(
 ) -> DataFrame:
     """Let one create-order call per key pass in 24 hours, and count those it held back."""
     job = StreamJob(spark, data_dir, target, pace)
-    shop = job.start("idempotent_requests", job.feed("order_command"), suppress_repeats).finish()
+    calls = job.feed("order_command").where(F.col("operation") == CREATE_ORDER)
+    keyed = calls.dropna(subset=[*REQUEST_KEY, "request_hash"])
+    job.start_in_order("idempotent_requests", keyed, "requested_at", suppress_repeats)
+    shop = job.finish()
     report = shop[PASSED].select("command_id", *REQUEST_KEY)
     for table, name in ((REPLAYS, "replays"), (CONFLICTS, "conflicts")):
         held_back = shop[table].groupBy(F.col("holder_id").alias("command_id"))

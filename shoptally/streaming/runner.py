@@ -2,13 +2,17 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoptally.sources.scratch import short_lived_scratch
+from shoptally.functions.dates import later_by
+from shoptally.sources.changes import Replace
+from shoptally.sources.scratch import materialize, short_lived_scratch
 from shoptally.sources.shop import Shop
 
 Handler = Callable[[Shop, DataFrame], object]
@@ -19,12 +23,16 @@ class Pace:
     """How a stream takes its input.
 
     By default, all waiting files form one batch and the stream then ends. `files_per_batch` splits
-    them by age; jobs that decide in order of arrival then rely on the files being in that order.
-    With `poll_seconds` the stream never ends and looks for new files that often.
+    them by age. With `poll_seconds` the stream never ends and looks for new files that often.
+
+    Jobs that decide in order of time sort each batch, but can't undo an earlier one. With
+    `wait_seconds` they hold a row back until the feed has moved on by that much, so that rows that
+    are less late can still overtake it. A run without it releases all rows that are held.
     """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    wait_seconds: int = 0
 
 
 BACKLOG = Pace()
@@ -36,7 +44,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, data_dir: str, target: str | None, pace: Pace):
         self._source = Shop(spark, data_dir)
         self._pace = pace
-        self._started: list[tuple[StreamingQuery, StructType, Handler]] = []
+        self._started: dict[str, tuple[StreamingQuery, StructType, Handler]] = {}
         self.shop = self._source.branch(target)
 
     def feed(self, table: str) -> DataFrame:
@@ -56,21 +64,34 @@ class StreamJob:
             .trigger(**trigger)
             .start()
         )
-        self._started.append((query, rows.schema, handle))
+        self._started[name] = (query, rows.schema, handle)
         return self
 
+    def start_in_order(self, name: str, rows: DataFrame, time: str, handle: Handler) -> Self:
+        """Like `start`, but the rows that are newest by `time` wait for stragglers in a table."""
+        held, wait = _held_table(name), timedelta(seconds=self._pace.wait_seconds)
+
+        def release_due_rows(shop: Shop, batch: DataFrame) -> None:
+            waiting = materialize(batch.unionByName(shop[held]) if held in shop else batch)
+            is_due = later_by(time, wait) <= waiting.agg(F.max(time)).scalar()
+            with shop.one_edition():
+                handle(shop, waiting.where(is_due))
+                shop.publish({held: Replace(waiting.where(~is_due))})
+
+        return self.start(name, rows, release_due_rows if wait or held in self.shop else handle)
+
     def finish(self) -> Shop:
         """Wait for all started streams and return the shop. If one fails, the rest are stopped."""
-        running = [query for query, _, _ in self._started]
+        running = [query for query, _, _ in self._started.values()]
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in running:
                 query.stop()
-        for query, schema, handle in self._started:
-            if not _has_had_input(query):
-                # An empty batch creates the stream's tables, so that readers always find them.
+        for name, (query, schema, handle) in self._started.items():
+            if not _has_had_input(query) or _held_table(name) in self.shop:
+                # An empty batch creates the stream's tables, and releases what needn't wait now.
                 self._apply(handle, self.shop.spark.createDataFrame([], schema))
         return self.shop
 
@@ -79,6 +100,10 @@ class StreamJob:
             handle(self.shop, batch)
 
 
+def _held_table(stream: str) -> str:
+    return f"{stream}_held_back"
+
+
 def _has_had_input(query: StreamingQuery) -> bool:
     progress = query.lastProgress
     return progress is not None and (progress.batchId > 0 or "addBatch" in progress.durationMs)

@@ -94,6 +94,19 @@ def test_the_lifecycle_keeps_audit_trail_and_snapshot_in_step(
     assert rows_of(snapshot) != rows_of(run_daily_sales(spark, messy))
 
 
+def test_a_straggler_overtakes_writes_that_are_still_waiting(spark, export, target):
+    job = all_jobs()["stream_order_audit"]
+    writes = [
+        {"change_id": minute, "changed_at": later(minutes=minute), "status": f"step {minute}"}
+        for minute in (0, 10, 8)
+    ]
+    folder = export(order_change=writes[:2])
+    add_file(folder, "order_change", writes[2:])
+    patient = Pace(files_per_batch=1, wait_seconds=300)
+    assert values_of(job(spark, folder, target, patient), "change_id") == [0]
+    assert_matches_sql(job(spark, folder, target), plain_sql(job), folder)
+
+
 def test_the_drain_delivers_once_despite_a_stop(spark, export, target, stopped_before_publishing):
     drain = all_jobs()["stream_outbox_drain"]
     events = [{}, {"payload": "{cut off"}, {"retry_count": 11}, {"processed_at": later()}]
