@@ -17,6 +17,10 @@ _OUTPUT = {
     "ignoreNullFields": "true",
 }
 
+# Nearly all payloads are flat objects of integers and plain texts, which need no parser.
+_PLAIN_PROPERTY = r'"\w++":(?:0|-?[1-9]\d*+|"[^"\\\x00-\x1F]*+")'
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_PROPERTY}(?:,{_PLAIN_PROPERTY})*+\}}\z"
+
 
 def parse_json(text: Column | str, schema: str) -> Column:
     """Read an object against a schema. A property of the wrong type nulls only its own field."""
@@ -31,7 +35,8 @@ def _is_one_value(text: str) -> Column:
         document = F.concat(F.lit(opening), F.col(text), F.lit(closing + ',"marker":true}'))
         return parse_json(document, "marker boolean")["marker"].isNotNull()
 
-    return reaches_marker('{"value":', "") & reaches_marker('{"value":[', "]")
+    parses = reaches_marker('{"value":', "") & reaches_marker('{"value":[', "]")
+    return F.col(text).rlike(_PLAIN_OBJECT) | parses
 
 
 def is_json_object(text: str) -> Column:

@@ -127,6 +127,7 @@ class Effects:
     def _stock(self) -> Change:
         moved = self._movements().groupBy("product_id").agg(F.sum(signed_quantity()).alias("moved"))
         products = self._shop["product"].join(moved, "product_id")
+        # The sum is kept as a bigint, so that one absurd quantity can't fail the whole batch.
         stock = F.col("stock_quantity") + F.col("moved")
         return Upsert(products.withColumn("stock_quantity", stock).drop("moved"), ["product_id"])
 

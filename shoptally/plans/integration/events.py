@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import is_cancelled
@@ -56,6 +56,10 @@ def build_events(happenings: DataFrame) -> DataFrame:
     )
 
 
+def _backfill_correlation(order_id: str) -> Column:
+    return stable_uuid("backfill", F.col("event_type"), F.col(order_id))
+
+
 def missing_order_events(orders: DataFrame, outbox: DataFrame, as_of: datetime) -> DataFrame:
     """The events that stored orders should have but don't.
 
@@ -71,7 +75,7 @@ def missing_order_events(orders: DataFrame, outbox: DataFrame, as_of: datetime)
             {
                 "occurred_at": F.greatest("order_date", cancelled_at),
                 "reason": F.col("notes"),
-                "correlation_id": stable_uuid("backfill", F.col("event_type"), F.col("order_id")),
+                "correlation_id": _backfill_correlation("order_id"),
             }
         )
     )
@@ -112,7 +116,7 @@ def run_order_events_json(
         "aggregate_type",
         "retry_count",
         "event_id",
-        F.get_json_object("payload", "$.correlationId").alias("correlation_id"),
+        _backfill_correlation("aggregate_id").alias("correlation_id"),
         "payload",
     )
 

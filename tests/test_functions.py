@@ -19,6 +19,11 @@ BORDERLINE_JSON = [
     '[]],"marker":true}',
     '{},"other":1',
     '{"a":1,"a":2}',
+    '{"a":1,}',
+    '{"a":1}\n}',
+    '{"a":-}',
+    '{"a":"b"c"}',
+    "{" + '"a":"b",' * 20_000 + '"a":0}',
     '{"a":NaN}',
     '{"a":01}',
     '{"a":1.}',
