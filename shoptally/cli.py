@@ -16,19 +16,33 @@ from shoptally.streaming.runner import Pace
 
 _FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+# Help for the options that several jobs share. A job's own options are explained by its docstring.
+_HELP = {
+    "data_dir": "an export, or the target of an earlier job",
+    "target": "the folder to publish to; pass the same one again to resume or to add to it",
+    "as_of": "the instant that counts as now, in UTC unless it names a zone",
+    "strict": "end with status 1 and the lowest code if a test fails",
+    "cutoff": "learn from the data before this instant, and predict what follows",
+    "refit": "fit a new model, rather than use the one in the target",
+    "files_per_batch": "take this many files at a time, oldest first",
+    "poll_seconds": "keep running, and look for new files this often",
+    "wait_seconds": "in streams that decide in order, let rows wait this long for stragglers",
+}
+
 
 def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         choices = get_args(parameter.annotation) or [parameter.annotation]
         kind = next(choice for choice in choices if choice is not NoneType)
         option = f"--{name.replace('_', '-')}"
-        shared = {"default": parameter.default, "help": "default: %(default)s"}
+        default = "" if parameter.default is None else " (default: %(default)s)"
+        shared = {"default": parameter.default, "help": _HELP.get(name, "") + default}
         if name == "spark":
             continue
         if kind is Pace:
             _add_arguments(parser, Pace)
         elif parameter.default is parameter.empty:
-            parser.add_argument(name)
+            parser.add_argument(name, help=_HELP.get(name))
         elif kind is bool:
             parser.add_argument(option, action=argparse.BooleanOptionalAction, **shared)
         else:

@@ -10,6 +10,15 @@ ORDER_STATUSES = (PENDING, PAID, SHIPPED, CANCELLED)
 FINALISED_STATUSES = (PAID, SHIPPED)
 UNCANCELLABLE_STATUSES = (SHIPPED, CANCELLED)
 
+# The steps of an order's regular life, as the status before and after. It starts from none.
+REGULAR_TRANSITIONS = (
+    (None, PENDING),
+    (PENDING, PAID),
+    (PENDING, CANCELLED),
+    (PAID, SHIPPED),
+    (PAID, CANCELLED),
+)
+
 PAYMENT_METHODS = ("PIX", "CARD", "BOLETO", "TRANSFER")
 PLAN_CODES = ("STARTER", "PRO", "ENTERPRISE")
 

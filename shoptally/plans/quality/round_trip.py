@@ -14,7 +14,7 @@ from shoptally.plans.commands.processing import COMMAND_LOG, Rules, apply_comman
 from shoptally.plans.integration.events import order_events
 from shoptally.plans.quality.suites import Suite
 from shoptally.settings import DEFAULT_AS_OF
-from shoptally.sources.scratch import materialize
+from shoptally.sources.scratch import materialize, new_scratch_folder
 from shoptally.sources.shop import Shop, conform
 
 # What must hold in every tenant's row of the report, by the code that reports a deviation.
@@ -45,7 +45,7 @@ def choose_probes(tenants: DataFrame, customers: DataFrame, products: DataFrame)
 def order_round_trip(shop: Shop, as_of: datetime) -> DataFrame:
     """Run the real jobs in a branch of their own, and report what they wrote."""
     probes = materialize(choose_probes(shop["tenant"], shop["shop_customer"], shop["product"]))
-    sandbox = shop.branch(None, inherit=_TABLES_NEEDED)
+    sandbox = shop.branch(new_scratch_folder(shop.spark), inherit=_TABLES_NEEDED)
     key = stable_uuid(uuid4().hex, F.col("tenant_id"))
     request = {
         "order_lines": F.array(F.struct("product_id", F.lit(1).alias("quantity"))),

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import first_verdict, quantity_moved, signed_quantity
@@ -110,30 +110,57 @@ def stock_ledger_balance(movements: DataFrame) -> DataFrame:
     return ledgers.running_sums(signed, {"balance_after": F.col("signed_quantity")})
 
 
-def rolling_stock_cover(movements: DataFrame) -> DataFrame:
-    """Closing balance, moving demand and cover for each day on which a product moved.
+def _daily_balances(movements: DataFrame) -> DataFrame:
+    """The units gone `out` and the `closing_balance` of each day on which a product moved.
 
-    The windows run over daily sums, so their size follows the calendar and not the ledger.
+    Windows over these rows grow with the calendar, and not with a product's share of the ledger.
     """
-    daily = (
+    return (
         movements.where(F.col("movement_type").isin(*MOVEMENT_TYPES))
         .groupBy("product_id", utc_date("occurred_at").alias("movement_date"))
         .agg(F.sum(signed_quantity()).alias("net"), F.sum(quantity_moved(STOCK_OUT)).alias("out"))
         .withColumn("day", F.unix_date("movement_date"))
+        .withColumn("closing_balance", F.sum("net").over(_days_so_far()))
     )
-    so_far = Window.partitionBy("product_id").orderBy("day")
-    return daily.select(
-        "product_id",
-        "movement_date",
-        F.sum("net").over(so_far).alias("closing_balance"),
-        F.sum("out").over(so_far.rangeBetween(1 - DEMAND_DAYS, 0)).alias("demand_30d"),
-    ).select(
+
+
+def _days_so_far() -> WindowSpec:
+    return Window.partitionBy("product_id").orderBy("day")
+
+
+def rolling_stock_cover(movements: DataFrame) -> DataFrame:
+    """Closing balance, moving demand and cover for each day on which a product moved."""
+    demand = F.sum("out").over(_days_so_far().rangeBetween(1 - DEMAND_DAYS, 0))
+    days = _daily_balances(movements).select(
+        "product_id", "movement_date", "closing_balance", demand.alias("demand_30d")
+    )
+    return days.select(
         "*",
         _days_of_cover("closing_balance", "demand_30d"),
         _inventory_health("closing_balance", "demand_30d"),
     )
 
 
+def stockout_periods(movements: DataFrame) -> DataFrame:
+    """Each run of days that a product closed without stock; `restocked_on` is null if it lasts."""
+    has_stock, date = F.col("closing_balance") > 0, F.col("movement_date")
+    # A run of empty days and the day that ends it have seen equally many stocked days before them.
+    run = F.count_if(has_stock).over(_days_so_far().rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        _daily_balances(movements)
+        .withColumn("run", run)
+        .groupBy("product_id", "run")
+        .agg(
+            F.min(date).alias("out_since"),
+            F.max(F.when(has_stock, date)).alias("restocked_on"),
+            F.min("closing_balance").alias("lowest_balance"),
+        )
+        .where("lowest_balance <= 0")
+        .withColumn("days_out", F.datediff("restocked_on", "out_since"))
+        .drop("run")
+    )
+
+
 def month_end_stock_value(
     products: DataFrame,
     movements: DataFrame,
@@ -216,6 +243,11 @@ def run_rolling_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_stock_cover(Shop(spark, data_dir)["stock_movement"])
 
 
+def run_stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods in which a product was sold out or oversold, and how long each lasted."""
+    return stockout_periods(Shop(spark, data_dir)["stock_movement"])
+
+
 def run_month_end_stock_value(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, months: int = 24
 ) -> DataFrame:

@@ -32,14 +32,19 @@ def new_output_folder(spark: SparkSession) -> str:
     return f"{work_folder(spark)}/output-{uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession) -> str:
+    """An unused path that is removed when the application or a `short_lived_scratch` ends."""
+    return f"{_short_lived.get() or _application_scratch(work_folder(spark))}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a table that lasts until the application ends.
+    """Compute `rows` once and return them as a table in a `new_scratch_folder`.
 
     This cuts the lineage like `checkpoint()`. Unlike a checkpoint, the table can be read column
     by column and tells Spark its true size, which decides whether a join may broadcast it.
     """
     spark = rows.sparkSession
-    path = f"{_short_lived.get() or _application_scratch(work_folder(spark))}/{uuid4().hex}"
+    path = new_scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

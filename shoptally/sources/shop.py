@@ -42,10 +42,11 @@ class Shop:
     The folder is an export, with one `<table>.parquet` file or folder per table, or the target of
     earlier jobs. A target has numbered editions: small files that list each table's Parquet
     folders. A job writes new folders first and creates the next edition last, so readers see all
-    of its outputs or none, and a job that stops halfway leaves the previous edition intact.
+    of its outputs or none, and a job that stops halfway leaves the previous edition intact. Pass
+    `edition` to read an earlier one than the latest.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, edition: int | None = None):
         self.spark = spark
         self._files = Files(spark)
         self.folder = self._files.absolute(str(folder))
@@ -54,8 +55,9 @@ class Shop:
         self.edition = 0
         self.ids = Ids(spark, self._stored)
         self._own: dict[str, StoredTable] = {}
-        if latest := self._files.last_match(f"{self.folder}/_editions/*.json"):
-            listing = json.loads(self._files.read_text(latest))
+        latest = self._files.last_match(f"{self.folder}/_editions/*.json")
+        if path := self._edition_path(edition) if edition else latest:
+            listing = json.loads(self._files.read_text(path))
             self.edition = listing["edition"]
             self._own = _tables_from_json(listing["own"])
             self._inherited = _tables_from_json(listing["inherited"])
@@ -209,13 +211,16 @@ class Shop:
         finally:
             self._edition_is_open = False
 
+    def _edition_path(self, edition: int) -> str:
+        return f"{self.folder}/_editions/{edition:010d}.json"
+
     def _create_edition(self, edition: int) -> None:
         listing = {
             "edition": edition,
             "own": _tables_to_json(self._own),
             "inherited": _tables_to_json(self._inherited),
         }
-        path = f"{self.folder}/_editions/{edition:010d}.json"
+        path = self._edition_path(edition)
         try:
             self._files.create_text(path, json.dumps(listing))
         except FileExistsError as error:

@@ -59,6 +59,7 @@ def test_upserts_deletes_and_appends_build_on_each_other(spark, shop, target, mo
     shop.publish({"t": Upsert(rows(3, 5), ["id"])})
     assert rows_of(Shop(spark, target)["t"]) == [(1, 0), (2, 1), (3, 2), (5, 3)]
     assert rows_of(shop.last_written("t")) == [(5, 3)]
+    assert rows_of(Shop(spark, target, edition=2)["t"]) == [(1, 0), (2, 1), (5, 1)]
 
 
 def test_routed_rows_reach_their_tables(spark, shop):
