@@ -50,8 +50,11 @@ def first_verdict(
 
     A condition is a column or SQL.
     """
-    chain = F
-    for condition, verdict in rules:
-        holds = F.expr(condition) if isinstance(condition, str) else condition
-        chain = chain.when(holds, str(verdict))
+    first, *further = (
+        (F.expr(condition) if isinstance(condition, str) else condition, str(verdict))
+        for condition, verdict in rules
+    )
+    chain = F.when(*first)
+    for rule in further:
+        chain = chain.when(*rule)
     return chain if otherwise is None else chain.otherwise(str(otherwise))

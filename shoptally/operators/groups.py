@@ -22,6 +22,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*key).agg(last).select(*key, "_last.*")
 
 
+def in_full_files(rows: DataFrame) -> DataFrame:
+    """Gather rows into evenly sized tasks, so that writing them doesn't leave many tiny files."""
+    return rows.hint("rebalance")
+
+
 def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The part of a large `table` whose key occurs in `rows`.
 

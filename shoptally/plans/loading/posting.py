@@ -12,6 +12,7 @@ from shoptally.functions.commerce import first_verdict, is_finalised
 from shoptally.functions.dates import later_by
 from shoptally.model.tables import TABLES
 from shoptally.model.vocabulary import SALE_REASON, STOCK_OUT
+from shoptally.operators.groups import in_full_files
 from shoptally.operators.ranking import number_rows
 from shoptally.plans.reports.sales import finalised_lines, order_totals
 from shoptally.session import side_by_side
@@ -154,7 +155,7 @@ def run_derive_stock_movements(
         return Append(derive_stock_movements(numbered))
 
     rejected = shop.unseen(lines.where("verdict IS NOT NULL"), ["order_item_id"], LINE_QUARANTINE)
-    shop.publish({_MOVEMENTS: movements, LINE_QUARANTINE: Append(rejected)})
+    shop.publish({_MOVEMENTS: movements, LINE_QUARANTINE: Append(in_full_files(rejected))})
     return shop.last_written(_MOVEMENTS)
 
 

@@ -7,7 +7,7 @@ many small folders that appends and upserts leave behind, so a stream's target w
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptally.operators.groups import union_all
+from shoptally.operators.groups import in_full_files, union_all
 from shoptally.sources.changes import Replace
 from shoptally.sources.shop import Shop
 
@@ -30,7 +30,7 @@ def clustered(rows: DataFrame, table: str) -> DataFrame:
     """The rows in the table's sort order, or just in evenly sized files if it has none."""
     if order := SORT_ORDERS.get(table):
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return rows.hint("rebalance")
+    return in_full_files(rows)
 
 
 def run_cluster_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

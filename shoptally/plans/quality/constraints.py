@@ -22,7 +22,7 @@ from shoptally.model.constraints import (
     required_columns,
 )
 from shoptally.model.tables import TABLES
-from shoptally.operators.groups import union_all
+from shoptally.operators.groups import in_full_files, union_all
 from shoptally.sources.changes import Replace
 from shoptally.sources.shop import Shop
 
@@ -196,7 +196,7 @@ def run_dq_check_constraints(
 ) -> DataFrame:
     """Count the rows that break each range, value-list or cross-column rule, and store them."""
     shop = Shop(spark, data_dir).branch(target)
-    shop.publish({"check_violation": Replace(check_violations(shop))})
+    shop.publish({"check_violation": Replace(in_full_files(check_violations(shop)))})
     return check_summary(shop, shop["check_violation"])
 
 

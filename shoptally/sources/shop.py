@@ -121,7 +121,8 @@ class Shop:
         table = self._required(name)
         if table.patches or len(table.parts) != 1:
             raise InputError(f"{name} has been changed by jobs and is no longer a plain feed")
-        reader = self.spark.readStream.schema(table.schema)
+        # By default Spark would ignore a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Spark streams from a single file only if a glob names it.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import first_verdict, signed_quantity
 from shoptally.model.vocabulary import MOVEMENT_TYPES
-from shoptally.operators.groups import lookup
+from shoptally.operators.groups import in_full_files, lookup
 from shoptally.plans.history.prices import (
     PRICE_QUARANTINE,
     price_points,
@@ -61,7 +61,7 @@ def upsert_levels(shop: Shop, totals: DataFrame) -> None:
 def quarantine_movements(shop: Shop, movements: DataFrame) -> None:
     uncounted = screen_movements(movements, shop["product"]).where(F.isnotnull("verdict"))
     new = shop.unseen(uncounted, ["movement_id"], UNCOUNTED_MOVEMENTS)
-    shop.publish({UNCOUNTED_MOVEMENTS: Append(new)})
+    shop.publish({UNCOUNTED_MOVEMENTS: Append(in_full_files(new))})
 
 
 def repair_price_history(shop: Shop, changes: DataFrame) -> None:

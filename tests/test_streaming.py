@@ -1,5 +1,6 @@
 """Streams end with the same tables however their feed is cut into batches, and despite stops."""
 
+import os
 from collections import Counter
 from operator import itemgetter
 from random import Random
@@ -125,6 +126,14 @@ def test_the_drain_delivers_once_despite_a_stop(spark, export, target, stopped_b
     assert [bool(event["last_error"]) for event in outbox] == [False, True, False, False]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, export, target):
+    drain, folder = all_jobs()["stream_outbox_drain"], export(outbox_event=[{}])
+    drain(spark, folder, target)
+    add_file(folder, "outbox_event", [{"event_id": "2"}])
+    os.utime(f"{folder}/outbox_event.parquet/part-1.parquet", (1, 1))
+    assert values_of(drain(spark, folder, target), "event_id") == ["1", "2"]
+
+
 def test_uncounted_movements_are_quarantined(spark, export, target):
     folder = export(product=[{}], stock_movement=[{}, {"movement_type": "in"}, {"product_id": 2}])
     all_jobs()["stream_stock_levels"](spark, folder, target)
