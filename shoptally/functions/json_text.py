@@ -21,6 +21,8 @@ _OUTPUT = {
 _PLAIN_PROPERTY = r'"\w++":(?:0|-?[1-9]\d*+|"[^"\\\x00-\x1F]*+")'
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_PROPERTY}(?:,{_PLAIN_PROPERTY})*+\}}\z"
 
+_LIKE_OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]+)\z)'
+
 
 def parse_json(text: Column | str, schema: str) -> Column:
     """Read an object against a schema. A property of the wrong type nulls only its own field."""
@@ -49,9 +51,16 @@ def is_json_document(text: str) -> Column:
     return F.col(text).rlike(r"\A[ \t\r\n]*[\[{]") & _is_one_value(text)
 
 
-def string_or_null(variant: Column) -> Column:
-    """The text of a variant that holds a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+def string_or_null(text: str, name: str, value: Column) -> Column:
+    """Keep the `value` that `parse_json` read for a string property only if it really is one.
+
+    A string field takes any other value too, as its JSON text. If the value looks like that, the
+    property is read again as a variant, which knows its type. It is read on its own, because a
+    variant that fails halfway spoils the fields after it.
+    """
+    typed = parse_json(text, f"{name} variant")[name]
+    is_string = (F.schema_of_variant(typed) == "STRING") & (typed.cast("string") == value)
+    return F.when(~value.rlike(_LIKE_OTHER_VALUE) | is_string, value)
 
 
 def to_json(record: Column) -> Column:

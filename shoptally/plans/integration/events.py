@@ -14,9 +14,8 @@ from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.changes import Append
 from shoptally.sources.shop import Shop, conform
 
-# Texts are read as variants, because a string field would accept a value of any type.
 PAYLOAD_SCHEMA = (
-    "orderId bigint, tenantId bigint, customerId bigint, reason variant, correlationId variant"
+    "orderId bigint, tenantId bigint, customerId bigint, reason string, correlationId string"
 )
 
 
@@ -83,6 +82,10 @@ def missing_order_events(orders: DataFrame, outbox: DataFrame, as_of: datetime)
 
 def unpack_events(outbox: DataFrame) -> DataFrame:
     """Each distinct event's payload as typed columns, and as `unreadable` text if it has none."""
+
+    def text(name: str) -> Column:
+        return string_or_null("payload", name, F.col(f"fields.{name}"))
+
     events = outbox.select("event_id", "event_type", "payload").distinct()
     readable = F.when(F.col("is_object"), F.col("payload"))
     return (
@@ -95,8 +98,8 @@ def unpack_events(outbox: DataFrame) -> DataFrame:
             F.col("fields.orderId").alias("order_id"),
             F.col("fields.tenantId").alias("payload_tenant_id"),
             F.col("fields.customerId").alias("customer_id"),
-            string_or_null(F.col("fields.reason")).alias("reason"),
-            string_or_null(F.col("fields.correlationId")).alias("correlation_id"),
+            text("reason").alias("reason"),
+            text("correlationId").alias("correlation_id"),
             F.when(~F.col("is_object"), F.col("payload")).alias("unreadable"),
         )
     )

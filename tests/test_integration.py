@@ -95,6 +95,26 @@ def test_keys_are_purged_from_the_instant_they_expire(spark, export, target):
     assert values_of(Shop(spark, target)["idempotency_ledger"], "idempotency_key") == ["2"]
 
 
+def test_a_property_of_the_wrong_type_spoils_only_its_own_column(spark, export):
+    # Made-up values, some with look-alike properties nested inside them.
+    wrong = ["true", "1e2", "1e400", "9" * 50]
+    wrong += ['[1,{"tenantId":8}]', '{"x":{"a":1,"a":2},"tenantId":8}']
+    payloads = [
+        f'{{"tenantId":3,"{name}":{value},"customerId":4}}'
+        for name in ("orderId", "reason")
+        for value in wrong
+    ]
+    folder = export(outbox_event=[{"payload": payload} for payload in payloads])
+    unpacked = events.run_unpack_outbox_events(spark, folder).drop("event_id", "event_type")
+    assert rows_of(unpacked) == [(True, None, 3, 4, None, None)] * len(payloads)
+
+
+def test_a_text_that_looks_like_another_value_is_still_a_text(spark, export):
+    reasons = ["", "-1.5e3", "5", '["a"]', "null", "true", '{"a":"b"}']
+    folder = export(outbox_event=[{"payload": json.dumps({"reason": text})} for text in reasons])
+    assert values_of(events.run_unpack_outbox_events(spark, folder), "reason") == reasons
+
+
 def test_unreadable_payloads_are_quarantined_as_they_are(spark, export, target):
     folder = export(outbox_event=[{}, {"payload": " [1] "}])
     events.run_unpack_outbox_events(spark, folder, target)
