@@ -32,17 +32,24 @@ def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame
 
     While `rows` are few, Spark broadcasts their keys, so that `table` is scanned but not shuffled.
     """
-    return table.join(rows.select(*key).distinct(), list(key), "left_semi")
+    return _unpartitioned(table.join(rows.select(*key).distinct(), list(key), "left_semi"), key)
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to one row per key, so that hot keys can be split.
+    """Join `rows`, whose keys may be skewed, to one row per key, so that hot keys can be split."""
+    return _unpartitioned(rows.join(_unpartitioned(per_key, key), list(key), how), key)
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle
-    and no later step counts on the join's partitioning. Passing the key through `greatest` leaves
-    its value alone but hides, before and after the join, that rows are partitioned by it.
+
+def overlay(rows: DataFrame, touched: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key is in `touched`, and add the `new` ones."""
+    return union_all([lookup(rows, touched, key, "left_anti").select(rows.columns), new])
+
+
+def _unpartitioned(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, but Spark no longer counts on their being partitioned by `key`.
+
+    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle,
+    and no later step builds on the join's partitioning. Also, Spark 4.1 may join a union of equally
+    partitioned frames without a shuffle, and then fail on unequal numbers of partitions.
     """
-    first = key[0]
-    unpartitioned = F.expr(f"greatest({first}, {first})")
-    joined = rows.join(per_key.withColumn(first, unpartitioned), list(key), how)
-    return joined.withColumn(first, unpartitioned)
+    return rows.withColumn(key[0], F.expr(f"greatest({key[0]}, {key[0]})"))

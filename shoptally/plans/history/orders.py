@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import write_action
 from shoptally.model.tables import ORDER_FIELDS
-from shoptally.operators.groups import last_per_key, matching, union_all
+from shoptally.operators.groups import last_per_key, lookup, matching, overlay, union_all
 from shoptally.operators.ordering import Ordering
 from shoptally.sources.changes import Replace
 from shoptally.sources.scratch import materialize
@@ -33,12 +33,13 @@ def merge_changes(orders: DataFrame, last: DataFrame) -> DataFrame:
     written = last.where(~F.col("is_deleted")).select(
         "order_id", *ORDER_FIELDS, F.col("change_id").alias("last_change_id")
     )
-    return union_all([orders.join(last, "order_id", "left_anti"), written])
+    return overlay(orders, last, written, ["order_id"])
 
 
 def merge_counts(orders: DataFrame, last: DataFrame) -> DataFrame:
     """How many orders `merge_changes` inserts, updates and deletes."""
-    stored = orders.join(last, "order_id", "left_semi").selectExpr("order_id", "true AS stored")
+    touched = lookup(orders, last, ["order_id"], "left_semi")
+    stored = touched.selectExpr("order_id", "true AS stored")
     existed, deleted = F.isnotnull("stored"), F.col("is_deleted")
     return last.join(stored, "order_id", "left").agg(
         F.count_if(~existed & ~deleted).alias("inserted"),
@@ -105,5 +106,5 @@ def run_audit_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that the write feed has really changed, and in which columns."""
     shop = Shop(spark, data_dir)
     last = materialize(last_changes(shop["order_change"]))
-    touched = shop["sales_order"].join(last, "order_id", "left_semi")
+    touched = lookup(shop["sales_order"], last, ["order_id"], "left_semi")
     return snapshot_diff(touched, last.where(~F.col("is_deleted")))

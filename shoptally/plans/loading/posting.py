@@ -12,7 +12,7 @@ from shoptally.functions.commerce import first_verdict, is_finalised
 from shoptally.functions.dates import later_by
 from shoptally.model.tables import TABLES
 from shoptally.model.vocabulary import SALE_REASON, STOCK_OUT
-from shoptally.operators.groups import in_full_files
+from shoptally.operators.groups import in_full_files, lookup
 from shoptally.operators.ranking import number_rows
 from shoptally.plans.reports.sales import finalised_lines, order_totals
 from shoptally.session import side_by_side
@@ -106,7 +106,7 @@ def _unposted_orders(shop: Shop, ledger: str) -> DataFrame:
     finalised = shop["sales_order"].where(is_finalised())
     if ledger not in shop:
         return finalised
-    return finalised.join(shop[ledger].select("order_id").distinct(), "order_id", "left_anti")
+    return lookup(finalised, shop[ledger].select("order_id").distinct(), ["order_id"], "left_anti")
 
 
 def _unpaid_sales(shop: Shop) -> DataFrame:

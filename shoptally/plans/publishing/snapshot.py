@@ -85,7 +85,7 @@ def changed_days(
     Only the days of `versions`, the old and new rows of changed orders, are computed again.
     """
     days = snapshot_keys(versions.where(is_finalised()))
-    stored = snapshot.join(days, SNAPSHOT_KEY, "left_semi")
+    stored = lookup(snapshot, days, SNAPSHOT_KEY, "left_semi")
     fresh = _days_of(orders_of_days(orders, days), items)
     pairs = stored.select(*SNAPSHOT_KEY, F.struct(MEASURES).alias("old")).join(
         fresh.select(*SNAPSHOT_KEY, F.struct(MEASURES).alias("new")), SNAPSHOT_KEY, "full"

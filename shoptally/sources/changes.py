@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptally.operators.groups import last_per_key, union_all
+from shoptally.operators.groups import last_per_key, overlay, union_all
 
 # Once a table has this many patches, the next upsert first folds them into one.
 MAX_PATCHES = 16
@@ -36,8 +36,8 @@ class StoredTable:
             return rows
         patches = self.read_patches(spark)
         newest = last_per_key(patches, self.key, ["_patch"]) if self.patches[1:] else patches
-        untouched = rows.join(patches, list(self.key), "left_anti").select(self.schema.names)
-        return untouched.unionByName(newest.where(~F.col("_deleted")).select(self.schema.names))
+        written = newest.where("NOT _deleted").select(self.schema.names)
+        return overlay(rows, patches, written, self.key)
 
     def read_patches(self, spark: SparkSession) -> DataFrame:
         schema = StructType([*self.schema]).add("_deleted", "boolean").add("_patch", "integer")

@@ -71,6 +71,13 @@ def setting(spark):
     return changed
 
 
+@pytest.fixture
+def no_broadcasts(setting):
+    """Makes Spark shuffle both sides of every join, as it has to on large data."""
+    with setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
+
+
 @pytest.fixture
 def tiny_tasks(setting):
     """Makes a few dozen rows too many for one task, so that the paths for huge groups run."""

@@ -10,7 +10,7 @@ STATED_JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_plain_sql(spark, messy, name):
+def test_job_matches_its_plain_sql(spark, messy, no_broadcasts, name):
     job = STATED_JOBS[name]
     assert_matches_sql(job(spark, messy), plain_sql(job), messy)
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.operators.groups import lookup
+from shoptally import Shop
+from shoptally.operators.groups import lookup, matching, overlay
 from shoptally.operators.ordering import Ordering
 from shoptally.plans.reports.inventory import run_stock_cover
-from shoptally.plans.reports.sales import run_monthly_sales
+from shoptally.plans.reports.sales import line_sums, run_monthly_sales
 from tests.support.results import values_of
 
 
@@ -41,9 +42,8 @@ def test_sales_are_counted_without_copying_rows(spark, messy, plan_of):
     assert plan.count("order_item.parquet") == 1
 
 
-def test_a_lookup_lets_spark_split_a_hot_key(hot, setting, plan_of):
+def test_a_lookup_lets_spark_split_a_hot_key(hot, no_broadcasts, setting, plan_of):
     with (
-        setting("spark.sql.autoBroadcastJoinThreshold", -1),
         setting("spark.sql.adaptive.forceOptimizeSkewedJoin", False),
         setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
         setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
@@ -54,6 +54,20 @@ def test_a_lookup_lets_spark_split_a_hot_key(hot, setting, plan_of):
         assert "skew=true" in plan_of(result, "simple")
 
 
+def test_a_join_never_counts_on_the_partitioning_of_a_union(spark, no_broadcasts, plan_of):
+    rows = spark.range(9).selectExpr("id % 5 AS key").distinct()
+    changed = overlay(rows, rows.where("key < 2"), rows.where("key < 1"), ["key"])
+    for table in (changed, matching(changed, rows, ["key"])):
+        plan = plan_of(table.join(rows, "key", "full"), "simple")
+        assert "Exchange" in plan[: plan.index("Union")]
+
+
+def test_a_small_batch_filters_lines_before_they_are_summed(spark, messy, plan_of):
+    sums = line_sums(Shop(spark, messy)["order_item"])
+    plan = plan_of(matching(sums, spark.range(3).toDF("order_id"), ["order_id"]), "simple")
+    assert plan.index("partial_sum") < plan.index("BroadcastHashJoin")
+
+
 def test_a_hot_group_is_spread_over_tasks(hot, setting):
     with setting("spark.sql.adaptive.coalescePartitions.enabled", False):
         summed = Ordering.of(hot, ["key"], ["id"]).running_sums(hot, {"place": F.lit(1)})

@@ -36,7 +36,7 @@ FEEDS_WITHOUT_COPIES = ("sales_order", "stock_movement")
 
 
 @pytest.fixture
-def run_with_restart(spark, messy, tmp_path, target):
+def run_with_restart(spark, messy, no_broadcasts, tmp_path, target):
     """Streams half of the messy feed, stops, and resumes with the rest and some copies.
 
     The stop comes at the worst time: the first batch is published, but Spark hasn't noted it yet
