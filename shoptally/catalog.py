@@ -34,5 +34,7 @@ def plain_sql(job: Job) -> str | None:
     hold the job to them. Jobs whose result is estimated or learned have none.
     """
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{job.__name__.removeprefix(_PREFIX)}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
