@@ -15,6 +15,8 @@ import numpy as np
 KNOTS = np.array([2.0, 4.0, 8.0])
 LEAST_DEVIATION = 0.01
 
+# Strong enough that a single odd example among the unlabelled isn't worth rejecting.
+PENALTY = 0.5
 STEPS = 400
 LEARNING_RATE = 0.1
 
@@ -52,7 +54,7 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = Non
     # An early verdict for the larger class would saturate the loss, so start from a ranking.
     start = _separate(positives, unlabelled)
     start[0] -= np.quantile(unlabelled @ start, 1 - prior)
-    return Classifier(centre, deviation, _descend(gradient, start, 0.05 / len(positives)), prior)
+    return Classifier(centre, deviation, _descend(gradient, start, PENALTY / len(positives)), prior)
 
 
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
