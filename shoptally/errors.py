@@ -48,7 +48,7 @@ class ShopError(Exception):
 
 
 class InputError(ValueError):
-    """An input lacks a table that the job needs, or columns that the table declares."""
+    """An input lacks a table or rows that the job needs, or columns that a table declares."""
 
 
 class ConcurrentPublishError(RuntimeError):

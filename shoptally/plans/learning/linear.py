@@ -13,12 +13,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptally.errors import InputError
 from shoptally.functions.dates import instant
 from shoptally.sources.changes import Replace
 from shoptally.sources.shop import Shop
 
 INTERCEPT = "(intercept)"
-CONSTANT = "(constant)"
 
 _RIDGE = 1e-3
 _DECIMALS = 4
@@ -40,14 +40,12 @@ class Forecaster:
     averages: Mapping[str, str] = field(default_factory=dict)
 
     def fit(self, examples: DataFrame) -> dict[str, float]:
-        """Weights by feature. Examples that are too few or all alike give just their mean."""
+        """Weights by feature, from however few examples; without any, raise an InputError."""
         rows = examples.selectExpr("*", f"double({self.label}) AS label", f"{self.trust} AS trust")
-        count, mean, spread, *averages = rows.selectExpr(
-            "count(*)", "avg(label)", "std(label)", *self.averages.values()
-        ).first()
+        count, *averages = rows.selectExpr("count(*)", *self.averages.values()).first()
+        if not count:
+            raise InputError(f"{self.table} has no history to learn from; choose a later cutoff")
         learned = {name: value or 0.0 for name, value in zip(self.averages, averages)}
-        if count <= 2 * len(self.features) or not spread:
-            return learned | {CONSTANT: mean or 0.0}
         features = array_to_vector(F.expr(f"array({', '.join(self.features.values())})"))
         model = GeneralizedLinearRegression(
             family=self.family, weightCol="trust", regParam=_RIDGE, tol=1e-4
@@ -56,8 +54,6 @@ class Forecaster:
         return learned | {INTERCEPT: model.intercept} | weights
 
     def predict(self, weights: Mapping[str, float]) -> Column:
-        if CONSTANT in weights:
-            return F.lit(weights[CONSTANT])
         terms = (F.expr(feature) * weights[name] for name, feature in self.features.items())
         score = sum(terms, F.lit(weights[INTERCEPT]))
         return 1 / (1 + F.exp(-score)) if self.family == "binomial" else score

@@ -1,8 +1,11 @@
 """A shop without a single row breaks none of the jobs that look at their data before planning."""
 
+from pathlib import Path
+
 import pytest
 
 from shoptally.catalog import all_jobs, plain_sql
+from shoptally.errors import InputError
 from tests.support.results import assert_matches_sql
 
 
@@ -13,9 +16,6 @@ from tests.support.results import assert_matches_sql
         "derive_stock_movements",
         "duplicate_customer_groups",
         "learn_customer_segments",
-        "learn_customer_value",
-        "learn_product_demand",
-        "learn_repurchase",
         "publish_analytics_mart",
         "refresh_changed_days",
         "replay_order_commands",
@@ -31,3 +31,10 @@ def test_job_runs_on_an_empty_shop(spark, export, name):
         assert_matches_sql(result, sql, folder)
     else:
         assert result.isEmpty()
+
+
+@pytest.mark.parametrize("name", ["customer_value", "product_demand", "repurchase"])
+def test_a_forecast_without_examples_fails_and_publishes_nothing(spark, export, target, name):
+    with pytest.raises(InputError, match="no history to learn from"):
+        all_jobs()[f"learn_{name}"](spark, export(product=[{}]), target)
+    assert not Path(target).exists()

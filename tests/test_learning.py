@@ -9,6 +9,7 @@ import pytest
 from shoptally import Shop
 from shoptally.plans.learning.customers import run_learn_customer_value, run_learn_repurchase
 from shoptally.plans.learning.demand import run_learn_product_demand
+from shoptally.plans.learning.linear import Forecaster
 from shoptally.plans.learning.segments import run_learn_customer_segments
 from shoptally.plans.reports.sales import run_order_totals
 from tests.support.exports import EXPORT_TIME, copy_export, read_rows
@@ -120,3 +121,18 @@ def test_segments_are_tighter_than_bands_of_money(spark, sample, target):
     assert np.mean(nearest == segment) >= 0.95
     assert scatter(points[chosen] for chosen in members) <= 0.8 * scatter(np.array_split(points, 5))
     assert rows_of(run_learn_customer_segments(spark, sample, target, refit=False)) == rows
+
+
+@pytest.mark.parametrize(
+    "family, count, label, predictions",
+    [
+        ("gaussian", 2, "2 * id + 1", [1, 3]),
+        ("gaussian", 1, "7", [7]),
+        ("binomial", 2, "id", [0, 1]),
+        ("binomial", 3, "0", [0, 0, 0]),
+    ],
+)
+def test_few_or_alike_examples_are_fitted_like_any(spark, family, count, label, predictions):
+    forecaster, examples = Forecaster("model", family, {"x": "id * 1d"}, label), spark.range(count)
+    predicted = examples.withColumn("y", forecaster.predict(forecaster.fit(examples)))
+    assert [y for _, y in rows_of(predicted)] == pytest.approx(predictions, abs=0.05)
