@@ -41,8 +41,12 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
 
 
 def overlay(rows: DataFrame, touched: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key is in `touched`, and add the `new` ones."""
-    return union_all([lookup(rows, touched, key, "left_anti").select(rows.columns), new])
+    """Drop the rows whose key is in `touched`, and add the `new` ones.
+
+    Filters on the result, those on the key included, reach the scan of `rows`.
+    """
+    kept = rows.join(touched, list(key), "left_anti").select(rows.columns)
+    return union_all([kept, _unpartitioned(new, key)])
 
 
 def _unpartitioned(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from shoptally.operators.groups import lookup, matching, overlay
 from shoptally.operators.ordering import Ordering
 from shoptally.plans.reports.inventory import run_stock_cover
 from shoptally.plans.reports.sales import line_sums, run_monthly_sales
+from shoptally.sources.changes import Replace, Upsert
 from tests.support.results import values_of
 
 
@@ -73,3 +74,12 @@ def test_a_hot_group_is_spread_over_tasks(hot, setting):
         summed = Ordering.of(hot, ["key"], ["id"]).running_sums(hot, {"place": F.lit(1)})
         placed = summed.withColumn("task", F.spark_partition_id()).where("key = 0 AND place > 0")
         assert max(values_of(placed.groupBy("task").count(), "count")) < 100_000 / 3
+
+
+@pytest.mark.parametrize("key, value", [("order_id", "5"), ("snapshot_date", "DATE '2026-01-05'")])
+def test_a_filter_on_the_key_reaches_an_upserted_table(spark, target, plan_of, key, value):
+    shop, rows = Shop(spark, target), spark.range(9).selectExpr(f"{value} + int(id) AS {key}", "id")
+    shop.publish({"table": Replace(rows)})
+    shop.publish({"table": Upsert(rows.limit(2), [key])})
+    plan = plan_of(shop["table"].where(f"{key} = {value}"))
+    assert re.search(rf"table/0+1-\w+\]\nPushedFilters: .*EqualTo\({key},", plan)
