@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.admission import refused_requests
-from shoptally.operators.groups import matching
 
 ARRIVAL = ["requested_at", "command_id"]
 
@@ -14,10 +13,9 @@ def arrival() -> Column:
     return F.struct(*ARRIVAL)
 
 
-def named_orders(orders: DataFrame, calls: DataFrame) -> DataFrame:
-    """The id of each order that a call names, with the rest of its row as the struct `stored`."""
-    stored = F.struct(orders.drop("order_id").columns).alias("stored")
-    return matching(orders, calls, ["order_id"]).select("order_id", stored)
+def stored_orders(orders: DataFrame) -> DataFrame:
+    """The id of each order, with the rest of its row as the struct `stored`."""
+    return orders.select("order_id", F.struct(orders.drop("order_id").columns).alias("stored"))
 
 
 def admitted_calls(eligible: DataFrame, claims: DataFrame) -> DataFrame:

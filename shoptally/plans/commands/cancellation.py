@@ -7,7 +7,7 @@ from shoptally.errors import Code
 from shoptally.functions.commerce import first_verdict
 from shoptally.model.vocabulary import CANCEL_ORDER, CANCELLED, PAID, UNCANCELLABLE_STATUSES
 from shoptally.operators.groups import lookup
-from shoptally.plans.commands.calls import ARRIVAL, arrival, named_orders, with_accepted
+from shoptally.plans.commands.calls import ARRIVAL, arrival, stored_orders, with_accepted
 from shoptally.plans.commands.payments import SETTLED
 from shoptally.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def decide_cancellations(
     `payments` are decided payment calls from the same period. Settling an order makes it PAID, so
     even a shipped order can be cancelled from then on.
     """
-    own_orders = named_orders(orders, calls).select("*", "stored.tenant_id")
+    own_orders = stored_orders(orders).select("*", "stored.tenant_id")
     status = F.col("stored.status")
     if payments is not None:
         settling = payments.where(F.col("outcome") == SETTLED)

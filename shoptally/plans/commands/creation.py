@@ -226,9 +226,10 @@ def _short_calls(admitted: DataFrame) -> DataFrame:
         *ARRIVAL, "accepted", F.inline("lines")
     )
     taken = F.when(F.col("accepted"), F.col("quantity")).otherwise(0)
+    disputed = matching(lines, lines.where("NOT accepted"), ["product_id"])
     return (
         Ordering.of(lines, ["product_id"], ARRIVAL)
-        .running_sums(lines, {"taken": taken})
+        .running_sums(disputed, {"taken": taken})
         .where("NOT accepted AND quantity > stock - taken")
         .selectExpr("command_id", "true AS is_short")
         .distinct()

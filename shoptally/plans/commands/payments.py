@@ -7,13 +7,14 @@ from shoptally.errors import Code
 from shoptally.functions.commerce import first_verdict, is_cancelled
 from shoptally.functions.money import money
 from shoptally.model.vocabulary import PAYMENT_METHODS
-from shoptally.operators.groups import lookup, matching
+from shoptally.operators.groups import lookup
+from shoptally.operators.narrowing import IdFilter
 from shoptally.operators.ordering import Ordering
 from shoptally.plans.commands.calls import (
     ARRIVAL,
     admitted_calls,
     arrival,
-    named_orders,
+    stored_orders,
     with_accepted,
 )
 from shoptally.plans.reports.finance import payment_sums
@@ -24,12 +25,15 @@ from shoptally.sources.shop import Shop
 SETTLED = "SETTLED"
 
 
-def decide_payments(calls: DataFrame, shop: Shop, own_orders_only: bool = False) -> DataFrame:
+def decide_payments(
+    calls: DataFrame, accounts: DataFrame, own_orders_only: bool = False
+) -> DataFrame:
     """Add `outcome`, `accepted`, the order's `due` and its `paid_after` to distinct calls.
 
-    With `own_orders_only`, a call doesn't find the orders of other tenants.
+    `accounts` are the `payable_orders`. With `own_orders_only`, a call doesn't find those of other
+    tenants.
     """
-    accounts, key = _payable_orders(calls, shop), ["order_id"]
+    key = ["order_id"]
     if own_orders_only:
         accounts, key = accounts.select("*", "stored.tenant_id"), ["order_id", "tenant_id"]
     screened = materialize(lookup(calls, accounts, key))
@@ -68,12 +72,12 @@ def refuse_after_cancellation(payments: DataFrame, cancellations: DataFrame) ->
     return payments.join(cancelled, "order_id", "left").withColumns(overruled).drop("cancelled")
 
 
-def _payable_orders(calls: DataFrame, shop: Shop) -> DataFrame:
+def payable_orders(shop: Shop, named: IdFilter) -> DataFrame:
     """What is `due` and already `paid` on the named orders that have lines and aren't cancelled."""
     return (
-        named_orders(shop["sales_order"].where(~is_cancelled()), calls)
-        .join(matching(line_sums(shop["order_item"]), calls, ["order_id"]), "order_id")
-        .join(matching(payment_sums(shop["payment"]), calls, ["order_id"]), "order_id", "left")
+        stored_orders(named(shop["sales_order"]).where(~is_cancelled()))
+        .join(line_sums(named(shop["order_item"])), "order_id")
+        .join(payment_sums(named(shop["payment"])), "order_id", "left")
         .select(
             "order_id",
             "stored",

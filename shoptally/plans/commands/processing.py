@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from shoptally.model.tables import TABLES
 from shoptally.model.vocabulary import CANCEL_ORDER, CREATE_ORDER, OPERATIONS, REGISTER_PAYMENT
+from shoptally.operators.narrowing import IdFilter
 from shoptally.plans.commands.cancellation import decide_cancellations, returned_lines
 from shoptally.plans.commands.creation import REPLAYED, decide_creations
 from shoptally.plans.commands.effects import Decisions, Effects
-from shoptally.plans.commands.payments import decide_payments, refuse_after_cancellation
+from shoptally.plans.commands.payments import (
+    decide_payments,
+    payable_orders,
+    refuse_after_cancellation,
+)
 from shoptally.plans.tenancy.guard import ALLOWED, guard_writes
 from shoptally.session import side_by_side
 from shoptally.sources.changes import Append, Change
@@ -105,13 +110,16 @@ def _decide(shop: Shop, calls: DataFrame, rules: Rules) -> Decisions:
         return calls.where(F.col("operation") == operation)
 
     creations = payments = cancellations = returned = None
+    named = None if rules.operation == CREATE_ORDER else IdFilter.of(calls, "order_id")
     if REGISTER_PAYMENT in rules.operations:
-        payments = decide_payments(of_kind(REGISTER_PAYMENT), shop, own_orders_only=rules.guarded)
+        accounts = payable_orders(shop, named)
+        payments = decide_payments(of_kind(REGISTER_PAYMENT), accounts, rules.guarded)
     if CANCEL_ORDER in rules.operations:
-        cancellations = decide_cancellations(of_kind(CANCEL_ORDER), shop["sales_order"], payments)
+        orders = named(shop["sales_order"])
+        cancellations = decide_cancellations(of_kind(CANCEL_ORDER), orders, payments)
         if payments is not None:
             payments = refuse_after_cancellation(payments, cancellations)
-        returned = materialize(returned_lines(cancellations, shop["order_item"]))
+        returned = materialize(returned_lines(cancellations, named(shop["order_item"])))
     if CREATE_ORDER in rules.operations:
         creations = decide_creations(of_kind(CREATE_ORDER), shop, rules.basic, returned)
     return Decisions(creations, payments, cancellations, returned, turned_away, rules.basic)

@@ -25,21 +25,31 @@ def is_dead() -> Column:
     return F.col("processed_at").isNull() & (F.col("retry_count") >= MAX_CLAIMS)
 
 
-def _claim_all(outbox: DataFrame, batch_size: int) -> DataFrame:
+def _check_batch_size(batch_size: int) -> None:
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
+
+
+def _claim_all(outbox: DataFrame) -> DataFrame:
     pending = outbox.where(is_pending()).distinct()
     return pending.withColumn("retry_count", F.col("retry_count") + 1)
 
 
 def claim_batch(outbox: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """The oldest `batch_size` pending events, with this claim counted."""
-    return _claim_all(outbox, batch_size).orderBy(_OLDEST_FIRST).limit(batch_size)
+    """The oldest `batch_size` pending events, with this claim counted.
+
+    They are chosen by their keys alone, so only their own payloads are ever shuffled.
+    """
+    _check_batch_size(batch_size)
+    queue = outbox.where(is_pending()).select(_OLDEST_FIRST).distinct()
+    oldest = queue.orderBy(_OLDEST_FIRST).limit(batch_size)
+    return _claim_all(outbox.join(oldest, EVENT_KEY, "left_semi"))
 
 
 def batch_pending_events(outbox: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """All pending events, claimed once and dealt into consecutive batches, oldest first."""
-    claimed = _claim_all(outbox, batch_size)
+    _check_batch_size(batch_size)
+    claimed = _claim_all(outbox)
     queue = Ordering.of(outbox.where(is_pending()), [], _OLDEST_FIRST)
     return queue.running_sums(claimed, {"place": F.lit(1)}).selectExpr(
         *claimed.columns,

@@ -11,6 +11,7 @@ from shoptally.functions.dates import instant, is_within, utc_date
 from shoptally.model.tables import TABLES
 from shoptally.model.vocabulary import DELETE
 from shoptally.operators.groups import lookup, union_all
+from shoptally.operators.narrowing import covering_ranges
 from shoptally.plans.history.orders import last_changes, merge_changes
 from shoptally.plans.reports.sales import daily_sales, order_totals_of_few, read_sales
 from shoptally.settings import DEFAULT_AS_OF
@@ -68,12 +69,12 @@ def snapshot_keys(orders: DataFrame) -> DataFrame:
 
 
 def orders_of_days(orders: DataFrame, days: DataFrame) -> DataFrame:
-    """The orders that have one of some `snapshot_keys`. Their range lets the scan skip files."""
-    first, last = days.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
-    if first is None:
-        return orders.limit(0)
-    in_range = orders.where(is_within("order_date", first, last + timedelta(days=1)))
-    dated = in_range.withColumn("snapshot_date", utc_date("order_date"))
+    """The orders that have one of some `snapshot_keys`. The scan skips files of other dates."""
+    is_touched = F.lit(False)
+    for first, last in covering_ranges(days, F.unix_date("snapshot_date")):
+        start, end = (date(1970, 1, 1) + timedelta(days=day) for day in (first, last + 1))
+        is_touched |= is_within("order_date", start, end)
+    dated = orders.where(is_touched).withColumn("snapshot_date", utc_date("order_date"))
     return lookup(dated, days, SNAPSHOT_KEY, "left_semi").select(orders.columns)
 
 

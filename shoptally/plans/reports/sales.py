@@ -12,6 +12,7 @@ from shoptally.functions.commerce import is_finalised, line_total
 from shoptally.functions.dates import month_start, utc_date
 from shoptally.functions.money import money, money_sum, ratio
 from shoptally.operators.groups import lookup
+from shoptally.operators.narrowing import IdFilter
 from shoptally.sources.shop import Shop
 
 MONTHLY_SALES_VIEW = "vw_monthly_sales"
@@ -28,21 +29,9 @@ def line_sums(items: DataFrame) -> DataFrame:
 
 def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per sale with its gross value, discount, net value and units."""
-    return _totals(orders, line_sums(items))
-
-
-def order_totals_of_few(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """`order_totals` for a stored subset of the orders.
-
-    If the subset is small enough to broadcast, Spark drops all other lines before adding any up.
-    """
-    return _totals(orders, line_sums(items).join(orders, "order_id", "left_semi"))
-
-
-def _totals(orders: DataFrame, sums: DataFrame) -> DataFrame:
     return (
         orders.where(is_finalised())
-        .join(sums, "order_id")
+        .join(line_sums(items), "order_id")
         .select(
             "order_id",
             "tenant_id",
@@ -57,6 +46,11 @@ def _totals(orders: DataFrame, sums: DataFrame) -> DataFrame:
     )
 
 
+def order_totals_of_few(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """`order_totals` for a stored subset of the orders. Other lines aren't shuffled, or even read."""
+    return order_totals(orders, IdFilter.of(orders, "order_id")(items))
+
+
 def finalised_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The lines of all sales, with their `line_total` and their order's tenant, buyer and date."""
     headers = orders.where(is_finalised()).select(

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from shoptally import Shop
 from shoptally.operators.groups import lookup, matching, overlay
+from shoptally.operators.narrowing import MAX_RANGES, IdFilter, covering_ranges
 from shoptally.operators.ordering import Ordering
+from shoptally.plans.commands.payments import payable_orders
+from shoptally.plans.integration.outbox import claim_batch
 from shoptally.plans.reports.inventory import run_stock_cover
 from shoptally.plans.reports.sales import line_sums, run_monthly_sales
 from shoptally.sources.changes import Replace, Upsert
@@ -83,3 +86,25 @@ def test_a_filter_on_the_key_reaches_an_upserted_table(spark, target, plan_of, k
     shop.publish({"table": Upsert(rows.limit(2), [key])})
     plan = plan_of(shop["table"].where(f"{key} = {value}"))
     assert re.search(rf"table/0+1-\w+\]\nPushedFilters: .*EqualTo\({key},", plan)
+
+
+def test_ranges_cover_all_ids_and_skip_the_gap_to_an_old_one(spark):
+    ids = spark.range(10**6, 10**6 + 500).union(spark.range(7, 8))
+    assert covering_ranges(ids, F.col("id")) == [(7, 7), (10**6, 10**6 + 499)]
+    scattered = spark.range(999).select(F.xxhash64("id").alias("id"))
+    assert len(covering_ranges(scattered, F.col("id"))) <= MAX_RANGES
+    assert IdFilter.of(scattered, "id")(scattered.union(ids)).count() == pytest.approx(999, abs=3)
+    assert IdFilter.of(ids.where("id < 0"), "id")(ids).isEmpty()
+
+
+def test_payment_calls_narrow_each_table_and_shuffle_it_once(spark, messy, no_broadcasts, plan_of):
+    named = IdFilter.of(spark.range(3, 6).toDF("order_id"), "order_id")
+    plan = plan_of(payable_orders(Shop(spark, messy), named))
+    assert plan.count("hashpartitioning(order_id") == 3
+    assert plan.count("GreaterThanOrEqual(order_id,3), LessThanOrEqual(order_id,5)") == 3
+
+
+def test_a_claim_shuffles_no_payloads_of_the_backlog(spark, messy, plan_of):
+    plan = plan_of(claim_batch(Shop(spark, messy)["outbox_event"]), "simple")
+    before_the_cut = plan[plan.index("TakeOrderedAndProject") :]
+    assert "BroadcastHashJoin" in plan and "payload" not in before_the_cut
