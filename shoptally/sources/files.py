@@ -39,6 +39,11 @@ class Files:
         matches = system.globStatus(located)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         stream = system.open(located)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptally.model.tables import TABLES
 from shoptally.operators.groups import union_all
 from shoptally.sources.changes import StoredTable
+from shoptally.sources.files import Files
 
 # Rows are hashed into this many lanes. Lane n hands out the ids n, n + LANES, n + 2 * LANES, ...
 LANES = 10_000
@@ -29,26 +30,34 @@ _MENTIONS = {
 class Ids:
     """Hands out ids for a shop's tables.
 
-    It remembers the folders it has read, so a stream reads only what its last batch has added.
+    Its `notes` name the highest ids found and the folders searched for them. They are kept in the
+    shop's editions, so a job reads only what has been added since the one before it.
     """
 
-    def __init__(self, spark: SparkSession, locate: Callable[[str], StoredTable | None]):
+    def __init__(
+        self, spark: SparkSession, locate: Callable[[str], StoredTable | None], notes: dict
+    ):
         self._spark = spark
+        self._files = Files(spark)
         self._locate = locate
         self._reading = Lock()
-        self._highest: dict[str, int] = {}
-        self._read_folders = {table: set() for table in TABLES}
+        self._highest: dict[str, int] = dict(notes.get("highest", {}))
+        self._searched: dict[str, list[str]] = dict(notes.get("searched", {}))
+
+    @property
+    def notes(self) -> dict:
+        with self._reading:
+            return {"highest": dict(self._highest), "searched": dict(self._searched)}
 
     def last(self, *tables: str) -> dict[str, int]:
         """The highest id in use for each table, 0 if there is none."""
         with self._reading:
-            unread = [(table, *found) for table in tables for found in self._unread(table)]
-            if unread:
-                highest = union_all(ids for _, _, ids in unread).groupBy("owner").max("id")
+            found = {table: self._unsearched(table) for table in tables}
+            if unread := [ids for _, frames in found.values() for ids in frames]:
+                highest = union_all(unread).groupBy("owner").max("id")
                 for table, value in highest.dropna().collect():
                     self._highest[table] = max(value, self._highest.get(table, value))
-            for table, folders, _ in unread:
-                self._read_folders[table].update(folders)
+            self._searched |= {table: versions for table, (versions, _) in found.items()}
             return {table: self._highest.get(table, 0) for table in tables}
 
     def assign(
@@ -69,12 +78,19 @@ class Ids:
             .drop("_lane", "_turn")
         )
 
-    def _unread(self, table: str) -> list[tuple[list[str], DataFrame]]:
-        """The folders that may hold ids of `table` and haven't been read, each with those ids."""
-        unread = []
+    def _unsearched(self, table: str) -> tuple[list[str], list[DataFrame]]:
+        """The versions of all folders that may hold ids of `table`, and the ids in the new ones."""
+        known, versions, unread = set(self._searched.get(table, ())), [], []
         for holder, ids in {table: TABLES[table].id_column, **_MENTIONS.get(table, {})}.items():
-            stored = self._locate(holder)
-            if stored and (folders := sorted(set(stored.folders) - self._read_folders[table])):
-                rows = self._spark.read.schema(stored.schema).parquet(*folders)
-                unread.append((folders, rows.selectExpr(f"'{table}' AS owner", f"{ids} AS id")))
-        return unread
+            if not (stored := self._locate(holder)):
+                continue
+            current = {folder: self._version(folder) for folder in stored.folders}
+            versions += current.values()
+            if new := [folder for folder, version in current.items() if version not in known]:
+                rows = self._spark.read.schema(stored.schema).parquet(*new)
+                unread.append(rows.selectExpr(f"'{table}' AS owner", f"{ids} AS id"))
+        return versions, unread
+
+    def _version(self, folder: str) -> str:
+        """A job's folder never changes, but an export's may get further files."""
+        return f"{folder} {self._files.size(folder)}" if folder.endswith(".parquet") else folder

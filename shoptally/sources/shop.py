@@ -53,9 +53,8 @@ class Shop:
         self._publishing = Lock()
         self._edition_is_open = False
         self.edition = 0
-        self.ids = Ids(spark, self._stored)
         self._own: dict[str, StoredTable] = {}
-        latest = self._files.last_match(f"{self.folder}/_editions/*.json")
+        listing, latest = {}, self._files.last_match(self._editions)
         if path := self._edition_path(edition) if edition else latest:
             listing = json.loads(self._files.read_text(path))
             self.edition = listing["edition"]
@@ -68,6 +67,7 @@ class Shop:
                 for name, table in TABLES.items()
                 if f"{name}.parquet" in exported
             }
+        self.ids = Ids(spark, self._stored, listing.get("ids", {}))
 
     def branch(self, target: str | None, inherit: Collection[str] | None = None) -> "Shop":
         """Open `target` for writing, or a new folder if it is None.
@@ -212,6 +212,10 @@ class Shop:
         finally:
             self._edition_is_open = False
 
+    @property
+    def _editions(self) -> str:
+        return f"{self.folder}/_editions/*.json"
+
     def _edition_path(self, edition: int) -> str:
         return f"{self.folder}/_editions/{edition:010d}.json"
 
@@ -220,6 +224,7 @@ class Shop:
             "edition": edition,
             "own": _tables_to_json(self._own),
             "inherited": _tables_to_json(self._inherited),
+            "ids": self.ids.notes,
         }
         path = self._edition_path(edition)
         try:

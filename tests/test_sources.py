@@ -1,9 +1,11 @@
 """Reading against declared schemas, and publishing all or nothing."""
 
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from shoptally import Shop
@@ -13,6 +15,7 @@ from shoptally.sources import changes
 from shoptally.sources.changes import Append, Replace, Upsert
 from shoptally.sources.scratch import materialize, short_lived_scratch, work_folder
 from tests.support.exports import add_file
+from tests.support.exports import add_file
 from tests.support.results import rows_of, values_of
 
 
@@ -109,3 +112,21 @@ def test_short_lived_scratch_is_removed_and_other_scratch_stays(spark):
         assert all(file.is_relative_to(urlparse(work_folder(spark)).path) for file in files)
     assert not any(file.exists() for file in files)
     assert lasting.count() == 3
+
+
+def test_a_later_job_searches_only_new_folders_for_ids(spark, export, target):
+    folder = export(payment=[{"payment_id": 50}])
+    shop = Shop(spark, folder).branch(target)
+    for _ in range(2):
+        new = shop.ids.assign(spark.range(1).toDF("order_id"), "payment", ["order_id"])
+        shop.publish({"payment": Append(new)})
+    highest = max(values_of(shop["payment"], "payment_id"))
+
+    reading = DataFrameReader.parquet
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=reading) as read:
+        assert Shop(spark, folder).branch(target).ids.last("payment") == {"payment": highest}
+    (searched,) = [path for call in read.call_args_list for path in call.args[1:]]
+    assert "/payment/0000000002-" in searched
+
+    add_file(folder, "payment", [{"payment_id": 2**50}])
+    assert Shop(spark, folder).branch(target).ids.last("payment") == {"payment": 2**50}
