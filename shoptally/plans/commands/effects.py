@@ -15,6 +15,7 @@ from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.commands.cancellation import with_units_returned
 from shoptally.plans.commands.creation import explain_creations
 from shoptally.plans.commands.payments import SETTLED
+from shoptally.plans.commands.stock import stock_changes
 from shoptally.plans.history.audit import AUDIT, audit_entries
 from shoptally.plans.integration.events import build_events
 from shoptally.settings import actor
@@ -65,14 +66,17 @@ class Effects:
             "sales_order": (True, self._orders),
             "order_item": (creates, self._order_items),
             "payment": (self._decisions.payments is not None, self._payments),
-            "product": (moves_stock, self._stock),
             "stock_movement": (moves_stock, self._stock_movements),
             "order_status_history": (moves_stock and not self._basic, self._status_history),
             "outbox_event": (moves_stock and not self._basic, self._events),
             "idempotency_ledger": (creates and not self._basic, self._request_keys),
             AUDIT: (audited, self._audit_trail),
         }
-        self._shop.publish({table: build for table, (applies, build) in effects.items() if applies})
+        changes = {table: build for table, (applies, build) in effects.items() if applies}
+        if moves_stock:
+            moves = self._movements().select("product_id", signed_quantity().alias("units"))
+            changes |= stock_changes(self._shop, moves)
+        self._shop.publish(changes)
 
     def _numbered(self, rows: DataFrame, table: str, *within_call: str) -> DataFrame:
         return conform(self._shop.ids.assign(rows, table, ["command_id", *within_call]), table)
@@ -124,13 +128,6 @@ class Effects:
     def _stock_movements(self) -> Change:
         return Append(self._numbered(self._movements(), "stock_movement", "place"))
 
-    def _stock(self) -> Change:
-        moved = self._movements().groupBy("product_id").agg(F.sum(signed_quantity()).alias("moved"))
-        products = self._shop["product"].join(moved, "product_id")
-        # The sum is kept as a bigint, so that one absurd quantity can't fail the whole batch.
-        stock = F.col("stock_quantity") + F.col("moved")
-        return Upsert(products.withColumn("stock_quantity", stock).drop("moved"), ["product_id"])
-
     def _announced_writes(self) -> DataFrame:
         return self.order_writes.where(F.isnotnull("event_type"))
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from shoptally.model.vocabulary import CANCEL_ORDER, CREATE_ORDER, REGISTER_PAYMENT
 from shoptally.plans.commands.cancellation import cancellation_restock, orders_to_cancel
 from shoptally.plans.commands.creation import check_request_lines, stock_after_orders
-from shoptally.plans.commands.processing import COMMAND_LOG, Rules, apply_commands
-from shoptally.plans.loading.posting import with_stock_after
-from shoptally.sources.changes import Replace
+from shoptally.plans.commands.processing import COMMAND_LOG, Rules, apply_commands, open_calls
+from shoptally.plans.commands.stock import advance_stock, take_back_advances
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
 
@@ -21,13 +20,6 @@ def _decide_feed(spark: SparkSession, data_dir: str, target: str | None, rules:
     return log.where(F.col("operation") == rules.operation) if rules.operation else log
 
 
-def _publish_stock(source: Shop, target: str | None, stock: DataFrame) -> DataFrame:
-    # Starting from the source's products and not the target's makes a rerun harmless.
-    stock = materialize(stock)
-    source.branch(target).publish({"product": Replace(with_stock_after(source["product"], stock))})
-    return stock
-
-
 def run_create_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn create-order calls into orders, with tenant checks, request keys, history and events."""
     log = _decide_feed(spark, data_dir, target, Rules(CREATE_ORDER))
@@ -81,16 +73,23 @@ def run_stock_after_orders(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish each product's stock once all create-order calls have been admitted in turn."""
-    source = Shop(spark, data_dir)
-    calls = source["order_command"].where(F.col("operation") == CREATE_ORDER).distinct()
-    return _publish_stock(source, target, stock_after_orders(calls, source))
+    shop = Shop(spark, data_dir).branch(target)
+    with shop.one_edition():
+        take_back_advances(shop, [CREATE_ORDER])
+        calls = open_calls(shop, shop["order_command"], Rules(CREATE_ORDER))
+        stock = materialize(stock_after_orders(calls, shop))
+        advance_stock(shop, CREATE_ORDER, stock.selectExpr("product_id", "-units_reserved units"))
+    return stock
 
 
 def run_cancellation_restock(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish each product's stock with the units of all cancellable orders given back."""
-    source = Shop(spark, data_dir)
-    cancelled = orders_to_cancel(source["order_command"], source["sales_order"])
-    stock = cancellation_restock(cancelled, source["order_item"], source["product"])
-    return _publish_stock(source, target, stock)
+    shop = Shop(spark, data_dir).branch(target)
+    with shop.one_edition():
+        take_back_advances(shop, [CANCEL_ORDER])
+        cancelled = orders_to_cancel(shop["order_command"], shop["sales_order"])
+        stock = materialize(cancellation_restock(cancelled, shop["order_item"], shop["product"]))
+        advance_stock(shop, CANCEL_ORDER, stock.selectExpr("product_id", "units_returned units"))
+    return stock

@@ -21,6 +21,7 @@ from shoptally.plans.commands.payments import (
     payable_orders,
     refuse_after_cancellation,
 )
+from shoptally.plans.commands.stock import take_back_advances
 from shoptally.plans.tenancy.guard import ALLOWED, guard_writes
 from shoptally.session import side_by_side
 from shoptally.sources.changes import Append, Change
@@ -64,14 +65,15 @@ def apply_commands(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
     Returns every write to an order, with its row `before` and `after`.
     """
     numbered = {table for kind in rules.operations for table in _NUMBERED_TABLES[kind]}
-    decisions = side_by_side(
-        {
-            "decisions": lambda: _decide(shop, _open_calls(shop, commands, rules), rules),
-            "ids in use": lambda: shop.ids.last(*numbered),
-        }
-    )["decisions"]
-    effects = Effects(shop, decisions)
     with shop.one_edition():
+        take_back_advances(shop, rules.operations)
+        decisions = side_by_side(
+            {
+                "decisions": lambda: _decide(shop, open_calls(shop, commands, rules), rules),
+                "ids in use": lambda: shop.ids.last(*numbered),
+            }
+        )["decisions"]
+        effects = Effects(shop, decisions)
         side_by_side(
             {
                 "effects": lambda: effects.publish(rules.audited),
@@ -81,7 +83,7 @@ def apply_commands(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
     return effects.order_writes
 
 
-def _open_calls(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
+def open_calls(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
     """The distinct calls that are still to be decided."""
     if rules.operation:
         commands = commands.where(F.col("operation") == rules.operation)

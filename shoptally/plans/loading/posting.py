@@ -1,6 +1,7 @@
 """Posting imported orders: the payments, stock movements and stock that they imply.
 
 An order counts as posted to a ledger once that ledger mentions it, so a rerun adds nothing.
+Movements that are derived on their own wait in `stock_due` until their stock is posted too.
 """
 
 from datetime import timedelta
@@ -12,8 +13,9 @@ from shoptally.functions.commerce import first_verdict, is_finalised
 from shoptally.functions.dates import later_by
 from shoptally.model.tables import TABLES
 from shoptally.model.vocabulary import SALE_REASON, STOCK_OUT
-from shoptally.operators.groups import in_full_files, lookup
+from shoptally.operators.groups import in_full_files, lookup, matching, union_all
 from shoptally.operators.ranking import number_rows
+from shoptally.plans.commands.stock import stock_changes
 from shoptally.plans.reports.sales import finalised_lines, order_totals
 from shoptally.session import side_by_side
 from shoptally.sources.changes import Append, Replace
@@ -23,6 +25,7 @@ from shoptally.sources.shop import Shop, conform
 PAYMENT_DELAY = timedelta(minutes=30)
 SALE_QUARANTINE = "sale_quarantine"
 LINE_QUARANTINE = "finalised_line_quarantine"
+STOCK_DUE = "stock_due"
 
 _MOVEMENTS = "stock_movement"
 # The tables that make up an import. Ledgers lying next to them are not part of it.
@@ -68,13 +71,6 @@ def stock_after_sales(products: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-def with_stock_after(products: DataFrame, stock: DataFrame) -> DataFrame:
-    """All products, with `stock_after` as their new stock where `stock` has a row for them."""
-    updated = products.join(stock.select("product_id", "stock_after"), "product_id", "left")
-    new_stock = F.coalesce("stock_after", "stock_quantity")
-    return updated.withColumn("stock_quantity", new_stock).drop("stock_after")
-
-
 def post_finalised_orders(shop: Shop) -> DataFrame:
     """Publish payments, movements and stock of all unposted sales together; return the stock."""
 
@@ -85,16 +81,20 @@ def post_finalised_orders(shop: Shop) -> DataFrame:
         shop.publish({"order_without_payment": Replace(_unposted_orders(shop, "payment"))})
 
     def post_stock() -> DataFrame:
-        products = shop["product"]
-        lines = _unposted_lines(shop).join(products, "product_id", "left_semi")
+        products, orders, derived = shop["product"], _unposted_orders(shop, _MOVEMENTS), []
+        if STOCK_DUE in shop:
+            derived = [shop[STOCK_DUE]]
+            orders = orders.unionByName(matching(shop["sales_order"], *derived, ["order_id"]))
+        lines = finalised_lines(orders, shop["order_item"]).join(products, "product_id", "left_semi")
+        lines = shop.unseen(lines, ["order_item_id"], STOCK_DUE)
         movements = derive_stock_movements(shop.ids.assign(lines, _MOVEMENTS, ["order_item_id"]))
         shop.publish({_MOVEMENTS: Append(conform(movements, _MOVEMENTS))})
-        stock = materialize(stock_after_sales(products, shop.last_written(_MOVEMENTS)))
+        sold = union_all([shop.last_written(_MOVEMENTS), *derived])
+        stock = materialize(stock_after_sales(products, sold))
         shop.publish(
-            {
-                "product": Replace(with_stock_after(products, stock)),
-                "overdrawn_product": Replace(stock.where("overdrawn")),
-            }
+            stock_changes(shop, stock.selectExpr("product_id", "-units_sold AS units"))
+            | {"overdrawn_product": Replace(stock.where("overdrawn"))}
+            | {STOCK_DUE: Replace(due.limit(0)) for due in derived}
         )
         return stock
 
@@ -155,8 +155,12 @@ def run_derive_stock_movements(
         return Append(derive_stock_movements(numbered))
 
     rejected = shop.unseen(lines.where("verdict IS NOT NULL"), ["order_item_id"], LINE_QUARANTINE)
-    shop.publish({_MOVEMENTS: movements, LINE_QUARANTINE: Append(in_full_files(rejected))})
-    return shop.last_written(_MOVEMENTS)
+    with shop.one_edition():
+        shop.publish({_MOVEMENTS: movements, LINE_QUARANTINE: Append(in_full_files(rejected))})
+        written = shop.last_written(_MOVEMENTS)
+        due = written.select("order_item_id", "order_id", "product_id", "quantity")
+        shop.publish({STOCK_DUE: Append(due)})
+    return written
 
 
 def run_post_finalised_orders(
