@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.operators.components import connected_components
 from shoptally.operators.groups import lookup, union_all
 from shoptally.operators.ordering import Ordering
 from shoptally.settings import max_task_rows
@@ -65,6 +66,20 @@ def refused_requests(claims: DataFrame) -> DataFrame:
         pending = materialize(_without_decided(pending, verdicts, queues))
 
 
+def by_rivalry(claims: DataFrame) -> DataFrame:
+    """The claims on scarce resources, each in the smallest scope that it can be decided in.
+
+    Two scarce resources share a scope only if a chain of requests connects them.
+    """
+    resource = F.concat_ws(" ", *_RESOURCE)
+    scarce = _contended(claims).withColumns({"resource": resource, "node": F.xxhash64(resource)})
+    scarce = materialize(scarce)
+    hubs = scarce.groupBy("request_id").agg(F.min("node").alias("a"))
+    edges = scarce.join(hubs, "request_id").selectExpr("scope", "a", "node AS b").where("a != b")
+    rivals = lookup(scarce, connected_components(edges.distinct()), ["node"])
+    return materialize(rivals.withColumn("scope", F.coalesce("component", "node")).select(_CLAIM))
+
+
 def _large_scopes(claims: DataFrame, limit: int) -> DataFrame:
     return claims.groupBy("scope").count().where(F.col("count") > limit)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptally.operators.admission import refused_requests
 
 ARRIVAL = ["requested_at", "command_id"]
+AS_REQUEST = ["requested_at AS arrived_at", "command_id AS request_id"]
 
 
 def arrival() -> Column:
@@ -20,8 +21,7 @@ def stored_orders(orders: DataFrame) -> DataFrame:
 
 def admitted_calls(eligible: DataFrame, claims: DataFrame) -> DataFrame:
     """The `command_id` of each eligible call whose claims all fit when its turn comes."""
-    requests = claims.withColumnsRenamed({"command_id": "request_id", "requested_at": "arrived_at"})
-    refused = refused_requests(requests).toDF("command_id")
+    refused = refused_requests(claims).toDF("command_id")
     return eligible.select("command_id").join(refused, "command_id", "left_anti")
 
 

@@ -8,9 +8,16 @@ from shoptally.functions.commerce import first_verdict, line_total
 from shoptally.functions.dates import later_by
 from shoptally.functions.money import money
 from shoptally.model.vocabulary import CREATE_ORDER, KEY_LIFETIME
+from shoptally.operators.admission import by_rivalry
 from shoptally.operators.groups import lookup, matching, union_all
 from shoptally.operators.ordering import Ordering
-from shoptally.plans.commands.calls import ARRIVAL, admitted_calls, arrival, with_accepted
+from shoptally.plans.commands.calls import (
+    ARRIVAL,
+    AS_REQUEST,
+    admitted_calls,
+    arrival,
+    with_accepted,
+)
 from shoptally.plans.integration.idempotency import REQUEST_KEY, creation_calls
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
@@ -131,14 +138,14 @@ def _screen(calls: DataFrame, shop: Shop, basic: bool, restocks: DataFrame | Non
 def _admitted(screened: DataFrame, basic: bool) -> DataFrame:
     """The calls that pass their own checks, and find their stock and key still free."""
     eligible = screened.where("is_eligible")
-    request = ("0 AS scope" if basic else "tenant_id AS scope", *ARRIVAL)
+    request = ("0 AS scope" if basic else "tenant_id AS scope", *AS_REQUEST)
     stock = ("string(product_id) AS resource", "quantity AS amount", "stock AS capacity")
     claims = eligible.select("*", F.inline("lines")).selectExpr(*request, *stock)
     if not basic:
         # A key is a resource with one unit: only the first call that succeeds uses it up.
         key = ("'key ' || idempotency_key AS resource", "1 AS amount", "1 AS capacity")
         claims = claims.unionByName(eligible.selectExpr(*request, *key))
-    return admitted_calls(eligible, claims)
+    return admitted_calls(eligible, by_rivalry(claims))
 
 
 def _priced_lines(

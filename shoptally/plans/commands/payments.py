@@ -12,6 +12,7 @@ from shoptally.operators.narrowing import IdFilter
 from shoptally.operators.ordering import Ordering
 from shoptally.plans.commands.calls import (
     ARRIVAL,
+    AS_REQUEST,
     admitted_calls,
     arrival,
     stored_orders,
@@ -41,7 +42,7 @@ def decide_payments(
         F.col("method").isin(*PAYMENT_METHODS)
     )
     claims = eligible.selectExpr(
-        *ARRIVAL, "order_id AS scope", "0 AS resource", "amount", "due - paid AS capacity"
+        *AS_REQUEST, "order_id AS scope", "0 AS resource", "amount", "due - paid AS capacity"
     )
     per_order = Ordering.of(screened, ["order_id"], ARRIVAL)
     booked = per_order.running_sums(

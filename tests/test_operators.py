@@ -6,13 +6,22 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptally.operators.admission import refused_requests
+from shoptally.operators.admission import by_rivalry, refused_requests
 from shoptally.operators.as_of import as_of_join
 from shoptally.operators.components import connected_components
 from shoptally.operators.ordering import Ordering
 from shoptally.operators.ranking import number_rows, rank_values, score_tiles
 from tests.support.results import rows_of, values_of
 
+CLAIMS = "scope int, arrived_at int, request_id bigint, resource int, amount int, capacity int"
+
+
+@pytest.fixture(autouse=True)
+def generated_code(setting):
+    """Runs the operators compiled, as in production. The tests of the jobs interpret them."""
+    with setting("spark.sql.codegen.wholeStage", True):
+        yield
+
 
 @pytest.fixture(scope="module")
 def skewed(spark) -> DataFrame:
@@ -99,8 +108,7 @@ def assert_served_in_turn(spark, claims: list[tuple]) -> None:
             taken |= after
         else:
             refused.append(request[2])
-    schema = "scope int, arrived_at int, request_id bigint, resource int, amount int, capacity int"
-    found = refused_requests(spark.createDataFrame(claims, schema))
+    found = refused_requests(spark.createDataFrame(claims, CLAIMS))
     assert values_of(found, "request_id") == sorted(refused)
 
 
@@ -119,6 +127,20 @@ def test_admission_of_a_chain_in_which_each_request_depends_on_the_last(spark, t
     assert_served_in_turn(spark, [(0, n, n, n + side, 1, 1) for n in range(50) for side in (0, 1)])
 
 
+def test_only_requests_that_compete_share_a_scope(spark):
+    plentiful = 99
+    wanted = {1: [1], 2: [1, 2], 3: [2], 4: [3], 5: [3], 6: [4]}
+    claims = [
+        (0, request, request, resource, 1, 50 if resource == plentiful else 1)
+        for request, resources in wanted.items()
+        for resource in (*resources, plentiful)
+    ]
+    rivals = by_rivalry(spark.createDataFrame(claims, CLAIMS))
+    scopes = rivals.groupBy("scope").agg(F.sort_array(F.collect_set("request_id")).alias("ids"))
+    assert values_of(scopes, "ids") == [[1, 2, 3], [4, 5]]
+    assert values_of(refused_requests(rivals), "request_id") == [2, 5]
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, tiny_tasks):
     chain = Random(3).sample(range(300), 300)
     edges = [(1, a, b) for a, b in zip(chain, chain[1:])]
