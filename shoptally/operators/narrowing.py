@@ -1,6 +1,7 @@
 """Reading only the part of a large table that a batch of keys can refer to."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ def covering_ranges(rows: DataFrame, value: Column) -> list[tuple[int, int]]:
     return ranges
 
 
+def near_in_time(table: DataFrame, batch: DataFrame, time: str, margin: timedelta) -> DataFrame:
+    """All rows of a table within `margin` of a row of the batch, by a filter that skips files."""
+    is_near, micros = F.lit(False), margin // timedelta(microseconds=1)
+    for first, last in covering_ranges(batch, F.unix_micros(time)):
+        start, end = (F.timestamp_micros(F.lit(at)) for at in (first - micros, last + micros))
+        is_near |= F.col(time).between(start, end)
+    return table.where(is_near)
+
+
 @dataclass(frozen=True)
 class IdFilter:
     """Keeps all rows that have one of a batch's ids, and few others, without a shuffle.

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.model.vocabulary import CREATE_ORDER, REGISTER_PAYMENT
+from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.commands.processing import COMMAND_LOG, Rules, apply_commands
 from shoptally.plans.publishing.snapshot import SNAPSHOT, changed_days, ensure_snapshot, upsert_days
 from shoptally.sources.shop import Shop
-from shoptally.streaming.runner import BACKLOG, Pace, StreamJob
+from shoptally.streaming.runner import BACKLOG, Pace, Queue, StreamJob
+
+_CALLS = Queue(*ARRIVAL, decided_in=[COMMAND_LOG])
 
 
 def apply_lifecycle(shop: Shop, commands: DataFrame) -> None:
@@ -31,7 +34,7 @@ def _stream_calls(job: StreamJob, operation: str) -> DataFrame:
     is_of_kind = F.col("operation") == operation
     calls = job.feed("order_command").where(is_of_kind)
     handle = partial(apply_commands, rules=Rules(operation))
-    job.start_in_order(operation.lower(), calls, "requested_at", handle)
+    job.start_in_order(operation.lower(), calls, _CALLS, handle)
     return job.finish()[COMMAND_LOG].where(is_of_kind)
 
 
@@ -68,7 +71,7 @@ def run_stream_order_lifecycle(
     """Run all calls as one guarded stream that also feeds the audit trail and the snapshot."""
     job = StreamJob(spark, data_dir, target, pace)
     calls = job.feed("order_command")
-    job.start_in_order("order_lifecycle", calls, "requested_at", apply_lifecycle)
+    job.start_in_order("order_lifecycle", calls, _CALLS, apply_lifecycle)
     return job.finish()[COMMAND_LOG].select(
         "command_id", "requested_at", "operation", "tenant_id", "order_id", "outcome", "accepted"
     )

@@ -1,19 +1,24 @@
 """Streams of order writes: a current copy of the order table, and its audit trail."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.json_text import parse_json
 from shoptally.model.tables import ORDER_FIELDS
+from shoptally.operators.groups import matching, overlay
 from shoptally.plans.history.audit import AUDIT, audit_entries
-from shoptally.plans.history.orders import last_changes, order_writes
+from shoptally.plans.history.orders import WRITE_ORDER, last_changes, order_writes
 from shoptally.sources.changes import Append, Upsert
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
-from shoptally.streaming.runner import BACKLOG, Pace, StreamJob
+from shoptally.streaming.runner import BACKLOG, Pace, Queue, StreamJob
 
 APPLIED_CHANGES = "applied_order_change"
 
+_ORDER = ["order_id"]
+
 
 def _overwrite_orders(last: DataFrame, *extra: str) -> Upsert:
     written = last.where(~F.col("is_deleted")).select("order_id", *ORDER_FIELDS, *extra)
@@ -24,25 +29,42 @@ def upsert_orders(shop: Shop, last: DataFrame) -> None:
     shop.publish({"sales_order": _overwrite_orders(materialize(last), "changed_at")})
 
 
-def audit_writes(shop: Shop, changes: DataFrame) -> None:
+def audit_writes(exported: DataFrame, shop: Shop, changes: DataFrame) -> None:
     """Audit a batch against the shop's orders, and move those on for the next batch.
 
-    Applied ids are kept apart from the trail, because deleting an absent order leaves no record,
-    yet a later copy of that delete must not remove the order once it exists.
+    Applied writes are kept apart from the trail, because deleting an absent order leaves no record,
+    yet a later copy of that delete must not remove the order once it exists. A write that comes
+    after a newer one of its order overwrites nothing. Its before image is found by replaying the
+    order's writes from its `exported` row.
     """
     fresh = materialize(
         shop.unseen(changes.distinct(), ["change_id"], APPLIED_CHANGES, dated_by="changed_at")
     )
-    orders = shop["sales_order"]
+    orders, replayed, newest = shop["sales_order"], fresh, last_changes(fresh)
+    if APPLIED_CHANGES in shop:
+        overtaken = materialize(_overtaken_orders(shop[APPLIED_CHANGES], fresh))
+        if not overtaken.isEmpty():
+            orders = overlay(orders, overtaken, matching(exported, overtaken, _ORDER), _ORDER)
+            replayed = fresh.unionByName(matching(shop[APPLIED_CHANGES], overtaken, _ORDER))
+            newest = matching(last_changes(replayed), fresh, ["change_id"])
+
+    def records() -> Append:
+        return audit_entries(shop, matching(order_writes(orders, replayed), fresh, ["change_id"]))
+
     shop.publish(
-        {
-            AUDIT: lambda: audit_entries(shop, order_writes(orders, fresh)),
-            APPLIED_CHANGES: Append(fresh.select("change_id", "changed_at")),
-            "sales_order": _overwrite_orders(last_changes(fresh)),
-        }
+        {AUDIT: records, APPLIED_CHANGES: Append(fresh), "sales_order": _overwrite_orders(newest)}
     )
 
 
+def _overtaken_orders(applied: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The orders with a fresh write that is older than an applied one."""
+    position = F.struct(*WRITE_ORDER)
+    recent = applied.where(F.col("changed_at") >= fresh.agg(F.min("changed_at")).scalar())
+    newest = recent.groupBy(_ORDER).agg(F.max(position).alias("newest"))
+    oldest = fresh.groupBy(_ORDER).agg(F.min(position).alias("oldest"))
+    return oldest.join(newest, _ORDER).where("oldest < newest").select(_ORDER)
+
+
 def run_stream_order_upserts(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = BACKLOG
 ) -> DataFrame:
@@ -61,7 +83,9 @@ def run_stream_order_audit(
 ) -> DataFrame:
     """Write the audit trail continuously, finding each write's before image across batches."""
     job = StreamJob(spark, data_dir, target, pace)
-    job.start_in_order("order_audit", job.feed("order_change"), "changed_at", audit_writes)
+    queue = Queue(*WRITE_ORDER, decided_in=[APPLIED_CHANGES])
+    handle = partial(audit_writes, job.source["sales_order"])
+    job.start_in_order("order_audit", job.feed("order_change"), queue, handle)
     trail = job.finish()[AUDIT]
     before, after = (
         parse_json(image, "status string, discount_amount decimal(19,4)")

@@ -9,6 +9,7 @@ from shoptally.functions.dates import instant, later_by, utc_date
 from shoptally.functions.json_text import is_json_document
 from shoptally.model.vocabulary import MAX_CLAIMS, ORDER_CANCELLED, ORDER_CREATED
 from shoptally.operators.groups import union_all
+from shoptally.operators.narrowing import near_in_time
 from shoptally.plans.integration.outbox import DEAD_LETTERS, EVENT_KEY, is_pending, update_events
 from shoptally.sources.changes import Append
 from shoptally.sources.scratch import materialize
@@ -19,6 +20,7 @@ DELIVERED_EVENTS = "delivered_event"
 LIFECYCLE_EVENTS = "lifecycle_event"
 QUICK_CANCELLATIONS = "quick_cancellation"
 
+QUICK = timedelta(days=1)
 UNDELIVERABLE = "payload is not a JSON object or array"
 
 _AGGREGATE = ["tenant_id", "aggregate_type", "aggregate_id"]
@@ -67,7 +69,7 @@ def quick_cancellations(creations: DataFrame, cancellations: DataFrame) -> DataF
     cancelled = cancellations.where(F.col("event_type") == ORDER_CANCELLED).selectExpr(
         *_AGGREGATE, "event_id AS cancelled_event_id", "occurred_at AS cancelled_at"
     )
-    deadline = later_by("created_at", timedelta(days=1))
+    deadline = later_by("created_at", QUICK)
     return (
         created.withColumn("day", F.explode(F.array(utc_date("created_at"), utc_date(deadline))))
         .join(cancelled.withColumn("day", utc_date("cancelled_at")), [*_AGGREGATE, "day"])
@@ -93,7 +95,8 @@ def match_cancellations(shop: Shop, events: DataFrame) -> None:
     fresh = materialize(shop.unseen(events, EVENT_KEY, LIFECYCLE_EVENTS, dated_by="occurred_at"))
     sides = [(fresh, fresh)]
     if LIFECYCLE_EVENTS in shop:
-        sides += [(fresh, shop[LIFECYCLE_EVENTS]), (shop[LIFECYCLE_EVENTS], fresh)]
+        stored = near_in_time(shop[LIFECYCLE_EVENTS], fresh, "occurred_at", QUICK)
+        sides += [(fresh, stored), (stored, fresh)]
     pairs = union_all(quick_cancellations(*side) for side in sides)
     shop.publish({LIFECYCLE_EVENTS: Append(fresh), QUICK_CANCELLATIONS: Append(pairs)})
 

@@ -8,12 +8,13 @@ from shoptally.functions.commerce import first_verdict
 from shoptally.functions.dates import later_by
 from shoptally.model.vocabulary import CREATE_ORDER, KEY_LIFETIME
 from shoptally.operators.groups import lookup, matching, union_all
+from shoptally.operators.narrowing import near_in_time
 from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.integration.idempotency import REQUEST_KEY
 from shoptally.settings import max_task_rows
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
-from shoptally.streaming.runner import BACKLOG, Pace, StreamJob
+from shoptally.streaming.runner import BACKLOG, Pace, Queue, StreamJob
 
 PASSED = "passed_request"
 REPLAYS = "replayed_request"
@@ -22,6 +23,8 @@ CONFLICTS = "conflicting_request"
 # The most calls of one key that are gathered into an array, about 10 MB.
 MAX_FOLDED_CALLS = 100_000
 
+_CALLS = Queue(*ARRIVAL, decided_in=[PASSED, REPLAYS, CONFLICTS])
+
 
 def _call() -> Column:
     return F.struct(*ARRIVAL, "request_hash")
@@ -65,35 +68,42 @@ def passing_calls(calls: DataFrame) -> DataFrame:
 
 
 def _holders(shop: Shop, calls: DataFrame) -> DataFrame:
-    """Per key of a batch, the calls that hold it: the last one before, and those that now pass.
+    """Per key of a batch, the calls that hold it: those that passed before, and those that now do.
 
-    A key has one holder per lifetime, so these lists grow only with the days that a batch spans.
+    A key has about one holder per lifetime, so these lists grow only with the days that a batch
+    spans.
     """
-    holders = []
-    if PASSED in shop:
-        latest = shop[PASSED].groupBy(REQUEST_KEY).agg(F.max(_call()).alias("held"))
-        latest = materialize(matching(latest, calls, REQUEST_KEY))
-        holders.append(latest.withColumnRenamed("held", "call"))
-        is_free = F.isnull("held") | (F.col("call.requested_at") >= _expiry(F.col("held")))
-        calls = materialize(calls.join(latest, REQUEST_KEY, "left").where(is_free).drop("held"))
-    return (
-        union_all([*holders, passing_calls(calls)])
-        .groupBy(REQUEST_KEY)
-        .agg(F.collect_list("call").alias("holders"))
+
+    def listed(holders: DataFrame) -> DataFrame:
+        return holders.groupBy(REQUEST_KEY).agg(F.collect_list("call").alias("holders"))
+
+    if PASSED not in shop:
+        return listed(passing_calls(calls))
+    stored = materialize(matching(live_holders(shop[PASSED], calls), calls, REQUEST_KEY))
+    free = lookup(calls, listed(stored), REQUEST_KEY).where(_holder_of(F.col("call")).isNull())
+    return listed(union_all([stored, passing_calls(materialize(free.select(calls.columns)))]))
+
+
+def live_holders(passed: DataFrame, calls: DataFrame) -> DataFrame:
+    """The passed calls that can hold a key at the time of any of `calls`."""
+    recent = near_in_time(passed, calls.select("call.*"), "requested_at", KEY_LIFETIME)
+    return recent.select(*REQUEST_KEY, _call().alias("call"))
+
+
+def _holder_of(call: Column) -> Column:
+    """The latest of `holders` that isn't after a call and hasn't expired by then, if any."""
+    return F.array_max(
+        F.filter("holders", lambda held: (held <= call) & (call["requested_at"] < _expiry(held)))
     )
 
 
 def suppress_repeats(shop: Shop, calls: DataFrame) -> None:
     """Sort a batch's keyed calls into passed ones, replays and conflicts."""
-    seen_in = (PASSED, REPLAYS, CONFLICTS)
     fresh = materialize(
-        shop.unseen(calls.distinct(), ["command_id"], *seen_in, dated_by="requested_at")
+        shop.unseen(calls.distinct(), ["command_id"], *_CALLS.decided_in, dated_by="requested_at")
     )
     per_key = _holders(shop, fresh.select(*REQUEST_KEY, _call().alias("call")))
-    # A straggler that is older than every holder is held back by the first of them.
-    holder = F.coalesce(
-        F.array_max(F.filter("holders", lambda held: held <= _call())), F.array_min("holders")
-    )
+    holder = _holder_of(_call())
     is_conflict = holder["request_hash"] != F.col("request_hash")
     judged = lookup(fresh, per_key, REQUEST_KEY).select(
         *fresh.columns,
@@ -114,7 +124,7 @@ def run_stream_idempotent_requests(
     job = StreamJob(spark, data_dir, target, pace)
     calls = job.feed("order_command").where(F.col("operation") == CREATE_ORDER)
     keyed = calls.dropna(subset=[*REQUEST_KEY, "request_hash"])
-    job.start_in_order("idempotent_requests", keyed, "requested_at", suppress_repeats)
+    job.start_in_order("idempotent_requests", keyed, _CALLS, suppress_repeats)
     shop = job.finish()
     report = shop[PASSED].select("command_id", *REQUEST_KEY)
     for table, name in ((REPLAYS, "replays"), (CONFLICTS, "conflicts")):

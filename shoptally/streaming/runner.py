@@ -1,6 +1,6 @@
 """Running a stream into a shop's target."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Self
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoptally.functions.dates import later_by
-from shoptally.sources.changes import Replace
+from shoptally.sources.changes import Append, Change, Replace
 from shoptally.sources.scratch import materialize, short_lived_scratch
 from shoptally.sources.shop import Shop
 
@@ -25,9 +25,10 @@ class Pace:
     By default, all waiting files form one batch and the stream then ends. `files_per_batch` splits
     them by age. With `poll_seconds` the stream never ends and looks for new files that often.
 
-    Jobs that decide in order of time sort each batch, but can't undo an earlier one. With
-    `wait_seconds` they hold a row back until the feed has moved on by that much, so that rows that
-    are less late can still overtake it. A run without it releases all rows that are held.
+    Jobs that decide in order of time take in all waiting files before they decide any row. While
+    polling they can't undo an earlier batch: with `wait_seconds` they hold a row back until the
+    feed has moved on by that much, so that rows that are less late can still overtake it. Later
+    ones are decided when they come, and noted. A run without `wait_seconds` releases all rows.
     """
 
     files_per_batch: int | None = None
@@ -38,17 +39,37 @@ class Pace:
 BACKLOG = Pace()
 
 
+@dataclass(frozen=True)
+class Queue:
+    """Rows that are decided by `time` and then `id_column`, and end up in one of `decided_in`."""
+
+    time: str
+    id_column: str
+    decided_in: Sequence[str]
+
+    def progress(self, name: str, shop: Shop, due: DataFrame) -> dict[str, Change]:
+        """The changes that move a stream's position past `due`, and note new rows behind it."""
+        table, order = f"{name}_position", [self.time, self.id_column]
+        positions, changes = due.select(order), {}
+        if table in shop:
+            behind = due.where(F.struct(order) < shop[table].agg(F.max(F.struct(order))).scalar())
+            late = shop.unseen(behind.distinct(), order[1:], *self.decided_in, dated_by=self.time)
+            positions, changes = positions.union(shop[table]), {f"{name}_late": Append(late)}
+        return changes | {table: Replace(positions.orderBy(order, ascending=False).limit(1))}
+
+
 class StreamJob:
     """Feeds read from `data_dir`, and the shop in `target` that their batches are applied to."""
 
     def __init__(self, spark: SparkSession, data_dir: str, target: str | None, pace: Pace):
-        self._source = Shop(spark, data_dir)
+        self.source = Shop(spark, data_dir)
         self._pace = pace
         self._started: dict[str, tuple[StreamingQuery, StructType, Handler]] = {}
-        self.shop = self._source.branch(target)
+        self._releases: dict[str, Handler] = {}
+        self.shop = self.source.branch(target)
 
     def feed(self, table: str) -> DataFrame:
-        return self._source.stream(table, self._pace.files_per_batch)
+        return self.source.stream(table, self._pace.files_per_batch)
 
     def start(self, name: str, rows: DataFrame, handle: Handler, mode: str = "append") -> Self:
         """Pass each batch of `rows` to `handle`, keeping the stream's progress under `name`.
@@ -67,18 +88,29 @@ class StreamJob:
         self._started[name] = (query, rows.schema, handle)
         return self
 
-    def start_in_order(self, name: str, rows: DataFrame, time: str, handle: Handler) -> Self:
-        """Like `start`, but the rows that are newest by `time` wait for stragglers in a table."""
-        held, wait = _held_table(name), timedelta(seconds=self._pace.wait_seconds)
+    def start_in_order(self, name: str, rows: DataFrame, queue: Queue, handle: Handler) -> Self:
+        """Like `start`, but rows wait in `<name>_held_back` until their turn has come.
 
-        def release_due_rows(shop: Shop, batch: DataFrame) -> None:
-            waiting = materialize(batch.unionByName(shop[held]) if held in shop else batch)
-            is_due = later_by(time, wait) <= waiting.agg(F.max(time)).scalar()
+        Rows that arrive after a later one was decided are also listed in `<name>_late`.
+        """
+        held, wait = f"{name}_held_back", timedelta(seconds=self._pace.wait_seconds)
+
+        def take_in(shop: Shop, batch: DataFrame) -> None:
+            shop.publish({held: Append(batch)})
+
+        def release(shop: Shop, batch: DataFrame) -> None:
+            waiting = batch.unionByName(shop[held]) if held in shop else batch
+            is_due = F.lit(True)
+            if wait:
+                waiting = materialize(waiting)
+                is_due = later_by(queue.time, wait) <= waiting.agg(F.max(queue.time)).scalar()
+            due = waiting.where(is_due)
             with shop.one_edition():
-                handle(shop, waiting.where(is_due))
-                shop.publish({held: Replace(waiting.where(~is_due))})
+                shop.publish(queue.progress(name, shop, due) | {held: Replace(waiting.where(~is_due))})
+                handle(shop, due)
 
-        return self.start(name, rows, release_due_rows if wait or held in self.shop else handle)
+        self._releases[name] = release
+        return self.start(name, rows, release if self._pace.poll_seconds else take_in)
 
     def finish(self) -> Shop:
         """Wait for all started streams and return the shop. If one fails, the rest are stopped."""
@@ -90,9 +122,10 @@ class StreamJob:
             for query in running:
                 query.stop()
         for name, (query, schema, handle) in self._started.items():
-            if not _has_had_input(query) or _held_table(name) in self.shop:
+            if name in self._releases or not _has_had_input(query):
                 # An empty batch creates the stream's tables, and releases what needn't wait now.
-                self._apply(handle, self.shop.spark.createDataFrame([], schema))
+                nothing = self.shop.spark.createDataFrame([], schema).limit(0)
+                self._apply(self._releases.get(name, handle), nothing)
         return self.shop
 
     def _apply(self, handle: Handler, batch: DataFrame) -> None:
@@ -100,10 +133,6 @@ class StreamJob:
             handle(self.shop, batch)
 
 
-def _held_table(stream: str) -> str:
-    return f"{stream}_held_back"
-
-
 def _has_had_input(query: StreamingQuery) -> bool:
     progress = query.lastProgress
     return progress is not None and (progress.batchId > 0 or "addBatch" in progress.durationMs)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs depend on at scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptally import Shop
 from shoptally.operators.groups import lookup, matching, overlay
-from shoptally.operators.narrowing import MAX_RANGES, IdFilter, covering_ranges
+from shoptally.operators.narrowing import MAX_RANGES, IdFilter, covering_ranges, near_in_time
 from shoptally.operators.ordering import Ordering
 from shoptally.plans.commands.payments import payable_orders
 from shoptally.plans.integration.outbox import claim_batch
@@ -108,3 +109,9 @@ def test_a_claim_shuffles_no_payloads_of_the_backlog(spark, messy, plan_of):
     plan = plan_of(claim_batch(Shop(spark, messy)["outbox_event"]), "simple")
     before_the_cut = plan[plan.index("TakeOrderedAndProject") :]
     assert "BroadcastHashJoin" in plan and "payload" not in before_the_cut
+
+
+def test_the_times_of_a_batch_reach_the_scan_of_its_history(spark, messy, plan_of):
+    events = Shop(spark, messy)["outbox_event"]
+    plan = plan_of(near_in_time(events, events.limit(1), "occurred_at", timedelta(days=1)))
+    assert re.search(r"GreaterThanOrEqual\(occurred_at,.*LessThanOrEqual\(occurred_at,", plan)

@@ -95,6 +95,44 @@ def test_the_lifecycle_keeps_audit_trail_and_snapshot_in_step(
     assert rows_of(snapshot) != rows_of(run_daily_sales(spark, messy))
 
 
+@pytest.mark.parametrize("name", [name for name, (_, order) in FEEDS.items() if order])
+def test_a_backlog_gives_the_same_rows_from_unsorted_files(spark, messy, tmp_path, name):
+    job, table = all_jobs()[name], FEEDS[name][0]
+    rows = read_rows(messy, table)
+    Random(1).shuffle(rows)
+    folder = copy_export(messy, tmp_path / "export", **{table: rows[::3]})
+    for part in (rows[1::3], rows[2::3]):
+        add_file(folder, table, part)
+    assert rows_of(job(spark, folder, pace=Pace(files_per_batch=1))) == rows_of(job(spark, messy))
+
+
+def test_a_late_write_is_audited_in_its_place_and_overwrites_nothing(spark, export, target):
+    job = all_jobs()["stream_order_audit"]
+    first, late, newest = (
+        {"change_id": hour, "changed_at": later(hours=hour), "status": status}
+        for hour, status in enumerate(["PAID", "PENDING", "SHIPPED"])
+    )
+    folder = export(order_change=[first, newest])
+    job(spark, folder, target)
+    add_file(folder, "order_change", [late, first])
+    trail = rows_of(job(spark, folder, target), "change_id", "before_status", "after_status")
+    assert trail == [(0, None, "PAID"), (1, "PAID", "PENDING"), (2, "PAID", "SHIPPED")]
+    shop = Shop(spark, target)
+    assert values_of(shop["sales_order"], "status") == ["SHIPPED"]
+    assert values_of(shop["order_audit_late"], "change_id") == [1]
+
+
+def test_a_late_call_is_held_back_only_by_one_in_the_day_before_it(spark, export, target):
+    def calls(*hours: int) -> list[dict]:
+        return [create_call("key", command_id=at, requested_at=later(hours=at)) for at in hours]
+
+    job, folder = all_jobs()["stream_idempotent_requests"], export(order_command=calls(30, 71))
+    job(spark, folder, target)
+    add_file(folder, "order_command", calls(0, 53, 54, 80))
+    passed = rows_of(job(spark, folder, target), "command_id", "replays")
+    assert passed == [(0, 0), (30, 1), (54, 0), (71, 1)]
+
+
 def test_a_straggler_overtakes_writes_that_are_still_waiting(spark, export, target):
     job = all_jobs()["stream_order_audit"]
     writes = [
