@@ -23,6 +23,9 @@ from shoptally.sources.scratch import new_output_folder
 
 log = logging.getLogger(__name__)
 
+# By default a stream would ignore a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give `rows` exactly the declared columns and types of `table`; absent columns are null."""
@@ -118,17 +121,29 @@ class Shop:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a feed of an export as a stream of its files, oldest first."""
-        table = self._required(name)
-        if table.patches or len(table.parts) != 1:
+        if len(self._required(name).folders) != 1:
             raise InputError(f"{name} has been changed by jobs and is no longer a plain feed")
-        # By default Spark would ignore a file that is a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+        return self.stream_origin(name, files_per_batch)
+
+    def stream_origin(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Stream the folder that a table began as, without what jobs have changed since."""
+        table = self._required(name)
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Spark streams from a single file only if a glob names it.
         parent, _, leaf = table.parts[0].rpartition("/")
         return reader.parquet(f"{parent}/{{{leaf}}}")
 
+    def stream_new_folders(self, name: str) -> DataFrame:
+        """Stream each `folder` that a job adds to a table here, from when it is published."""
+        entry = "struct<parts array<string>, patches array<string>>"
+        schema = f"edition bigint, own struct<{name} {entry}>"
+        editions = self.spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+        folders = F.explode(F.concat(f"own.{name}.parts", f"own.{name}.patches")).alias("folder")
+        listed = editions.json(self._editions).select("edition", folders)
+        return listed.where("contains(folder, format_string('/%010d-', edition))").select("folder")
+
     def last_written(self, name: str) -> DataFrame:
         """The rows that the latest change of a table has inserted or overwritten."""
         return self._own[name].read_last_change(self.spark)

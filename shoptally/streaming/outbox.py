@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptally.functions.dates import instant, later_by, utc_date
 from shoptally.functions.json_text import is_json_document
 from shoptally.model.vocabulary import MAX_CLAIMS, ORDER_CANCELLED, ORDER_CREATED
-from shoptally.operators.groups import union_all
+from shoptally.operators.groups import matching, union_all
 from shoptally.operators.narrowing import near_in_time
 from shoptally.plans.integration.outbox import DEAD_LETTERS, EVENT_KEY, is_pending, update_events
 from shoptally.sources.changes import Append
@@ -47,11 +47,25 @@ def attempt_delivery(events: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def drain_events(shop: Shop, events: DataFrame) -> None:
-    """Deliver or give up a batch's waiting events, and acknowledge them in the same edition."""
-    tables = dict.fromkeys([DELIVERED_EVENTS, DEAD_LETTERS], events.columns)
-    waiting = events.where(F.isnull("processed_at")).distinct()
-    waiting = shop.unseen(waiting, EVENT_KEY, *tables, dated_by="occurred_at")
+def drain_events(shop: Shop, news: DataFrame) -> None:
+    """Deliver or give up the waiting events among some news, and acknowledge them in one edition.
+
+    News are events from the feed, or name a `folder` of events that a job has written. They may be
+    stale, so an event goes on from the furthest state that it has there or in the shop's outbox.
+    """
+    outbox = shop["outbox_event"]
+    tables = dict.fromkeys([DELIVERED_EVENTS, DEAD_LETTERS], outbox.columns)
+    if folders := [folder for (folder,) in news.select("folder").dropna().collect()]:
+        news = union_all([news, shop.spark.read.schema(outbox.schema).parquet(*folders)])
+    is_undelivered = F.isnull("processed_at")
+    named = materialize(news.where(is_undelivered & F.isnotnull("event_id")).select(outbox.columns))
+    unsettled = shop.unseen(named, EVENT_KEY, *tables, dated_by="occurred_at")
+    stored = matching(near_in_time(outbox, named, "occurred_at", timedelta()), unsettled, EVENT_KEY)
+    states = union_all([unsettled, stored])
+    waiting = last_per_key(states, EVENT_KEY, ["processed_at", "retry_count"]).where(is_undelivered)
+    # The drain hears of its own editions too, and mustn't answer them with further ones.
+    if DELIVERED_EVENTS in shop and (waiting := materialize(waiting)).isEmpty():
+        return
     settled = attempt_delivery(waiting, datetime.now(UTC))
     destination = F.when(F.isnull("processed_at"), DEAD_LETTERS).otherwise(DELIVERED_EVENTS)
     with shop.one_edition():
@@ -104,9 +118,20 @@ def match_cancellations(shop: Shop, events: DataFrame) -> None:
 def run_stream_outbox_drain(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = BACKLOG
 ) -> DataFrame:
-    """Deliver each waiting event once, give up after ten claims, and list how each one ended."""
+    """Deliver each waiting event once, give up after ten claims, and list how each one ended.
+
+    That covers the feed's events, and those that jobs write to `data_dir` or to the target.
+    """
     job = StreamJob(spark, data_dir, target, pace)
-    shop = job.start("outbox_drain", job.feed("outbox_event"), drain_events).finish()
+
+    def latest() -> Shop:
+        return Shop(spark, data_dir).branch(job.shop.folder)
+
+    feed = job.source.stream_origin("outbox_event", pace.files_per_batch)
+    written = [shop.stream_new_folders("outbox_event") for shop in (job.source, job.shop)]
+    news = union_all([feed, *written])
+    job.start("outbox_drain", news, lambda _, batch: drain_events(latest(), batch)).finish()
+    shop = latest()
     return union_all(
         shop[table].select(
             "event_id", "tenant_id", "event_type", F.lit(state).alias("state"), "retry_count"

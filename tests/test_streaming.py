@@ -9,6 +9,12 @@ import pytest
 
 from shoptally import Shop
 from shoptally.catalog import all_jobs, plain_sql
+from shoptally.plans.integration.outbox import (
+    RECEIPT_SCHEMA,
+    acknowledge,
+    claim_batch,
+    update_events,
+)
 from shoptally.plans.reports.sales import run_daily_sales
 from shoptally.streaming.runner import Pace
 from tests.support.exports import add_file, copy_export, create_call, later, read_rows
@@ -164,6 +170,41 @@ def test_the_drain_delivers_once_despite_a_stop(spark, export, target, stopped_b
     assert [bool(event["last_error"]) for event in outbox] == [False, True, False, False]
 
 
+def test_the_drain_delivers_what_the_order_jobs_write(spark, export, target, tmp_path):
+    jobs = all_jobs()
+    folder = export(
+        shop_customer=[{}],
+        product=[{}],
+        sales_order=[{}],
+        order_command=[create_call("key", (1, 1)), cancel_call(1)],
+    )
+    created, cancelled = (("Order" + kind, "DELIVERED", 1) for kind in ("Created", "Cancelled"))
+
+    def drained(source: str, into: str) -> list[tuple]:
+        report = jobs["stream_outbox_drain"](spark, source, into)
+        return rows_of(report, "event_type", "state", "retry_count")
+
+    jobs["create_orders"](spark, folder, target)
+    assert drained(target, str(tmp_path / "next")) == drained(folder, target) == [created]
+    jobs["cancel_orders"](spark, folder, target)
+    assert drained(target, str(tmp_path / "next")) == drained(folder, target) == [cancelled, created]
+    edition = Shop(spark, target).edition
+    assert drained(folder, target) == [cancelled, created]
+    assert Shop(spark, target).edition == edition
+
+
+def test_the_drain_respects_claims_and_receipts(spark, export, target):
+    folder = export(outbox_event=[{}, {}])
+    shop = Shop(spark, folder).branch(target)
+    for _ in range(3):
+        update_events(shop, claim_batch(shop["outbox_event"]))
+    receipts = spark.createDataFrame([("1", later(), None)], RECEIPT_SCHEMA)
+    update_events(shop, acknowledge(shop["outbox_event"], receipts))
+    report = all_jobs()["stream_outbox_drain"](spark, folder, target)
+    assert rows_of(report, "event_id", "state", "retry_count") == [("2", "DELIVERED", 4)]
+    assert values_of(Shop(spark, target)["outbox_event"], "retry_count") == [3, 4]
+
+
 def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, export, target):
     drain, folder = all_jobs()["stream_outbox_drain"], export(outbox_event=[{}])
     drain(spark, folder, target)
