@@ -50,7 +50,7 @@ class Check(ColumnRule):
     condition: str
 
     def is_broken(self) -> Column:
-        return F.expr(f"({self.column} {self.condition}) IS FALSE")
+        return F.expr(f"NOT ({self.column} {self.condition})")
 
 
 @dataclass(frozen=True)
@@ -147,7 +147,11 @@ CHECKS = (
     Check("audit_event", "action_type", _one_of(WRITE_ACTIONS)),
 )
 
-JSON_CHECKS = (JsonCheck("outbox_event", "payload"),)
+AUDIT_IMAGE_CHECKS = (
+    JsonCheck("audit_event", "before_json"),
+    JsonCheck("audit_event", "after_json"),
+)
+JSON_CHECKS = (JsonCheck("outbox_event", "payload"), *AUDIT_IMAGE_CHECKS)
 
 TEXT_LIMITS = (
     TextLimit("tenant", "legal_name", 160),
@@ -166,9 +170,16 @@ TEXT_LIMITS = (
     TextLimit("outbox_event", "last_error", 1000),
     TextLimit("order_status_history", "changed_by", 128),
     TextLimit("order_status_history", "reason", 300),
+    TextLimit("audit_event", "entity_id", 100),
     TextLimit("audit_event", "changed_by", 128),
 )
 
+# Loads enforce these too, but the profile of text columns leaves the short-lived ledger out.
+LEDGER_TEXT_LIMITS = (
+    TextLimit("idempotency_ledger", "operation", 80),
+    TextLimit("idempotency_ledger", "resource_id", 100),
+)
+
 FOREIGN_KEYS = (
     ForeignKey("shop_customer", "tenant_id", "tenant"),
     ForeignKey("product", "tenant_id", "tenant"),

@@ -12,6 +12,7 @@ from shoptally.model.constraints import (
     CHECKS,
     FOREIGN_KEYS,
     JSON_CHECKS,
+    LEDGER_TEXT_LIMITS,
     TEXT_LIMITS,
     UNIQUE_KEYS,
     applicable,
@@ -30,7 +31,7 @@ def screen(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> Dat
     lower id passes all of the above and has the same unique key.
     """
     checks = [check for check in (*CHECKS, *JSON_CHECKS) if check.table == table]
-    limits = [limit for limit in TEXT_LIMITS if limit.table == table]
+    limits = [limit for limit in (*TEXT_LIMITS, *LEDGER_TEXT_LIMITS) if limit.table == table]
     links = [link for link in applicable(FOREIGN_KEYS, parents) if link.table == table]
     linked = rows
     for link in links:

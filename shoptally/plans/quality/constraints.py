@@ -2,12 +2,15 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions.text import key_text, normalised
 from shoptally.model.constraints import (
+    AUDIT_IMAGE_CHECKS,
     CHECKS,
     FOREIGN_KEYS,
     STORED_TABLES,
@@ -15,6 +18,7 @@ from shoptally.model.constraints import (
     UNIQUE_KEYS,
     AnyRule,
     Check,
+    JsonCheck,
     TextLimit,
     UniqueKey,
     applicable,
@@ -35,6 +39,7 @@ _DELIVERY_KEYS = (
     UniqueKey("price_change", "change_id", ("change_id",)),
 )
 _NORMALISED_EMAIL = UniqueKey("shop_customer", "email_normalised", ("email",))
+_ROW_CHECKS = (*CHECKS, *AUDIT_IMAGE_CHECKS)
 
 
 def _grouped(shop: Shop, rules: Iterable[AnyRule], by: str) -> dict[str, list[AnyRule]]:
@@ -92,7 +97,7 @@ def orphans(shop: Shop) -> DataFrame:
 def check_violations(shop: Shop) -> DataFrame:
     """Each broken check with its row's key and the offending value, in one scan per table."""
 
-    def finding(check: Check):
+    def finding(check: Check | JsonCheck):
         return F.struct(
             F.when(check.is_broken(), check.name).alias("rule"),
             F.col(check.column).cast("string").alias("value"),
@@ -100,11 +105,11 @@ def check_violations(shop: Shop) -> DataFrame:
 
     return union_all(
         shop[table]
-        .where(F.expr(" OR ".join(f"NOT ({c.column} {c.condition})" for c in checks)))
+        .where(reduce(or_, (check.is_broken() for check in checks)))
         .select(
             F.inline(F.array(*map(finding, checks))), key_text(*TABLES[table].key).alias("row_key")
         )
-        for table, checks in _grouped(shop, CHECKS, "table").items()
+        for table, checks in _grouped(shop, _ROW_CHECKS, "table").items()
     ).dropna(subset="rule")
 
 
@@ -114,7 +119,7 @@ def check_summary(shop: Shop, violations: DataFrame) -> DataFrame:
         shop[table]
         .agg(F.count("*").alias("checked"))
         .select(F.explode(F.lit([check.name for check in checks])).alias("rule"), "checked")
-        for table, checks in _grouped(shop, CHECKS, "table").items()
+        for table, checks in _grouped(shop, _ROW_CHECKS, "table").items()
     )
     broken = violations.groupBy("rule").agg(F.count("*").alias("violations"))
     summary = checked.join(broken, "rule", "left").fillna(0)

@@ -17,6 +17,11 @@ from shoptally.operators.groups import last_per_key, overlay, union_all
 MAX_PATCHES = 16
 
 
+def is_exported(folder: str) -> bool:
+    """Whether a table's folder belongs to an export, rather than having been written by a job."""
+    return folder.endswith(".parquet")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The folders that hold a table. Columns that an older folder lacks read as null."""

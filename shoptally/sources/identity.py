@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptally.model.tables import TABLES
 from shoptally.operators.groups import union_all
-from shoptally.sources.changes import StoredTable
+from shoptally.sources.changes import StoredTable, is_exported
 from shoptally.sources.files import Files
 
 # Rows are hashed into this many lanes. Lane n hands out the ids n, n + LANES, n + 2 * LANES, ...
@@ -93,4 +93,4 @@ class Ids:
 
     def _version(self, folder: str) -> str:
         """A job's folder never changes, but an export's may get further files."""
-        return f"{folder} {self._files.size(folder)}" if folder.endswith(".parquet") else folder
+        return f"{folder} {self._files.size(folder)}" if is_exported(folder) else folder

@@ -16,8 +16,9 @@ from shoptally.errors import ConcurrentPublishError, InputError
 from shoptally.model.tables import TABLES
 from shoptally.operators.groups import lookup, matching, union_all
 from shoptally.session import side_by_side
-from shoptally.sources.changes import Change, StoredTable
+from shoptally.sources.changes import Change, StoredTable, is_exported
 from shoptally.sources.files import Files
+from shoptally.sources.footers import common_columns
 from shoptally.sources.identity import Ids
 from shoptally.sources.scratch import new_output_folder
 
@@ -113,8 +114,10 @@ class Shop:
     def checked(self, name: str, optional: Collection[str] = ()) -> DataFrame:
         """Read a table, failing on a declared column that Spark would silently fill with nulls."""
         table = self._required(name)
-        stored = table if name in self._own else self.spark.read.parquet(table.parts[0])
-        found = {*stored.schema.names, *optional}
+        found = set(table.schema.names)
+        for part in filter(is_exported, table.parts):
+            found &= common_columns(self.spark.read.schema(table.schema).parquet(part))
+        found.update(optional)
         if missing := [column for column in TABLES[name].columns if column not in found]:
             raise InputError(f"{name} lacks the columns {', '.join(missing)}")
         return table.read(self.spark)
