@@ -21,6 +21,8 @@ _HELP = {
     "data_dir": "an export, or the target of an earlier job",
     "target": "the folder to publish to; pass the same one again to resume or to add to it",
     "as_of": "the instant that counts as now, in UTC unless it names a zone",
+    "tenant_id": "see only the rows of this tenant, who must be active",
+    "audited": "record every write to an order in the audit trail",
     "strict": "end with status 1 and the lowest code if a test fails",
     "cutoff": "learn from the data before this instant, and predict what follows",
     "refit": "fit a new model, rather than use the one in the target",

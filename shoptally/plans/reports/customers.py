@@ -12,6 +12,7 @@ from shoptally.functions.money import compare_ratio, money_sum, ratio
 from shoptally.operators.ranking import cumulate_descending, rank_values, score_tiles
 from shoptally.plans.reports.finance import order_accounts
 from shoptally.plans.reports.sales import finalised_lines, read_sales
+from shoptally.plans.tenancy.scope import visible_shop
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
@@ -191,21 +192,25 @@ def run_tenant_customer_rfm(
     return tenant_customer_rfm(read_sales(shop), shop["shop_customer"], shop["tenant"], as_of)
 
 
-def run_pareto_customers(spark: SparkSession, data_dir: str, share: float = 0.80) -> DataFrame:
+def run_pareto_customers(
+    spark: SparkSession, data_dir: str, share: float = 0.80, tenant_id: int | None = None
+) -> DataFrame:
     """List the top customers who together bring the first `share` of net revenue."""
-    shop = Shop(spark, data_dir)
+    shop = visible_shop(spark, data_dir, tenant_id)
     return pareto_customers(read_sales(shop), shop["shop_customer"], share)
 
 
-def run_customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_customer_clv(spark: SparkSession, data_dir: str, tenant_id: int | None = None) -> DataFrame:
     """Estimate each customer's yearly value, and place their revenue among all customers."""
-    shop = Shop(spark, data_dir)
+    shop = visible_shop(spark, data_dir, tenant_id)
     return customer_clv(read_sales(shop), shop["shop_customer"])
 
 
-def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_cohort_retention(
+    spark: SparkSession, data_dir: str, tenant_id: int | None = None
+) -> DataFrame:
     """Show what share of each month's new buyers comes back in each later month."""
-    return cohort_retention(Shop(spark, data_dir)["sales_order"])
+    return cohort_retention(visible_shop(spark, data_dir, tenant_id)["sales_order"])
 
 
 def run_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

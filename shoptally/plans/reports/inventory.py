@@ -13,6 +13,7 @@ from shoptally.operators.ordering import Ordering
 from shoptally.operators.ranking import cumulate_descending
 from shoptally.plans.reports.products import abc_class
 from shoptally.plans.reports.sales import finalised_lines
+from shoptally.plans.tenancy.scope import visible_shop
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
@@ -217,10 +218,13 @@ def run_low_stock_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stock_cover(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    tenant_id: int | None = None,
 ) -> DataFrame:
     """Tell how many days each product's stock lasts at the demand of the last 30 days."""
-    shop = Shop(spark, data_dir)
+    shop = visible_shop(spark, data_dir, tenant_id)
     return stock_cover(shop["product"], shop["stock_movement"], as_of)
 
 

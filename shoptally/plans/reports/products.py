@@ -8,6 +8,7 @@ from shoptally.functions.dates import month_start
 from shoptally.functions.money import compare_ratio, money_sum, ratio
 from shoptally.operators.ranking import cumulate_descending, rank_values
 from shoptally.plans.reports.sales import allocate_discount, finalised_lines
+from shoptally.plans.tenancy.scope import TenantScope, visible_shop
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
 
@@ -92,7 +93,7 @@ def category_net_sales(orders: DataFrame, items: DataFrame, products: DataFrame)
     )
 
 
-def _read_lines(shop: Shop) -> DataFrame:
+def _read_lines(shop: Shop | TenantScope) -> DataFrame:
     return finalised_lines(shop["sales_order"], shop["order_item"])
 
 
@@ -107,17 +108,18 @@ def run_abc_classes(
     data_dir: str,
     a_share: float = CLASS_A_SHARE,
     b_share: float = CLASS_B_SHARE,
+    tenant_id: int | None = None,
 ) -> DataFrame:
     """Class products A, B or C by their cumulative contribution to revenue."""
-    shop = Shop(spark, data_dir)
+    shop = visible_shop(spark, data_dir, tenant_id)
     return abc_classes(_read_lines(shop), shop["product"], a_share, b_share)
 
 
 def run_product_month_ranking(
-    spark: SparkSession, data_dir: str, calendar: bool = False
+    spark: SparkSession, data_dir: str, calendar: bool = False, tenant_id: int | None = None
 ) -> DataFrame:
     """Rank products within each month by revenue, with their share and their growth."""
-    shop = Shop(spark, data_dir)
+    shop = visible_shop(spark, data_dir, tenant_id)
     return product_month_ranking(_read_lines(shop), shop["product"], calendar)
 
 

@@ -7,75 +7,34 @@ themselves; that takes permissions on the storage.
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.errors import Code, ShopError
+from shoptally.errors import ShopError
 from shoptally.model.tables import TABLES
-from shoptally.operators.groups import lookup, union_all
-from shoptally.plans.reports.customers import CUSTOMER_RFM_VIEW, customer_rfm
+from shoptally.operators.groups import union_all
+from shoptally.plans.reports import customers, inventory, products
 from shoptally.plans.reports.sales import (
     MONTHLY_SALES_VIEW,
+    finalised_lines,
     monthly_sales,
     order_totals,
     read_sales,
 )
+from shoptally.plans.tenancy.scope import PARENTS, TENANT_TABLES, TenantScope
 from shoptally.session import side_by_side
 from shoptally.settings import DEFAULT_AS_OF
-from shoptally.sources.changes import Append, Replace
-from shoptally.sources.scratch import materialize, new_output_folder
-from shoptally.sources.shop import Shop, conform
-
-# Tables with a tenant of their own, and tables that are visible through a parent.
-TENANT_TABLES = ("shop_customer", "product", "sales_order")
-PARENTS = {"order_item": "sales_order", "payment": "sales_order", "stock_movement": "product"}
-
-
-class TenantScope:
-    """A shop as one tenant sees it. The tenant can be set once."""
-
-    def __init__(self, shop: Shop, tenant_id: int | None = None):
-        self._shop = shop
-        self._tenant_id = None if tenant_id is None else self._admitted(tenant_id)
-
-    @property
-    def tenant_id(self) -> int | None:
-        return self._tenant_id
-
-    def set_tenant(self, tenant_id: int) -> None:
-        if self._tenant_id is not None:
-            raise PermissionError(f"this session already belongs to tenant {self._tenant_id}")
-        self._tenant_id = self._admitted(tenant_id)
-
-    def _admitted(self, tenant_id: int) -> int:
-        active = self._shop["tenant"].where("is_active")
-        if active.where(F.col("tenant_id") == tenant_id).isEmpty():
-            raise ShopError(Code.TENANT_NOT_ACTIVE, f"tenant {tenant_id} is unknown or inactive")
-        return int(tenant_id)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        """The visible rows of a table in PARENTS or of any table with a `tenant_id`."""
-        rows = self._shop[name]
-        if parent := PARENTS.get(name):
-            return lookup(rows, self[parent], TABLES[parent].key, "left_semi").select(rows.columns)
-        return rows.where(self._is_own())
-
-    def insert(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a table with a `tenant_id`, or none if any is another tenant's."""
-        rows = materialize(conform(rows, name))
-        if not rows.where(~self._is_own().eqNullSafe(True)).isEmpty():
-            raise PermissionError(f"only rows of tenant {self._tenant_id} may be added to {name}")
-        self._shop.publish({name: Append(rows)})
-
-    def _is_own(self) -> Column:
-        return F.col("tenant_id") == self._tenant_id
+from shoptally.sources.changes import Replace
+from shoptally.sources.scratch import new_output_folder
+from shoptally.sources.shop import Shop
 
 
 class TenantSession(TenantScope):
     """A `TenantScope` with a Spark session of its own, for querying by name in SQL.
 
     It offers the tenant's tables under their usual names, the view `vw_monthly_sales`, and the
-    table function `tenant_access(id)`, which has a row only for the session's tenant.
+    table function `tenant_access(id)`, which has a row only for the session's tenant. Further
+    reports become views through `offer`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, tenant_id: int | None = None):
@@ -90,10 +49,21 @@ class TenantSession(TenantScope):
     def sql(self, query: str) -> DataFrame:
         return self.spark.sql(query)
 
-    def offer_customer_rfm(self, as_of: datetime = DEFAULT_AS_OF) -> None:
-        """Score the tenant's buyers as they stand now, and offer them as `vw_customer_rfm`."""
-        scores = customer_rfm(self._sales(), self["shop_customer"], as_of)
-        scores.createOrReplaceTempView(CUSTOMER_RFM_VIEW)
+    def offer(self, *reports: str, as_of: datetime = DEFAULT_AS_OF) -> None:
+        """Offer reports on the tenant's rows as they stand now as `vw_<report>`; by default all."""
+        sales, buyers, goods = self._sales(), self["shop_customer"], self["product"]
+        lines = finalised_lines(self["sales_order"], self._shop["order_item"])
+        builders = {
+            "customer_rfm": lambda: customers.customer_rfm(sales, buyers, as_of),
+            "pareto_customers": lambda: customers.pareto_customers(sales, buyers),
+            "customer_clv": lambda: customers.customer_clv(sales, buyers),
+            "cohort_retention": lambda: customers.cohort_retention(self["sales_order"]),
+            "abc_classes": lambda: products.abc_classes(lines, goods),
+            "product_month_ranking": lambda: products.product_month_ranking(lines, goods),
+            "stock_cover": lambda: inventory.stock_cover(goods, self._shop["stock_movement"], as_of),
+        }
+        for report in reports or builders:
+            builders[report]().createOrReplaceTempView(f"vw_{report}")
 
     def _sales(self) -> DataFrame:
         return order_totals(self["sales_order"], self._shop["order_item"])

@@ -5,10 +5,13 @@ from pathlib import Path
 import pytest
 
 from shoptally import Shop, ShopError
+from shoptally.catalog import all_jobs, plain_sql
+from shoptally.errors import InputError
 from shoptally.plans.tenancy.guard import run_tenant_write_guard
-from shoptally.plans.tenancy.sessions import TenantScope, TenantSession, run_tenant_scoped_export
-from tests.support.exports import create_call
-from tests.support.results import rows_of, values_of
+from shoptally.plans.tenancy.scope import TENANT_TABLES, TenantScope
+from shoptally.plans.tenancy.sessions import TenantSession, run_tenant_scoped_export
+from tests.support.exports import copy_export, create_call, read_rows
+from tests.support.results import assert_matches_sql, rows_of, values_of
 
 
 @pytest.fixture
@@ -38,7 +41,7 @@ def test_a_session_sees_nothing_until_its_tenant_is_set_for_good(spark, folder):
 
 def test_a_session_offers_its_tenant_test_and_scores_to_sql(spark, folder):
     session = TenantSession(spark, folder, 2)
-    session.offer_customer_rfm()
+    session.offer("customer_rfm")
     assert rows_of(session.sql("SELECT id FROM range(5), LATERAL tenant_access(id)")) == [(2,)]
     assert rows_of(session.sql("SELECT customer_id FROM vw_customer_rfm")) == [(2,)]
 
@@ -59,13 +62,60 @@ def test_an_export_holds_whole_rows_of_one_tenant(spark, folder, target):
     assert "order_command" not in exported
 
 
-def test_an_insert_with_one_foreign_row_adds_none(spark, folder, target):
+@pytest.mark.parametrize(
+    "report",
+    [
+        "abc_classes",
+        "cohort_retention",
+        "customer_clv",
+        "pareto_customers",
+        "product_month_ranking",
+        "stock_cover",
+    ],
+)
+def test_other_tenants_change_no_figure_of_a_report(spark, messy, folder, tmp_path, report):
+    job = all_jobs()[report]
+    own = {
+        table: [row for row in read_rows(messy, table) if row["tenant_id"] == 1]
+        for table in TENANT_TABLES
+    }
+    alone, session = copy_export(messy, tmp_path / "alone", **own), TenantSession(spark, messy, 1)
+    session.offer(report)
+    for result in (job(spark, messy, tenant_id=1), session.sql(f"SELECT * FROM vw_{report}")):
+        assert_matches_sql(result, plain_sql(job), alone)
+    with pytest.raises(ShopError, match="54001"):
+        job(spark, folder, tenant_id=3)
+
+
+def new_products(spark, *changed: dict):
+    usual = {"tenant_id": "2", "category_id": "1", "sku": "A", "name": "Product", "unit_price": "5"}
+    rows = [tuple((usual | row).values()) for row in changed]
+    return spark.createDataFrame(rows, ", ".join(f"{column} string" for column in usual))
+
+
+def test_an_insert_with_one_foreign_or_faulty_row_adds_none(spark, folder, target):
     scope = TenantScope(Shop(spark, folder).branch(target), 2)
-    products = spark.range(2).selectExpr("id AS product_id", "IF(id = 0, 2, NULL) AS tenant_id")
     with pytest.raises(PermissionError):
-        scope.insert("product", products)
-    scope.insert("product", products.dropna())
-    assert values_of(Shop(spark, target)["product"], "product_id") == [0]
+        scope.insert("product", new_products(spark, {}, {"tenant_id": None, "sku": "B"}))
+    with pytest.raises(InputError, match="MISSING"):
+        scope.insert("product", new_products(spark, {}, {"unit_price": None, "sku": "B"}))
+    scope.insert("product", new_products(spark, {}))
+    with pytest.raises(InputError, match="DUPLICATE"):
+        scope.insert("product", new_products(spark, {"sku": "B"}, {}))
+    stored = Shop(spark, target)["product"].where("product_id > 0")
+    assert rows_of(stored, "sku", "stock_quantity", "reorder_level") == [("A", 0, 5)]
+
+
+def test_an_inserted_order_needs_a_visible_customer_and_is_audited(spark, folder, target):
+    scope = TenantScope(Shop(spark, folder).branch(target), 2)
+    orders = spark.range(1, 3).selectExpr("2 AS tenant_id", "id AS customer_id")
+    with pytest.raises(InputError, match="NO_PARENT"):
+        scope.insert("sales_order", orders, audited=True)
+    stored = scope.insert("sales_order", orders.where("customer_id = 2"), audited=True).first()
+    shop = Shop(spark, target)
+    assert (shop.edition, stored.status) == (1, "PENDING") and stored.order_id > 4
+    records = rows_of(shop["audit_event"], "tenant_id", "entity_id", "action_type")
+    assert records == [(2, str(stored.order_id), "INSERT")]
 
 
 def test_the_guard_files_allowed_calls_by_tenant(spark, folder, target):
