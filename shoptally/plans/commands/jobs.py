@@ -20,31 +20,35 @@ def _decide_feed(spark: SparkSession, data_dir: str, target: str | None, rules:
     return log.where(F.col("operation") == rules.operation) if rules.operation else log
 
 
-def run_create_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def run_create_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None, audited: bool = False
+) -> DataFrame:
     """Turn create-order calls into orders, with tenant checks, request keys, history and events."""
-    log = _decide_feed(spark, data_dir, target, Rules(CREATE_ORDER))
+    log = _decide_feed(spark, data_dir, target, Rules(CREATE_ORDER, audited=audited))
     return log.select("command_id", "outcome", "order_id")
 
 
 def run_create_orders_basic(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, audited: bool = False
 ) -> DataFrame:
     """Turn create-order calls into orders against stock alone, ignoring tenants and keys."""
-    log = _decide_feed(spark, data_dir, target, Rules(CREATE_ORDER, basic=True))
+    log = _decide_feed(spark, data_dir, target, Rules(CREATE_ORDER, basic=True, audited=audited))
     return log.select("command_id", "outcome", "order_total")
 
 
 def run_register_payments(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, audited: bool = False
 ) -> DataFrame:
     """Book payment calls up to each order's open amount, and mark settled orders as PAID."""
-    log = _decide_feed(spark, data_dir, target, Rules(REGISTER_PAYMENT))
+    log = _decide_feed(spark, data_dir, target, Rules(REGISTER_PAYMENT, audited=audited))
     return log.select("command_id", "order_id", "outcome", "paid_after")
 
 
-def run_cancel_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def run_cancel_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None, audited: bool = False
+) -> DataFrame:
     """Cancel orders on request: return their stock, record the transition and emit an event."""
-    log = _decide_feed(spark, data_dir, target, Rules(CANCEL_ORDER))
+    log = _decide_feed(spark, data_dir, target, Rules(CANCEL_ORDER, audited=audited))
     return log.select("command_id", "order_id", "outcome", "from_status", "units_returned")
 
 

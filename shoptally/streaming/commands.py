@@ -29,30 +29,38 @@ def apply_lifecycle(shop: Shop, commands: DataFrame) -> None:
         shop.publish({SNAPSHOT: upsert_days(changed, now)})
 
 
-def _stream_calls(job: StreamJob, operation: str) -> DataFrame:
+def _stream_calls(job: StreamJob, operation: str, audited: bool) -> DataFrame:
     """Apply the calls of one kind as they come, and return their log."""
     is_of_kind = F.col("operation") == operation
     calls = job.feed("order_command").where(is_of_kind)
-    handle = partial(apply_commands, rules=Rules(operation))
+    handle = partial(apply_commands, rules=Rules(operation, audited=audited))
     job.start_in_order(operation.lower(), calls, _CALLS, handle)
     return job.finish()[COMMAND_LOG].where(is_of_kind)
 
 
 def run_stream_create_orders(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    pace: Pace = BACKLOG,
+    audited: bool = False,
 ) -> DataFrame:
     """Admit orders from a stream of calls, and list the accepted ones with their totals."""
-    log = _stream_calls(StreamJob(spark, data_dir, target, pace), CREATE_ORDER)
+    log = _stream_calls(StreamJob(spark, data_dir, target, pace), CREATE_ORDER, audited)
     return log.where("accepted").select("command_id", "tenant_id", "customer_id", "order_total")
 
 
 def run_stream_register_payments(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    pace: Pace = BACKLOG,
+    audited: bool = False,
 ) -> DataFrame:
     """Book payments from a stream of calls, and show where each payable order they name stands."""
     job = StreamJob(spark, data_dir, target, pace)
     return (
-        _stream_calls(job, REGISTER_PAYMENT)
+        _stream_calls(job, REGISTER_PAYMENT, audited)
         .where(F.isnotnull("due"))
         .groupBy("order_id")
         .agg(
