@@ -85,7 +85,8 @@ def post_finalised_orders(shop: Shop) -> DataFrame:
         if STOCK_DUE in shop:
             derived = [shop[STOCK_DUE]]
             orders = orders.unionByName(matching(shop["sales_order"], *derived, ["order_id"]))
-        lines = finalised_lines(orders, shop["order_item"]).join(products, "product_id", "left_semi")
+        lines = finalised_lines(orders, shop["order_item"])
+        lines = lines.join(products, "product_id", "left_semi")
         lines = shop.unseen(lines, ["order_item_id"], STOCK_DUE)
         movements = derive_stock_movements(shop.ids.assign(lines, _MOVEMENTS, ["order_item_id"]))
         shop.publish({_MOVEMENTS: Append(conform(movements, _MOVEMENTS))})

@@ -47,7 +47,7 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def order_totals_of_few(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """`order_totals` for a stored subset of the orders. Other lines aren't shuffled, or even read."""
+    """`order_totals` for a stored subset of the orders. Other lines aren't shuffled."""
     return order_totals(orders, IdFilter.of(orders, "order_id")(items))
 
 

@@ -60,7 +60,7 @@ class TenantSession(TenantScope):
             "cohort_retention": lambda: customers.cohort_retention(self["sales_order"]),
             "abc_classes": lambda: products.abc_classes(lines, goods),
             "product_month_ranking": lambda: products.product_month_ranking(lines, goods),
-            "stock_cover": lambda: inventory.stock_cover(goods, self._shop["stock_movement"], as_of),
+            "stock_cover": lambda: inventory.stock_cover(goods, self["stock_movement"], as_of),
         }
         for report in reports or builders:
             builders[report]().createOrReplaceTempView(f"vw_{report}")

@@ -104,9 +104,9 @@ class StreamJob:
             if wait:
                 waiting = materialize(waiting)
                 is_due = later_by(queue.time, wait) <= waiting.agg(F.max(queue.time)).scalar()
-            due = waiting.where(is_due)
+            due, rest = waiting.where(is_due), waiting.where(~is_due)
             with shop.one_edition():
-                shop.publish(queue.progress(name, shop, due) | {held: Replace(waiting.where(~is_due))})
+                shop.publish(queue.progress(name, shop, due) | {held: Replace(rest)})
                 handle(shop, due)
 
         self._releases[name] = release

@@ -29,7 +29,8 @@ def test_a_write_and_its_record_appear_together(spark, export, target, job, acti
     )
     all_jobs()[job](spark, folder, target, audited=True)
     shop = Shop(spark, target)
-    records = shop["audit_event"].selectExpr("action_type", "get_json_object(after_json, '$.status')")
+    records = shop["audit_event"].selectExpr("action_type", "json_tuple(after_json, 'status')")
     assert rows_of(records) == [(action, status)]
     for earlier in range(1, shop.edition):
-        assert {"sales_order", "audit_event"}.isdisjoint(Shop(spark, target, earlier).written_tables)
+        written = Shop(spark, target, earlier).written_tables
+        assert "sales_order" not in written and "audit_event" not in written

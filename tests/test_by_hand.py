@@ -82,10 +82,11 @@ def test_balances_count_double_charges_and_lack_a_due_without_lines(run):
 
 def test_each_kind_of_payment_exception(run):
     paid = {1: 100, 2: 100.0001, 3: 99.9999, 5: 1}
+    unusual = [{"status": "CANCELLED"}, {"discount_amount": 101}, {"status": "PENDING"}]
     report = run(
         "payment_exceptions",
         payment=[{"order_id": order, "amount": amount} for order, amount in paid.items()],
-        **orders(*[{}] * 4, {"status": "CANCELLED"}, {"discount_amount": 101}, {"status": "PENDING"}),
+        **orders({}, {}, {}, {}, *unusual),
     )
     findings = ["OVERPAID", "UNDERPAID", "UNPAID", "REFUND_OWED", "NEGATIVE_DUE"]
     assert rows_of(report, "order_id", "finding") == list(enumerate(findings, 2))
@@ -206,7 +207,8 @@ def test_sessions_of_inactive_or_no_tenants_see_nothing(run):
 
 def test_each_verdict_on_a_requested_line(run):
     call = create_call("key", (1, 0), (1, 1), (9, 1), (2, 1), (3, 11), (4, 10))
-    report = run("check_request_lines", order_command=[call], product=[{}, {"tenant_id": 2}, {}, {}])
+    products = [{}, {"tenant_id": 2}, {}, {}]
+    report = run("check_request_lines", order_command=[call], product=products)
     assert [row[4:] for row in rows_of(report)] == [
         ("MALFORMED", None, None),
         ("REPEATED", None, None),
@@ -247,7 +249,8 @@ def test_a_fingerprint_ignores_the_key_and_the_order_of_lines(run):
         create_call("b", (9, 1), (40, 3), discount_amount=0, **buyer),
         create_call("c", (5, None), (None, 2), customer_id=None, discount_amount=1.5),
     ]
-    first, second, third = (row[1:] for row in rows_of(run("request_fingerprints", order_command=calls)))
+    report = run("request_fingerprints", order_command=calls)
+    first, second, third = (row[1:] for row in rows_of(report))
     assert first == second == (text, hashlib.sha256(text.encode()).hexdigest(), 2)
     assert third[::2] == ("1||1.5000|:2,5:", 1)
 
@@ -309,6 +312,7 @@ def test_accounts_chain_through_emails_and_documents_within_a_tenant(run):
 
 
 def test_each_kind_of_leak_between_tenants(run):
+    event = {"tenant_id": 4, "event_id": "e"}
     report = run(
         "dq_cross_tenant_links",
         sales_order=[{}],
@@ -316,7 +320,7 @@ def test_each_kind_of_leak_between_tenants(run):
         product=[{"tenant_id": 3}],
         order_item=[{}, {}, {"product_id": 9}],
         stock_movement=[{"order_id": 1}, {}],
-        outbox_event=[{"tenant_id": 4, "event_id": "e"}] * 2 + [{"tenant_id": 4, "aggregate_id": "01"}],
+        outbox_event=[event, event, {"tenant_id": 4, "aggregate_id": "01"}],
     )
     assert rows_of(report) == [
         ("CUSTOMER", 1, 2, 1, 1),
@@ -327,8 +331,8 @@ def test_each_kind_of_leak_between_tenants(run):
 
 
 def test_events_are_expected_from_the_date_of_the_first_one(run):
-    checked = {"order_date": later()}
-    headers = [checked, checked, checked | {"status": "CANCELLED"}, {"order_date": later(seconds=-1)}]
+    checked, older = {"order_date": later()}, {"order_date": later(seconds=-1)}
+    headers = [checked, checked, checked | {"status": "CANCELLED"}, older]
     events = [
         {"event_id": event, "aggregate_id": order, "occurred_at": later(hours=9)}
         for event, order in ("a1", "a1", "b2", "c2", "d3")
@@ -387,7 +391,8 @@ def test_stored_prices_are_held_against_the_last_change_so_far(run):
 
 def test_transitions_that_skip_or_go_backwards_are_irregular(run):
     changes = [{"status": status} for status in ("SHIPPED", "SHIPPED", "PAID", "SHIPPED")]
-    report = run("dq_status_transitions", sales_order=[{}], order_change=[*changes, {"order_id": 2}])
+    changes.append({"order_id": 2})
+    report = run("dq_status_transitions", sales_order=[{}], order_change=changes)
     assert rows_of(report) == [
         (None, "PAID", 1, 1, False),
         ("PAID", "SHIPPED", 2, 1, True),

@@ -22,7 +22,7 @@ from tests.support.results import rows_of
         ("load_ledgers", "stock_movement", "order_id"),
     ],
 )
-def test_a_load_fails_on_a_second_file_that_lacks_a_column(spark, export, target, job, table, column):
+def test_a_load_fails_if_a_second_file_lacks_a_column(spark, export, target, job, table, column):
     folder = export(**{table: [{}]})
     files = Path(folder, f"{table}.parquet")
     pq.write_table(pq.read_table(files).drop_columns(column), files / "part-1.parquet")

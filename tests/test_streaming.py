@@ -17,7 +17,7 @@ from shoptally.plans.integration.outbox import (
 )
 from shoptally.plans.reports.sales import run_daily_sales
 from shoptally.streaming.runner import Pace
-from tests.support.exports import add_file, copy_export, create_call, later, read_rows
+from tests.support.exports import add_file, cancel_call, copy_export, create_call, later, read_rows
 from tests.support.one_by_one import Clerk, calls_in_order
 from tests.support.results import assert_matches_sql, records, rows_of, values_of
 
@@ -179,15 +179,16 @@ def test_the_drain_delivers_what_the_order_jobs_write(spark, export, target, tmp
         order_command=[create_call("key", (1, 1)), cancel_call(1)],
     )
     created, cancelled = (("Order" + kind, "DELIVERED", 1) for kind in ("Created", "Cancelled"))
+    downstream = str(tmp_path / "downstream")
 
     def drained(source: str, into: str) -> list[tuple]:
         report = jobs["stream_outbox_drain"](spark, source, into)
         return rows_of(report, "event_type", "state", "retry_count")
 
     jobs["create_orders"](spark, folder, target)
-    assert drained(target, str(tmp_path / "next")) == drained(folder, target) == [created]
+    assert drained(target, downstream) == drained(folder, target) == [created]
     jobs["cancel_orders"](spark, folder, target)
-    assert drained(target, str(tmp_path / "next")) == drained(folder, target) == [cancelled, created]
+    assert drained(target, downstream) == drained(folder, target) == [cancelled, created]
     edition = Shop(spark, target).edition
     assert drained(folder, target) == [cancelled, created]
     assert Shop(spark, target).edition == edition
