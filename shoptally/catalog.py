@@ -5,6 +5,7 @@ import pkgutil
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,12 +22,18 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if name.startswith(_PREFIX):
-                    jobs[name.removeprefix(_PREFIX)] = function
+            jobs |= jobs_of(import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    return {
+        name.removeprefix(_PREFIX): function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if name.startswith(_PREFIX)
+    }
+
+
 def plain_sql(job: Job) -> str | None:
     """The job's result with default arguments, stated in DuckDB's SQL over the export's tables.
 

@@ -4,12 +4,12 @@ import argparse
 import dataclasses
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType
 from typing import get_args
 
-from shoptally.catalog import all_jobs
+from shoptally.catalog import Job, all_jobs
 from shoptally.errors import InputError, ShopError
 from shoptally.session import build_session
 from shoptally.streaming.runner import Pace
@@ -51,10 +51,10 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(option, type=_FROM_TEXT.get(kind, kind), **shared)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptally", description="Run one of the shop's jobs.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -66,9 +66,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run a job and return the exit status. A refusal or a failed test gives status 1."""
-    arguments = vars(build_parser().parse_args(argv))
+    jobs = jobs or all_jobs()
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, output, order_by, descending, show = map(
         arguments.pop, ("job", "output", "order_by", "descending", "show")
     )
@@ -76,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if pace:
         arguments["pace"] = Pace(**pace)
     try:
-        result = all_jobs()[name](build_session(), **arguments)
+        result = jobs[name](build_session(), **arguments)
     except (ShopError, InputError) as error:
         print(error, file=sys.stderr)
         return 1
