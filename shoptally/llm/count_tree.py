@@ -2,7 +2,7 @@
 
 Tokens are hashed into groups, and a set is the point made of its count in each group. Two sets
 share at most the smaller count per group. The sum of those minima against a box's upper corner
-therefore bounds the overlap with every set in the box (Zhang, Li, Wang, Zhang, Xing and Yuan, 2017).
+therefore bounds the overlap with every set in the box (Zhang et al., 2017).
 """
 
 from collections.abc import Iterator

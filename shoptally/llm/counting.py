@@ -99,9 +99,8 @@ class Corpus:
             frame.select("block", "shard", "counts", F.lit(index).alias("tally"))
             for index, frame in enumerate(counted)
         )
-        return self._blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-            call, schema
-        )
+        together = self._blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return together.applyInArrow(call, schema)
 
 
 def _encode(documents: pa.RecordBatch) -> pa.RecordBatch:
@@ -121,7 +120,8 @@ def _encode(documents: pa.RecordBatch) -> pa.RecordBatch:
 
 def _decode(blocks: pa.RecordBatch | pa.Table, row: int) -> Block:
     vocabulary = np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64)
-    sizes, words = (_unpack(blocks[name][row].as_py()).view(np.int64) for name in ("sizes", "words"))
+    sizes = _unpack(blocks["sizes"][row].as_py()).view(np.int64)
+    words = _unpack(blocks["words"][row].as_py()).view(np.int64)
     return Block(pa.Table.from_struct_array(blocks["rows"][row].values), sizes, vocabulary[words])
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptally.llm.arrays import bounds_of, list_array, mix, owners, ranges
+from shoptally.llm.arrays import bounds_of, list_array, mix, ranges
 from shoptally.llm.frames import parts_for, settle
 from shoptally.llm.small_world import Graph
 
@@ -90,9 +90,10 @@ def search_index(
         return pa.concat_tables([_FOUND.empty_table(), *found])
 
     queries = settle(usable_vectors(queries))
-    blocks, last_shard = parts_for(queries.count(), block_rows), index.agg(F.max("shard")).first()[0]
+    blocks = parts_for(queries.count(), block_rows)
+    last_shard = index.agg(F.max("shard")).first()[0] or 0
     asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    asked = asked.withColumn("shard", F.expr(f"explode(sequence(0L, {last_shard or 0}))"))
+    asked = asked.withColumn("shard", F.expr(f"explode(sequence(0L, {last_shard}))"))
     offered = index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
     found = (
         offered.groupBy("shard", "block")

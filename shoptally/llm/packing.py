@@ -32,8 +32,8 @@ def cut_into_pieces(
     """Tokenize each text, append `end_id`, and cut what exceeds `capacity` from the back.
 
     So only a first piece may be shorter than `capacity`, and a null or empty text is one piece of
-    one id. A piece has `doc_id`, its number `piece`, the ids before it as `start`, its `length`, and
-    its `token_ids` as little-endian unsigned 32-bit numbers, with their `ids_crc32`.
+    one id. A piece has `doc_id`, its number `piece`, the ids before it as `start`, its `length`,
+    and its `token_ids` as little-endian unsigned 32-bit numbers, with their `ids_crc32`.
     `tokenizer_file` is a `tokenizers` JSON file on the machine that submits the job.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

@@ -78,7 +78,8 @@ def _repeated_spans(texts: DataFrame, length: int, grams: int, shard_bytes: int)
     """
     places = texts.mapInArrow(
         partial(_cut, length, grams),
-        "key binary, start int, size int, copies long, anchor long, digest binary, periodic boolean",
+        "key binary, start int, size int, copies long, anchor long, digest binary, "
+        "periodic boolean",
     )
     places = settle(places)
     uses = F.expr("sum(copies + int(periodic))").alias("uses")

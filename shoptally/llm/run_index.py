@@ -2,9 +2,9 @@
 
 The Burrows-Wheeler transform of repetitive texts has few runs. The index keeps one entry per run,
 made from the suffixes sampled at the run's two ends (Gagie, Navarro and Prezza, 2018). A text is
-streamed backwards through it. Inside a run, the neighbouring suffixes are preceded by the same byte,
-so the matches with them grow by one. At a run's end the match passes to the nearest other run of
-that byte, and its length is known from the two samples (Bannai, Gagie and I, 2020).
+streamed backwards through it. Inside a run, the neighbouring suffixes are preceded by the same
+byte, so the matches with them grow by one. At a run's end the match passes to the nearest other run
+of that byte, and its length is known from the two samples (Bannai, Gagie and I, 2020).
 """
 
 import numpy as np

@@ -76,7 +76,8 @@ class Graph:
         targets, counts = targets[order[bounds[:-1]]], np.minimum(np.diff(bounds), degree)
         candidates = np.pad(layer[targets], ((0, 0), (0, counts.max())), constant_values=-1)
         used = (candidates >= 0).sum(axis=1)
-        candidates[owners(counts), ranges(used, counts)] = sources[order[ranges(bounds[:-1], counts)]]
+        arrivals = sources[order[ranges(bounds[:-1], counts)]]
+        candidates[owners(counts), ranges(used, counts)] = arrivals
         layer[targets] = candidates[:, :degree]
         if (full := used + counts > degree).any():
             layer[targets[full]] = self._select(targets[full], candidates[full], 2 * degree, degree)
@@ -102,7 +103,9 @@ class Graph:
         order = np.argsort(passed_over, axis=1, kind="stable")[:, :count]
         return np.take_along_axis(candidates, order, 1)
 
-    def _search_layer(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int):
+    def _search_layer(
+        self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
+    ) -> np.ndarray:
         """Best-first search, until every query has expanded all of its `width` best nodes."""
         stride = len(layer) + 1
         seen = np.zeros(len(queries) * stride, bool)

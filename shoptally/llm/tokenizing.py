@@ -81,8 +81,9 @@ class Encoder:
 
     def _word_ids(self, words: pa.Array) -> np.ndarray:
         raw = np.frombuffer("!".join(words.to_numpy(zero_copy_only=False)).encode(), np.uint8)
-        spelled, merge = _SPELLING[raw].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
-        return np.array([token.id for word in spelled.split("!") for token in merge(word)], "<u4")
+        spelled = _SPELLING[raw].tobytes().decode("utf-16-le").split("!")
+        merged = map(self._tokenizer.model.tokenize, spelled)
+        return np.array([token.id for tokens in merged for token in tokens], "<u4")
 
     def _chunk_ids(self, chunks: pa.Array) -> np.ndarray:
         return self._ids(chunks.to_pylist())
@@ -102,7 +103,8 @@ def _borders(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """Cut before a word's space, around a line break before a word, and before a clause mark."""
     raw = np.frombuffer(data, np.uint8)
     solid, letter, mark = (
-        np.frombuffer(data.translate(table), bool) for table in (_SOLID, _ASCII_LETTER, _CLAUSE_MARK)
+        np.frombuffer(data.translate(table), bool)
+        for table in (_SOLID, _ASCII_LETTER, _CLAUSE_MARK)
     )
     border = np.zeros(len(data) + 1, bool)
     border[text_bounds] = True

@@ -188,7 +188,7 @@ def _candidate_stretches(split_bytes: int, splits: Iterator[pa.RecordBatch]):
 
 
 def _reachable(stretches: DataFrame, most_splits: int) -> DataFrame:
-    """The stretches on the chain from offset 0. Each pass doubles the distance that `jump` spans."""
+    """The stretches on the chain from offset 0. Each pass doubles how far a `jump` leads."""
     if most_splits == 1:
         return stretches.where("start = 0")
     place = ["file", "start"]
@@ -208,7 +208,8 @@ def _reachable(stretches: DataFrame, most_splits: int) -> DataFrame:
 
 def _read_stretches(strict: bool, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for stretch, file in _opened(stretches):
-        archive, offset, rows = Archive(file, stretch["start"], stretch["end"]), stretch["start"], []
+        offset, rows = stretch["start"], []
+        archive = Archive(file, offset, stretch["end"])
         while offset < stretch["end"]:
             fields, payload, successor = archive.record(offset)
             head = None

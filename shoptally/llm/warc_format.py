@@ -45,7 +45,7 @@ class Archive:
         self._zipped = self._read(0, len(_GZIP_MAGIC)) == _GZIP_MAGIC
 
     def candidates(self) -> Iterator[tuple[int, int]]:
-        """The offset and the successor of all that looks like a record and starts in the stretch."""
+        """The offset and successor of all that looks like a record and starts in the stretch."""
         for found in re.finditer(re.escape(_GZIP_MAGIC if self._zipped else _MAGIC), self._window):
             offset = self._start + found.start()
             if offset < self._end and (successor := self.successor(offset)):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 Rows = list[tuple[int | None, str | None]]
 
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "row", "count", "stays", "score", "block", "size", "secrets", "length", "_bucket")
+CLASHING = ("key", "row", "count", "stays", "score", "block", "size", "length", "_bucket")
 
 _SYLLABLES = "ba de fi go hu ka lé mi no pü ra se ti vo wu".split()
 VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ("", *_SYLLABLES)]
@@ -21,7 +21,8 @@ VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ("", *_
 def prose(seed: int, n_words: int) -> str:
     """Sentences of invented words."""
     chance = random.Random(seed)
-    words = [chance.choice(VOCABULARY if chance.random() < 0.7 else _SYLLABLES) for _ in range(n_words)]
+    pools = (VOCABULARY if chance.random() < 0.7 else _SYLLABLES for _ in range(n_words))
+    words = [chance.choice(pool) for pool in pools]
     sentences = (" ".join(words[first : first + 11]) for first in range(0, n_words, 11))
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 

@@ -69,9 +69,8 @@ def test_the_threshold_is_inclusive(spark):
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(width=3, percent=90)], ids=str)
 def test_no_link_is_lost_between_tiny_blocks(spark, no_broadcasts, similarity):
     rows = odd_rows() + families()
-    classes = near_duplicate_classes(
-        documents(spark, rows), similarity=similarity, grain=Grain(50_000, 30_000), block_shingles=4000
-    )
+    sizes = {"grain": Grain(50_000, 30_000), "block_shingles": 4000}
+    classes = near_duplicate_classes(documents(spark, rows), similarity=similarity, **sizes)
     assert rows_of(classes) == by_all_pairs(rows, similarity)
 
 

@@ -62,12 +62,12 @@ def test_shards_are_merged_and_copies_tie_by_id(spark, tmp_path):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(1, [1.0, 0.0]), (2, [-1e30, 2.0]), (3, [1.0, 0.0]), (4, [1e-30, 1.0]), (5, [2.0, 0.0])]
+    usable = [(1, [1.0, 0.0]), (2, [-1e30, 2.0]), (3, [1.0, 0.0]), (4, [1e-30, 1.0])]
     odd = [(6, None), (7, []), (8, [0.0, -0.0]), (9, [1.0, None]), (10, [1.0, float("nan")])]
     odd += [(11, [float("-inf"), 1.0]), (None, [1.0, 1.0]), usable[0], (4, [0.0, 9.0])]
-    table = embeddings(spark, usable[:4] + [(5, [2.0])] + odd)
+    table = embeddings(spark, usable + [(5, [2.0])] + odd)
     found = search_index(build_index(table, shard_rows=3), table, block_rows=1)
-    assert rows_of(found) == by_all_products(usable, range(1, 6), 20)
+    assert rows_of(found) == by_all_products(usable + [(5, [2.0, 0.0])], range(1, 6), 20)
 
 
 def test_empty_tables(spark):

@@ -28,8 +28,8 @@ def folder(spark, tmp_path_factory):
 
 
 def test_every_stage_takes_effect_and_good_documents_come_out_whole(spark, folder):
-    ids = {}
-    for key, _, piece in rows_of(corpus_pipeline.run(spark, folder), "doc_id", "piece", "token_ids"):
+    ids, packed = {}, corpus_pipeline.run(spark, folder)
+    for key, _, piece in rows_of(packed, "doc_id", "piece", "token_ids"):
         ids[key] = ids.get(key, []) + np.frombuffer(piece, "<u4").tolist()
     tokenizer = Tokenizer.from_file(default_tokenizer())
     texts = {key: tokenizer.decode(own[:-1]) for key, own in ids.items()}

@@ -68,7 +68,8 @@ def test_the_job_is_accurate_on_labels_it_never_saw(spark, sample):
     trusted = values_of(trusted_documents(spark.read.parquet(f"{sample}/labels.parquet")), "doc_id")
     assert trusted == sorted(key for key, good in labels.items() if good and not held_out(key))
     rows = rows_of(run_quality_scores(spark, sample))
-    assert all(out == held_out(key) and verdict == (score >= 0.7) for key, out, score, verdict in rows)
+    for key, out, score, verdict in rows:
+        assert (out, verdict) == (held_out(key), score >= 0.7)
     for label in (0, 1):
         verdicts = [verdict for key, out, _, verdict in rows if out and labels.get(key) == label]
         assert verdicts.count(label) >= 0.9 * len(verdicts) > 0
