@@ -200,8 +200,7 @@ def _meetings(
 ) -> DataFrame:
     """Who still has to meet: per `block` and `wave`, its residents and one blockful of visitors."""
     placed = settle(placed)
-    tie_break = F.pmod(F.xxhash64("component"), F.lit(1 << 20)) / (1 << 20)
-    ranks = placed.groupBy("component").agg((F.count("*") + tie_break).alias("rank"))
+    ranks = placed.groupBy("component").agg(F.expr("struct(count(*) n, component) AS rank"))
     # If a signature is the first shingle that two sets share, only it and those after it can
     # overlap. That limits the size of a partner to `reach`.
     percent = similarity.percent
@@ -212,23 +211,20 @@ def _meetings(
         .withColumn("overlap", F.expr(f"({percent} * size + 99) div 100 + spare"))
         .withColumn("reach", F.expr(f"(100 + {percent}) * overlap div {percent} - size"))
     )
-    contested = (
-        holdings.groupBy("signature")
-        .agg(
-            F.max(F.struct("rank", "component"))["component"].alias("largest"),
-            (F.min("component") != F.max("component")).alias("several"),
-        )
-        .where("several")
-    )
-    holdings = settle(lookup(holdings.drop("signatures"), contested, ["signature"], "inner"))
-    hosts = holdings.groupBy("signature", F.struct("block", "component", "rank").alias("host")).agg(
-        F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
+    limits = [F.expr(limit) for limit in ("max(rank) top", "min(size) least", "max(reach) most")]
+    may_link = F.expr("size <= most AND least <= reach")
+    several = F.expr("min(component) != max(component) AS several")
+    contested = holdings.groupBy("signature").agg(*limits, several).where("several")
+    holdings = settle(
+        lookup(holdings, contested, ["signature"], "inner")
+        .where(may_link)
+        .select(*placed.columns, "signature", "size", "reach", "rank", F.expr("rank < top seeks"))
     )
+    hosts = holdings.groupBy("signature", F.col("block").alias("host")).agg(*limits)
     visitors = settle(
-        lookup(holdings.where("component != largest"), hosts, ["signature"], "inner")
-        .where("component != host.component AND block != host.block AND rank <= host.rank")
-        .where("size <= host_reach AND host_size <= reach")
-        .select("node", "weight", "component", "host.block")
+        lookup(holdings.where("seeks"), hosts, ["signature"], "inner")
+        .where(may_link & F.expr("rank < top AND block != host"))
+        .selectExpr("node", "weight", "component", "host AS block")
         .distinct()
     )
     waves = visitors.groupBy("block").agg(F.ceil(F.sum("weight") / block_shingles).alias("waves"))
