@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.arrays import list_array
-from shoptally.llm.frames import doc_id, utf8
+from shoptally.llm.frames import doc_id, settle, utf8
 from shoptally.llm.positive_unlabelled import Classifier, fit
 from shoptally.llm.text_features import FEATURES, text_features
 from shoptally.llm.texts import Texts, slice_bounds
@@ -33,16 +33,14 @@ def fit_quality_model(
     documents in the corpus, and is estimated if not given. Null, repeated and unknown ids in
     `trusted` have no effect. If no document is trusted, this warns and returns None.
     """
-    by_hash = F.xxhash64("doc_id")
-    present = trusted.select(doc_id()).intersect(documents.select(doc_id()))
-    chosen = F.broadcast(present.orderBy(by_hash).limit(sample_rows))
+    present = settle(trusted.select(doc_id()).intersect(documents.select(doc_id())))
+    chosen = F.broadcast(_thinned(present, sample_rows).orderBy("doc_id").limit(sample_rows))
     texts = documents.select(doc_id(), utf8())
     positives = _sample_features(texts.join(chosen, "doc_id"), sample_rows)
     if not len(positives):
         warnings.warn("no document is trusted, so none can be rejected", stacklevel=2)
         return None
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(documents.count()))
-    unlabelled = _sample_features(texts.where(draw < sample_rows), sample_rows)
+    unlabelled = _sample_features(_thinned(texts, sample_rows), sample_rows)
     return fit(positives, unlabelled if len(unlabelled) else positives, prior)
 
 
@@ -63,6 +61,11 @@ def drop_low_quality(
     return documents.where(quality_score(model) >= threshold)
 
 
+def _thinned(rows: DataFrame, wanted: int) -> DataFrame:
+    """About `wanted` rows, chosen by their hash; all if there are no more than that."""
+    return rows.where(F.pmod(F.xxhash64("*"), F.lit(max(1, rows.count()))) < wanted)
+
+
 def _features(column: pa.Array) -> np.ndarray:
     parts = (Texts.of(column[start:end].to_pylist()) for start, end in slice_bounds(column))
     return np.vstack([text_features(texts) for texts in parts])
