@@ -34,7 +34,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials, and count `n_chars` anew if there is one. Every row stays, as do nulls."""
+    """Redact credentials, and count `n_chars` anew if there is one. All rows and nulls stay."""
     masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
