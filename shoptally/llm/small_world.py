@@ -69,7 +69,10 @@ class Graph:
 
     def _link_back(self, layer: np.ndarray, sources: np.ndarray, chosen: np.ndarray) -> None:
         """Add the reverse links, and choose anew for the nodes that then have too many."""
-        rows, columns = np.nonzero(chosen >= 0)
+        mutual = (layer[chosen] == sources[:, None, None]).any(axis=2)
+        rows, columns = np.nonzero((chosen >= 0) & ~mutual)
+        if not len(rows):
+            return
         sources, targets, degree = sources[rows], chosen[rows, columns], layer.shape[1]
         order = np.lexsort([-np.vecdot(self.vectors[sources], self.vectors[targets]), targets])
         bounds = run_bounds(targets[order])
