@@ -40,13 +40,15 @@ class Forecaster:
     averages: Mapping[str, str] = field(default_factory=dict)
 
     def fit(self, examples: DataFrame) -> dict[str, float]:
-        """Weights by feature, from however few examples; without any, raise an InputError."""
+        """Weights by feature, from however few examples. None, or only blank ones, are an error."""
         rows = examples.selectExpr("*", f"double({self.label}) AS label", f"{self.trust} AS trust")
-        count, *averages = rows.selectExpr("count(*)", *self.averages.values()).first()
+        listed = ", ".join(self.features.values())
+        telling = f"count_if(exists(array(label, {listed}), value -> value != 0))"
+        count, *averages = rows.selectExpr(telling, *self.averages.values()).first()
         if not count:
             raise InputError(f"{self.table} has no history to learn from; choose a later cutoff")
         learned = {name: value or 0.0 for name, value in zip(self.averages, averages)}
-        features = array_to_vector(F.expr(f"array({', '.join(self.features.values())})"))
+        features = array_to_vector(F.expr(f"array({listed})"))
         model = GeneralizedLinearRegression(
             family=self.family, weightCol="trust", regParam=_RIDGE, tol=1e-4
         ).fit(rows.select("label", "trust", features.alias("features")))
