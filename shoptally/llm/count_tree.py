@@ -76,42 +76,57 @@ def _tile(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     return np.concatenate([_tile(points, members[:half]), _tile(points, members[half:])])
 
 
-def spanning_links(
-    sets: list[np.ndarray],
-    sizes: np.ndarray,
-    classes: np.ndarray,
-    indexed: np.ndarray,
-    probes: np.ndarray,
-    percent: int,
-) -> Iterator[tuple[int, int]]:
-    """Just enough links between `probes` and `indexed` sets to connect all the similar ones.
-
-    `sets` may leave out tokens that no other set has, while `sizes` count them. Sets with equal
-    `classes` are connected already. Connected sets are never compared, so a family of near copies
-    costs about one exact check per member.
+class SetJoin:
+    """Finds similar sets among the `indexed` ones.
+
+    `sets` may leave out tokens that no other set has, while `sizes` count them.
     """
-    lengths, tokens = np.array([len(members) for members in sets]), np.concatenate(sets)
-    vectors, starts, classes = count_vectors(tokens, lengths), bounds_of(lengths), classes.copy()
-    tree = CountTree(vectors[indexed], sizes[indexed])
-    numbers = np.unique(tokens, return_inverse=True)[1]
-    holder = np.full(len(numbers), -1, np.int32)
-
-    def confirmed(probe: int, partners: np.ndarray) -> np.ndarray:
-        common = holder[numbers[ranges(starts[partners], lengths[partners])]] == probe
-        overlap = np.add.reduceat(common, bounds_of(lengths[partners])[:-1], dtype=np.int64)
-        return partners[similar(overlap, sizes[probe], sizes[partners], percent)]
-
-    for first in range(0, len(probes), _PROBES_AT_ONCE):
-        batch = probes[first : first + _PROBES_AT_ONCE]
-        queries, members = tree.search(
-            vectors[batch], sizes[batch], percent, classes[batch], classes[indexed]
-        )
-        for start, end in pairwise(run_bounds(queries)):
-            probe, partners = batch[queries[start]], indexed[members[start:end]]
-            holder[numbers[starts[probe] : starts[probe + 1]]] = probe
+
+    def __init__(self, sets: list, sizes: np.ndarray, indexed: np.ndarray, percent: int):
+        tokens = np.concatenate(sets)
+        self._sizes, self._indexed, self._percent = sizes, indexed, percent
+        self._lengths = np.array([len(members) for members in sets])
+        self._starts = bounds_of(self._lengths)
+        self._vectors = count_vectors(tokens, self._lengths)
+        self._tree = CountTree(self._vectors[indexed], sizes[indexed])
+        self._tokens = np.unique(tokens, return_inverse=True)[1]
+        self._holder = np.full(len(tokens), -1, np.int32)
+
+    def all_links(self, probes: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of `probes` with all similar sets that have greater `ids`."""
+        for probe, partners in self._candidates(probes, ids):
+            if len(partners := partners[ids[partners] > ids[probe]]):
+                yield probe, self._confirmed(probe, partners)
+
+    def spanning_links(self, probes: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Just enough links to connect each of `probes` with all similar sets.
+
+        Sets with equal `classes` are connected already. Connected sets are never compared, so a
+        family of near copies costs about one exact check per member.
+        """
+        classes = classes.copy()
+        for probe, partners in self._candidates(probes, classes):
             while len(partners := partners[classes[partners] != classes[probe]]):
-                for partner in confirmed(probe, partners[:_CHECKS_AT_ONCE]):
+                for partner in self._confirmed(probe, partners[:_CHECKS_AT_ONCE]):
                     if classes[partner] != classes[probe]:
                         classes[classes == classes[partner]] = classes[probe]
                         yield probe, partner
                 partners = partners[_CHECKS_AT_ONCE:]
+
+    def _candidates(self, probes: np.ndarray, classes: np.ndarray):
+        """Each probe with the sets of other classes that the tree can't rule out."""
+        for first in range(0, len(probes), _PROBES_AT_ONCE):
+            batch = probes[first : first + _PROBES_AT_ONCE]
+            points = self._vectors[batch], self._sizes[batch]
+            queries, members = self._tree.search(
+                *points, self._percent, classes[batch], classes[self._indexed]
+            )
+            for start, end in pairwise(run_bounds(queries)):
+                yield batch[queries[start]], self._indexed[members[start:end]]
+
+    def _confirmed(self, probe: int, partners: np.ndarray) -> np.ndarray:
+        starts, lengths = self._starts, self._lengths[partners]
+        self._holder[self._tokens[starts[probe] : starts[probe + 1]]] = probe
+        common = self._holder[self._tokens[ranges(starts[partners], lengths)]] == probe
+        overlap = np.add.reduceat(common, bounds_of(lengths)[:-1], dtype=np.int64)
+        return partners[similar(overlap, self._sizes[probe], self._sizes[partners], self._percent)]

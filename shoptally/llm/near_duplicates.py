@@ -12,6 +12,7 @@ ordered rarest first, two similar sets share one among the first few of each, th
    home blocks of the larger ones. No link is lost, yet a huge family is never paired with itself.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.arrays import bounds_of, chain_hash, list_array, owners, ranges, run_bounds
-from shoptally.llm.count_tree import GROUPS, spanning_links
+from shoptally.llm.count_tree import GROUPS, SetJoin
 from shoptally.llm.counting import Block, Corpus, Grain
 from shoptally.llm.frames import (
     doc_id,
@@ -39,6 +40,8 @@ from shoptally.operators.groups import lookup, union_all
 
 BLOCK_SHINGLES = 500_000
 
+_OF_A_SET = ("size", "oddness", "shared", "signatures")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,15 +55,18 @@ class Similarity:
             raise ValueError("width must be positive, and percent between 1 and 100")
 
 
-def near_duplicate_classes(documents: DataFrame, **options) -> DataFrame:
+def near_duplicate_classes(documents: DataFrame, count_links: bool = False, **options) -> DataFrame:
     """Return each row's `doc_id`, `n_shingles` and `component_id`, the least id linked to it.
 
     Words lie between white space, with A to Z in lower case. A text with too few words for a
     shingle has them all as its only one. A null text, or one without words, has none and links to
     nothing. Repeated rows link like any copies. A null id passes links on, but names no class.
-    `options` are `similarity`, and the task sizes `grain` and `block_shingles`.
+
+    `count_links` adds `n_links`, the number of rows that a row links to directly. No pair is
+    stored for that, but each is checked, so its time grows with the square of a family's distinct
+    texts. `options` are `similarity`, and the task sizes `grain` and `block_shingles`.
     """
-    return _classify(documents, **options).select("doc_id", "n_shingles", "component_id")
+    return _classify(documents, count_links, **options).drop("key", "first_key")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -76,6 +82,7 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 @self_cleaning
 def _classify(
     documents: DataFrame,
+    count_links: bool = False,
     similarity: Similarity = Similarity(),
     grain: Grain = Grain(),
     block_shingles: int = BLOCK_SHINGLES,
@@ -90,30 +97,31 @@ def _classify(
     described = settle(described)
     sets = settle(
         described.where("digest IS NOT NULL")
-        .drop("doc_id", "key")
-        .dropDuplicates(["digest"])
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _OF_A_SET))
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("weight", F.col("size") + GROUPS)
     )
     homes = _homes(sets, block_shingles)
     leaders = homes.select(F.col("leader").alias("node"), "block")
     residents = homes.select("node", "block").union(leaders).distinct()
-    residents = residents.withColumns({"component": F.col("node"), "wave": F.lit(0)})
-    links = _link(residents.withColumn("visits", F.lit(None).cast("boolean")), sets, similarity)
-    placed = _with_component(homes.drop("leader"), links)
-    meetings = _meetings(placed, sets, similarity, block_shingles)
-    links = links.union(_link(meetings, sets, similarity))
+    links = _spanning_links(_among_themselves(residents), sets, similarity)
+    meetings = _meetings(_with_component(homes, links), sets, similarity, block_shingles)
+    links = links.union(_spanning_links(meetings, sets, similarity))
 
     members = described.select("doc_id", "key", F.col("size").alias("n_shingles"), "digest")
     classes = _with_component(sets.select("digest", "node"), links)
+    if count_links:
+        classes = classes.join(_link_counts(homes, sets, similarity, block_shingles), "node")
     linked = settle(lookup(members, classes, ["digest"], "inner"))
     firsts = linked.groupBy("component").agg(
         F.min("doc_id").alias("component_id"),
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))["key"].alias("first_key"),
     )
     alone = members.where("digest IS NULL").withColumn("component_id", F.col("doc_id"))
+    counts = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
     return union_all([lookup(linked, firsts, ["component"]), alone]).select(
-        "doc_id", "key", "n_shingles", "component_id", "first_key"
+        "doc_id", "key", "n_shingles", "component_id", "first_key", *counts
     )
 
 
@@ -237,25 +245,58 @@ def _meetings(
     )
 
 
-def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link visitors to residents per `block` and `wave`. Where `visits` is null, a set is both."""
-
-    def join(table: pa.Table) -> pa.Table:
-        table = table.sort_by("oddness")
-        links = spanning_links(
-            [np.frombuffer(shared, np.uint64) for shared in table["shared"].to_pylist()],
-            table["size"].to_numpy(),
-            table["component"].to_numpy(),
-            indexed=np.flatnonzero(~table["visits"].fill_null(False).to_numpy()),
-            probes=np.flatnonzero(table["visits"].fill_null(True).to_numpy()),
-            percent=similarity.percent,
-        )
-        ends = table["node"].to_numpy()[np.array(list(links), np.int64).reshape(-1, 2)]
+def _among_themselves(residents: DataFrame) -> DataFrame:
+    """The meetings, in a wave of their own, at which each set both visits and is visited."""
+    return residents.selectExpr(
+        "node", "block", "node AS component", "-1 AS wave", "boolean(NULL) AS visits"
+    )
+
+
+def _spanning_links(meetings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    def link(present: pa.Table, join: SetJoin, probes: np.ndarray) -> pa.Table:
+        links = list(join.spanning_links(probes, present["component"].to_numpy()))
+        ends = present["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
-    members = members.select("block", "wave", "node", "component", "visits")
-    gathered = lookup(members, sets.select("node", "size", "oddness", "shared"), ["node"], "inner")
-    return settle(gathered.groupBy("block", "wave").applyInArrow(join, "a long, b long"))
+    return _hold(meetings, sets, similarity, link, "a long, b long")
+
+
+def _link_counts(
+    homes: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """Each set's `n_links`. A pair is counted in the home block of its greater node."""
+
+    def count(present: pa.Table, join: SetJoin, probes: np.ndarray) -> pa.Table:
+        copies, n_links = present["copies"].to_numpy(), np.zeros(len(present), np.int64)
+        for probe, partners in join.all_links(probes, present["node"].to_numpy()):
+            n_links[probe] += copies[partners].sum()
+            n_links[partners] += copies[probe]
+        return pa.table({"node": present["node"], "n_links": n_links})
+
+    apart = homes.withColumn("component", F.col("node"))
+    visits = _meetings(apart, sets, similarity, block_shingles)
+    meetings = union_all([_among_themselves(homes), visits])
+    counts = _hold(meetings, sets, similarity, count, "node long, n_links long")
+    counts = counts.union(sets.selectExpr("node", "copies - 1"))
+    return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _hold(
+    meetings: DataFrame, sets: DataFrame, similarity: Similarity, outcome: Callable, schema: str
+) -> DataFrame:
+    """Per `block` and `wave`, index the residents, and let `outcome` probe with the visitors."""
+
+    def meet(present: pa.Table) -> pa.Table:
+        present = present.sort_by("oddness")
+        shared = [np.frombuffer(packed, np.uint64) for packed in present["shared"].to_pylist()]
+        residents = np.flatnonzero(~present["visits"].fill_null(False).to_numpy())
+        join = SetJoin(shared, present["size"].to_numpy(), residents, similarity.percent)
+        return outcome(present, join, np.flatnonzero(present["visits"].fill_null(True).to_numpy()))
+
+    meetings = meetings.select("block", "wave", "node", "component", "visits")
+    contents = sets.select("node", "copies", "size", "oddness", "shared")
+    gathered = lookup(meetings, contents, ["node"], "inner")
+    return settle(gathered.groupBy("block", "wave").applyInArrow(meet, schema))
 
 
 def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shoptally.llm.count_tree import CountTree, count_vectors, similar, spanning_links
+from shoptally.llm.count_tree import CountTree, SetJoin, count_vectors, similar
 from shoptally.llm.counting import Grain
 from shoptally.llm.jobs import run_near_duplicates
 from shoptally.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -18,15 +18,17 @@ def by_all_pairs(rows, similarity=Similarity()) -> list[tuple]:
         return {tuple(words[start : start + similarity.width]) for start in starts}
 
     sets, classes = [shingles(words_of(text)) for _, text in rows], np.arange(len(rows))
+    links = np.zeros(len(rows), int)
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
         if shared and 100 * shared >= similarity.percent * len(sets[a] | sets[b]):
             classes[classes == classes[a]] = classes[b]
+            links[[a, b]] += 1
     least = {}
     for (key, _), number in zip(rows, classes):
         if key is not None:
             least[number] = min(key, least.get(number, key))
-    return in_order((row[0], len(own), least.get(n)) for row, own, n in zip(rows, sets, classes))
+    return in_order(zip([key for key, _ in rows], map(len, sets), map(least.get, classes), links))
 
 
 def families() -> list[tuple[int, str]]:
@@ -56,7 +58,8 @@ def test_the_tree_prunes_most_pairs_and_no_similar_one():
 def test_a_family_gets_one_link_per_member():
     sets = [np.delete(np.arange(400, dtype=np.uint64), gap) for gap in range(300)]
     everyone = np.arange(300)
-    assert len(list(spanning_links(sets, np.full(300, 399), *[everyone] * 3, 75))) == 299
+    join = SetJoin(sets, np.full(300, 399), everyone, 75)
+    assert len(list(join.spanning_links(everyone, everyone))) == 299
 
 
 def test_the_threshold_is_inclusive(spark):
@@ -70,7 +73,7 @@ def test_the_threshold_is_inclusive(spark):
 def test_no_link_is_lost_between_tiny_blocks(spark, no_broadcasts, similarity):
     rows = odd_rows() + families()
     sizes = {"grain": Grain(50_000, 30_000), "block_shingles": 4000}
-    classes = near_duplicate_classes(documents(spark, rows), similarity=similarity, **sizes)
+    classes = near_duplicate_classes(documents(spark, rows), True, similarity=similarity, **sizes)
     assert rows_of(classes) == by_all_pairs(rows, similarity)
 
 
