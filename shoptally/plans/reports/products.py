@@ -16,13 +16,19 @@ from shoptally.sources.shop import Shop
 CLASS_A_SHARE = 0.80
 CLASS_B_SHARE = 0.95
 
+_LABELS = ("sku", "name")
+
 
 def product_sales(lines: DataFrame, products: DataFrame, *periods: Column) -> DataFrame:
     """Revenue before discounts and units per known product, from `finalised_lines`."""
     sold = lines.groupBy("product_id", *periods).agg(
         money_sum("line_total").alias("revenue"), F.sum("quantity").alias("units")
     )
-    return products.select("product_id", "sku", "name").join(sold, "product_id")
+    return _labelled(sold, products)
+
+
+def _labelled(figures: DataFrame, products: DataFrame) -> DataFrame:
+    return products.select("product_id", *_LABELS).join(figures, "product_id")
 
 
 def abc_class(a_share: float = CLASS_A_SHARE, b_share: float = CLASS_B_SHARE) -> Column:
@@ -63,8 +69,9 @@ def product_month_ranking(
         is_adjacent = F.lag("month_start").over(history) == F.add_months("month_start", -1)
         previous = F.when(is_adjacent, previous)
     monthly = product_sales(lines, products, month_start("order_date").alias("month_start"))
-    monthly = materialize(monthly.withColumn("previous_revenue", previous))
-    return rank_values(monthly, "revenue", ["month_start"], descending=True).select(
+    monthly = materialize(monthly.drop(*_LABELS).withColumn("previous_revenue", previous))
+    ranked = rank_values(monthly, "revenue", ["month_start"], descending=True)
+    return _labelled(ranked, products).select(
         "month_start",
         "product_id",
         "sku",
