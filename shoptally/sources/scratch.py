@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,16 @@ _short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default
 
 
 def work_folder(spark: SparkSession) -> str:
-    """This library's corner of the shared folder named by `spark.checkpoint.dir`."""
+    """This library's corner of the shared folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave that unset. It gets a temporary folder, and keeps its settings.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptally-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/shoptally"
 
 
@@ -60,6 +63,11 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived.reset(token)
 
 
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="shoptally-")).as_uri()
+
+
 @cache
 def _application_scratch(parent: str) -> str:
     return Files(SparkSession.active()).folder_until_exit(parent)
