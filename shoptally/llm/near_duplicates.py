@@ -32,6 +32,7 @@ from shoptally.llm.frames import (
     row_key,
     self_cleaning,
     settle,
+    sparse_lookup,
     split_by_partner,
     utf8,
 )
@@ -72,11 +73,12 @@ def near_duplicate_classes(documents: DataFrame, count_links: bool = False, **op
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """Keep one row of each of the `near_duplicate_classes`: the one with the least id."""
     linked = _classify(documents, **options).where("first_key IS NOT NULL")
-    fates = linked.select("key", F.expr("key = first_key").alias("stays")).distinct()
-    suspects, others = split_by_partner(keyed_rows(documents), fates)
-    suspects = settle(suspects.where("stays IS NOT FALSE"))
-    firsts = suspects.where("stays").dropDuplicates(["key"])
-    return union_all([firsts, suspects.where("stays IS NULL"), others]).select("row.*")
+    fates = linked.groupBy("key", F.expr("key = first_key AS stays")).count()
+    fates, rows = fates.where("NOT stays OR count > 1"), keyed_rows(documents)
+    untouched = sparse_lookup(rows, fates).where("stays IS NULL")
+    # Repeated rows share a key, so all of them go, and one may come back.
+    repeated = split_by_partner(rows, fates.where("stays"))[0].where("stays")
+    return union_all([untouched, repeated.dropDuplicates(["key"])]).select("row.*")
 
 
 @self_cleaning
@@ -203,22 +205,32 @@ def _homes(sets: DataFrame, block_shingles: int) -> DataFrame:
     return settle(lookup(followers, circles, ["leader"]).select("node", "weight", "leader", block))
 
 
-def _meetings(
-    placed: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """Who still has to meet: per `block` and `wave`, its residents and one blockful of visitors."""
-    placed = settle(placed)
+def _holdings(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A row per set and `signature`, with the `rank` of the set's class by its size.
+
+    If a signature is the first shingle that two sets share, only it and those after it can
+    overlap. That limits the size of a partner to `reach`.
+    """
     ranks = placed.groupBy("component").agg(F.expr("struct(count(*) n, component) AS rank"))
-    # If a signature is the first shingle that two sets share, only it and those after it can
-    # overlap. That limits the size of a partner to `reach`.
-    percent = similarity.percent
-    holdings = (
+    return (
         lookup(placed, ranks, ["component"])
-        .join(sets.selectExpr("node", "size", "signatures"), "node")
+        .join(sets.select("node", "size", "signatures"), "node")
         .select("*", F.posexplode(F.reverse("signatures")).alias("spare", "signature"))
         .withColumn("overlap", F.expr(f"({percent} * size + 99) div 100 + spare"))
         .withColumn("reach", F.expr(f"(100 + {percent}) * overlap div {percent} - size"))
     )
+
+
+def _meetings(
+    placed: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """Who still has to meet: per `block` and `wave`, its residents and one blockful of visitors.
+
+    A set visits the blocks in which one of its signatures has a holder of higher rank and of a
+    size that fits. Holders are summed up per block first, so the join pairs no sets.
+    """
+    placed = settle(placed)
+    holdings = _holdings(placed, sets, similarity.percent)
     limits = [F.expr(limit) for limit in ("max(rank) top", "min(size) least", "max(reach) most")]
     may_link = F.expr("size <= most AND least <= reach")
     several = F.expr("min(component) != max(component) AS several")
