@@ -53,21 +53,22 @@ def drain_events(shop: Shop, news: DataFrame) -> None:
     News are events from the feed, or name a `folder` of events that a job has written. They may be
     stale, so an event goes on from the furthest state that it has there or in the shop's outbox.
     """
-    outbox = shop["outbox_event"]
+    known = outbox = shop["outbox_event"]
     tables = dict.fromkeys([DELIVERED_EVENTS, DEAD_LETTERS], outbox.columns)
     if folders := [folder for (folder,) in news.select("folder").dropna().collect()]:
-        news = union_all([news, shop.spark.read.schema(outbox.schema).parquet(*folders)])
+        written = shop.spark.read.schema(outbox.schema).parquet(*folders)
+        news, known = union_all([news, written]), union_all([outbox, written])
     is_undelivered = F.isnull("processed_at")
     named = materialize(news.where(is_undelivered & F.isnotnull("event_id")).select(outbox.columns))
     unsettled = shop.unseen(named, EVENT_KEY, *tables, dated_by="occurred_at")
-    stored = matching(near_in_time(outbox, named, "occurred_at", timedelta()), unsettled, EVENT_KEY)
+    stored = matching(near_in_time(known, named, "occurred_at", timedelta()), unsettled, EVENT_KEY)
     states = union_all([unsettled, stored])
     waiting = last_per_key(states, EVENT_KEY, ["processed_at", "retry_count"]).where(is_undelivered)
     # The drain hears of its own editions too, and mustn't answer them with further ones.
     if DELIVERED_EVENTS in shop and (waiting := materialize(waiting)).isEmpty():
         return
     settled = attempt_delivery(waiting, datetime.now(UTC))
-    destination = F.when(F.isnull("processed_at"), DEAD_LETTERS).otherwise(DELIVERED_EVENTS)
+    destination = F.when(is_undelivered, DEAD_LETTERS).otherwise(DELIVERED_EVENTS)
     with shop.one_edition():
         update_events(shop, shop.publish_routed(settled, destination, tables, append=True))
 

@@ -3,10 +3,9 @@
 import pytest
 
 from shoptally import Shop, ShopError
-from shoptally.plans.commands.effects import Effects
+from shoptally.plans.commands import effects
 from shoptally.plans.history.audit import run_order_status_history
 from shoptally.plans.quality import constraints, round_trip, suites
-from shoptally.sources.changes import Replace
 from tests.support.results import rows_of
 
 
@@ -47,7 +46,7 @@ def test_rules_about_optional_tables_apply_once_those_exist(spark, export, targe
 
 def test_the_round_trip_notices_jobs_that_forget_the_stock(spark, export, monkeypatch):
     folder = export(tenant=[{}], shop_customer=[{}], product=[{}])
-    monkeypatch.setattr(Effects, "_stock", lambda _: Replace(Shop(spark, folder)["product"]))
+    monkeypatch.setattr(effects, "stock_changes", lambda shop, moves: {})
     with pytest.raises(ShopError) as raised:
         round_trip.run_order_round_trip_test(spark, folder, strict=True)
     assert raised.value.code == 51006
