@@ -33,7 +33,7 @@ _ARRIVAL = ["arrived_at", "request_id"]
 _CLAIM = [*_RESOURCE, *_ARRIVAL, "amount", "capacity"]
 
 
-def refused_requests(claims: DataFrame) -> DataFrame:
+def refused_requests(claims: DataFrame, split_above: float = math.inf) -> DataFrame:
     """Return the `request_id` of every request that is refused.
 
     `claims` is read several times. It has one row per request and resource, without nulls:
@@ -42,10 +42,15 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     - `scope`, the same for all claims of a request. Scopes share no resources.
     - `resource` and the positive `amount` wanted of it.
     - `capacity`: how much of the resource has been supplied by the time of this request.
+
+    If any scope has more than `split_above` claims, all are first divided `by_rivalry`.
     """
     limit = max_task_rows(claims.sparkSession)
     pending = claims.select(_CLAIM)
-    if not _total(_large_scopes(pending, limit)):
+    largest = pending.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    if largest > split_above:
+        return refused_requests(by_rivalry(pending))
+    if largest <= limit:
         return _refuse_in_order(_contended(pending))
     refused, backlog = [], math.inf
     while True:

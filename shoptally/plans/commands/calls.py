@@ -19,9 +19,9 @@ def stored_orders(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", F.struct(orders.drop("order_id").columns).alias("stored"))
 
 
-def admitted_calls(eligible: DataFrame, claims: DataFrame) -> DataFrame:
+def admitted_calls(eligible: DataFrame, claims: DataFrame, **options) -> DataFrame:
     """The `command_id` of each eligible call whose claims all fit when its turn comes."""
-    refused = refused_requests(claims).toDF("command_id")
+    refused = refused_requests(claims, **options).toDF("command_id")
     return eligible.select("command_id").join(refused, "command_id", "left_anti")
 
 

@@ -25,6 +25,9 @@ from shoptally.sources.shop import Shop
 CREATED = "CREATED"
 REPLAYED = "REPLAYED"
 
+# Walking through this many claims of a tenant takes less time than finding out which compete.
+SMALL_TENANT_CLAIMS = 25_000
+
 _HAS_BAD_LINE = """(
     exists(order_lines, line -> line.product_id IS NULL OR (line.quantity > 0) IS NOT TRUE)
     OR array_size(array_distinct(order_lines.product_id)) < array_size(order_lines)
@@ -145,7 +148,7 @@ def _admitted(screened: DataFrame, basic: bool) -> DataFrame:
         # A key is a resource with one unit: only the first call that succeeds uses it up.
         key = ("'key ' || idempotency_key AS resource", "1 AS amount", "1 AS capacity")
         claims = claims.unionByName(eligible.selectExpr(*request, *key))
-    return admitted_calls(eligible, by_rivalry(claims))
+    return admitted_calls(eligible, claims, split_above=0 if basic else SMALL_TENANT_CLAIMS)
 
 
 def _priced_lines(

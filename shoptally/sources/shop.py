@@ -122,6 +122,10 @@ class Shop:
             raise InputError(f"{name} lacks the columns {', '.join(missing)}")
         return table.read(self.spark)
 
+    def is_untouched(self, name: str) -> bool:
+        """Whether a table is still just what an export holds."""
+        return all(map(is_exported, self._required(name).folders))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a feed of an export as a stream of its files, oldest first."""
         if len(self._required(name).folders) != 1:

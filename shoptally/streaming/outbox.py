@@ -47,28 +47,35 @@ def attempt_delivery(events: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def drain_events(shop: Shop, news: DataFrame) -> None:
-    """Deliver or give up the waiting events among some news, and acknowledge them in one edition.
+def waiting_events(shop: Shop, news: DataFrame) -> DataFrame:
+    """The undelivered events among some news, each once and in its current state.
 
     News are events from the feed, or name a `folder` of events that a job has written. They may be
-    stale, so an event goes on from the furthest state that it has there or in the shop's outbox.
+    stale, so an event has the furthest state that it reached there or in the shop's outbox.
     """
     known = outbox = shop["outbox_event"]
-    tables = dict.fromkeys([DELIVERED_EVENTS, DEAD_LETTERS], outbox.columns)
     if folders := [folder for (folder,) in news.select("folder").dropna().collect()]:
         written = shop.spark.read.schema(outbox.schema).parquet(*folders)
         news, known = union_all([news, written]), union_all([outbox, written])
-    is_undelivered = F.isnull("processed_at")
-    named = materialize(news.where(is_undelivered & F.isnotnull("event_id")).select(outbox.columns))
-    unsettled = shop.unseen(named, EVENT_KEY, *tables, dated_by="occurred_at")
-    stored = matching(near_in_time(known, named, "occurred_at", timedelta()), unsettled, EVENT_KEY)
-    states = union_all([unsettled, stored])
-    waiting = last_per_key(states, EVENT_KEY, ["processed_at", "retry_count"]).where(is_undelivered)
+    named = news.where("event_id IS NOT NULL AND processed_at IS NULL").select(outbox.columns)
+    if shop.is_untouched("outbox_event"):
+        return named.distinct()
+    named = materialize(named)
+    stored = matching(near_in_time(known, named, "occurred_at", timedelta()), named, EVENT_KEY)
+    furthest = last_per_key(union_all([named, stored]), EVENT_KEY, ["processed_at", "retry_count"])
+    return furthest.where("processed_at IS NULL")
+
+
+def drain_events(shop: Shop, news: DataFrame) -> None:
+    """Deliver or give up the `waiting_events`, and acknowledge them in the same edition."""
+    waiting = waiting_events(shop, news)
+    tables = dict.fromkeys([DELIVERED_EVENTS, DEAD_LETTERS], waiting.columns)
+    waiting = shop.unseen(waiting, EVENT_KEY, *tables, dated_by="occurred_at")
     # The drain hears of its own editions too, and mustn't answer them with further ones.
     if DELIVERED_EVENTS in shop and (waiting := materialize(waiting)).isEmpty():
         return
     settled = attempt_delivery(waiting, datetime.now(UTC))
-    destination = F.when(is_undelivered, DEAD_LETTERS).otherwise(DELIVERED_EVENTS)
+    destination = F.when(F.isnull("processed_at"), DEAD_LETTERS).otherwise(DELIVERED_EVENTS)
     with shop.one_edition():
         update_events(shop, shop.publish_routed(settled, destination, tables, append=True))
 

@@ -99,7 +99,7 @@ def test_as_of_join_equals_a_search(spark, tiny_tasks):
     assert rows_of(answered) == [(key, at, n, search(key, at)) for key, at, n in sorted(asks)]
 
 
-def assert_served_in_turn(spark, claims: list[tuple]) -> None:
+def assert_served_in_turn(spark, claims: list[tuple], **options) -> None:
     taken, refused = {}, []
     for request in sorted({claim[:3] for claim in claims}):
         own = [claim for claim in claims if claim[:3] == request]
@@ -108,7 +108,7 @@ def assert_served_in_turn(spark, claims: list[tuple]) -> None:
             taken |= after
         else:
             refused.append(request[2])
-    found = refused_requests(spark.createDataFrame(claims, CLAIMS))
+    found = refused_requests(spark.createDataFrame(claims, CLAIMS), **options)
     assert values_of(found, "request_id") == sorted(refused)
 
 
@@ -138,7 +138,7 @@ def test_only_requests_that_compete_share_a_scope(spark):
     rivals = by_rivalry(spark.createDataFrame(claims, CLAIMS))
     scopes = rivals.groupBy("scope").agg(F.sort_array(F.collect_set("request_id")).alias("ids"))
     assert values_of(scopes, "ids") == [[1, 2, 3], [4, 5]]
-    assert values_of(refused_requests(rivals), "request_id") == [2, 5]
+    assert_served_in_turn(spark, claims, split_above=0)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, tiny_tasks):
