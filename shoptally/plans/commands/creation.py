@@ -8,7 +8,6 @@ from shoptally.functions.commerce import first_verdict, line_total
 from shoptally.functions.dates import later_by
 from shoptally.functions.money import money
 from shoptally.model.vocabulary import CREATE_ORDER, KEY_LIFETIME
-from shoptally.operators.admission import by_rivalry
 from shoptally.operators.groups import lookup, matching, union_all
 from shoptally.operators.ordering import Ordering
 from shoptally.plans.commands.calls import (
