@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences, cutting only those that are too long.
 
 The packing is planned for the whole corpus at once, from the number of pieces of each length
-(`bin_packing`). A piece then finds its place from its rank among the pieces of its length.
+(`bin_packing`). Pieces and planned places are then both numbered by length, and so paired.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from shoptally.llm.bin_packing import Bins, plan_bins
 from shoptally.llm.frames import doc_id, settle, utf8
 from shoptally.llm.texts import sliced
 from shoptally.llm.tokenizing import Encoder
-from shoptally.operators.ordering import Ordering
+from shoptally.operators.ranking import number_rows
 
 CAPACITY = 1024
 END_ID = 2
@@ -76,8 +76,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     first_slots = bounds_of(slots["each"] * slots["count"])[:-1]
 
     @F.arrow_udf("sequence_id long, offset long")
-    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
-        slot = first_slots[np.searchsorted(slots["length"], lengths)] + ranks.to_numpy() - 1
+    def place(ranks: pa.Array) -> pa.Array:
+        slot = ranks.to_numpy() - 1
         group = np.searchsorted(first_slots, slot, "right") - 1
         own = slots[group]
         sequence, turn = np.divmod(slot - first_slots[group], own["each"])
@@ -86,9 +86,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             ["sequence_id", "offset"],
         )
 
-    ordering = Ordering.of(pieces, ["length"], ["doc_id", "piece", "ids_crc32"])
-    ranked = ordering.running_sums(pieces, {"_rank": F.lit(1)})
-    return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.*")
+    ranked = number_rows(pieces, "_rank", ["length", "doc_id", "piece", "ids_crc32"])
+    return ranked.withColumn("_place", place("_rank")).select(*pieces.columns, "_place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
