@@ -28,7 +28,7 @@ class Grain:
     """How much one task holds at a time. It affects memory and speed, never results."""
 
     block_bytes: int = 4 << 20
-    shard_keys: int = 2 << 20
+    shard_keys: int = 1 << 20
 
 
 @dataclass(frozen=True)

@@ -12,10 +12,17 @@ from shoptally.sources.scratch import new_scratch_folder, short_lived_scratch
 # The most rows that `split_by_partner` broadcasts, one number each.
 FILTER_BUCKETS = 1 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a job's input, and limit the session's Arrow batches unless it has its own limit.
+
+    A batch of texts is held several times on its way to Python, outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

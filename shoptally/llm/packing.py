@@ -23,7 +23,7 @@ from shoptally.operators.ranking import number_rows
 CAPACITY = 1024
 END_ID = 2
 
-_ENCODE_BYTES = 6 << 20
+_ENCODE_BYTES = 4 << 20
 
 
 def cut_into_pieces(
