@@ -12,7 +12,8 @@ import numpy as np
 from shoptally.llm.arrays import owners, ranges, run_bounds
 
 _BATCH = 256
-_EXPANDED_AT_ONCE = 4
+_EXPANDED_AT_ONCE = 8
+_PRODUCTS_AT_ONCE = 1024
 _CELLS_AT_ONCE = 1 << 20
 
 # A beam entry packs a score, a node and whether it was expanded, so that the best sorts first.
@@ -119,11 +120,11 @@ class Graph:
             fresh = np.empty(frontier.shape, bool)
             for source in range(frontier.shape[1]):
                 cells = frontier[:, source] + (active * stride + 1)[:, None]
-                fresh[:, source] = ~seen[cells]
+                fresh[:, source] = ~seen.take(cells)
                 seen[cells] = True
             places = np.flatnonzero(fresh)
             nodes, askers = frontier.take(places), active[places // fresh[0].size]
-            scores = np.vecdot(self.vectors.take(nodes, 0), queries.take(askers, 0))
+            scores = self._products(nodes, queries, askers)
             offers = np.full((len(active), fresh[0].size), _VACANT)
             offers.put(places, _beam_entries(scores, nodes))
             best = np.sort(np.hstack([beams[active], offers]))[:, :width]
@@ -138,6 +139,15 @@ class Graph:
             active, frontier = active[turn[:, -1] > 0], frontier[turn[:, -1] > 0]
         return _nodes_of(beams)
 
+    def _products(self, nodes: np.ndarray, queries: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """Each node's score for its asker, in steps whose vectors stay in the processor's cache."""
+        scores = np.empty(len(nodes), np.float32)
+        for first in range(0, len(nodes), _PRODUCTS_AT_ONCE):
+            step = slice(first, first + _PRODUCTS_AT_ONCE)
+            theirs, ours = self.vectors.take(nodes[step], 0), queries.take(askers[step], 0)
+            scores[step] = np.vecdot(theirs, ours)
+        return scores
+
 
 def _beam_entries(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     bits = (-scores).view(np.int32)
