@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RANGES = 32
+MAX_RANGES = 64
 
 # The most rows that a filter broadcasts, one number each.
 MAX_BUCKETS = 1 << 22
@@ -14,17 +14,14 @@ MAX_BUCKETS = 1 << 22
 
 def covering_ranges(rows: DataFrame, value: Column) -> list[tuple[int, int]]:
     """At most MAX_RANGES closed ranges that cover a whole number's values, and skip wide gaps."""
-    values = rows.select(value.alias("value")).dropna()
-    least, most = F.min("value").cast("double"), F.max("value").cast("double")
-    width = values.agg(F.greatest((most - least) / (MAX_RANGES - 2), F.lit(1))).scalar()
-    stretches = values.select("value", F.floor(F.col("value") / width).alias("stretch"))
-    ranges = []
-    for _, first, last in sorted(
-        stretches.groupBy("stretch").agg(F.min("value"), F.max("value")).collect()
-    ):
-        if ranges and ranges[-1][1] + 1 == first:
-            first = ranges.pop()[0]
-        ranges.append((first, last))
+    values = rows.select(value.alias("value")).where("value IS NOT NULL")
+    width = values.selectExpr(f"greatest((double(max(value)) - min(value)) / {MAX_RANGES}, 1)")
+    stretches = values.select("value", F.floor(F.col("value") / width.scalar()).alias("stretch"))
+    occupied = stretches.groupBy("stretch").agg(F.min("value"), F.max("value")).collect()
+    ranges, adjacent = [], None
+    for stretch, first, last in sorted(occupied):
+        ranges.append((ranges.pop()[0] if stretch == adjacent else first, last))
+        adjacent = stretch + 1
     return ranges
 
 

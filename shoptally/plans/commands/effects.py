@@ -15,9 +15,10 @@ from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.commands.cancellation import with_units_returned
 from shoptally.plans.commands.creation import explain_creations
 from shoptally.plans.commands.payments import SETTLED
-from shoptally.plans.commands.stock import stock_changes
+from shoptally.plans.commands.stock import move_stock
 from shoptally.plans.history.audit import AUDIT, audit_entries
 from shoptally.plans.integration.events import build_events
+from shoptally.session import side_by_side
 from shoptally.settings import actor
 from shoptally.sources.changes import Append, Change, Upsert
 from shoptally.sources.shop import Shop, conform
@@ -73,10 +74,8 @@ class Effects:
             AUDIT: (audited, self._audit_trail),
         }
         changes = {table: build for table, (applies, build) in effects.items() if applies}
-        if moves_stock:
-            moves = self._movements().select("product_id", signed_quantity().alias("units"))
-            changes |= stock_changes(self._shop, moves)
-        self._shop.publish(changes)
+        steps = {"tables": lambda: self._shop.publish(changes)}
+        side_by_side(steps | {"stock": self._move_stock} if moves_stock else steps)
 
     def _numbered(self, rows: DataFrame, table: str, *within_call: str) -> DataFrame:
         return conform(self._shop.ids.assign(rows, table, ["command_id", *within_call]), table)
@@ -128,6 +127,9 @@ class Effects:
     def _stock_movements(self) -> Change:
         return Append(self._numbered(self._movements(), "stock_movement", "place"))
 
+    def _move_stock(self) -> None:
+        move_stock(self._shop, self._movements().withColumn("units", signed_quantity()))
+
     def _announced_writes(self) -> DataFrame:
         return self.order_writes.where(F.isnotnull("event_type"))
 

@@ -9,42 +9,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.sources.changes import Append, Change, Replace, Upsert
+from shoptally.sources.changes import Append, Replace, Upsert
 from shoptally.sources.shop import Shop
 
 ADVANCES = "stock_advance"
 OVERFLOWS = "stock_overflow"
 
-_LEAST_STOCK, _MOST_STOCK = -(2**31), 2**31 - 1
+_LEAST, _MOST = -(2**31), 2**31 - 1
 
 
-def stock_changes(shop: Shop, moves: DataFrame) -> dict[str, Change]:
-    """The changes that add the `units` of `moves` to the stock of each `product_id`.
+def move_stock(shop: Shop, moves: DataFrame) -> None:
+    """Within an open edition, add the `units` of `moves` to the stock of each `product_id`.
 
     One absurd quantity mustn't fail a whole batch. So stock stops at the limits of its type, and
     the units beyond them are recorded in `stock_overflow`.
     """
     products = shop["product"]
     moved = moves.groupBy("product_id").agg(F.sum("units").alias("units")).where("units != 0")
-    exact = F.col("stock_quantity") + F.col("units")
-    stored = F.greatest(F.least(exact, F.lit(_MOST_STOCK)), F.lit(_LEAST_STOCK)).cast("int")
+    exact = F.expr("stock_quantity + units")
+    stored = F.expr(f"int(greatest(least(stock_quantity + units, {_MOST}), {_LEAST}))")
     changed = products.join(moved, "product_id").withColumns(
         {"stock_quantity": stored, "units": exact - stored}
     )
-    return {
-        "product": Upsert(changed.select(products.columns), ["product_id"]),
-        OVERFLOWS: Append(changed.where("units != 0").select("product_id", "units")),
-    }
+    shop.publish({"product": Upsert(changed.drop("units"), ["product_id"])})
+    if not shop.last_written("product").where(f"stock_quantity IN ({_LEAST}, {_MOST})").isEmpty():
+        shop.publish({OVERFLOWS: Append(changed.where("units != 0").select("product_id", "units"))})
 
 
 def advance_stock(shop: Shop, operation: str, moves: DataFrame) -> None:
     """Apply the `moves` that the undecided calls of one kind are going to cause."""
+    move_stock(shop, moves)
     noted = moves.where("units != 0").withColumn("operation", F.lit(operation))
-    shop.publish(stock_changes(shop, moves) | {ADVANCES: Append(noted)})
+    shop.publish({ADVANCES: Append(noted)})
 
 
 def take_back_advances(shop: Shop, operations: Sequence[str]) -> None:
     is_due = F.col("operation").isin(*operations)
     if ADVANCES in shop and not (due := shop[ADVANCES].where(is_due)).isEmpty():
-        undone = stock_changes(shop, due.selectExpr("product_id", "-units AS units"))
-        shop.publish(undone | {ADVANCES: Replace(shop[ADVANCES].where(~is_due))})
+        move_stock(shop, due.selectExpr("product_id", "-units AS units"))
+        shop.publish({ADVANCES: Replace(shop[ADVANCES].where(~is_due))})

@@ -15,7 +15,7 @@ from shoptally.model.tables import TABLES
 from shoptally.model.vocabulary import SALE_REASON, STOCK_OUT
 from shoptally.operators.groups import in_full_files, lookup, matching, union_all
 from shoptally.operators.ranking import number_rows
-from shoptally.plans.commands.stock import stock_changes
+from shoptally.plans.commands.stock import move_stock
 from shoptally.plans.reports.sales import finalised_lines, order_totals
 from shoptally.session import side_by_side
 from shoptally.sources.changes import Append, Replace
@@ -92,10 +92,11 @@ def post_finalised_orders(shop: Shop) -> DataFrame:
         shop.publish({_MOVEMENTS: Append(conform(movements, _MOVEMENTS))})
         sold = union_all([shop.last_written(_MOVEMENTS), *derived])
         stock = materialize(stock_after_sales(products, sold))
-        shop.publish(
-            stock_changes(shop, stock.selectExpr("product_id", "-units_sold AS units"))
-            | {"overdrawn_product": Replace(stock.where("overdrawn"))}
-            | {STOCK_DUE: Replace(due.limit(0)) for due in derived}
+        reports = {"overdrawn_product": Replace(stock.where("overdrawn"))}
+        reports |= {STOCK_DUE: Replace(due.limit(0)) for due in derived}
+        moves = stock.selectExpr("product_id", "-units_sold AS units")
+        side_by_side(
+            {"stock": lambda: move_stock(shop, moves), "reports": lambda: shop.publish(reports)}
         )
         return stock
 

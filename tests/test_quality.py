@@ -46,7 +46,7 @@ def test_rules_about_optional_tables_apply_once_those_exist(spark, export, targe
 
 def test_the_round_trip_notices_jobs_that_forget_the_stock(spark, export, monkeypatch):
     folder = export(tenant=[{}], shop_customer=[{}], product=[{}])
-    monkeypatch.setattr(effects, "stock_changes", lambda shop, moves: {})
+    monkeypatch.setattr(effects, "move_stock", lambda shop, moves: None)
     with pytest.raises(ShopError) as raised:
         round_trip.run_order_round_trip_test(spark, folder, strict=True)
     assert raised.value.code == 51006
