@@ -15,7 +15,7 @@ from shoptally.llm.frames import parts_for, settle
 from shoptally.llm.small_world import Graph
 
 SHARD_ROWS = 8192
-QUERY_BLOCK_ROWS = 1024
+QUERY_BLOCK_ROWS = 4096
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from shoptally.llm.arrays import owners, ranges, run_bounds
 _BATCH = 256
 _EXPANDED_AT_ONCE = 8
 _PRODUCTS_AT_ONCE = 1024
-_CELLS_AT_ONCE = 1 << 20
+_CELLS_AT_ONCE = 1 << 19
 
 # A beam entry packs a score, a node and whether it was expanded, so that the best sorts first.
 _VACANT = np.iinfo(np.int64).max
@@ -61,13 +61,17 @@ class Graph:
             width = beam if len(members) else _EXPANDED_AT_ONCE
             entries = self._search_layer(layer, queries, entries, width)
             if len(members):
-                # The nodes of one batch can't find each other in the graph yet.
-                peers = np.where(members == members[:, None], -1, members)
-                candidates = np.hstack([entries[: len(members)], peers])
+                candidates = np.hstack([entries[: len(members)], self._peers(members, links)])
                 chosen = self._select(members, candidates, beam, links)
                 layer[members, : chosen.shape[1]] = chosen
                 self._link_back(layer, members, chosen)
 
+    def _peers(self, batch: np.ndarray, count: int) -> np.ndarray:
+        """Each node's nearest in its own batch, which it can't find in the graph yet."""
+        scores = self.vectors[batch] @ self.vectors[batch].T
+        nearest = batch[np.argsort(-scores, axis=1)[:, : count + 1]]
+        return np.where(nearest == batch[:, None], -1, nearest)
+
     def _link_back(self, layer: np.ndarray, sources: np.ndarray, chosen: np.ndarray) -> None:
         """Add the reverse links, and choose anew for the nodes that then have too many."""
         mutual = (layer[chosen] == sources[:, None, None]).any(axis=2)
@@ -83,8 +87,11 @@ class Graph:
         arrivals = sources[order[ranges(bounds[:-1], counts)]]
         candidates[owners(counts), ranges(used, counts)] = arrivals
         layer[targets] = candidates[:, :degree]
-        if (full := used + counts > degree).any():
-            layer[targets[full]] = self._select(targets[full], candidates[full], 2 * degree, degree)
+        totals = used + counts
+        for total in np.unique(totals[totals > degree]):
+            full = totals == total
+            kept = self._select(targets[full], candidates[full, :total], total, degree)
+            layer[targets[full]] = kept
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, best: int, count: int):
         """Of the `best` candidates, first take those nearer to the node than to any taken before.
@@ -100,7 +107,7 @@ class Graph:
         order = np.argsort(-scores, axis=1)[:, :best]
         candidates, scores = (np.take_along_axis(array, order, 1) for array in (candidates, scores))
         points = self.vectors[candidates]
-        shadows = points @ points.transpose(0, 2, 1) > scores[:, None, :]
+        shadows = points @ points.transpose(0, 2, 1).copy() > scores[:, None, :]
         passed_over = candidates < 0
         for rank in range(candidates.shape[1] - 1):
             passed_over[:, rank + 1 :] |= shadows[:, rank, rank + 1 :] & ~passed_over[:, rank, None]
@@ -123,15 +130,19 @@ class Graph:
                 fresh[:, source] = ~seen.take(cells)
                 seen[cells] = True
             places = np.flatnonzero(fresh)
-            nodes, askers = frontier.take(places), active[places // fresh[0].size]
-            scores = self._products(nodes, queries, askers)
-            offers = np.full((len(active), fresh[0].size), _VACANT)
-            offers.put(places, _beam_entries(scores, nodes))
-            best = np.sort(np.hstack([beams[active], offers]))[:, :width]
+            counts = np.diff(np.searchsorted(places, np.arange(len(active) + 1) * fresh[0].size))
+            nodes = frontier.take(places)
+            scores = self._products(nodes, queries, np.repeat(active, counts))
+            best = np.full((len(active), width + counts.max()), _VACANT)
+            best[:, :width] = beams[active]
+            offered = np.arange(counts.max()) < counts[:, None]
+            best[:, width:][offered] = _beam_entries(scores, nodes)
+            best.sort()
+            best = best[:, :width]
 
             waiting = best & 1 == 0
             turn = waiting.cumsum(axis=1, dtype=np.int32)
-            rows, columns = np.nonzero(waiting & (turn <= _EXPANDED_AT_ONCE))
+            rows, columns = np.divmod(np.flatnonzero(waiting & (turn <= _EXPANDED_AT_ONCE)), width)
             frontier = np.full((len(active), _EXPANDED_AT_ONCE, layer.shape[1]), -1, np.int32)
             frontier[rows, turn[rows, columns] - 1] = layer[_nodes_of(best[rows, columns])]
             best[rows, columns] |= 1
