@@ -18,8 +18,8 @@ from shoptally.llm.texts import byte_table
 # The cache is emptied when it holds more than this.
 CACHE_BYTES = 64 << 20
 
-# Bytes that can't begin a white space character, in ASCII or beyond.
-_SOLID = byte_table(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+# Bytes that begin neither white space, in ASCII or beyond, nor an added token such as `<|end|>`.
+_SOLID = byte_table(rb"[!-;=-~\xC3-\xE0\xE4-\xF4]")
 _ASCII_LETTER = byte_table(rb"[A-Za-z]")
 _CLAUSE_MARK = byte_table(rb"[.,;:!?]")
 
@@ -125,8 +125,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     for token in added:
         content = token["content"].encode()
         is_cut = len(_borders(content, np.array([0, len(content)]))) > 2
-        in_words = all(letter.isalpha() for letter in token["content"].strip())
-        if is_cut or in_words or token["lstrip"] or token["rstrip"] or token["single_word"]:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        if is_cut or looks_around or not content.startswith(b"<"):
             return None
         lengths[token["id"]] = len(content)
     return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -65,8 +65,9 @@ def items_in(plan: list[Bins]) -> Counter:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+@example(texts=["\n\n<|endoftext|>", "a  <|endoftext|>"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     tokenizer, encoder = tokenizer_and_encoder(name)
     ids, bounds = encoder.encode([text.encode() for text in texts])
@@ -74,7 +75,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.lists(st.integers(4, 30), max_size=10))
 def test_the_reduction_never_costs_a_bin(items):
     fixed, rest = reduce_by_dominance(Counter(items), 30)

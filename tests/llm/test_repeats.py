@@ -33,7 +33,7 @@ def by_all_windows(rows, length: int) -> list[tuple]:
     return in_order(cleaned(*row) for row in texts)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.text("ab\0é", max_size=25).map(str.encode), min_size=1, max_size=6))
 def test_matching_statistics_are_the_longest_matches_elsewhere(texts):
     seen = Counter(t[a:b] for t in texts for a in range(len(t)) for b in range(a + 1, len(t) + 1))
