@@ -117,8 +117,11 @@ def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
     path = files / f"part-{number}.parquet"
-    pq.write_table(pa.Table.from_pylist(complete, schema), path)
-    os.utime(path, (later(seconds=number).timestamp(),) * 2)
+    # A running stream skips the hidden draft, and so never sees half a file.
+    draft = files / ".draft"
+    pq.write_table(pa.Table.from_pylist(complete, schema), draft)
+    os.utime(draft, (later(seconds=number).timestamp(),) * 2)
+    draft.rename(path)
 
 
 def write_export(folder: Path, **tables: list[dict]) -> str:

@@ -16,7 +16,8 @@ from shoptally.plans.integration.outbox import (
     update_events,
 )
 from shoptally.plans.reports.sales import run_daily_sales
-from shoptally.streaming.runner import Pace
+from shoptally.sources.changes import Append
+from shoptally.streaming.runner import Pace, Queue, StreamJob
 from tests.support.exports import add_file, cancel_call, copy_export, create_call, later, read_rows
 from tests.support.one_by_one import Clerk, calls_in_order
 from tests.support.results import assert_matches_sql, records, rows_of, values_of
@@ -152,6 +153,28 @@ def test_a_straggler_overtakes_writes_that_are_still_waiting(spark, export, targ
     assert_matches_sql(job(spark, folder, target), plain_sql(job), folder)
 
 
+def test_a_polling_stream_decides_as_rows_come_and_notes_the_late_ones(spark, export, target):
+    def writes(*minutes: int) -> list[dict]:
+        return [{"change_id": minute, "changed_at": later(minutes=minute)} for minute in minutes]
+
+    def decide(shop: Shop, rows) -> None:
+        shop.publish({"decided": Append(shop.unseen(rows, ["change_id"], "decided"))})
+
+    folder = export(order_change=writes(3, 10))
+    job = StreamJob(spark, folder, target, Pace(poll_seconds=1, wait_seconds=300))
+    queue = Queue("changed_at", "change_id", decided_in=["decided"])
+    job.start_in_order("writes", job.feed("order_change"), queue, decide)
+    (query,) = spark.streams.active
+    try:
+        query.processAllAvailable()
+        add_file(folder, "order_change", writes(1, 3, 8, 14))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    shop, tables = Shop(spark, target), ("decided", "writes_late", "writes_held_back")
+    assert [values_of(shop[name], "change_id") for name in tables] == [[1, 3, 8], [1], [10, 14]]
+
+
 def test_the_drain_delivers_once_despite_a_stop(spark, export, target, stopped_before_publishing):
     drain = all_jobs()["stream_outbox_drain"]
     events = [{}, {"payload": "{cut off"}, {"retry_count": 11}, {"processed_at": later()}]
