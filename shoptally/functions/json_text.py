@@ -7,6 +7,7 @@ _UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "timeZone": "UTC",
     "maxNestingDepth": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
     "maxStringLen": _UNLIMITED,
@@ -17,8 +18,8 @@ _OUTPUT = {
     "ignoreNullFields": "true",
 }
 
-# Nearly all payloads are flat objects of integers and plain texts, which need no parser.
-_PLAIN_PROPERTY = r'"\w++":(?:0|-?[1-9]\d*+|"[^"\\\x00-\x1F]*+")'
+# Nearly all payloads are flat objects of plain numbers and texts, which need no parser.
+_PLAIN_PROPERTY = r'"\w++":(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?+|"[^"\\\x00-\x1F]*+")'
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_PROPERTY}(?:,{_PLAIN_PROPERTY})*+\}}\z"
 
 _LIKE_OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]+)\z)'

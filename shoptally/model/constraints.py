@@ -153,6 +153,7 @@ AUDIT_IMAGE_CHECKS = (
 )
 JSON_CHECKS = (JsonCheck("outbox_event", "payload"), *AUDIT_IMAGE_CHECKS)
 
+AUDIT_ENTITY_LIMIT = TextLimit("audit_event", "entity_id", 100)
 TEXT_LIMITS = (
     TextLimit("tenant", "legal_name", 160),
     TextLimit("shop_customer", "full_name", 150),
@@ -170,7 +171,7 @@ TEXT_LIMITS = (
     TextLimit("outbox_event", "last_error", 1000),
     TextLimit("order_status_history", "changed_by", 128),
     TextLimit("order_status_history", "reason", 300),
-    TextLimit("audit_event", "entity_id", 100),
+    AUDIT_ENTITY_LIMIT,
     TextLimit("audit_event", "changed_by", 128),
 )
 

@@ -1,16 +1,21 @@
 """The append-only records of what happened to orders: the audit trail and the status history."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions.commerce import write_action
+from shoptally.errors import InputError
+from shoptally.functions.commerce import first_verdict, write_action
+from shoptally.functions.dates import instant
 from shoptally.functions.json_text import to_json
+from shoptally.model.constraints import AUDIT_ENTITY_LIMIT, AUDIT_IMAGE_CHECKS
 from shoptally.model.vocabulary import AUDITED_ORDER_ENTITY
 from shoptally.operators.ordering import Ordering
-from shoptally.plans.history.orders import WRITE_ORDER, order_writes
-from shoptally.sources.changes import Append
+from shoptally.plans.history.orders import WRITE_ORDER, order_image, order_writes
+from shoptally.settings import actor
+from shoptally.sources.changes import Append, StoredTable
 from shoptally.sources.shop import Shop, conform
 
 AUDIT = "audit_event"
@@ -20,6 +25,28 @@ STATUS_HISTORY = "order_status_history"
 AUDITED_FIELDS = ("customer_id", "status", "discount_amount", "order_date")
 
 
+def record_fault() -> Column:
+    """Why a record doesn't belong in the audit trail, or null if it does."""
+    return first_verdict(
+        (AUDIT_ENTITY_LIMIT.is_exceeded(), "TOO_LONG"),
+        *((check.is_broken(), "BAD_JSON") for check in AUDIT_IMAGE_CHECKS),
+    )
+
+
+class AppendToTrail(Append):
+    """Add records to the audit trail, or fail on the first that has a `record_fault`.
+
+    Setting such a record aside would leave its write unaudited, so the whole edition is refused.
+    """
+
+    def write(self, table: StoredTable | None, folder: str) -> StoredTable:
+        trail = super().write(table, folder)
+        added = trail.read_last_change(self.rows.sparkSession).withColumn("fault", record_fault())
+        if refused := added.where("fault IS NOT NULL").select("entity_id", "fault").first():
+            raise InputError(f"the audit record of {refused.entity_id} is refused: {refused.fault}")
+        return trail
+
+
 def audit_records(writes: DataFrame) -> DataFrame:
     """Add the audit trail's columns to writes with `order_id`, `before` and `after`."""
 
@@ -55,7 +82,19 @@ def audit_entries(
     shop: Shop, writes: DataFrame, key: Sequence[str] = ("change_id",), order: Sequence[str] = ()
 ) -> Append:
     """The change that adds `writes` to the audit trail. `key` and `order` go to `Ids.assign`."""
-    return Append(conform(audit_records(shop.ids.assign(writes, AUDIT, key, order)), AUDIT))
+    return AppendToTrail(conform(audit_records(shop.ids.assign(writes, AUDIT, key, order)), AUDIT))
+
+
+def audit_insertions(shop: Shop, orders: DataFrame, inserted_at: datetime) -> Append:
+    """The change that records new `orders` in the audit trail, in the name of the job's actor."""
+    writes = orders.select(
+        "order_id",
+        F.when(F.lit(False), order_image()).alias("before"),
+        order_image().alias("after"),
+        instant(inserted_at).alias("changed_at"),
+        F.lit(actor(shop.spark)).alias("changed_by"),
+    )
+    return audit_entries(shop, writes, ["order_id"])
 
 
 def run_audit_order_changes(

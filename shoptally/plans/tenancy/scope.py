@@ -6,16 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.errors import Code, InputError, ShopError
-from shoptally.functions.dates import instant
 from shoptally.model.constraints import FOREIGN_KEYS, UNIQUE_KEYS, applicable
 from shoptally.model.tables import TABLES
 from shoptally.operators.groups import lookup, matching
-from shoptally.plans.history.audit import AUDIT, audit_entries
-from shoptally.plans.history.orders import order_image
+from shoptally.plans.history.audit import AUDIT, audit_insertions
 from shoptally.plans.loading.migration import apply_defaults
 from shoptally.plans.loading.screening import screen
 from shoptally.plans.quality.constraints import repeated_keys
-from shoptally.settings import actor
 from shoptally.sources.changes import Append
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop, conform
@@ -25,12 +22,19 @@ TENANT_TABLES = ("shop_customer", "product", "sales_order")
 PARENTS = {"order_item": "sales_order", "payment": "sales_order", "stock_movement": "product"}
 
 
+def admitted_tenant(shop: Shop, tenant_id: int) -> int:
+    """Return the id of an active tenant, and refuse any other."""
+    if shop["tenant"].where("is_active").where(F.col("tenant_id") == tenant_id).isEmpty():
+        raise ShopError(Code.TENANT_NOT_ACTIVE, f"tenant {tenant_id} is unknown or inactive")
+    return int(tenant_id)
+
+
 class TenantScope:
     """A shop as one tenant sees it. The tenant can be set once."""
 
     def __init__(self, shop: Shop, tenant_id: int | None = None):
         self._shop = shop
-        self._tenant_id = None if tenant_id is None else self._admitted(tenant_id)
+        self._tenant_id = None if tenant_id is None else admitted_tenant(shop, tenant_id)
 
     @property
     def tenant_id(self) -> int | None:
@@ -39,13 +43,7 @@ class TenantScope:
     def set_tenant(self, tenant_id: int) -> None:
         if self._tenant_id is not None:
             raise PermissionError(f"this session already belongs to tenant {self._tenant_id}")
-        self._tenant_id = self._admitted(tenant_id)
-
-    def _admitted(self, tenant_id: int) -> int:
-        active = self._shop["tenant"].where("is_active")
-        if active.where(F.col("tenant_id") == tenant_id).isEmpty():
-            raise ShopError(Code.TENANT_NOT_ACTIVE, f"tenant {tenant_id} is unknown or inactive")
-        return int(tenant_id)
+        self._tenant_id = admitted_tenant(self._shop, tenant_id)
 
     def __getitem__(self, name: str) -> DataFrame:
         """The visible rows of a table in PARENTS or of any table with a `tenant_id`."""
@@ -69,14 +67,7 @@ class TenantScope:
         self._check(name, rows)
         changes = {name: Append(rows)}
         if audited and name == "sales_order":
-            writes = rows.select(
-                "order_id",
-                F.when(F.lit(False), order_image()).alias("before"),
-                order_image().alias("after"),
-                instant(now).alias("changed_at"),
-                F.lit(actor(self._shop.spark)).alias("changed_by"),
-            )
-            changes[AUDIT] = audit_entries(self._shop, writes, ["order_id"])
+            changes[AUDIT] = audit_insertions(self._shop, rows, now)
         self._shop.publish(changes)
         return self._shop.last_written(name)
 
