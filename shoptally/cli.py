@@ -24,7 +24,7 @@ _HELP = {
     "tenant_id": "see only the rows of this tenant, who must be active",
     "audited": "record every write to an order in the audit trail",
     "strict": "end with status 1 and the lowest code if a test fails",
-    "cutoff": "learn from the data before this instant, and predict what follows",
+    "cutoff": "the instant before which data is learned from, or archived",
     "refit": "fit a new model, rather than use the one in the target",
     "files_per_batch": "take this many files at a time, oldest first",
     "poll_seconds": "keep running, and look for new files this often",
@@ -44,7 +44,7 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
         if kind is Pace:
             _add_arguments(parser, Pace)
         elif parameter.default is parameter.empty:
-            parser.add_argument(name, help=_HELP.get(name))
+            parser.add_argument(name, type=_FROM_TEXT.get(kind, kind), help=_HELP.get(name))
         elif kind is bool:
             parser.add_argument(option, action=argparse.BooleanOptionalAction, **shared)
         else:

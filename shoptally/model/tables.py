@@ -222,3 +222,11 @@ TABLES = {
         loaded_at=INSTANT,
     ),
 }
+
+# What each product's archived movements add up to.
+ARCHIVED_STOCK = "archived_stock"
+
+
+def archive_of(table: str) -> str:
+    """The table that holds the rows which have left `table` after their retention period."""
+    return f"{table}_archive"

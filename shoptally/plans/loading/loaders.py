@@ -23,6 +23,9 @@ MASTER_TABLES = ("tenant", "shop_customer", "product")
 ORDER_TABLES = ("sales_order", "order_item")
 FEED_TABLES = ("outbox_event", "idempotency_ledger")
 
+# How often a feed's row occurs in the input. A quarantine keeps this column, a loaded table doesn't.
+COPIES = "copies"
+
 # The ledgers, each with the column that its control total adds up.
 CONTROL_COLUMNS = {"payment": "amount", "stock_movement": "quantity"}
 
@@ -40,7 +43,7 @@ def load_table(model: Shop, table: str, rows: DataFrame, append: bool = False) -
     parents = [link.parent for link in applicable(FOREIGN_KEYS, model) if link.table == table]
     judged = screen(table, rows, {parent: model.checked(parent) for parent in parents})
     quarantine, key = quarantine_of(table), TABLES[table].key
-    tables = {table: rows.columns, quarantine: judged.columns}
+    tables = {table: rows.drop(COPIES).columns, quarantine: judged.columns}
     is_stored = dict.fromkeys(tables, F.lit(False))
     for name in tables:
         if append and name in model:
@@ -51,7 +54,7 @@ def load_table(model: Shop, table: str, rows: DataFrame, append: bool = False) -
         .when(F.isnull("verdict"), table)
         .when(~is_stored[quarantine], quarantine)
     )
-    return model.publish_routed(judged, destination, tables, append)
+    return model.publish_routed(judged, destination, tables, append_to=tables if append else ())
 
 
 def load_master_data(read: Reader, model: Shop, with_categories: bool) -> list[str]:
@@ -82,10 +85,18 @@ def load_ledgers(read: Reader, model: Shop) -> dict[str, DataFrame]:
         return _load_all(read, model, [*CONTROL_COLUMNS], append=True)
 
 
-def load_feeds(read: Reader, model: Shop) -> None:
-    """Replace the model's outbox and key ledger with one copy of each acceptable row."""
+def load_feeds(read: Reader, model: Shop) -> dict[str, DataFrame]:
+    """Replace the model's outbox and key ledger with one copy of each acceptable row.
+
+    Returns each table's distinct input rows, with their `copies` and their verdicts.
+    """
+
+    def counted(table: str) -> DataFrame:
+        rows = read(table)
+        return rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES))
+
     with model.one_edition():
-        _load_all(lambda table: read(table).distinct(), model, FEED_TABLES)
+        return _load_all(counted, model, FEED_TABLES)
 
 
 def _load_all(
@@ -153,3 +164,21 @@ def run_load_ledgers(spark: SparkSession, data_dir: str, target: str | None = No
         F.max("id").alias("max_id"),
         money_sum("value").alias("control_total"),
     )
+
+
+def run_load_integration_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load the outbox and the key ledger under the model's constraints; list every verdict."""
+    source = Shop(spark, data_dir)
+    model = source.branch(target, inherit=("tenant",))
+    return union_all(
+        judged.selectExpr(
+            f"'{table}' AS table_name",
+            "tenant_id",
+            f"{TABLES[table].key[-1]} AS row_key",
+            COPIES,
+            "coalesce(verdict, 'LOADED') AS verdict",
+        )
+        for table, judged in load_feeds(source.checked, model).items()
+    )

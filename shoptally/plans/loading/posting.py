@@ -126,11 +126,12 @@ def run_derive_payments(spark: SparkSession, data_dir: str, target: str | None =
     payments = settling_payments(shop.ids.assign(sales, "payment", ["order_id"]))
     is_payable = F.col("amount") > 0
     columns = TABLES["payment"].columns
+    tables = {"payment": columns, SALE_QUARANTINE: ["order_id", "amount", "verdict"]}
     written = shop.publish_routed(
         payments.select(*columns, F.when(~is_payable, "BAD_VALUE").alias("verdict")),
         F.when(is_payable, "payment").otherwise(SALE_QUARANTINE),
-        {"payment": columns, SALE_QUARANTINE: ["order_id", "amount", "verdict"]},
-        append=True,
+        tables,
+        append_to=tables,
     )
     return written.where(is_payable).drop("payment_id", "verdict")
 

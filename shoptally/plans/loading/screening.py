@@ -26,11 +26,13 @@ from shoptally.sources.scratch import materialize
 def screen(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add the first `verdict` that applies to each row, or null if it may be loaded.
 
-    MISSING: a required column is null. TOO_LONG: a text exceeds its limit. BAD_VALUE: a check is
-    broken. NO_PARENT: a foreign key isn't in its table among `parents`. DUPLICATE: a row with a
-    lower id passes all of the above and has the same unique key.
+    MISSING: a required column is null. TOO_LONG: a text exceeds its limit. BAD_JSON: a JSON column
+    holds no object or array. BAD_VALUE: a check is broken. NO_PARENT: a foreign key isn't in its
+    table among `parents`. DUPLICATE: a row with a lower id passes all of the above and has the same
+    unique key.
     """
-    checks = [check for check in (*CHECKS, *JSON_CHECKS) if check.table == table]
+    checks = [check for check in CHECKS if check.table == table]
+    documents = [check for check in JSON_CHECKS if check.table == table]
     limits = [limit for limit in (*TEXT_LIMITS, *LEDGER_TEXT_LIMITS) if limit.table == table]
     links = [link for link in applicable(FOREIGN_KEYS, parents) if link.table == table]
     linked = rows
@@ -41,6 +43,7 @@ def screen(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> Dat
     verdict = first_verdict(
         (_any(map(F.isnull, required_columns(table))), "MISSING"),
         (_any(limit.is_exceeded() for limit in limits), "TOO_LONG"),
+        (_any(check.is_broken() for check in documents), "BAD_JSON"),
         (_any(check.is_broken() for check in checks), "BAD_VALUE"),
         (_any(map(F.expr, orphaned)), "NO_PARENT"),
     )

@@ -1,5 +1,6 @@
 """How much stock there is, how long it lasts and what it is worth."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -59,9 +60,12 @@ def low_stock_products(products: DataFrame) -> DataFrame:
     )
 
 
-def stock_cover(products: DataFrame, movements: DataFrame, as_of: datetime) -> DataFrame:
-    """The days that each product's stock lasts at its recent demand."""
+def stock_cover(
+    products: DataFrame, movements: DataFrame, as_of: datetime, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The days that each product's stock lasts at its recent demand, and its columns in `keep`."""
     return _with_demand(products, movements, as_of).select(
+        *keep,
         "product_id",
         "sku",
         "name",
@@ -239,17 +243,17 @@ def run_replenishment_priorities(
 
 def run_stock_ledger_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stock movement the product's running balance after it."""
-    return stock_ledger_balance(Shop(spark, data_dir)["stock_movement"])
+    return stock_ledger_balance(Shop(spark, data_dir).with_archive("stock_movement"))
 
 
 def run_rolling_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each product's stock cover through time, against a moving 30-day demand."""
-    return rolling_stock_cover(Shop(spark, data_dir)["stock_movement"])
+    return rolling_stock_cover(Shop(spark, data_dir).with_archive("stock_movement"))
 
 
 def run_stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which a product was sold out or oversold, and how long each lasted."""
-    return stockout_periods(Shop(spark, data_dir)["stock_movement"])
+    return stockout_periods(Shop(spark, data_dir).with_archive("stock_movement"))
 
 
 def run_month_end_stock_value(
@@ -257,6 +261,5 @@ def run_month_end_stock_value(
 ) -> DataFrame:
     """Value each tenant's stock at every month's end, at the list prices valid then."""
     shop = Shop(spark, data_dir)
-    return month_end_stock_value(
-        shop["product"], shop["stock_movement"], shop["price_change"], as_of, months
-    )
+    movements = shop.with_archive("stock_movement")
+    return month_end_stock_value(shop["product"], movements, shop["price_change"], as_of, months)

@@ -54,8 +54,8 @@ class StoredTable:
         patch = replace(self, patches=self.patches[-1:]).read_patches(spark)
         return patch.where("NOT _deleted").select(self.schema.names)
 
-    def with_part(self, schema: StructType, folder: str) -> "StoredTable":
-        return replace(self.widened(schema), parts=[*self.parts, folder])
+    def with_parts(self, schema: StructType, folders: Sequence[str]) -> "StoredTable":
+        return replace(self.widened(schema), parts=[*self.parts, *folders])
 
     def widened(self, schema: StructType) -> "StoredTable":
         fields = {field.name: field for field in [*self.schema, *schema]}
@@ -96,7 +96,7 @@ class Append:
             # As a plain part, a row would stay hidden behind an earlier delete of its key.
             return Upsert(self.rows, table.key).write(table, folder)
         self.rows.write.parquet(folder)
-        return table.with_part(self.rows.schema, folder)
+        return table.with_parts(self.rows.schema, [folder])
 
 
 @dataclass(frozen=True)

@@ -33,6 +33,11 @@ class Files:
         matches = system.globStatus(located) or []
         return {matches[index].getPath().getName() for index in range(len(matches))}
 
+    def subfolders(self, folder: str) -> list[str]:
+        system, located = self._locate(folder)
+        entries = system.listStatus(located)
+        return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob."""
         system, located = self._locate(pattern)

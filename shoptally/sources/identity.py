@@ -6,7 +6,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptally.model.tables import TABLES
+from shoptally.model.tables import TABLES, archive_of
 from shoptally.operators.groups import union_all
 from shoptally.sources.changes import StoredTable, is_exported
 from shoptally.sources.files import Files
@@ -14,6 +14,9 @@ from shoptally.sources.files import Files
 # Rows are hashed into this many lanes. Lane n hands out the ids n, n + LANES, n + 2 * LANES, ...
 LANES = 10_000
 
+# Counting never gets this far, so a mistyped id from here on needn't be kept clear of.
+_OUT_OF_REACH = 2**62
+
 # Other tables can mention an order before its header arrives. A new order that took such an id
 # would adopt a stranger's lines and payments.
 _MENTIONS = {
@@ -60,6 +63,13 @@ class Ids:
             self._searched |= {table: versions for table, (versions, _) in found.items()}
             return {table: self._highest.get(table, 0) for table in tables}
 
+    def keep_clear_of(self, rows: DataFrame, table: str) -> None:
+        """Hand out none of the ids of `table` that `rows` mention."""
+        mentioned = F.col(TABLES[table].id_column)
+        (highest,) = rows.where(mentioned < _OUT_OF_REACH).agg(F.max(mentioned)).first()
+        with self._reading:
+            self._highest[table] = max(highest or 0, self._highest.get(table, 0))
+
     def assign(
         self, rows: DataFrame, table: str, key: Sequence[str], order: Sequence[str] = ()
     ) -> DataFrame:
@@ -81,7 +91,8 @@ class Ids:
     def _unsearched(self, table: str) -> tuple[list[str], list[DataFrame]]:
         """The versions of all folders that may hold ids of `table`, and the ids in the new ones."""
         known, versions, unread = set(self._searched.get(table, ())), [], []
-        for holder, ids in {table: TABLES[table].id_column, **_MENTIONS.get(table, {})}.items():
+        owners = dict.fromkeys([table, archive_of(table)], TABLES[table].id_column)
+        for holder, ids in (owners | _MENTIONS.get(table, {})).items():
             if not (stored := self._locate(holder)):
                 continue
             current = {folder: self._version(folder) for folder in stored.folders}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptally.errors import ConcurrentPublishError, InputError
-from shoptally.model.tables import TABLES
+from shoptally.model.tables import TABLES, archive_of
 from shoptally.operators.groups import lookup, matching, union_all
 from shoptally.session import side_by_side
 from shoptally.sources.changes import Change, StoredTable, is_exported
@@ -111,6 +111,17 @@ class Shop:
         """Read a table against its declared or recorded schema."""
         return self._required(name).read(self.spark)
 
+    def get(self, name: str) -> DataFrame | None:
+        """Read a table that the shop needn't have."""
+        return self[name] if name in self else None
+
+    def with_archive(self, name: str) -> DataFrame:
+        """Read a table together with the rows that have been moved from it to its archive."""
+        live = self[name]
+        if archive_of(name) not in self:
+            return live
+        return union_all([live, self[archive_of(name)]]).select(live.columns)
+
     def checked(self, name: str, optional: Collection[str] = ()) -> DataFrame:
         """Read a table, failing on a declared column that Spark would silently fill with nulls."""
         table = self._required(name)
@@ -190,23 +201,27 @@ class Shop:
         rows: DataFrame,
         destination: Column,
         tables: Mapping[str, Sequence[str]],
-        append: bool = False,
+        append_to: Collection[str] = (),
+        subfolder: Column | None = None,
     ) -> DataFrame:
         """Publish each row to the table that `destination` names, in one pass over `rows`.
 
-        `tables` lists the columns that each table keeps. The tables are replaced, or with `append`
-        added to. Returns all rows as they were written, also those without a destination.
+        `tables` lists the columns that each table keeps. Those in `append_to` are added to, the
+        others replaced. `subfolder` separates a table's new rows further, by one of few values.
+        Returns all rows as they were written, also those without a destination.
         """
         folder = self._new_folder("-and-".join(tables))
-        rows.withColumn("routed_to", destination).write.parquet(folder, partitionBy="routed_to")
+        route = {"routed_to": destination} | ({} if subfolder is None else {"part": subfolder})
+        rows.withColumns(route).write.parquet(folder, partitionBy=list(route))
         written = {}
         for name, columns in tables.items():
             schema = StructType([rows.schema[column] for column in columns])
-            earlier = self._stored(name) if append else None
-            part = self._files.create_folder(f"{folder}/routed_to={name}")
-            written[name] = (earlier or StoredTable(schema)).with_part(schema, part)
+            earlier = self._stored(name) if name in append_to else None
+            whole = self._files.create_folder(f"{folder}/routed_to={name}")
+            parts = [] if subfolder is None else self._files.subfolders(whole)
+            written[name] = (earlier or StoredTable(schema)).with_parts(schema, parts or [whole])
         self._adopt(written)
-        return self.spark.read.schema(rows.schema).parquet(folder).drop("routed_to")
+        return self.spark.read.schema(rows.schema).parquet(folder).drop(*route)
 
     def _new_folder(self, name: str) -> str:
         return f"{self.folder}/{name}/{self.edition + 1:010d}-{uuid4().hex}"

@@ -77,7 +77,21 @@ def drain_events(shop: Shop, news: DataFrame) -> None:
     settled = attempt_delivery(waiting, datetime.now(UTC))
     destination = F.when(F.isnull("processed_at"), DEAD_LETTERS).otherwise(DELIVERED_EVENTS)
     with shop.one_edition():
-        update_events(shop, shop.publish_routed(settled, destination, tables, append=True))
+        update_events(shop, shop.publish_routed(settled, destination, tables, append_to=tables))
+
+
+def drain_outbox(spark: SparkSession, data_dir: str, target: str | None, pace: Pace) -> Shop:
+    """Run `drain_events` as a stream from where it last stopped, and return the shop it leaves."""
+    job = StreamJob(spark, data_dir, target, pace)
+
+    def latest() -> Shop:
+        return Shop(spark, data_dir).branch(job.shop.folder)
+
+    feed = job.source.stream_origin("outbox_event", pace.files_per_batch)
+    written = [shop.stream_new_folders("outbox_event") for shop in (job.source, job.shop)]
+    news = union_all([feed, *written])
+    job.start("outbox_drain", news, lambda _, batch: drain_events(latest(), batch)).finish()
+    return latest()
 
 
 def quick_cancellations(creations: DataFrame, cancellations: DataFrame) -> DataFrame:
@@ -130,16 +144,7 @@ def run_stream_outbox_drain(
 
     That covers the feed's events, and those that jobs write to `data_dir` or to the target.
     """
-    job = StreamJob(spark, data_dir, target, pace)
-
-    def latest() -> Shop:
-        return Shop(spark, data_dir).branch(job.shop.folder)
-
-    feed = job.source.stream_origin("outbox_event", pace.files_per_batch)
-    written = [shop.stream_new_folders("outbox_event") for shop in (job.source, job.shop)]
-    news = union_all([feed, *written])
-    job.start("outbox_drain", news, lambda _, batch: drain_events(latest(), batch)).finish()
-    shop = latest()
+    shop = drain_outbox(spark, data_dir, target, pace)
     return union_all(
         shop[table].select(
             "event_id", "tenant_id", "event_type", F.lit(state).alias("state"), "retry_count"

@@ -114,7 +114,7 @@ def suppress_repeats(shop: Shop, calls: DataFrame) -> None:
         ("holder_id = command_id", PASSED), ("error IS NULL", REPLAYS), otherwise=CONFLICTS
     )
     tables = {PASSED: fresh.columns, REPLAYS: judged.columns[:-1], CONFLICTS: judged.columns}
-    shop.publish_routed(judged, destination, tables, append=True)
+    shop.publish_routed(judged, destination, tables, append_to=tables)
 
 
 def run_stream_idempotent_requests(

@@ -70,7 +70,8 @@ def test_routed_rows_reach_their_tables(spark, shop):
     destination = F.when(F.col("id") == 0, "zero").when(F.col("id") < 3, "small")
     tables = {"zero": ["id"], "small": ["id", "note"], "unused": ["id"]}
     shop.publish({"zero": Replace(spark.range(1))})
-    assert rows_of(shop.publish_routed(rows, destination, tables, append=True)) == rows_of(rows)
+    written = shop.publish_routed(rows, destination, tables, append_to=tables)
+    assert rows_of(written) == rows_of(rows)
     assert [rows_of(shop[name]) for name in tables] == [[(0,), (0,)], [(1, "x"), (2, "x")], []]
 
 
