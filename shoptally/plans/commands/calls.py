@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.functions.text import stable_uuid
 from shoptally.operators.admission import refused_requests
 
 ARRIVAL = ["requested_at", "command_id"]
@@ -14,6 +15,11 @@ def arrival() -> Column:
     return F.struct(*ARRIVAL)
 
 
+def correlation_id() -> Column:
+    """The id that a call's history row, audit record and event have in common."""
+    return stable_uuid("call", F.col("command_id"))
+
+
 def stored_orders(orders: DataFrame) -> DataFrame:
     """The id of each order, with the rest of its row as the struct `stored`."""
     return orders.select("order_id", F.struct(orders.drop("order_id").columns).alias("stored"))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from shoptally.functions.commerce import line_total, signed_quantity
 from shoptally.functions.dates import later_by
-from shoptally.functions.text import stable_uuid
 from shoptally.model import vocabulary as terms
 from shoptally.operators.groups import last_per_key, union_all
-from shoptally.plans.commands.calls import ARRIVAL
+from shoptally.plans.commands.calls import ARRIVAL, correlation_id
 from shoptally.plans.commands.cancellation import with_units_returned
 from shoptally.plans.commands.creation import explain_creations
 from shoptally.plans.commands.payments import SETTLED
@@ -204,6 +203,6 @@ def _order_writes(decisions: Decisions, changed_by: str) -> DataFrame:
         {
             "changed_at": F.col("requested_at"),
             "changed_by": F.lit(changed_by),
-            "correlation_id": stable_uuid("call", F.col("command_id")),
+            "correlation_id": correlation_id(),
         }
     )

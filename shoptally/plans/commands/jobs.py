@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptally.functions.json_text import parse_json
 from shoptally.model.vocabulary import CANCEL_ORDER, CREATE_ORDER, REGISTER_PAYMENT
+from shoptally.plans.commands.calls import correlation_id
 from shoptally.plans.commands.cancellation import cancellation_restock, orders_to_cancel
 from shoptally.plans.commands.creation import check_request_lines, stock_after_orders
-from shoptally.plans.commands.processing import COMMAND_LOG, Rules, apply_commands, open_calls
+from shoptally.plans.commands.processing import (
+    COMMAND_LOG,
+    Rules,
+    apply_commands,
+    apply_kind_by_kind,
+    open_calls,
+)
 from shoptally.plans.commands.stock import advance_stock, take_back_advances
+from shoptally.plans.history.audit import AUDIT
 from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
 
@@ -67,6 +76,26 @@ def run_replay_order_commands(
     return log.select("command_id", "operation", "accepted")
 
 
+def run_audit_order_commands(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Create, then pay, then cancel orders under audit, and list the record each call has left."""
+    shop = Shop(spark, data_dir).branch(target)
+    apply_kind_by_kind(shop, [CREATE_ORDER, REGISTER_PAYMENT, CANCEL_ORDER], audited=True)
+    accepted = shop[COMMAND_LOG].where("accepted")
+    callers = accepted.select("command_id", correlation_id().alias("correlation_id"))
+    return callers.join(shop[AUDIT], "correlation_id").select(
+        "command_id",
+        "tenant_id",
+        "entity_id",
+        "action_type",
+        "changed_at",
+        parse_json("after_json", "status string")["status"].alias("after_status"),
+        "before_json",
+        "after_json",
+    )
+
+
 def run_check_request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each requested order line and say what is wrong with it, reserving nothing."""
     shop = Shop(spark, data_dir)

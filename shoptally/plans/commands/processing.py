@@ -83,6 +83,18 @@ def apply_commands(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
     return effects.order_writes
 
 
+def apply_kind_by_kind(shop: Shop, operations: Sequence[str], audited: bool = False) -> None:
+    """Decide all of the feed's calls of one kind, then those of the next on what they left.
+
+    The feed's callers can't have known the orders that it creates, so those get ids that no call
+    names. Each kind is an edition of its own, and a stopped run goes on with the calls still open.
+    """
+    commands = shop["order_command"]
+    shop.ids.keep_clear_of(commands, "sales_order")
+    for operation in operations:
+        apply_commands(shop, commands, Rules(operation, audited=audited))
+
+
 def open_calls(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
     """The distinct calls that are still to be decided."""
     if rules.operation:

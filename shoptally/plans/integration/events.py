@@ -30,6 +30,10 @@ def order_events(outbox: DataFrame) -> DataFrame:
     )
 
 
+def event_id_of(correlation_id: Column) -> Column:
+    return stable_uuid("event", correlation_id)
+
+
 def build_events(happenings: DataFrame) -> DataFrame:
     """Add the outbox's columns to rows that say what happened to an order.
 
@@ -46,7 +50,7 @@ def build_events(happenings: DataFrame) -> DataFrame:
     )
     return happenings.withColumns(
         {
-            "event_id": stable_uuid("event", F.col("correlation_id")),
+            "event_id": event_id_of(F.col("correlation_id")),
             "aggregate_type": F.lit(ORDER_AGGREGATE),
             "aggregate_id": F.col("order_id").cast("string"),
             "payload": to_json(payload),
