@@ -9,7 +9,7 @@ from shoptally.functions.money import money_sum
 from shoptally.operators.groups import union_all
 from shoptally.plans.reports.customers import cohort_retention, customer_clv, customer_rfm
 from shoptally.plans.reports.inventory import stock_cover
-from shoptally.plans.reports.products import abc_classes, product_month_ranking
+from shoptally.plans.reports.products import abc_classes, months_as_lines, product_month_ranking
 from shoptally.plans.reports.sales import daily_sales, finalised_lines, monthly_sales, order_totals
 from shoptally.session import side_by_side
 from shoptally.settings import DEFAULT_AS_OF
@@ -54,10 +54,7 @@ def publish_mart(shop: Shop, as_of: datetime) -> DataFrame:
     def publish_product_reports() -> None:
         ranking = product_month_ranking(finalised_lines(orders, items), products)
         shop.publish({"product_month_ranking": Replace(ranking)})
-        # A product's months add up to its total, and are far fewer than its lines.
-        months = shop["product_month_ranking"].selectExpr(
-            "product_id", "revenue AS line_total", "units AS quantity"
-        )
+        months = months_as_lines(shop["product_month_ranking"])
         shop.publish({"abc_classes": Replace(abc_classes(months, products))})
 
     others = {

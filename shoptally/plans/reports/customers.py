@@ -1,4 +1,8 @@
-"""Who buys, how often and for how much: RFM, Pareto, lifetime value, cohorts and profiles."""
+"""Who buys, how often and for how much: RFM, Pareto, lifetime value, cohorts and profiles.
+
+`within` names columns of both orders and customers, such as the tenant. Each of their values gets
+a report of its own, as if there were no other rows.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -22,9 +26,9 @@ RFM_MEASURES = ("recency_days", "frequency", "monetary")
 RFM_TILES = 5
 
 
-def customer_revenue(sales: DataFrame) -> DataFrame:
+def customer_revenue(sales: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Number, net revenue and first and last time of the sales of each `customer_id`."""
-    return sales.groupBy("customer_id").agg(
+    return sales.groupBy(*within, "customer_id").agg(
         F.count("*").alias("orders"),
         money_sum("net_amount").alias("revenue"),
         F.min("order_date").alias("first_sale_at"),
@@ -72,30 +76,33 @@ def tenant_customer_rfm(
     return _score_rfm(measures.select("customer_id", "tenant_id", *RFM_MEASURES), ["tenant_id"])
 
 
-def pareto_customers(sales: DataFrame, customers: DataFrame, share: float = 0.80) -> DataFrame:
+def pareto_customers(
+    sales: DataFrame, customers: DataFrame, share: float = 0.80, within: Sequence[str] = ()
+) -> DataFrame:
     """The top customers up to and including the one who crosses `share` of all net revenue.
 
     Buyers missing from `customers` count towards the shares but aren't listed.
     """
-    revenues = materialize(customer_revenue(sales).select("customer_id", "revenue"))
+    key = [*within, "customer_id"]
+    revenues = materialize(customer_revenue(sales, within).select(*key, "revenue"))
     before = F.col("cumulative") - F.col("revenue")
     return (
-        cumulate_descending(revenues, "revenue", "customer_id")
+        cumulate_descending(revenues, "revenue", "customer_id", within)
         .where(compare_ratio(before, "total", share) < 0)
-        .join(customers, "customer_id")
+        .join(customers, key)
         .withColumn("cumulative_share", ratio("cumulative", "total"))
-        .select("customer_id", "full_name", "revenue", "cumulative_share")
+        .select(*key, "full_name", "revenue", "cumulative_share")
     )
 
 
-def customer_clv(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_clv(sales: DataFrame, customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Scale each known buyer's revenue from the days they were active to a year."""
-    buyers = materialize(
-        customer_revenue(sales).join(customers.select("customer_id", "full_name"), "customer_id")
-    )
+    key = [*within, "customer_id"]
+    names = customers.select(*key, "full_name")
+    buyers = materialize(customer_revenue(sales, within).join(names, key))
     active_days = days_between("first_sale_at", "last_sale_at") + 1
-    return rank_values(buyers, "revenue").select(
-        "customer_id",
+    return rank_values(buyers, "revenue", within).select(
+        *key,
         "full_name",
         "orders",
         ratio("revenue", "orders").alias("avg_ticket"),
@@ -106,7 +113,7 @@ def customer_clv(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(orders: DataFrame) -> DataFrame:
+def cohort_retention(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """How many buyers of each first-purchase month buy again, by months since then.
 
     Any finalised order counts as a purchase here, even one without lines. A customer's set of
@@ -114,14 +121,14 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     """
     months = (
         orders.where(is_finalised())
-        .groupBy("customer_id")
+        .groupBy(*within, "customer_id")
         .agg(F.collect_set(month_start("order_date")).alias("months"))
-        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .selectExpr(*within, "array_min(months) AS cohort_month", "explode(months) AS month")
     )
     active = months.groupBy(
-        "cohort_month", months_between("cohort_month", "month").alias("month_number")
+        *within, "cohort_month", months_between("cohort_month", "month").alias("month_number")
     ).agg(F.count("*").alias("active_customers"))
-    cohort = Window.partitionBy("cohort_month").orderBy("month_number")
+    cohort = Window.partitionBy(*within, "cohort_month").orderBy("month_number")
     rate = F.col("active_customers").cast("decimal(19,0)") / F.col("cohort_size")
     return active.withColumn("cohort_size", F.first("active_customers").over(cohort)).withColumn(
         "retention_rate", rate.cast("decimal(9,4)")

@@ -1,4 +1,10 @@
-"""What sells: product rankings, ABC classes and category revenue."""
+"""What sells: product rankings, ABC classes and category revenue.
+
+`within` names columns of both lines and products, such as the tenant. Each of their values gets a
+report of its own, as if there were no other rows.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,16 +25,19 @@ CLASS_B_SHARE = 0.95
 _LABELS = ("sku", "name")
 
 
-def product_sales(lines: DataFrame, products: DataFrame, *periods: Column) -> DataFrame:
+def product_sales(
+    lines: DataFrame, products: DataFrame, *periods: Column, within: Sequence[str] = ()
+) -> DataFrame:
     """Revenue before discounts and units per known product, from `finalised_lines`."""
-    sold = lines.groupBy("product_id", *periods).agg(
+    sold = lines.groupBy(*within, "product_id", *periods).agg(
         money_sum("line_total").alias("revenue"), F.sum("quantity").alias("units")
     )
-    return _labelled(sold, products)
+    return _labelled(sold, products, within)
 
 
-def _labelled(figures: DataFrame, products: DataFrame) -> DataFrame:
-    return products.select("product_id", *_LABELS).join(figures, "product_id")
+def _labelled(figures: DataFrame, products: DataFrame, within: Sequence[str]) -> DataFrame:
+    key = [*within, "product_id"]
+    return products.select(*key, *_LABELS).join(figures, key)
 
 
 def abc_class(a_share: float = CLASS_A_SHARE, b_share: float = CLASS_B_SHARE) -> Column:
@@ -45,10 +54,11 @@ def abc_classes(
     products: DataFrame,
     a_share: float = CLASS_A_SHARE,
     b_share: float = CLASS_B_SHARE,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Class sold products by the share of revenue that they and all better sellers bring."""
-    sold = materialize(product_sales(lines, products))
-    return cumulate_descending(sold, "revenue", "product_id").select(
+    sold = materialize(product_sales(lines, products, within=within))
+    return cumulate_descending(sold, "revenue", "product_id", within).select(
         *sold.columns,
         ratio("cumulative", "total").alias("cumulative_share"),
         abc_class(a_share, b_share).alias("abc_class"),
@@ -56,22 +66,24 @@ def abc_classes(
 
 
 def product_month_ranking(
-    lines: DataFrame, products: DataFrame, calendar: bool = False
+    lines: DataFrame, products: DataFrame, calendar: bool = False, within: Sequence[str] = ()
 ) -> DataFrame:
     """Each product's rank and share of a month's revenue, and its growth.
 
     Growth is measured against the product's previous month with sales, however long ago. With
     `calendar`, only the month directly before counts.
     """
-    history = Window.partitionBy("product_id").orderBy("month_start")
+    history = Window.partitionBy(*within, "product_id").orderBy("month_start")
     previous = F.lag("revenue").over(history)
     if calendar:
         is_adjacent = F.lag("month_start").over(history) == F.add_months("month_start", -1)
         previous = F.when(is_adjacent, previous)
-    monthly = product_sales(lines, products, month_start("order_date").alias("month_start"))
+    month = month_start("order_date").alias("month_start")
+    monthly = product_sales(lines, products, month, within=within)
     monthly = materialize(monthly.drop(*_LABELS).withColumn("previous_revenue", previous))
-    ranked = rank_values(monthly, "revenue", ["month_start"], descending=True)
-    return _labelled(ranked, products).select(
+    ranked = rank_values(monthly, "revenue", [*within, "month_start"], descending=True)
+    return _labelled(ranked, products, within).select(
+        *within,
         "month_start",
         "product_id",
         "sku",
@@ -85,6 +97,11 @@ def product_month_ranking(
     )
 
 
+def months_as_lines(ranking: DataFrame) -> DataFrame:
+    """A monthly ranking in place of its lines: it has the same totals in far fewer rows."""
+    return ranking.withColumnsRenamed({"revenue": "line_total", "units": "quantity"})
+
+
 def category_net_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue per category. Lines of unknown products keep their discount to themselves."""
     return (

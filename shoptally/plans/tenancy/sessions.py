@@ -40,17 +40,23 @@ class TenantSession(TenantScope):
     def __init__(self, spark: SparkSession, data_dir: str, tenant_id: int | None = None):
         self.spark = spark.newSession()
         super().__init__(Shop(self.spark, data_dir), tenant_id)
+        self._offered: dict[str, datetime] = {}
         self._register_names()
 
     def set_tenant(self, tenant_id: int) -> None:
         super().set_tenant(tenant_id)
         self._register_names()
+        for report, as_of in list(self._offered.items()):
+            self.offer(report, as_of=as_of)
 
     def sql(self, query: str) -> DataFrame:
         return self.spark.sql(query)
 
     def offer(self, *reports: str, as_of: datetime = DEFAULT_AS_OF) -> None:
-        """Offer reports on the tenant's rows as they stand now as `vw_<report>`; by default all."""
+        """Offer reports on the tenant's rows as they stand now as `vw_<report>`; by default all.
+
+        The views are empty while the session has no tenant, and fill when it gets one.
+        """
         sales, buyers, goods = self._sales(), self["shop_customer"], self["product"]
         lines = finalised_lines(self["sales_order"], self._shop["order_item"])
         builders = {
@@ -64,6 +70,7 @@ class TenantSession(TenantScope):
         }
         for report in reports or builders:
             builders[report]().createOrReplaceTempView(f"vw_{report}")
+            self._offered[report] = as_of
 
     def _sales(self) -> DataFrame:
         return order_totals(self["sales_order"], self._shop["order_item"])
