@@ -23,7 +23,7 @@ MASTER_TABLES = ("tenant", "shop_customer", "product")
 ORDER_TABLES = ("sales_order", "order_item")
 FEED_TABLES = ("outbox_event", "idempotency_ledger")
 
-# How often a feed's row occurs in the input. A quarantine keeps this column, a loaded table doesn't.
+# How often a feed's row occurs in the input. Only a quarantine keeps this column.
 COPIES = "copies"
 
 # The ledgers, each with the column that its control total adds up.
@@ -37,8 +37,8 @@ def quarantine_of(table: str) -> str:
 def load_table(model: Shop, table: str, rows: DataFrame, append: bool = False) -> DataFrame:
     """Screen rows against the model's own parent tables, publish them, and return their verdicts.
 
-    With `append`, neither the table nor its quarantine gets an id twice. A quarantined row is
-    still loaded once it passes, as when its order has arrived.
+    With `append`, neither the table nor its quarantine gets an id twice, or one that is archived.
+    A quarantined row is still loaded once it passes, as when its order has arrived.
     """
     parents = [link.parent for link in applicable(FOREIGN_KEYS, model) if link.table == table]
     judged = screen(table, rows, {parent: model.checked(parent) for parent in parents})
@@ -47,7 +47,8 @@ def load_table(model: Shop, table: str, rows: DataFrame, append: bool = False) -
     is_stored = dict.fromkeys(tables, F.lit(False))
     for name in tables:
         if append and name in model:
-            stored = matching(model[name], rows, key).selectExpr(*key, f"true AS in_{name}")
+            stored = matching(model.with_archive(name), rows, key)
+            stored = stored.selectExpr(*key, f"true AS in_{name}")
             judged, is_stored[name] = lookup(judged, stored, key), F.isnotnull(f"in_{name}")
     destination = (
         F.when(is_stored[table], None)

@@ -4,8 +4,8 @@ import pytest
 
 from shoptally import Shop
 from shoptally.catalog import all_jobs
-from tests.support.exports import cancel_call, create_call, payment_call
-from tests.support.results import rows_of
+from tests.support.exports import cancel_call, create_call, later, payment_call
+from tests.support.results import records, rows_of, values_of
 
 
 @pytest.mark.parametrize(
@@ -29,8 +29,46 @@ def test_a_write_and_its_record_appear_together(spark, export, target, job, acti
     )
     all_jobs()[job](spark, folder, target, audited=True)
     shop = Shop(spark, target)
-    records = shop["audit_event"].selectExpr("action_type", "json_tuple(after_json, 'status')")
-    assert rows_of(records) == [(action, status)]
+    trail = shop["audit_event"].selectExpr("action_type", "json_tuple(after_json, 'status')")
+    assert rows_of(trail) == [(action, status)]
     for earlier in range(1, shop.edition):
         written = Shop(spark, target, earlier).written_tables
         assert "sales_order" not in written and "audit_event" not in written
+
+
+def test_the_jobs_in_turn_leave_one_chain_of_records(spark, export, target):
+    guessed_id = 500_000
+    folder = export(
+        shop_customer=[{}],
+        product=[{}],
+        sales_order=[{"status": "SHIPPED", "discount_amount": 5, "order_date": later(seconds=1.5)}],
+        order_item=[{}],
+        order_command=[
+            create_call("key", (1, 1)),
+            payment_call(1, 45),
+            payment_call(1, 50),
+            cancel_call(1),
+            cancel_call(guessed_id),
+            cancel_call(2**63 - 1),
+        ],
+    )
+
+    def image(status: str) -> str:
+        return (
+            f'{{"order_id":1,"customer_id":1,"status":"{status}","discount_amount":5.0000,'
+            '"order_date":"2026-08-31T00:00:01"}'
+        )
+
+    job = all_jobs()["audit_order_commands"]
+    trail = job(spark, folder, target)
+    (created,) = records(trail.where("action_type = 'INSERT'"))
+    assert (created["before_json"], created["after_status"]) == (None, "PENDING")
+    assert int(created["entity_id"]) > guessed_id
+    updates = trail.where("action_type = 'UPDATE'")
+    assert rows_of(updates, "command_id", "before_json", "after_json") == [
+        (3, image("SHIPPED"), image("PAID")),
+        (4, image("PAID"), image("CANCELLED")),
+    ]
+    assert rows_of(job(spark, folder, target)) == rows_of(trail)
+    audit_ids = values_of(Shop(spark, target)["audit_event"], "audit_id")
+    assert len(audit_ids) == len(set(audit_ids)) == 3

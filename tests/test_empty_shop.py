@@ -13,11 +13,14 @@ from tests.support.results import assert_matches_sql
     "name",
     [
         "approx_rfm_scores",
+        "archive_closed_orders",
         "derive_stock_movements",
         "duplicate_customer_groups",
         "learn_customer_segments",
         "publish_analytics_mart",
+        "publish_tenant_reports",
         "refresh_changed_days",
+        "relay_order_events",
         "replay_order_commands",
         "stream_stock_levels",
         "tenant_scoped_export",

@@ -20,6 +20,7 @@ from tests.support.results import rows_of
         ("load_master_data", "product", "sku"),
         ("load_orders", "sales_order", "notes"),
         ("load_ledgers", "stock_movement", "order_id"),
+        ("load_integration_tables", "outbox_event", "last_error"),
     ],
 )
 def test_a_load_fails_if_a_second_file_lacks_a_column(spark, export, target, job, table, column):
@@ -58,3 +59,24 @@ def test_overlong_ledger_entries_are_quarantined(spark, export, target):
     load_feeds(source.checked, source.branch(target))
     rejected = Shop(spark, target)["idempotency_ledger_quarantine"]
     assert rows_of(rejected, "idempotency_key", "verdict") == [("b", "TOO_LONG"), ("c", "TOO_LONG")]
+
+
+def test_events_get_their_first_verdict_and_are_loaded_once(spark, export, target):
+    faulty = {"payload": "{'a': 1}", "retry_count": -1, "tenant_id": 9}
+    fine = {"event_id": "5", "payload": ' {"a":-0.50} ', "retry_count": 10}
+    events = [faulty | {"event_type": "e" * 121}, faulty, faulty | {"payload": "[]"}]
+    events += [{"tenant_id": 9}, fine, fine, {"payload": '{"a":1.}'}]
+    folder = export(tenant=[{"is_active": False}], outbox_event=events)
+    for _ in range(2):
+        verdicts = all_jobs()["load_integration_tables"](spark, folder, target)
+        assert rows_of(verdicts, "row_key", "copies", "verdict") == [
+            ("1", 1, "TOO_LONG"),
+            ("2", 1, "BAD_JSON"),
+            ("3", 1, "BAD_VALUE"),
+            ("4", 1, "NO_PARENT"),
+            ("5", 2, "LOADED"),
+            ("7", 1, "BAD_JSON"),
+        ]
+        shop, given = Shop(spark, target), Shop(spark, folder)["outbox_event"]
+        assert rows_of(shop["outbox_event"]) == rows_of(given.where("event_id = '5'"))[:1]
+        assert shop["outbox_event_quarantine"].count() == 5
