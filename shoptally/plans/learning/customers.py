@@ -13,7 +13,7 @@ from shoptally.plans.learning.linear import Forecaster, aged, log_features, repe
 from shoptally.plans.reports.sales import read_sales
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import ShopHistory
 
 REPURCHASE_HORIZON = timedelta(days=90)
 VALUE_HORIZON = timedelta(days=180)
@@ -135,7 +135,7 @@ def run_learn_repurchase(
 
     Without `refit`, the model that `target` already holds scores the new cutoff.
     """
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     history = materialize(repurchase_history(shop["sales_order"], cutoff))
     weights = REPURCHASE.weights(shop, history, refit)
     probability = repeatable(REPURCHASE.predict(weights))
@@ -155,7 +155,7 @@ def run_learn_customer_value(
 
     Without `refit`, the model that `target` already holds scores the new cutoff.
     """
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     history = materialize(value_history(read_sales(shop), cutoff))
     weights = CUSTOMER_VALUE.weights(shop, history, refit)
     predicted = history.where("shift = 0").select(

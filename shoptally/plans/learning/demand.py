@@ -11,7 +11,7 @@ from shoptally.plans.learning.linear import Forecaster, aged, log_features, repe
 from shoptally.plans.reports.inventory import DEMAND_DAYS
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import ShopHistory
 
 HORIZON = timedelta(days=DEMAND_DAYS)
 
@@ -68,7 +68,7 @@ def run_learn_product_demand(
 
     Without `refit`, the model that `target` already holds forecasts from the new cutoff.
     """
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     history = materialize(demand_history(shop["product"], shop["stock_movement"], cutoff))
     weights = DEMAND.weights(shop, history, refit)
     units = F.expm1(F.greatest(DEMAND.predict(weights), F.lit(0.0)))

@@ -13,7 +13,7 @@ from shoptally.plans.reports.sales import read_sales
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.changes import Replace
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import ShopHistory
 
 SEGMENT_MODEL = "customer_segment_model"
 
@@ -83,7 +83,7 @@ def run_learn_customer_segments(
     refit: bool = True,
 ) -> DataFrame:
     """Sort buyers into learned segments; without `refit`, into those that `target` holds."""
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     measures = materialize(known_rfm_measures(read_sales(shop), shop["shop_customer"], as_of))
     if refit:
         shop.publish({SEGMENT_MODEL: Replace(Segmentation.fit(measures, segments).to_table(spark))})

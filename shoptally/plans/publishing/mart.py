@@ -15,7 +15,7 @@ from shoptally.session import side_by_side
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.changes import Replace
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import Shop, ShopHistory
 
 MANIFEST = "mart_manifest"
 
@@ -88,4 +88,4 @@ def run_publish_analytics_mart(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the eight main reports from one state of the data, and return their manifest."""
-    return publish_mart(Shop(spark, data_dir).branch(target), as_of)
+    return publish_mart(ShopHistory(spark, data_dir).branch(target), as_of)

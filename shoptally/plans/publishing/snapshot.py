@@ -1,6 +1,8 @@
 """The stored daily sales snapshot. A refresh writes only the rows that it changes."""
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +15,19 @@ from shoptally.model.vocabulary import DELETE
 from shoptally.operators.groups import lookup, union_all
 from shoptally.operators.narrowing import covering_ranges
 from shoptally.plans.history.orders import last_changes, merge_changes
-from shoptally.plans.reports.sales import daily_sales, order_totals_of_few, read_sales
+from shoptally.plans.reports.sales import daily_sales, order_totals, order_totals_of_few
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.changes import Replace, Upsert
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop, conform
+from shoptally.sources.shop import Shop, ShopHistory, conform
 
 SNAPSHOT = "daily_sales_snapshot"
 SNAPSHOT_KEY = list(TABLES[SNAPSHOT].key)
 MEASURES = ["gross_revenue", "discount_amount", "net_revenue", "orders", "customers", "units"]
 
+# Gives the `order_totals` of a stored table of finalised orders.
+TotalsOf = Callable[[DataFrame], DataFrame]
+
 # Unless told otherwise, a refresh covers the two months before DEFAULT_AS_OF and runs a week later.
 DEFAULT_FIRST_DATE = date(2026, 7, 1)
 DEFAULT_LAST_DATE = date(2026, 8, 30)
@@ -36,7 +41,8 @@ def snapshot_rows(days: DataFrame, loaded_at: datetime) -> DataFrame:
 def ensure_snapshot(shop: Shop, loaded_at: datetime) -> None:
     """Load all dates from the shop's orders, unless it has a snapshot already."""
     if SNAPSHOT not in shop:
-        shop.publish({SNAPSHOT: Replace(snapshot_rows(daily_sales(read_sales(shop)), loaded_at))})
+        sales = order_totals(shop.with_archive("sales_order"), shop.with_archive("order_item"))
+        shop.publish({SNAPSHOT: Replace(snapshot_rows(daily_sales(sales), loaded_at))})
 
 
 def check_date_range(first_date: date, last_date: date) -> None:
@@ -56,7 +62,7 @@ def refresh_date_range(
     check_date_range(first_date, last_date)
     in_scope = F.lit(True) if tenant_id is None else F.col("tenant_id") == tenant_id
     in_range = is_within("order_date", first_date, last_date + timedelta(days=1))
-    fresh = materialize(_days_of(orders.where(in_scope & in_range), shop["order_item"]))
+    fresh = materialize(_days_of(orders.where(in_scope & in_range), _from_lines(shop)))
     stale = shop[SNAPSHOT].where(in_scope & F.col("snapshot_date").between(first_date, last_date))
     vanished = stale.join(fresh, SNAPSHOT_KEY, "left_anti")
     shop.publish({SNAPSHOT: Upsert(snapshot_rows(fresh, loaded_at), SNAPSHOT_KEY, vanished)})
@@ -79,7 +85,7 @@ def orders_of_days(orders: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def changed_days(
-    snapshot: DataFrame, versions: DataFrame, orders: DataFrame, items: DataFrame
+    snapshot: DataFrame, versions: DataFrame, orders: DataFrame, totals_of: TotalsOf
 ) -> DataFrame:
     """The snapshot rows that differ now, with their `action` and their new measures.
 
@@ -87,7 +93,7 @@ def changed_days(
     """
     days = snapshot_keys(versions.where(is_finalised()))
     stored = lookup(snapshot, days, SNAPSHOT_KEY, "left_semi")
-    fresh = _days_of(orders_of_days(orders, days), items)
+    fresh = _days_of(orders_of_days(orders, days), totals_of)
     pairs = stored.select(*SNAPSHOT_KEY, F.struct(MEASURES).alias("old")).join(
         fresh.select(*SNAPSHOT_KEY, F.struct(MEASURES).alias("new")), SNAPSHOT_KEY, "full"
     )
@@ -102,9 +108,12 @@ def upsert_days(changed: DataFrame, loaded_at: datetime) -> Upsert:
     return Upsert(rows, SNAPSHOT_KEY, deleted=changed.where(is_gone))
 
 
-def _days_of(orders: DataFrame, items: DataFrame) -> DataFrame:
-    finalised = materialize(orders.where(is_finalised()).drop("notes"))
-    return daily_sales(order_totals_of_few(finalised, items))
+def _days_of(orders: DataFrame, totals_of: TotalsOf) -> DataFrame:
+    return daily_sales(totals_of(materialize(orders.where(is_finalised()).drop("notes"))))
+
+
+def _from_lines(shop: Shop) -> TotalsOf:
+    return partial(order_totals_of_few, items=shop.with_archive("order_item"))
 
 
 def run_refresh_daily_sales(
@@ -122,7 +131,7 @@ def run_refresh_daily_sales(
     A target without a snapshot first gets all dates of the stored orders, loaded at `as_of`.
     """
     check_date_range(first_date, last_date)
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     ensure_snapshot(shop, as_of)
     orders = shop["sales_order"]
     if "order_change" in shop:
@@ -139,13 +148,13 @@ def run_refresh_changed_days(
     refreshed_at: datetime = DEFAULT_REFRESH_TIME,
 ) -> DataFrame:
     """Upsert only the snapshot rows that the write feed has affected, and list them."""
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     ensure_snapshot(shop, as_of)
     orders, changes = shop["sales_order"], shop["order_change"]
     last = materialize(last_changes(changes))
     # Every version counts: an earlier run may have stored the day of one that is now overwritten.
     versions = union_all([orders.join(last, "order_id", "left_semi"), changes.where("!is_deleted")])
     merged = merge_changes(orders, last)
-    changed = changed_days(shop[SNAPSHOT], versions, merged, shop["order_item"])
+    changed = changed_days(shop[SNAPSHOT], versions, merged, _from_lines(shop))
     shop.publish({SNAPSHOT: upsert_days(changed, refreshed_at)})
     return changed

@@ -23,7 +23,7 @@ from shoptally.session import side_by_side
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.changes import Replace
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import Shop, ShopHistory
 
 _TENANT = ["tenant_id"]
 
@@ -130,7 +130,7 @@ def run_publish_tenant_reports(
     tenant_id: int | None = None,
 ) -> DataFrame:
     """Publish six reports for each active tenant from its own rows, and list their key figures."""
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     publish_tenant_reports(shop, as_of, tenant_id)
     overview = report_overview(shop)
     return overview if tenant_id is None else overview.where(F.col("tenant_id") == tenant_id)

@@ -28,7 +28,7 @@ from shoptally.model.constraints import (
 from shoptally.model.tables import TABLES
 from shoptally.operators.groups import in_full_files, union_all
 from shoptally.sources.changes import Replace
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import Shop, ShopHistory
 
 # Feeds are delivered at least once, so their ids are worth watching too.
 _DELIVERY_KEYS = (
@@ -178,33 +178,33 @@ def primary_keys(shop: Shop) -> DataFrame:
 
 def run_dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every column that the model requires."""
-    return missing_values(Shop(spark, data_dir))
+    return missing_values(ShopHistory(spark, data_dir))
 
 
 def run_dq_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every row of the stored tables has a key of its own."""
-    return primary_keys(Shop(spark, data_dir))
+    return primary_keys(ShopHistory(spark, data_dir))
 
 
 def run_dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of unique keys and feed ids that occur more than once."""
-    return duplicate_keys(Shop(spark, data_dir))
+    return duplicate_keys(ShopHistory(spark, data_dir))
 
 
 def run_dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all foreign keys and list the ids that are pointed at but don't exist."""
-    return orphans(Shop(spark, data_dir))
+    return orphans(ShopHistory(spark, data_dir))
 
 
 def run_dq_check_constraints(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Count the rows that break each range, value-list or cross-column rule, and store them."""
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     shop.publish({"check_violation": Replace(in_full_files(check_violations(shop)))})
     return check_summary(shop, shop["check_violation"])
 
 
 def run_dq_required_and_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check text columns for missing required values and for values beyond their length."""
-    return text_profile(Shop(spark, data_dir))
+    return text_profile(ShopHistory(spark, data_dir))

@@ -13,7 +13,7 @@ from shoptally.operators.groups import lookup, union_all
 from shoptally.plans.quality.constraints import repeated_keys
 from shoptally.plans.reports.finance import read_accounts
 from shoptally.sources.changes import Replace
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import Shop, ShopHistory
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ def run_data_quality_suite(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Run the basic integrity tests and list what fails; `strict` ends with the lowest code."""
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     return DATA_QUALITY.record(shop, data_quality_failures(shop), strict)
 
 
@@ -130,5 +130,5 @@ def run_integration_test_suite(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Run the tenant, request key and outbox tests; `strict` ends with the lowest failed code."""
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     return INTEGRATION.record(shop, integration_failures(shop), strict)

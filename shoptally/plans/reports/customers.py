@@ -19,7 +19,7 @@ from shoptally.plans.reports.sales import finalised_lines, read_sales
 from shoptally.plans.tenancy.scope import visible_shop
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import ShopHistory
 
 CUSTOMER_RFM_VIEW = "vw_customer_rfm"
 RFM_MEASURES = ("recency_days", "frequency", "monetary")
@@ -178,14 +178,14 @@ def customer_profile(
 
 def run_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each buyer's sales: how many, their net revenue, the first and the last."""
-    return customer_revenue(read_sales(Shop(spark, data_dir)))
+    return customer_revenue(read_sales(ShopHistory(spark, data_dir)))
 
 
 def run_customer_rfm(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Score buyers 1 to 5 on recency, frequency and money, also as the view `vw_customer_rfm`."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     report = customer_rfm(read_sales(shop), shop["shop_customer"], as_of)
     report.createOrReplaceTempView(CUSTOMER_RFM_VIEW)
     return report
@@ -195,7 +195,7 @@ def run_tenant_customer_rfm(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Score buyers against the other buyers of their own tenant only."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     return tenant_customer_rfm(read_sales(shop), shop["shop_customer"], shop["tenant"], as_of)
 
 
@@ -222,7 +222,7 @@ def run_cohort_retention(
 
 def run_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each customer's purchases, cancellations, payments and favourite product."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     return customer_profile(
         shop["shop_customer"], shop["sales_order"], shop["order_item"], shop["payment"]
     )

@@ -12,7 +12,7 @@ from shoptally.model.vocabulary import PAYMENT_METHODS
 from shoptally.operators.groups import union_all
 from shoptally.plans.reports.sales import line_sums, order_totals
 from shoptally.settings import DEFAULT_AS_OF
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import Shop, ShopHistory
 
 
 def payment_sums(payments: DataFrame) -> DataFrame:
@@ -115,22 +115,22 @@ def read_accounts(shop: Shop) -> DataFrame:
 
 def run_order_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what is due, paid and outstanding on every order that isn't cancelled."""
-    return order_balance(read_accounts(Shop(spark, data_dir)))
+    return order_balance(read_accounts(ShopHistory(spark, data_dir)))
 
 
 def run_payment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List orders that are overpaid, finalised without full payment, or owed a refund."""
-    return payment_exceptions(read_accounts(Shop(spark, data_dir)))
+    return payment_exceptions(read_accounts(ShopHistory(spark, data_dir)))
 
 
 def run_receivables_aging(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Sum each tenant's unpaid order amounts by how old the orders are."""
-    return receivables_aging(read_accounts(Shop(spark, data_dir)), as_of)
+    return receivables_aging(read_accounts(ShopHistory(spark, data_dir)), as_of)
 
 
 def run_monthly_cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each tenant's monthly net revenue against the cash it received, by payment method."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     return monthly_cash_reconciliation(shop["sales_order"], shop["order_item"], shop["payment"])

@@ -17,7 +17,7 @@ from shoptally.plans.reports.sales import finalised_lines
 from shoptally.plans.tenancy.scope import visible_shop
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import ShopHistory
 
 # Demand is averaged over DEMAND_DAYS. Stock that lasts fewer days than the other two limits is
 # CRITICAL or due for a REORDER.
@@ -218,7 +218,7 @@ def month_end_stock_value(
 
 def run_low_stock_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products whose stock has fallen to their reorder level."""
-    return low_stock_products(Shop(spark, data_dir)["product"])
+    return low_stock_products(ShopHistory(spark, data_dir)["product"])
 
 
 def run_stock_cover(
@@ -236,30 +236,31 @@ def run_replenishment_priorities(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Tell each tenant which products to reorder, how many units, and how much each matters."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     lines = finalised_lines(shop["sales_order"], shop["order_item"])
     return replenishment_priorities(shop["product"], shop["stock_movement"], lines, as_of)
 
 
 def run_stock_ledger_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stock movement the product's running balance after it."""
-    return stock_ledger_balance(Shop(spark, data_dir).with_archive("stock_movement"))
+    return stock_ledger_balance(ShopHistory(spark, data_dir)["stock_movement"])
 
 
 def run_rolling_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each product's stock cover through time, against a moving 30-day demand."""
-    return rolling_stock_cover(Shop(spark, data_dir).with_archive("stock_movement"))
+    return rolling_stock_cover(ShopHistory(spark, data_dir)["stock_movement"])
 
 
 def run_stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which a product was sold out or oversold, and how long each lasted."""
-    return stockout_periods(Shop(spark, data_dir).with_archive("stock_movement"))
+    return stockout_periods(ShopHistory(spark, data_dir)["stock_movement"])
 
 
 def run_month_end_stock_value(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, months: int = 24
 ) -> DataFrame:
     """Value each tenant's stock at every month's end, at the list prices valid then."""
-    shop = Shop(spark, data_dir)
-    movements = shop.with_archive("stock_movement")
-    return month_end_stock_value(shop["product"], movements, shop["price_change"], as_of, months)
+    shop = ShopHistory(spark, data_dir)
+    return month_end_stock_value(
+        shop["product"], shop["stock_movement"], shop["price_change"], as_of, months
+    )

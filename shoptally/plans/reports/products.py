@@ -16,7 +16,7 @@ from shoptally.operators.ranking import cumulate_descending, rank_values
 from shoptally.plans.reports.sales import allocate_discount, finalised_lines
 from shoptally.plans.tenancy.scope import TenantScope, visible_shop
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import Shop, ShopHistory
 
 # The cumulative revenue shares at which classes A and B end.
 CLASS_A_SHARE = 0.80
@@ -123,7 +123,7 @@ def _read_lines(shop: Shop | TenantScope) -> DataFrame:
 
 def run_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each product's revenue and units over all finalised orders."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     return product_sales(_read_lines(shop), shop["product"])
 
 
@@ -149,5 +149,5 @@ def run_product_month_ranking(
 
 def run_category_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly gross and net revenue per product category."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     return category_net_sales(shop["sales_order"], shop["order_item"], shop["product"])

@@ -13,7 +13,7 @@ from shoptally.functions.dates import month_start, utc_date
 from shoptally.functions.money import money, money_sum, ratio
 from shoptally.operators.groups import lookup
 from shoptally.operators.narrowing import IdFilter
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import Shop, ShopHistory
 
 MONTHLY_SALES_VIEW = "vw_monthly_sales"
 
@@ -29,9 +29,14 @@ def line_sums(items: DataFrame) -> DataFrame:
 
 def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per sale with its gross value, discount, net value and units."""
+    return totals_from_sums(orders, line_sums(items))
+
+
+def totals_from_sums(orders: DataFrame, sums: DataFrame) -> DataFrame:
+    """`order_totals` from the orders' `line_sums`."""
     return (
         orders.where(is_finalised())
-        .join(line_sums(items), "order_id")
+        .join(sums, "order_id")
         .select(
             "order_id",
             "tenant_id",
@@ -99,12 +104,12 @@ def read_sales(shop: Shop) -> DataFrame:
 
 def run_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each finalised order its gross value, discount, net value and units."""
-    return read_sales(Shop(spark, data_dir))
+    return read_sales(ShopHistory(spark, data_dir))
 
 
 def run_allocate_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each finalised order's discount evenly over its lines, for net revenue per line."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     return allocate_discount(shop["sales_order"], shop["order_item"]).select(
         "order_item_id", "order_id", "product_id", "line_total", "discount_share", "net_amount"
     )
@@ -112,11 +117,11 @@ def run_allocate_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales per month, and offer the report to SQL as the view `vw_monthly_sales`."""
-    report = monthly_sales(read_sales(Shop(spark, data_dir)))
+    report = monthly_sales(read_sales(ShopHistory(spark, data_dir)))
     report.createOrReplaceTempView(MONTHLY_SALES_VIEW)
     return report
 
 
 def run_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales per day and tenant straight from the orders, without the stored snapshot."""
-    return daily_sales(read_sales(Shop(spark, data_dir)))
+    return daily_sales(read_sales(ShopHistory(spark, data_dir)))

@@ -13,7 +13,7 @@ from shoptally.plans.reports.sales import finalised_lines, read_sales
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.changes import Replace
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import ShopHistory
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8 percent.
 HLL_PRECISION = 14
@@ -104,21 +104,21 @@ def run_approx_active_customers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store daily buyer sketches and estimate distinct buyers per month, quarter and year."""
-    shop = Shop(spark, data_dir).branch(target)
+    shop = ShopHistory(spark, data_dir).branch(target)
     shop.publish({"daily_buyer_sketch": Replace(daily_buyer_sketches(read_sales(shop)))})
     return approx_active_customers(shop["daily_buyer_sketch"])
 
 
 def run_approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of order value per tenant and month."""
-    return approx_order_value_quantiles(read_sales(Shop(spark, data_dir)))
+    return approx_order_value_quantiles(read_sales(ShopHistory(spark, data_dir)))
 
 
 def run_approx_rfm_scores(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Score buyers against approximate fifths, so that equal values get equal scores."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     return approx_rfm_scores(read_sales(shop), shop["shop_customer"], as_of)
 
 
@@ -126,5 +126,5 @@ def run_approx_top_products(
     spark: SparkSession, data_dir: str, min_share: float = 0.01
 ) -> DataFrame:
     """Find each tenant's most often sold products, with approximate line counts."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     return approx_top_products(finalised_lines(shop["sales_order"], shop["order_item"]), min_share)

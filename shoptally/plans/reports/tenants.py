@@ -7,7 +7,7 @@ from shoptally.functions.money import money_sum, ratio
 from shoptally.operators.groups import union_all
 from shoptally.plans.reports.sales import order_totals
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import ShopHistory
 
 
 def tenant_summary(
@@ -43,6 +43,6 @@ def tenant_summary(
 
 def run_tenant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one line per tenant: plan, customers, catalogue, orders and share of revenue."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     tables = ("tenant", "shop_customer", "product", "sales_order", "order_item")
     return tenant_summary(*(shop[table] for table in tables))

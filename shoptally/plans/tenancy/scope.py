@@ -15,7 +15,7 @@ from shoptally.plans.loading.screening import screen
 from shoptally.plans.quality.constraints import repeated_keys
 from shoptally.sources.changes import Append
 from shoptally.sources.scratch import materialize
-from shoptally.sources.shop import Shop, conform
+from shoptally.sources.shop import Shop, ShopHistory, conform
 
 # Tables with a tenant of their own, and tables that are visible through a parent.
 TENANT_TABLES = ("shop_customer", "product", "sales_order")
@@ -98,5 +98,5 @@ class TenantScope:
 
 def visible_shop(spark: SparkSession, data_dir: str, tenant_id: int | None) -> Shop | TenantScope:
     """The whole shop, or with a `tenant_id` what that tenant sees of it."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     return shop if tenant_id is None else TenantScope(shop, tenant_id)

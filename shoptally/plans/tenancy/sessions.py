@@ -26,7 +26,7 @@ from shoptally.session import side_by_side
 from shoptally.settings import DEFAULT_AS_OF
 from shoptally.sources.changes import Replace
 from shoptally.sources.scratch import new_output_folder
-from shoptally.sources.shop import Shop
+from shoptally.sources.shop import Shop, ShopHistory
 
 
 class TenantSession(TenantScope):
@@ -39,7 +39,7 @@ class TenantSession(TenantScope):
 
     def __init__(self, spark: SparkSession, data_dir: str, tenant_id: int | None = None):
         self.spark = spark.newSession()
-        super().__init__(Shop(self.spark, data_dir), tenant_id)
+        super().__init__(ShopHistory(self.spark, data_dir), tenant_id)
         self._offered: dict[str, datetime] = {}
         self._register_names()
 
@@ -90,7 +90,7 @@ def run_tenant_scoped_export(
     spark: SparkSession, data_dir: str, target: str | None = None, tenant_id: int | None = None
 ) -> DataFrame:
     """Export all that one tenant may see to `<target>/tenant-<id>`; by default the first active."""
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     if tenant_id is None:
         tenant_id = shop["tenant"].where("is_active").agg(F.min("tenant_id")).first()[0]
     visible = TenantScope(shop, tenant_id)
@@ -115,7 +115,7 @@ def run_tenant_session_views(spark: SparkSession, data_dir: str) -> DataFrame:
     FIRST is the lowest active tenant, LAST the highest active one with orders, INACTIVE is refused
     the lowest inactive one, and UNSET never asks for any.
     """
-    shop = Shop(spark, data_dir)
+    shop = ShopHistory(spark, data_dir)
     trading = shop["sales_order"].select("tenant_id", F.lit(True).alias("has_orders")).distinct()
     wanted = (
         shop["tenant"]

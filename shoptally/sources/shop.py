@@ -79,7 +79,7 @@ class Shop:
         Tables that the target hasn't written itself are read from this shop, without being
         copied; `inherit` limits which. This shop's own files are never changed.
         """
-        branch = Shop(self.spark, target or new_output_folder(self.spark))
+        branch = type(self)(self.spark, target or new_output_folder(self.spark))
         branch._inherited |= {
             name: table
             for name, table in (self._inherited | self._own).items()
@@ -117,7 +117,7 @@ class Shop:
 
     def with_archive(self, name: str) -> DataFrame:
         """Read a table together with the rows that have been moved from it to its archive."""
-        live = self[name]
+        live = self._required(name).read(self.spark)
         if archive_of(name) not in self:
             return live
         return union_all([live, self[archive_of(name)]]).select(live.columns)
@@ -272,6 +272,16 @@ class Shop:
         log.info("published edition %d of %s", edition, self.folder)
 
 
+class ShopHistory(Shop):
+    """A shop whose tables read as if nothing had been archived, as reports and checks need them.
+
+    Jobs that rewrite orders or ledgers take a plain `Shop`, or they would bring those rows back.
+    """
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.with_archive(name)
+
+
 def _tables_to_json(tables: Mapping[str, StoredTable]) -> dict:
     return {name: table.to_json() for name, table in tables.items()}
 

@@ -7,15 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.model.vocabulary import CREATE_ORDER, REGISTER_PAYMENT
+from shoptally.operators.narrowing import IdFilter
 from shoptally.plans.commands.calls import ARRIVAL
 from shoptally.plans.commands.processing import COMMAND_LOG, Rules, apply_commands
 from shoptally.plans.publishing.snapshot import SNAPSHOT, changed_days, ensure_snapshot, upsert_days
+from shoptally.plans.reports.sales import line_sums, totals_from_sums
+from shoptally.sources.changes import Append
+from shoptally.sources.scratch import materialize
 from shoptally.sources.shop import Shop
 from shoptally.streaming.runner import BACKLOG, Pace, Queue, StreamJob
 
+LINE_SUMS = "order_line_sum"
+
 _CALLS = Queue(*ARRIVAL, decided_in=[COMMAND_LOG])
 
 
+def kept_totals(shop: Shop, orders: DataFrame) -> DataFrame:
+    """The `order_totals` of some stored orders, reading the lines only of those not summed before.
+
+    No call changes an order's lines, so their sums are kept from batch to batch.
+    """
+    unsummed = orders.select("order_id")
+    is_wanted = is_unsummed = IdFilter.of(orders, "order_id")
+    if LINE_SUMS in shop:
+        unsummed = materialize(unsummed.join(is_wanted(shop[LINE_SUMS]), "order_id", "left_anti"))
+        is_unsummed = IdFilter.of(unsummed, "order_id")
+    sums = line_sums(is_unsummed(shop.with_archive("order_item")))
+    shop.publish({LINE_SUMS: Append(sums.join(unsummed, "order_id", "left_semi"))})
+    return totals_from_sums(orders, is_wanted(shop[LINE_SUMS]))
+
+
 def apply_lifecycle(shop: Shop, commands: DataFrame) -> None:
     """Guard and decide mixed calls, and publish them with their audit records and snapshot rows."""
     now = datetime.now(UTC)
@@ -25,7 +46,8 @@ def apply_lifecycle(shop: Shop, commands: DataFrame) -> None:
             ensure_snapshot(shop, now)
             return
         versions = writes.select(F.inline(F.array("before", "after")))
-        changed = changed_days(shop[SNAPSHOT], versions, shop["sales_order"], shop["order_item"])
+        orders = shop.with_archive("sales_order")
+        changed = changed_days(shop[SNAPSHOT], versions, orders, partial(kept_totals, shop))
         shop.publish({SNAPSHOT: upsert_days(changed, now)})
 
 

@@ -27,7 +27,7 @@ def count_sales(shop: Shop, orders: DataFrame) -> None:
     Distinct buyers can't be added up, so each counted sale is kept as one narrow row, and the days
     that the batch touches are summed anew from those.
     """
-    is_first_batch, items = COUNTED_SALES not in shop, shop["order_item"]
+    is_first_batch, items = COUNTED_SALES not in shop, shop.with_archive("order_item")
     if is_first_batch:
         sales = order_totals(orders, items)
     else:
