@@ -71,8 +71,8 @@ def find_overlaps(
 
     It has the document's `doc_id` and `key`, the `item_id`, the overlap's `first_word` in the
     document and `item_word` in the item, and `n_words` from its first to its last equal word. Words
-    are runs of letters and digits, with A to Z in lower case. Null and empty texts match nothing,
-    and repeated rows of either side count once.
+    are runs of letters and digits, whose case is ignored in every script. Null and empty texts
+    match nothing, and repeated rows of either side count once.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), utf8())
     items = settle(
@@ -151,13 +151,21 @@ def _passing(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return passing
 
 
+def _caseless(text: bytes) -> bytes:
+    """Unicode's full case folding, which unlike lower case also equates "ß" with "SS".
+
+    Which i has which capital depends on the language, so those with and without a dot are one.
+    """
+    return text.decode().casefold().replace("\u0131", "i").replace("i\u0307", "i").encode()
+
+
 def _seeds(
     overlap: Overlap, outside: int, bloom: np.ndarray | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Every seed that passes the filter, with its first `word` and the words `around` it."""
     factors = mix(np.arange(1, max(map(len, overlap.masks)) + 1, dtype=np.uint64)) | 1
     for batch in sliced(batches):
-        words = Texts.of(batch["text"].to_pylist()).words(ALPHANUMERIC)
+        words = Texts.of(list(map(_caseless, batch["text"].to_pylist()))).words(ALPHANUMERIC)
         hashes = words.hashes()
         padded = np.pad(hashes, (0, len(factors)))
         terms = [padded[at : at + len(hashes)] * factor for at, factor in enumerate(factors)]

@@ -75,6 +75,21 @@ def test_replaced_words_case_and_punctuation_hide_nothing(spark):
     assert rows_of(drop_contaminated(corpus, benchmark)) == rows_of(documents(spark, clean))
 
 
+def test_capitals_hide_nothing_in_any_script(spark):
+    # Benchmark items, made up for the test.
+    stems = ["été", "señal", "straße", "λόγος", "слово", "ﬁn", "ılık"]
+    spellings = [(stem, stem.upper()) for stem in stems] + [("iyi", "İYİ"), ("ÇÀ", "çà")]
+    items, leaks = (
+        [(key, " ".join(f"{key}x{n}{stem}" for n in range(30))) for key, stem in enumerate(side)]
+        for side in zip(*spellings)
+    )
+    clean = [(20, leaks[0][1].replace("É", "È"))]
+    corpus, benchmark = documents(spark, leaks + clean), documents(spark, items, "item_id")
+    expected = [(key, True, 1, 30) for key, _ in leaks] + [(20, False, 0, 0)]
+    assert rows_of(flag_contaminated(corpus, benchmark)) == expected
+    assert rows_of(drop_contaminated(corpus, benchmark)) == rows_of(documents(spark, clean))
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(0, 30))]
     no_items = flag_contaminated(documents(spark, rows), documents(spark, [], "item_id"))
