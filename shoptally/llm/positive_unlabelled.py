@@ -4,10 +4,15 @@ With a share `prior` of positives among the unlabelled, the risk on the unseen n
 of calling the unlabelled negative, less `prior` times that of calling the positives negative. That
 estimate is unbiased, but an overfitted model drives it below zero. The non-negative risk forbids
 that (Kiryo, Niu, du Plessis and Sugiyama, 2017).
+
+Unlabelled examples that don't fit into memory are read in passes, each over all of them. A pass
+averages those that score alike under the weights of the moment, and the next steps work on these
+averages. Steps shrink, so the last ones see very nearly the risk of the examples themselves.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -20,6 +25,17 @@ PENALTY = 0.5
 STEPS = 400
 LEARNING_RATE = 0.1
 
+STEPS_PER_PASS = 25
+# Log odds within one band score alike, and so do all beyond the bands, where the sigmoid is flat.
+BANDS = np.linspace(-16, 16, 513)
+# Ramps are summed as whole multiples of this, so that the order of the examples has no effect.
+_UNIT = 2.0**-24
+
+# A tally turns rows of features into integer keys, each with an integer amount. Totals apply one to
+# all examples, in whatever batches, and return each key once with the sum of its amounts.
+Tally = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+Totals = Callable[[Tally], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -32,42 +48,73 @@ class Classifier:
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """From 0 to 1, and the higher the likelier an example is positive."""
-        basis = _basis(features, self.centre, self.deviation)
-        return _sigmoid((basis * self.weights).sum(axis=1))
+        return _sigmoid(_log_odds(_basis(features, self.centre, self.deviation), self.weights))
 
 
-def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> Classifier:
+@dataclass(frozen=True)
+class _Unlabelled:
+    """The `examples`, in memory or behind their totals, and what turns them into a `basis`."""
+
+    examples: np.ndarray | Totals
+    basis: Callable[[np.ndarray], np.ndarray]
+
+    def groups(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mean basis of each group, and its share of all. In memory, each example is one."""
+        if isinstance(self.examples, np.ndarray):
+            count = len(self.examples)
+            return self.basis(self.examples), np.full(count, 1 / count, np.float32)
+        keys, amounts = self.examples(partial(_tally_groups, self.basis, weights))
+        groups, numbers = np.unique(keys // len(weights), return_inverse=True)
+        sums = np.zeros((len(groups), len(weights)))
+        sums[numbers, keys % len(weights)] = amounts
+        means, shares = sums / sums[:, :1], sums[:, 0] / sums[:, 0].sum()
+        return means.astype(np.float32), shares.astype(np.float32)
+
+    def ranks(self, weights: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+        """How many examples reach none of the sorted log odds in `ranked`, just one, and so on."""
+        tally = partial(_tally_ranks, self.basis, weights, ranked)
+        in_memory = isinstance(self.examples, np.ndarray)
+        ranks, counts = tally(self.examples) if in_memory else self.examples(tally)
+        return np.bincount(ranks, counts, len(ranked) + 1)
+
+
+def fit(
+    positives: np.ndarray, unlabelled: np.ndarray | Totals, prior: float | None = None
+) -> Classifier:
     """Minimise the non-negative risk under the sigmoid loss. `prior` is estimated if not given."""
     lower, centre, upper = np.quantile(positives, [0.16, 0.5, 0.84], axis=0)
     deviation = np.maximum((upper - lower) / 2, LEAST_DEVIATION)
-    positives, unlabelled = (_basis(rows, centre, deviation) for rows in (positives, unlabelled))
-    prior = estimate_prior(positives, unlabelled) if prior is None else prior
+    basis = partial(_basis, centre=centre, deviation=deviation)
+    positives, unlabelled = basis(positives), _Unlabelled(unlabelled, basis)
+    start = _separate(positives, unlabelled)
+    prior = _estimate_prior(positives, unlabelled, start) if prior is None else prior
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        accepted_positives, positive_slope = _mean_score(positives, weights)
-        accepted_unlabelled, unlabelled_slope = _mean_score(unlabelled, weights)
+    def gradient(weights: np.ndarray, groups: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        accepted_positives, positive_slope = _mean_score(positives, 1 / len(positives), weights)
+        accepted_unlabelled, unlabelled_slope = _mean_score(groups, shares, weights)
         negative_slope = unlabelled_slope - prior * positive_slope
         if accepted_unlabelled < prior * accepted_positives:
             return -negative_slope
         return negative_slope - prior * positive_slope
 
     # An early verdict for the larger class would saturate the loss, so start from a ranking.
-    start = _separate(positives, unlabelled)
-    start[0] -= np.quantile(unlabelled @ start, 1 - prior)
-    return Classifier(centre, deviation, _descend(gradient, start, PENALTY / len(positives)), prior)
+    groups, shares = unlabelled.groups(start)
+    start[0] -= np.quantile(groups @ start, 1 - prior, weights=shares, method="inverted_cdf")
+    weights = _descend(gradient, unlabelled, start, PENALTY / len(positives))
+    return Classifier(centre, deviation, weights, prior)
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+def _estimate_prior(positives: np.ndarray, unlabelled: _Unlabelled, weights: np.ndarray) -> float:
     """The share of positives among the unlabelled, by best-bin estimation (Garg et al., 2021).
 
-    Examples are ranked by how much they resemble the positives. Above a high enough rank there are
-    only positives, so the share of the unlabelled there is `prior` times that of the positives.
+    `weights` rank examples by how much they resemble the positives. Above a high enough rank there
+    are only positives, so the share of the unlabelled there is `prior` times that of the positives.
     """
-    weights = _separate(positives, unlabelled)
-    ranked, rivals = np.sort(positives @ weights), np.sort(unlabelled @ weights)
+    ranked = np.sort(_log_odds(positives, weights))
+    rivals = np.cumsum(unlabelled.ranks(weights, ranked))
     top_positives = 1 - np.searchsorted(ranked, ranked) / len(ranked)
-    top_unlabelled = 1 - np.searchsorted(rivals, ranked) / len(rivals)
-    margin = len(ranked) ** -0.5 + len(rivals) ** -0.5
+    top_unlabelled = 1 - rivals[:-1] / rivals[-1]
+    margin = len(ranked) ** -0.5 + rivals[-1] ** -0.5
     best = np.argmin((top_unlabelled + margin) / top_positives)
     return float(min(1.0, top_unlabelled[best] / top_positives[best]))
 
@@ -80,26 +127,58 @@ def _basis(features: np.ndarray, centre: np.ndarray, deviation: np.ndarray) -> n
     return np.hstack(columns, dtype=np.float32)
 
 
-def _separate(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Weights of the logistic regression that tells the two samples apart."""
+def _log_odds(basis: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this rounds a row the same way in whatever batch it is."""
+    return (basis * weights).sum(axis=1)
+
+
+def _tally_ranks(
+    basis: Callable, weights: np.ndarray, ranked: np.ndarray, features: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    ranks = np.searchsorted(ranked, _log_odds(basis(features), weights), "right")
+    return np.unique(ranks, return_counts=True)
+
+
+def _tally_groups(
+    basis: Callable, weights: np.ndarray, features: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sums per group and column. A group shares a band, and the way in which it deviates most."""
+    rows = basis(features)
+    oddest = rows[:, 1:].reshape(len(rows), -1, len(KNOTS)).sum(axis=2).argmax(axis=1)
+    bands = np.searchsorted(BANDS, _log_odds(rows, weights))
+    groups = oddest * (len(BANDS) + 1) + bands
+    examples, columns = np.nonzero(rows)
+    keys, numbers = np.unique(groups[examples] * len(weights) + columns, return_inverse=True)
+    return keys, np.bincount(numbers, np.rint(rows[examples, columns] / _UNIT)).astype(np.int64)
+
+
+def _separate(positives: np.ndarray, unlabelled: _Unlabelled) -> np.ndarray:
+    """Weights of the logistic regression that tells the two kinds apart."""
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        missed, mistaken = _sigmoid(-(positives @ weights)), _sigmoid(unlabelled @ weights)
-        return mistaken @ unlabelled / len(unlabelled) - missed @ positives / len(positives)
+    def gradient(weights: np.ndarray, groups: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        missed, mistaken = _sigmoid(-(positives @ weights)), _sigmoid(groups @ weights)
+        return (shares * mistaken) @ groups - missed @ positives / len(positives)
 
-    return _descend(gradient, np.zeros(positives.shape[1], np.float32), 1 / len(positives))
+    start = np.zeros(positives.shape[1], np.float32)
+    return _descend(gradient, unlabelled, start, 1 / len(positives))
 
 
-def _mean_score(basis: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+def _mean_score(
+    basis: np.ndarray, shares: np.ndarray | float, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
     scores = _sigmoid(basis @ weights)
-    return scores.mean(), (scores * (1 - scores)) @ basis / len(basis)
+    return (shares * scores).sum(), (shares * scores * (1 - scores)) @ basis
 
 
-def _descend(gradient: Callable, weights: np.ndarray, penalty: float) -> np.ndarray:
+def _descend(
+    gradient: Callable, unlabelled: _Unlabelled, weights: np.ndarray, penalty: float
+) -> np.ndarray:
     """Adam with a falling rate, and a quadratic `penalty` on all weights but the constant's."""
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        slope = gradient(weights)
+        if (step - 1) % STEPS_PER_PASS == 0:
+            groups, shares = unlabelled.groups(weights)
+        slope = gradient(weights, groups, shares)
         slope[1:] += penalty * weights[1:]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)

@@ -5,6 +5,7 @@ statistics of the text and nothing else (`text_features`). Scoring shuffles noth
 """
 
 import warnings
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.arrays import list_array
-from shoptally.llm.frames import doc_id, settle, utf8
-from shoptally.llm.positive_unlabelled import Classifier, fit
+from shoptally.llm.frames import doc_id, parts_for, settle, utf8
+from shoptally.llm.positive_unlabelled import Classifier, Tally, Totals, fit
 from shoptally.llm.text_features import FEATURES, text_features
 from shoptally.llm.texts import Texts, slice_bounds
+from shoptally.sources.scratch import short_lived_scratch
 
 THRESHOLD = 0.7
 SAMPLE_ROWS = 20_000
 
+# Features are far smaller than texts, so a task of a pass takes those of this many documents.
+PASS_TASK_ROWS = 50_000
+
 
 def fit_quality_model(
     documents: DataFrame,
@@ -29,9 +34,10 @@ def fit_quality_model(
 ) -> Classifier | None:
     """Learn from the documents whose `doc_id` is in `trusted`, against all as unlabelled.
 
-    At most `sample_rows` of each kind are used, chosen by hash. `prior` is the share of good
-    documents in the corpus, and is estimated if not given. Null, repeated and unknown ids in
-    `trusted` have no effect. If no document is trusted, this warns and returns None.
+    At most `sample_rows` trusted documents are used, chosen by hash. The unlabelled are never
+    sampled: up to that many are held in memory, and more are read in passes. `prior` is the share
+    of good documents in the corpus, and is estimated if not given. Null, repeated and unknown ids
+    in `trusted` have no effect. If no document is trusted, this warns and returns None.
     """
     present = settle(trusted.select(doc_id()).intersect(documents.select(doc_id())))
     chosen = F.broadcast(_thinned(present, sample_rows).orderBy("doc_id").limit(sample_rows))
@@ -40,8 +46,8 @@ def fit_quality_model(
     if not len(positives):
         warnings.warn("no document is trusted, so none can be rejected", stacklevel=2)
         return None
-    unlabelled = _sample_features(_thinned(texts, sample_rows), sample_rows)
-    return fit(positives, unlabelled if len(unlabelled) else positives, prior)
+    with short_lived_scratch(documents.sparkSession):
+        return fit(positives, _all_features(texts, sample_rows), prior)
 
 
 def quality_score(model: Classifier | None) -> Column:
@@ -71,7 +77,7 @@ def _features(column: pa.Array) -> np.ndarray:
     return np.vstack([text_features(texts) for texts in parts])
 
 
-def _sample_features(texts: DataFrame, rows: int) -> np.ndarray:
+def _described(texts: DataFrame) -> DataFrame:
     def describe(batches):
         for batch in batches:
             values = _features(batch["text"]).ravel()
@@ -79,6 +85,31 @@ def _sample_features(texts: DataFrame, rows: int) -> np.ndarray:
             yield pa.record_batch({"draw": batch["draw"], "features": list_array(bounds, values)})
 
     drawn = texts.select(F.xxhash64("text", "doc_id").alias("draw"), "text")
-    described = drawn.mapInArrow(describe, "draw long, features array<double>")
-    sample = described.orderBy("draw").limit(rows).toArrow()["features"].combine_chunks()
-    return sample.flatten().to_numpy().reshape(-1, len(FEATURES))
+    return drawn.mapInArrow(describe, "draw long, features array<double>")
+
+
+def _matrix(features: pa.ListArray) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(-1, len(FEATURES))
+
+
+def _sample_features(texts: DataFrame, rows: int) -> np.ndarray:
+    sample = _described(texts).orderBy("draw").limit(rows)
+    return _matrix(sample.toArrow()["features"].combine_chunks())
+
+
+def _all_features(texts: DataFrame, memory_rows: int) -> np.ndarray | Totals:
+    count = texts.count()
+    if count <= memory_rows:
+        return _sample_features(texts, count)
+    described = settle(_described(texts).select("features"))
+    return partial(_totals, described.coalesce(parts_for(count, PASS_TASK_ROWS)))
+
+
+def _totals(described: DataFrame, tally: Tally) -> tuple[np.ndarray, np.ndarray]:
+    def tallied(batches):
+        for batch in batches:
+            yield pa.record_batch(list(tally(_matrix(batch["features"]))), ["key", "amount"])
+
+    amounts = described.mapInArrow(tallied, "key long, amount long")
+    totals = amounts.groupBy("key").agg(F.sum("amount").alias("amount")).toArrow()
+    return totals["key"].to_numpy(), totals["amount"].to_numpy()

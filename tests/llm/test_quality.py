@@ -55,6 +55,18 @@ def test_junk_goes_and_odd_rows_get_scores(spark):
     assert all(0 <= score <= 1 for _, score in scores) and dict(scores)[1] == dict(scores)[2]
 
 
+def test_a_corpus_beyond_the_sample_size_is_learned_from_whole(spark):
+    good = [(key, prose(key, 40 + key % 200)) for key in range(1500)]
+    # Deliberately corrupted text, made up for the test.
+    junk = [(key, prose(key, 90).replace(" ", "### ")) for key in range(1500, 2400)]
+    junk += [(key, "Buy " * (key - 2300)) for key in range(2400, 2500)]
+    corpus, trusted = documents(spark, good + junk), documents(spark, good[:200])
+    in_passes, in_memory = (fit_quality_model(corpus, trusted, rows) for rows in (200, 2500))
+    features = text_features(Texts.of([text.encode() for _, text in good + junk]))
+    assert in_passes.prior == pytest.approx(in_memory.prior, abs=0.001)
+    assert in_passes.score(features) == pytest.approx(in_memory.score(features), abs=0.01)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "text")]])
 def test_without_trusted_documents_nothing_is_rejected(spark, rows):
     corpus = documents(spark, rows)
