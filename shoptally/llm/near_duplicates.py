@@ -41,6 +41,9 @@ from shoptally.operators.groups import lookup, union_all
 
 BLOCK_SHINGLES = 500_000
 
+# The corpus's links form one scope. They are contracted to this many before one task gets them.
+TASK_LINKS = 10_000
+
 _OF_A_SET = ("size", "oddness", "shared", "signatures")
 
 
@@ -312,7 +315,7 @@ def _hold(
 
 
 def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.withColumn("scope", F.lit(0)))
+    components = connected_components(links.withColumn("scope", F.lit(0)), TASK_LINKS)
     return lookup(nodes, components, ["node"]).withColumn(
         "component", F.coalesce("component", "node")
     )

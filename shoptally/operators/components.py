@@ -18,12 +18,15 @@ from shoptally.settings import max_task_rows
 from shoptally.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int | None = None) -> DataFrame:
     """Return `node` and `component`, one of its component's nodes, for every node with an edge.
 
     `edges` has bigint columns `a` and `b`, which differ, and a `scope`. Scopes share no nodes.
+    With `task_edges`, contraction also goes on until no scope has more edges than that.
     """
     limit = max_task_rows(edges.sparkSession)
+    if task_edges is not None:
+        limit = min(limit, task_edges)
     edges = materialize(edges)
     merges = []
     for seed in count():

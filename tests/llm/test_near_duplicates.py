@@ -8,6 +8,7 @@ from shoptally.llm.count_tree import CountTree, SetJoin, count_vectors, similar
 from shoptally.llm.counting import Grain
 from shoptally.llm.jobs import run_near_duplicates
 from shoptally.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from shoptally.operators import components
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, statement, words_of
 from tests.support.results import assert_matches_sql, rows_of
 
@@ -77,6 +78,21 @@ def test_no_link_is_lost_between_tiny_blocks(spark, no_broadcasts, similarity):
     assert rows_of(classes) == by_all_pairs(rows, similarity)
 
 
+def test_no_task_gets_all_links_of_a_large_corpus(spark, monkeypatch):
+    union_find, left_over = components._union_find, []
+
+    def counting(edges):
+        left_over.append(edges.count())
+        return union_find(edges)
+
+    monkeypatch.setattr(components, "_union_find", counting)
+    keys = range(18_000)
+    rows = [(key, " ".join(f"f{key // 3}w{n}" for n in range(7 + key % 3))) for key in keys]
+    classes = near_duplicate_classes(documents(spark, rows))
+    assert rows_of(classes) == [(key, 3 + key % 3, key - key % 3) for key in keys]
+    assert max(left_over) <= 10_000
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = odd_rows() + [(2, ""), (0, edited(prose(3, 90), 0, 1))]
     kept = list(rows)
