@@ -75,10 +75,12 @@ def post_finalised_orders(shop: Shop) -> DataFrame:
     """Publish payments, movements and stock of all unposted sales together; return the stock."""
 
     def post_payments() -> None:
-        sales = _unpaid_sales(shop).where("net_amount > 0")
+        orders = _unposted_orders(shop, "payment")
+        sales = _unpaid_sales(shop, orders).where("net_amount > 0")
         payments = settling_payments(shop.ids.assign(sales, "payment", ["order_id"]))
         shop.publish({"payment": Append(conform(payments, "payment"))})
-        shop.publish({"order_without_payment": Replace(_unposted_orders(shop, "payment"))})
+        left = _not_in(shop.last_written("payment"), orders)
+        shop.publish({"order_without_payment": Replace(left)})
 
     def post_stock() -> DataFrame:
         products, orders, derived = shop["product"], _unposted_orders(shop, _MOVEMENTS), []
@@ -108,11 +110,19 @@ def _unposted_orders(shop: Shop, ledger: str) -> DataFrame:
     finalised = shop["sales_order"].where(is_finalised())
     if ledger not in shop:
         return finalised
-    return lookup(finalised, shop[ledger].select("order_id").distinct(), ["order_id"], "left_anti")
+    # Stored so that Spark knows how few are left, and needn't shuffle all lines to find theirs.
+    return materialize(_not_in(shop[ledger], finalised))
 
 
-def _unpaid_sales(shop: Shop) -> DataFrame:
-    return order_totals(_unposted_orders(shop, "payment"), shop["order_item"])
+def _not_in(ledger: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(orders, ledger.select("order_id").distinct(), ["order_id"], "left_anti")
+
+
+def _unpaid_sales(shop: Shop, unposted: DataFrame) -> DataFrame:
+    items = shop["order_item"]
+    if "payment" in shop:
+        items = lookup(items, unposted.select("order_id"), ["order_id"], "left_semi")
+    return order_totals(unposted, items)
 
 
 def _unposted_lines(shop: Shop) -> DataFrame:
@@ -122,7 +132,8 @@ def _unposted_lines(shop: Shop) -> DataFrame:
 def run_derive_payments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write one settling payment for each finalised order of an import that came without any."""
     shop = Shop(spark, data_dir).branch(target, inherit=_IMPORT)
-    sales = shop.unseen(_unpaid_sales(shop), ["order_id"], SALE_QUARANTINE)
+    sales = _unpaid_sales(shop, _unposted_orders(shop, "payment"))
+    sales = shop.unseen(sales, ["order_id"], SALE_QUARANTINE)
     payments = settling_payments(shop.ids.assign(sales, "payment", ["order_id"]))
     is_payable = F.col("amount") > 0
     columns = TABLES["payment"].columns

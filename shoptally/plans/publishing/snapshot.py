@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptally.errors import Code, ShopError
 from shoptally.functions.commerce import is_finalised, write_action
 from shoptally.functions.dates import instant, is_within, utc_date
-from shoptally.model.tables import TABLES
+from shoptally.model.tables import TABLES, archive_of
 from shoptally.model.vocabulary import DELETE
 from shoptally.operators.groups import lookup, union_all
 from shoptally.operators.narrowing import covering_ranges
@@ -38,11 +38,19 @@ def snapshot_rows(days: DataFrame, loaded_at: datetime) -> DataFrame:
     return conform(days.withColumn("loaded_at", instant(loaded_at)), SNAPSHOT)
 
 
-def ensure_snapshot(shop: Shop, loaded_at: datetime) -> None:
-    """Load all dates from the shop's orders, unless it has a snapshot already."""
-    if SNAPSHOT not in shop:
+def ensure_snapshot(shop: Shop, loaded_at: datetime, live_days: DataFrame | None = None) -> None:
+    """Load all dates from the shop's orders, unless it has a snapshot already.
+
+    `live_days` are the `daily_sales` of the orders that aren't archived, if the caller has them.
+    While there is no archive, they spare summing all lines again.
+    """
+    if SNAPSHOT in shop:
+        return
+    days = live_days
+    if days is None or archive_of("sales_order") in shop:
         sales = order_totals(shop.with_archive("sales_order"), shop.with_archive("order_item"))
-        shop.publish({SNAPSHOT: Replace(snapshot_rows(daily_sales(sales), loaded_at))})
+        days = daily_sales(sales)
+    shop.publish({SNAPSHOT: Replace(snapshot_rows(days, loaded_at))})
 
 
 def check_date_range(first_date: date, last_date: date) -> None:
