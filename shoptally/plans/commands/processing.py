@@ -64,13 +64,12 @@ def apply_commands(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
 
     Returns every write to an order, with its row `before` and `after`.
     """
-    numbered = {table for kind in rules.operations for table in _NUMBERED_TABLES[kind]}
     with shop.one_edition():
         take_back_advances(shop, rules.operations)
         decisions = side_by_side(
             {
                 "decisions": lambda: _decide(shop, open_calls(shop, commands, rules), rules),
-                "ids in use": lambda: shop.ids.last(*numbered),
+                "ids in use": lambda: _find_ids_in_use(shop, rules.operations),
             }
         )["decisions"]
         effects = Effects(shop, decisions)
@@ -91,6 +90,7 @@ def apply_kind_by_kind(shop: Shop, operations: Sequence[str], audited: bool = Fa
     """
     commands = shop["order_command"]
     shop.ids.keep_clear_of(commands, "sales_order")
+    _find_ids_in_use(shop, operations)
     for operation in operations:
         apply_commands(shop, commands, Rules(operation, audited=audited))
 
@@ -103,6 +103,11 @@ def open_calls(shop: Shop, commands: DataFrame, rules: Rules) -> DataFrame:
     return materialize(guard_writes(calls, shop["tenant"]) if rules.guarded else calls)
 
 
+def _find_ids_in_use(shop: Shop, operations: Sequence[str]) -> None:
+    """Search in one pass for the highest ids of all tables that these kinds of calls add to."""
+    shop.ids.last(*{table for kind in operations for table in _NUMBERED_TABLES[kind]})
+
+
 def _decide(shop: Shop, calls: DataFrame, rules: Rules) -> Decisions:
     """Decide mixed calls as if one at a time, by taking the kinds in the order they depend on.
 

@@ -1,6 +1,7 @@
 """Surrogate ids for new rows: above all ids in use, and the same if a task is retried."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,14 +54,23 @@ class Ids:
             return {"highest": dict(self._highest), "searched": dict(self._searched)}
 
     def last(self, *tables: str) -> dict[str, int]:
-        """The highest id in use for each table, 0 if there is none."""
+        """The highest id in use for each table, 0 if there is none.
+
+        A folder that holds ids of several of the `tables` is read once for all of them.
+        """
         with self._reading:
-            found = {table: self._unsearched(table) for table in tables}
-            if unread := [ids for _, frames in found.values() for ids in frames]:
-                highest = union_all(unread).groupBy("owner").max("id")
-                for table, value in highest.dropna().collect():
-                    self._highest[table] = max(value, self._highest.get(table, value))
-            self._searched |= {table: versions for table, (versions, _) in found.items()}
+            versions, wanted = {}, defaultdict(dict)
+            for table in tables:
+                versions[table], unread = self._unsearched(table)
+                for holder, folders, ids in unread:
+                    wanted[holder, folders][table] = ids
+            if wanted:
+                found = union_all(self._candidates(*place, ids) for place, ids in wanted.items())
+                highest = found.agg(*(F.max(table) for table in found.columns)).first()
+                for table, value in zip(found.columns, highest):
+                    if value is not None:
+                        self._highest[table] = max(value, self._highest.get(table, value))
+            self._searched |= versions
             return {table: self._highest.get(table, 0) for table in tables}
 
     def keep_clear_of(self, rows: DataFrame, table: str) -> None:
@@ -88,8 +98,11 @@ class Ids:
             .drop("_lane", "_turn")
         )
 
-    def _unsearched(self, table: str) -> tuple[list[str], list[DataFrame]]:
-        """The versions of all folders that may hold ids of `table`, and the ids in the new ones."""
+    def _unsearched(self, table: str) -> tuple[list[str], list[tuple[str, tuple[str, ...], str]]]:
+        """The versions of all folders that may hold ids of `table`, and what is left to search.
+
+        That is each holding table's name, its new folders, and the expression that gives the ids.
+        """
         known, versions, unread = set(self._searched.get(table, ())), [], []
         owners = dict.fromkeys([table, archive_of(table)], TABLES[table].id_column)
         for holder, ids in (owners | _MENTIONS.get(table, {})).items():
@@ -98,10 +111,17 @@ class Ids:
             current = {folder: self._version(folder) for folder in stored.folders}
             versions += current.values()
             if new := [folder for folder, version in current.items() if version not in known]:
-                rows = self._spark.read.schema(stored.schema).parquet(*new)
-                unread.append(rows.selectExpr(f"'{table}' AS owner", f"{ids} AS id"))
+                unread.append((holder, tuple(new), ids))
         return versions, unread
 
+    def _candidates(self, holder: str, folders: Sequence[str], ids: Mapping[str, str]) -> DataFrame:
+        """The `ids` in some folders that may be the highest of their table, in a column each."""
+        rows = self._spark.read.schema(self._locate(holder).schema).parquet(*folders)
+        if all(table in self._highest for table in ids):
+            # This lets the scan skip the files that hold nothing above the ids known so far.
+            rows = rows.where(" OR ".join(f"{ids[name]} > {self._highest[name]}" for name in ids))
+        return rows.selectExpr(*(f"{ids[table]} AS {table}" for table in ids))
+
     def _version(self, folder: str) -> str:
         """A job's folder never changes, but an export's may get further files."""
         return f"{folder} {self._files.size(folder)}" if is_exported(folder) else folder
