@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptally.functions.commerce import is_cancelled, is_finalised
+from shoptally.functions.commerce import is_cancelled, is_finalised, line_total
 from shoptally.functions.dates import days_between, instant, month_start, months_between
 from shoptally.functions.money import compare_ratio, money_sum, ratio
 from shoptally.operators.ranking import cumulate_descending, rank_values, score_tiles
@@ -139,13 +139,16 @@ def customer_profile(
     customers: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame
 ) -> DataFrame:
     """One row per customer, buyer or not: orders, payments, cohort and favourite product."""
-    is_sale = is_finalised() & F.col("due").isNotNull()
+    # Derived ahead of the joins, these are shuffled in place of status, quantity and unit price.
+    flagged = orders.withColumns({"finalised": is_finalised(), "cancelled": is_cancelled()})
+    priced = items.withColumn("line_amount", line_total())
+    is_sale = F.col("finalised") & F.col("due").isNotNull()
     sale_date = F.when(is_sale, F.col("order_date"))
     activity = (
-        order_accounts(orders, items, payments)
+        order_accounts(flagged, items, payments)
         .groupBy("customer_id")
         .agg(
-            F.count_if(is_cancelled()).alias("cancelled_orders"),
+            F.count_if("cancelled").alias("cancelled_orders"),
             money_sum("paid").alias("paid_total"),
             F.count_if(is_sale).alias("finalised_orders"),
             money_sum(F.when(is_sale, F.col("due"))).alias("net_revenue"),
@@ -154,9 +157,9 @@ def customer_profile(
         )
     )
     favourites = (
-        finalised_lines(orders, items)
+        finalised_lines(orders, priced)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("line_total").alias("spent"))
+        .agg(F.sum("line_amount").alias("spent"))
         .groupBy("customer_id")
         .agg(F.min(F.struct(-F.col("spent"), "product_id"))["product_id"].alias("top_product_id"))
     )
