relay_order_events: work out the waiting events once per batch

Symptom: relay_order_events read the stored outbox four times, and one step of its second drain shuffled 170 MB to find 65,891 new events.
Evidence: The first batch was scanned for job folders that could not exist yet. Later batches repeated the lookup of each event's state while dropping settled events, and old dead letters stretched that lookup over the outbox's whole past.
Fix: Settled events are dropped before the lookup, which then runs once and only over the times of events still waiting. Rows already among the news are not added to it again, and a batch is searched for folders only once a job has written some.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1296 -> 997 s, shuffle 3.68 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.31 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 141 MB; at 6 GB of input CPU 3956 -> 2719 s, shuffle 25.47 -> 18.18 GB, spill 0.00 -> 0.00 GB, read 22.77 -> 19.08 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 352 -> 302 MB; with hot keys, at 1 GB of input CPU 1280 -> 1019 s, shuffle 3.72 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.22 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 141 MB.

@@ -24,6 +24,7 @@ QUICK = timedelta(days=1)
 UNDELIVERABLE = "payload is not a JSON object or array"
 
 _AGGREGATE = ["tenant_id", "aggregate_type", "aggregate_id"]
+_SETTLED_IN = (DELIVERED_EVENTS, DEAD_LETTERS)
 
 
 def attempt_delivery(events: DataFrame, now: datetime) -> DataFrame:
@@ -48,19 +49,28 @@ def attempt_delivery(events: DataFrame, now: datetime) -> DataFrame:
 
 
 def waiting_events(shop: Shop, news: DataFrame) -> DataFrame:
-    """The undelivered events among some news, each once and in its current state.
+    """The events in some news not yet delivered or given up, each once and in its current state.
 
     News are events from the feed, or name a `folder` of events that a job has written. They may be
     stale, so an event has the furthest state that it reached there or in the shop's outbox.
     """
     known = outbox = shop["outbox_event"]
+
+    def undelivered(events: DataFrame) -> DataFrame:
+        return events.where("event_id IS NOT NULL AND processed_at IS NULL").select(outbox.columns)
+
+    def unsettled(events: DataFrame) -> DataFrame:
+        return shop.unseen(events, EVENT_KEY, *_SETTLED_IN, dated_by="occurred_at")
+
+    if shop.is_untouched("outbox_event"):
+        # No job has written events yet, so the news needn't be searched for folders.
+        return unsettled(undelivered(news).distinct())
     if folders := [folder for (folder,) in news.select("folder").dropna().collect()]:
         written = shop.spark.read.schema(outbox.schema).parquet(*folders)
-        news, known = union_all([news, written]), union_all([outbox, written])
-    named = news.where("event_id IS NOT NULL AND processed_at IS NULL").select(outbox.columns)
-    if shop.is_untouched("outbox_event"):
-        return named.distinct()
-    named = materialize(named)
+        processed = written.where("processed_at IS NOT NULL")
+        news, known = union_all([news, written]), union_all([outbox, processed])
+    # Dead letters come back as news, and their old times would bring in all of the outbox's past.
+    named = materialize(unsettled(materialize(undelivered(news))))
     stored = matching(near_in_time(known, named, "occurred_at", timedelta()), named, EVENT_KEY)
     furthest = last_per_key(union_all([named, stored]), EVENT_KEY, ["processed_at", "retry_count"])
     return furthest.where("processed_at IS NULL")
@@ -69,8 +79,7 @@ def waiting_events(shop: Shop, news: DataFrame) -> DataFrame:
 def drain_events(shop: Shop, news: DataFrame) -> None:
     """Deliver or give up the `waiting_events`, and acknowledge them in the same edition."""
     waiting = waiting_events(shop, news)
-    tables = dict.fromkeys([DELIVERED_EVENTS, DEAD_LETTERS], waiting.columns)
-    waiting = shop.unseen(waiting, EVENT_KEY, *tables, dated_by="occurred_at")
+    tables = dict.fromkeys(_SETTLED_IN, waiting.columns)
     # The drain hears of its own editions too, and mustn't answer them with further ones.
     if DELIVERED_EVENTS in shop and (waiting := materialize(waiting)).isEmpty():
         return
